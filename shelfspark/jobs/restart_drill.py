@@ -1,0 +1,63 @@
+"""A rehearsal of a crash, to prove on a given cluster and storage that a run can be restarted."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from contextlib import suppress
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfspark.jobs.stages import Stage, run_stages
+from shelfspark.operators import analytics, cleaning
+from shelfspark.sources.storage import output_folder
+from shelfspark.sources.tables import labelled_union, read_table, table_path, write_table
+
+
+class _Stop(Exception):
+    """The rehearsed crash."""
+
+
+def table_stages(spark: SparkSession, input_dir: str, work: str) -> list[Stage]:
+    """Stages that each store the table of their name, from the raw dumps to the per-book figures."""
+
+    def stage(name: str, build: Callable[..., DataFrame], folder: str, *sources: str) -> Stage:
+        def run() -> None:
+            write_table(build(*(read_table(spark, folder, source) for source in sources)), work, name)
+
+        if folder == work:
+            return Stage(name, run, needs=sources)
+        return Stage(name, run, inputs=[table_path(folder, source) for source in sources])
+
+    def per_book(joined: DataFrame) -> DataFrame:
+        return analytics.review_count_vs_rating(analytics.review_totals(joined, "book_id", "book_title"))
+
+    return [
+        stage("books_clean", cleaning.clean_books, input_dir, "raw_books"),
+        stage("reviews_clean", cleaning.clean_reviews, input_dir, "raw_reviews"),
+        stage("joined_reviews", analytics.joined_reviews, work, "books_clean", "reviews_clean"),
+        stage("review_count_vs_rating", per_book, work, "joined_reviews"),
+    ]
+
+
+def resume_after_stop(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stop a run while ``joined_reviews`` is incomplete, start it again, and report which tables were reused."""
+    work = output_folder(spark, output_dir)
+    stages = table_stages(spark, input_dir, work)
+
+    def crash() -> None:
+        # The worst that a crash can leave behind: a table that reads without error but lacks its rows.
+        write_table(read_table(spark, work, "reviews_clean").where(F.lit(False)), work, "joined_reviews")
+        raise _Stop
+
+    doomed = [replace(s, run=crash, settings="drill") if s.name == "joined_reviews" else s for s in stages]
+    with suppress(_Stop):
+        run_stages(spark, doomed, work)
+    rewritten = run_stages(spark, stages, work)
+
+    def report(name: str) -> DataFrame:
+        reused = F.lit(name not in rewritten).alias("reused")
+        return read_table(spark, work, name).agg(F.count("*").alias("row_count"), reused)
+
+    return labelled_union("table_name", {stage.name: report(stage.name) for stage in stages})

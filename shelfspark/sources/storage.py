@@ -1,0 +1,103 @@
+"""The few file operations that jobs need besides Spark's readers and writers, on any Hadoop file system."""
+
+from __future__ import annotations
+
+import hashlib
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfspark.errors import InputError
+
+_RUN_FOLDER = f"shelfspark-{uuid.uuid4().hex}"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def fingerprint(spark: SparkSession, paths: list[str], *settings: object) -> str:
+    """A short text that changes with the settings, and when files are added to or replaced at ``paths``."""
+    facts = list(settings)
+    for path in paths:
+        files, location = _locate(spark, path)
+        facts.append(path)
+        if files.exists(location):
+            content = files.getContentSummary(location)
+            changed = files.getFileStatus(location).getModificationTime()
+            facts += [content.getFileCount(), content.getLength(), changed]
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors reach and that outlives them, as named by ``spark.checkpoint.dir``."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise InputError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        folder = tempfile.mkdtemp(prefix="shelfspark-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into the shared folder, for a result that is read several times."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """``output_dir``, or without one a new folder for a trial run, which lasts as long as the application."""
+    if output_dir:
+        return output_dir
+    run_folder = f"{shared_folder(spark)}/{_RUN_FOLDER}"
+    files, location = _locate(spark, run_folder)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return f"{run_folder}/{uuid.uuid4().hex}"
+
+
+class Marker:
+    """A short value in storage that changes in one step, for a single writer to record its progress.
+
+    The value is the name of an empty file, so it is never seen half written. Names start with a serial
+    number, which tells old from new on object stores, where a rename briefly shows both.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def read(self) -> str | None:
+        """The value last written, if any."""
+        name = self._newest()
+        return name and name.partition("-")[2]
+
+    def write(self, value: object) -> None:
+        """Replace the value."""
+        previous = self._newest()
+        serial = int(previous.partition("-")[0]) + 1 if previous else 0
+        files, target = _locate(self._spark, f"{self._folder}/{serial:010d}-{value}")
+        if previous is None:
+            done = files.createNewFile(target)
+        else:
+            done = files.rename(_locate(self._spark, f"{self._folder}/{previous}")[1], target)
+        if not done:
+            raise OSError(f"Could not record progress in {self._folder}; is another run writing there?")
+
+    def _newest(self) -> str | None:
+        files, location = _locate(self._spark, self._folder)
+        if not files.exists(location):
+            return None
+        names = (status.getPath().getName() for status in files.listStatus(location))
+        return max((name for name in names if name[0].isdigit()), default=None)
