@@ -49,7 +49,10 @@ def specification(name: str) -> str | None:
     """
     package = COMMANDS[name].__module__.rpartition(".")[0]
     query = resources.files(package) / "sql" / f"{name}.sql"
-    if not query.is_file():
-        return None
+    return with_shared_terms(query.read_text(encoding="utf-8")) if query.is_file() else None
+
+
+def with_shared_terms(query: str) -> str:
+    """``query`` as one statement together with the terms that the specifications share, such as ``books``."""
     shared = (resources.files("shelfspark") / "shared_terms.sql").read_text(encoding="utf-8")
-    return f"{shared}\nSELECT * FROM (\n{query.read_text(encoding='utf-8')})"
+    return f"{shared}\nSELECT * FROM (\n{query}\n)"

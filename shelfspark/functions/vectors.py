@@ -17,7 +17,7 @@ def vector_sum(vector: str, size: int, weight: str = "1") -> Column:
     return F.expr("array(" + ", ".join(f"sum(double({vector}[{i}]) * {weight})" for i in range(size)) + ")")
 
 
-def divided(vector: str, divisor: Column) -> Column:
+def divided(vector: str | Column, divisor: Column) -> Column:
     """Each value of ``vector`` over ``divisor``."""
     return F.transform(vector, lambda value: value.cast("double") / divisor)
 
@@ -28,12 +28,19 @@ def scaled(vector: Column, factor: float) -> Column:
 
 
 def unit(vector: str) -> Column:
-    """``vector`` at length 1; null if it is null or all zero."""
+    """``vector`` at length 1; null if it is null or all zero.
+
+    Dividing by the largest value first gives all multiples of a vector the same result to the last bit.
+    """
+
+    def at_length_one(levelled: Column) -> Column:
+        return F.aggregate(levelled, F.lit(0.0), lambda sum_, x: sum_ + x * x, lambda s: divided(levelled, F.sqrt(s)))
+
     return F.aggregate(
         vector,
         F.lit(0.0),
-        lambda squares, value: squares + value.cast("double") * value,
-        lambda squares: F.when(squares > 0, divided(vector, F.sqrt(squares))),
+        lambda largest, value: F.greatest(largest, F.abs(value).cast("double")),
+        lambda largest: F.when(largest > 0, at_length_one(divided(vector, largest))),
     )
 
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfspark.functions.keys import row_salt
+from shelfspark.limits import Limits
 from shelfspark.session import shuffle_width, will_be_broadcast
 from shelfspark.sources.tables import small_table
 
-_SAMPLE_FRACTION = 0.01
 # A key is hot above this share of an average task's rows, unless it is too small to slow any task down.
 _HOT_TASK_SHARE = 0.25
-_LEAST_HOT_ROWS = 50_000
+# The smallest hot key is expected to have this many rows in the sample.
+_SAMPLED_HOT_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -30,14 +31,16 @@ class HotKeys:
     count: int
 
 
-def find_hot_keys(rows: DataFrame, key: str, least_rows: int = _LEAST_HOT_ROWS) -> HotKeys:
+def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """Find the hot values of ``key`` from a sample. A miss can slow a join down, but never changes it."""
     spark = rows.sparkSession
     most = math.ceil(shuffle_width(spark) / _HOT_TASK_SHARE)
-    sample = rows.select(key).dropna().sample(_SAMPLE_FRACTION, seed=0)
+    least_rows = Limits.of(spark).hot_key_rows
+    fraction = min(1.0, _SAMPLED_HOT_ROWS / least_rows)
+    sample = rows.select(key).dropna().sample(fraction, seed=0)
     counts = sample.rollup(key).count().orderBy(F.desc("count")).limit(most + 1).collect()
     total = max((count for _, count in counts), default=0)
-    piece = max(total / most, least_rows * _SAMPLE_FRACTION)
+    piece = max(total / most, least_rows * fraction)
     hot = [(value, math.ceil(count / piece)) for value, count in counts if value is not None and count > piece]
     schema = StructType().add(key, rows.schema[key].dataType).add("_salts", "integer")
     return HotKeys(small_table(spark, hot, schema), len(hot))

@@ -17,7 +17,6 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from shelfspark.limits import Limits
 from shelfspark.operators.ordering import numbered, top_rows_per_key
 from shelfspark.operators.skew import join_dimension
 from shelfspark.operators.vector_blocks import (
@@ -48,23 +48,14 @@ _MOST_REGIONS = 1024
 _SAMPLE_PER_REGION = 64
 
 
-@dataclass(frozen=True)
-class Limits:
-    """How much a broadcast may hold, and how many items and queries one task is given at once."""
-
-    broadcast_bytes: int = 64 << 20
-    shard_items: int = 100_000
-    slice_queries: int = 50_000
-
-
-def index_vectors(items: DataFrame, item_id: str, limits: Limits = Limits()) -> VectorIndex:
+def index_vectors(items: DataFrame, item_id: str) -> VectorIndex:
     """Prepare ``items`` for any number of searches."""
     items = checkpoint(items)
     details = F.to_json(F.struct(*items.drop("vector").columns))
     count, size = items.agg(F.count("*"), F.sum(F.size("vector") * 8 + F.octet_length(details))).first()
-    if not count or size <= limits.broadcast_bytes:
+    if not count or size <= Limits.of(items.sparkSession).broadcast_vector_bytes:
         return BroadcastIndex(items, item_id)
-    return ShardedIndex(items, item_id, count, limits)
+    return ShardedIndex(items, item_id, count)
 
 
 class VectorIndex(ABC):
@@ -108,10 +99,9 @@ class BroadcastIndex(VectorIndex):
 class ShardedIndex(VectorIndex):
     """Items in shards of equal size, each of similar length and direction. Only their cones are broadcast."""
 
-    def __init__(self, items: DataFrame, item_id: str, count: int, limits: Limits):
+    def __init__(self, items: DataFrame, item_id: str, count: int):
         super().__init__(items, item_id)
-        self._limits = limits
-        shard_size = max(limits.shard_items, math.ceil(count / _MOST_SHARDS))
+        shard_size = max(Limits.of(items.sparkSession).shard_items, math.ceil(count / _MOST_SHARDS))
         # Cutting a total order keeps shards even, also where a third of the items have the same vector.
         order = [F.desc("_band"), "_region", F.xxhash64("vector"), item_id]
         placed = numbered(_with_regions(items, item_id, math.ceil(count / shard_size)), order, "_place")
@@ -139,7 +129,7 @@ class ShardedIndex(VectorIndex):
             if seen is not None:
                 # Lists are per shard, so even a reader who has seen everything has none longer than a shard.
                 routes = _excluding(routes, seen, [query_id, "_shard"], self.item_id)
-            return _search_shards(routes, self._shards, query_id, self.item_id, carried, k, self._limits)
+            return _search_shards(routes, self._shards, query_id, self.item_id, carried, k)
 
         first = checkpoint(visit(self._routes(asks, first_visit=True)))
         floors = first.where(F.col("rank") == k).select(query_id, F.col("score").alias("floor"))
@@ -170,13 +160,13 @@ class ShardedIndex(VectorIndex):
 
 
 def search_within_groups(
-    queries: DataFrame, items: DataFrame, group: str, query_id: str, item_id: str, k: int, limits: Limits = Limits()
+    queries: DataFrame, items: DataFrame, group: str, query_id: str, item_id: str, k: int
 ) -> DataFrame:
     """Candidates among which are each query's ``k`` best of the items that have the same ``group``.
 
     A large group is searched in pieces, each of which gives its own ``k``; ``best_per_query`` finishes.
     """
-    pieces = F.ceil(F.count("*") / limits.shard_items).alias("_pieces")
+    pieces = F.ceil(F.count("*") / Limits.of(items.sparkSession).shard_items).alias("_pieces")
     sizes = checkpoint(items.groupBy(group).agg(pieces))
     own_piece = F.pmod(F.xxhash64(item_id), F.col("_pieces"))
     shards = join_dimension(items, sizes, group).withColumn("_shard", F.concat_ws(":", own_piece, group))
@@ -186,7 +176,7 @@ def search_within_groups(
         .withColumn("_shard", F.concat_ws(":", "_piece", group))
     )
     carried = _carried(queries.drop(group))
-    return _search_shards(routes, shards.drop(group, "_pieces"), query_id, item_id, carried, k, limits)
+    return _search_shards(routes, shards.drop(group, "_pieces"), query_id, item_id, carried, k)
 
 
 def best_per_query(candidates: DataFrame, query_id: str, item_id: str, k: int) -> DataFrame:
@@ -195,10 +185,10 @@ def best_per_query(candidates: DataFrame, query_id: str, item_id: str, k: int) -
 
 
 def _search_shards(
-    routes: DataFrame, shards: DataFrame, query_id: str, item_id: str, carried: list[str], k: int, limits: Limits
+    routes: DataFrame, shards: DataFrame, query_id: str, item_id: str, carried: list[str], k: int
 ) -> DataFrame:
     """The best items of each route's shard. A shard with many visitors is repeated, once per slice of them."""
-    slices = F.ceil(F.count("*") / limits.slice_queries).alias("_slices")
+    slices = F.ceil(F.count("*") / Limits.of(routes.sparkSession).slice_queries).alias("_slices")
     demand = checkpoint(routes.groupBy("_shard").agg(slices))
     visitors = join_dimension(routes.select("_shard", *carried, *_SEARCH_COLUMNS), demand, "_shard")
     visitors = visitors.withColumn("_slice", F.pmod(F.xxhash64(query_id), F.col("_slices")))
@@ -207,10 +197,11 @@ def _search_shards(
     )
     item_columns = shards.drop("_shard").columns
 
-    def answer(queries: pa.Table, items: pa.Table) -> Iterator[pa.RecordBatch]:
-        if queries:
-            blocks = ItemBlocks(items.select(item_columns), item_id)
-            yield from blocks.answer(queries.combine_chunks().to_batches()[0], carried, k)
+    def answer(queries: pa.Table, items: pa.Table) -> pa.Table:
+        if not queries:
+            return pa.table({})
+        blocks = ItemBlocks(items.select(item_columns), item_id)
+        return pa.Table.from_batches(blocks.answer(queries.combine_chunks().to_batches()[0], carried, k))
 
     tile = ("_shard", "_slice")
     schema = _result_schema(routes, carried, shards.drop("_shard"))
