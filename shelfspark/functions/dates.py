@@ -3,11 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfspark.functions.reuse import built_once
+
 _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 _DATE_TEXT = r"^[A-Za-z]{3} [A-Z][a-z]{2} \d\d \d\d:\d\d:[0-5]\d [+-]\d{4} \d{4}\z"
 _SECONDS_PER_DAY = 86_400
 
 
+@built_once
 def review_instant(text: str) -> Column:
     """The instant in text like 'Tue Mar 04 21:07:09 -0800 2014'; null for other forms and impossible dates.
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfspark.functions.reuse import built_once
+
 # Two rows that agree in these fields, nulls included, are the same review.
 REVIEW_IDENTITY = ("user_id", "book_id", "review_text", "date_added")
 
@@ -14,6 +16,7 @@ def digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+@built_once
 def review_key() -> Column:
     """A digest of a review's identity, so that finding repeats never shuffles or stores the text."""
     parts = []

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfspark.functions.reuse import built_once
+
 # The most words that a Short and a Medium review can have.
 SHORT_REVIEW_WORDS = 20
 MEDIUM_REVIEW_WORDS = 50
@@ -15,11 +17,13 @@ def _pieces(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))) + 1
 
 
+@built_once
 def plain_words(text: str) -> Column:
     """``text`` in lower case, with everything but ASCII letters, digits and spaces deleted."""
     return F.lower(F.regexp_replace(text, "[^a-zA-Z0-9 ]+", ""))
 
 
+@built_once
 def plain_word_count(words: str) -> Column:
     """The number of space-separated pieces in the result of ``plain_words``; -1 if there is no text."""
     return F.coalesce(_pieces(F.col(words)), F.lit(-1))
@@ -30,10 +34,11 @@ def single_spaced(text: str) -> Column:
     return F.regexp_replace(F.trim(F.coalesce(text, F.lit(""))), r"\s+", " ")
 
 
+@built_once
 def review_length(text: str) -> Column:
     """The words of a review: one more than its runs of white space, outer spaces aside; 0 if blank."""
     trimmed = F.trim(text)
-    return F.when(trimmed != "", F.regexp_count(trimmed, F.lit(r"\s+")) + 1).otherwise(0)
+    return F.when(trimmed != "", F.size(F.split(trimmed, r"\s+"))).otherwise(0)
 
 
 def length_category(length: str) -> Column:

@@ -5,21 +5,28 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+from shelfspark.functions.reuse import built_once
+
+_DECIMAL = r"^\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 _INTEGER = r"^\s*([+-]?\d+)(?:\.\d*)?\s*\z"
 
 
+@built_once
 def is_filled(text: str) -> Column:
     """False for null, empty text and text of spaces only."""
     return F.col(text).isNotNull() & (F.trim(text) != "")
 
 
+@built_once
 def decimal_value(text: str) -> Column:
     """The finite decimal number that ``text`` spells, or null. White space around it is ignored."""
     number = F.col(text).try_cast("double")
-    return F.when(F.col(text).rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
+    # Nearly all ratings are a single digit, which needs no pattern.
+    is_short = F.octet_length(text) == 1
+    return F.when(is_short | (F.col(text).rlike(_DECIMAL) & (F.abs(number) < math.inf)), number)
 
 
+@built_once
 def integer_value(text: str) -> Column:
     """The 32-bit integer that ``text`` spells, with any fraction cut off, or null."""
     return F.regexp_extract(text, _INTEGER, 1).try_cast("int")
@@ -30,6 +37,7 @@ def round_half_up(value: Column, decimals: int) -> Column:
     return F.round(F.round(value, 12), decimals)
 
 
+@built_once
 def mean_rating(total: str = "rating_sum", count: str = "review_count") -> Column:
     """A mean rating as reports show it, from its sum and count. Null if the count is 0."""
     return round_half_up(F.try_divide(total, count), 2)

@@ -17,6 +17,11 @@ def vector_sum(vector: str, size: int, weight: str = "1") -> Column:
     return F.expr("array(" + ", ".join(f"sum(double({vector}[{i}]) * {weight})" for i in range(size)) + ")")
 
 
+def per_position(aggregate: str, vector: str, size: int) -> Column:
+    """Aggregate: the SQL function ``aggregate``, such as 'min', over each position of a group's vectors."""
+    return F.expr("array(" + ", ".join(f"{aggregate}(double({vector}[{i}]))" for i in range(size)) + ")")
+
+
 def divided(vector: str | Column, divisor: Column) -> Column:
     """Each value of ``vector`` over ``divisor``."""
     return F.transform(vector, lambda value: value.cast("double") / divisor)

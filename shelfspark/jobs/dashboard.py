@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +9,8 @@ from shelfspark.functions.text import printable
 from shelfspark.operators import analytics, lengths
 from shelfspark.operators.cleaning import BOOK_FIGURES, catalogue, distinct_reviews
 from shelfspark.operators.skew import join_dimension
-from shelfspark.session import run_together
 from shelfspark.sources.inputs import read_books, read_reviews
-from shelfspark.sources.storage import checkpoint, output_folder
+from shelfspark.sources.storage import output_folder, scratch_folder
 from shelfspark.sources.tables import labelled_union, write_tables
 
 
@@ -23,34 +20,39 @@ def analytics_job(spark: SparkSession, input_dir: str, output_dir: str | None =
     The review texts are read once; everything else comes from a narrow table of distinct reviews. The result
     has each analytics table's rows and reviews as read back.
     """
-    output_dir = output_folder(spark, output_dir)
-    books = read_books(spark, input_dir)
-    narrow = distinct_reviews(read_reviews(spark, input_dir), "user_id", "book_id", lengths.length_column())
-    details = catalogue(books, "title", "authors", *BOOK_FIGURES)
-    distinct, listed = _checkpoints(spark, narrow.drop("copies"), details)
-    of_listed = join_dimension(distinct.select("book_id", "review_length"), listed.select("book_id"), "book_id")
-    reviewed, counts = _checkpoints(spark, analytics.reviewed_books(listed, distinct), lengths.length_counts(of_listed))
+    output_dir, scratch = output_folder(spark, output_dir), scratch_folder(spark)
+    books, reviews = read_books(spark, input_dir), read_reviews(spark, input_dir)
+    deduplicated = {
+        "books": catalogue(books, "title", "authors", *BOOK_FIGURES),
+        "reviews": distinct_reviews(reviews, "user_id", "book_id", lengths.length_column()).drop("copies"),
+    }
+    listed, distinct = write_tables(deduplicated, scratch).values()
+    joined = join_dimension(distinct.select("book_id", "review_length"), listed.select("book_id"), "book_id")
+    summed = {"per_book": analytics.reviewed_books(listed, distinct), "per_length": lengths.length_counts(joined)}
+    reviewed, counts = write_tables(summed, scratch).values()
 
-    tables = write_tables(
-        {
-            "top_reviewed_books": analytics.top_reviewed_books(reviewed),
-            "review_length_summary": lengths.length_summary(counts),
-            "review_length_categories": lengths.length_categories(counts).orderBy(F.desc("review_count")),
-            "review_count_vs_rating": analytics.review_count_vs_rating(reviewed).orderBy(F.desc("review_count"), "book_id"),
-            "most_active_users": analytics.most_active_users(distinct),
-            "publication_year_trends": analytics.publication_year_trends(reviewed).orderBy("publication_year"),
-            "top_rateable_books": analytics.top_rateable_books(reviewed),
-        },
-        output_dir,
-    )
-    sizes = {"books": listed, "reviews": distinct, "joined_reviews": of_listed}
-    clean_counts = labelled_union("dataset", {name: rows.agg(F.count("*").alias("row_count")) for name, rows in sizes.items()})
-    write_tables({**_chart_series(tables, reviewed, counts), "clean_counts": clean_counts}, output_dir)
+    tables = write_tables(_result_tables(distinct, reviewed, counts), output_dir)
+    sizes = {
+        "books": _totals(listed).select("row_count"),
+        "reviews": _totals(distinct).select("row_count"),
+        "joined_reviews": _totals(counts).select(F.col("review_total").alias("row_count")),
+    }
+    extras = {**_chart_series(tables, reviewed, counts), "clean_counts": labelled_union("dataset", sizes)}
+    write_tables(extras, output_dir)
     return labelled_union("table_name", {name: _totals(table) for name, table in tables.items()})
 
 
-def _checkpoints(spark: SparkSession, *tables: DataFrame) -> list[DataFrame]:
-    return run_together(spark, [partial(checkpoint, rows) for rows in tables])
+def _result_tables(distinct: DataFrame, reviewed: DataFrame, counts: DataFrame) -> dict[str, DataFrame]:
+    most_first = F.desc("review_count")
+    return {
+        "top_reviewed_books": analytics.top_reviewed_books(reviewed),
+        "review_length_summary": lengths.length_summary(counts),
+        "review_length_categories": lengths.length_categories(counts).orderBy(most_first),
+        "review_count_vs_rating": analytics.review_count_vs_rating(reviewed).orderBy(most_first, "book_id"),
+        "most_active_users": analytics.most_active_users(distinct),
+        "publication_year_trends": analytics.publication_year_trends(reviewed).orderBy("publication_year"),
+        "top_rateable_books": analytics.top_rateable_books(reviewed),
+    }
 
 
 def _chart_series(tables: dict[str, DataFrame], reviewed: DataFrame, counts: DataFrame) -> dict[str, DataFrame]:
@@ -65,6 +67,7 @@ def _chart_series(tables: dict[str, DataFrame], reviewed: DataFrame, counts: Dat
 
 
 def _totals(table: DataFrame) -> DataFrame:
+    """One row with the table's ``row_count`` and, if it counts reviews, their ``review_total``."""
     counted = [name for name in ("review_count", "total_reviews") if name in table.columns]
     reviews = F.coalesce(F.sum(counted[0]), F.lit(0)) if counted else F.lit(None).cast("bigint")
     return table.agg(F.count("*").alias("row_count"), reviews.alias("review_total"))

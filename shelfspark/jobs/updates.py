@@ -15,7 +15,6 @@ from shelfspark.operators import analytics, cleaning, deliveries
 from shelfspark.session import cached
 from shelfspark.sources.inputs import read_books, read_reviews
 from shelfspark.sources.json_lines import in_arrival_order, read_lines
-from shelfspark.sources.storage import output_folder
 from shelfspark.sources.stored_tables import (
     BOOK_TOTALS,
     CATALOGUE,
@@ -25,12 +24,12 @@ from shelfspark.sources.stored_tables import (
     QUARANTINE,
     REVIEWS,
 )
-from shelfspark.sources.table_set import TableSet
+from shelfspark.sources.table_set import TableSet, job_tables
 
 
 def upsert_books(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace or insert the delivered books, and return the catalogue with what this run did to each book."""
-    store = TableSet(spark, output_folder(spark, output_dir), CATALOGUE, CATALOGUE_LOG, QUARANTINE)
+    store = job_tables(spark, output_dir, "upsert_books", CATALOGUE, CATALOGUE_LOG, QUARANTINE)
     lines = in_arrival_order(read_lines(spark, input_dir, "book_lines"))
     if store.next_batch() == 0:
         store.commit({CATALOGUE: cleaning.catalogue(read_books(spark, input_dir), *deliveries.CATALOGUE_COLUMNS)})
@@ -49,7 +48,7 @@ def upsert_books(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 def merge_reviews(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the delivered reviews that aren't stored yet, and return all reviews with whether this run added them."""
-    store = TableSet(spark, output_folder(spark, output_dir), REVIEWS, QUARANTINE)
+    store = job_tables(spark, output_dir, "merge_reviews", REVIEWS, QUARANTINE)
     lines = in_arrival_order(read_lines(spark, input_dir, "review_lines"))
     if store.next_batch() == 0:
         store.commit({REVIEWS: _keyed_reviews(read_reviews(spark, input_dir))})
@@ -64,7 +63,7 @@ def merge_reviews(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def upsert_latest_ratings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one current rating per reader and book. A late, older rating never replaces a newer one."""
-    store = TableSet(spark, output_folder(spark, output_dir), CURRENT_RATINGS, QUARANTINE)
+    store = job_tables(spark, output_dir, "upsert_latest_ratings", CURRENT_RATINGS, QUARANTINE)
     lines = read_lines(spark, input_dir, "review_lines")
     if store.next_batch() == 0:
         dated = deliveries.dated_ratings(read_reviews(spark, input_dir))
@@ -85,7 +84,7 @@ def incremental_refresh_job(spark: SparkSession, input_dir: str, output_dir: str
     Reviews, figures and the list of handled files change together. The result has each listed book's figures,
     and how many of its reviews came from deliveries.
     """
-    store = TableSet(spark, output_folder(spark, output_dir), REVIEWS, BOOK_TOTALS, DONE_FILES, QUARANTINE)
+    store = job_tables(spark, output_dir, "incremental_refresh_job", REVIEWS, BOOK_TOTALS, DONE_FILES, QUARANTINE)
     delivery, books = read_lines(spark, input_dir, "review_lines"), read_books(spark, input_dir)
     if store.next_batch() == 0:
         reviews = read_reviews(spark, input_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfspark.operators import factors, indexing, least_squares
 from shelfspark.operators.als import AlsSettings
 from shelfspark.operators.factors import FactorModel
-from shelfspark.operators.skew import join_dimension
+from shelfspark.operators.skew import HotKeys, join_dimension
 from shelfspark.schemas import FACTORS
 from shelfspark.sources.inputs import read_ratings, review_paths
 from shelfspark.sources.model_store import load_book_factors, load_model, model_paths, save_model
@@ -70,7 +70,7 @@ def als_warm_start(
         write_table(usable, work, "ratings")
         progress.write(0)
     ratings, finished = read_table(spark, work, "ratings"), int(progress.read())
-    hot = least_squares.hot_ids(ratings)
+    hot = HotKeys(ratings, "user_id", "book_id")
 
     def refit(fixed: DataFrame, kind: str, iteration: int) -> DataFrame:
         vectors = least_squares.best_vectors(ratings, fixed, f"{kind}_id", regularisation, hot)

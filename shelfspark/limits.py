@@ -19,7 +19,7 @@ class Limits:
     broadcast_vector_bytes: int = 64 << 20
     # The items and the queries that one task of a sharded search holds at a time.
     shard_items: int = 100_000
-    slice_queries: int = 50_000
+    slice_queries: int = 20_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:

@@ -15,7 +15,7 @@ from shelfspark.functions.text import distinct_labels
 from shelfspark.functions.values import mean_rating, round_half_up
 from shelfspark.operators.cleaning import BOOK_FIGURES, author_ids, catalogue, distinct_reviews
 from shelfspark.operators.ordering import top_rows, top_rows_per_key, with_running_total
-from shelfspark.operators.skew import join_dimension
+from shelfspark.operators.skew import HotKeys, join_dimension
 from shelfspark.sources.storage import checkpoint
 
 # Publication years outside this range are typing errors.
@@ -48,7 +48,7 @@ def joined_reviews(books: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every distinct review of a listed book, with the book's details."""
     details = catalogue(books, "title", "authors", *BOOK_FIGURES, "description")
     distinct = distinct_reviews(reviews, *REVIEW_IDENTITY).drop("copies")
-    joined = join_dimension(distinct, details, "book_id", hot=reviews)
+    joined = join_dimension(distinct, details, "book_id", hot=HotKeys(reviews, "book_id"))
     return joined.select(*distinct.columns, *details.columns[1:]).withColumnsRenamed(_BOOK_PREFIXED)
 
 
@@ -244,8 +244,8 @@ def author_review_stats(books: DataFrame, reviews: DataFrame) -> DataFrame:
     credits = catalogue(books, "author_list").select("book_id", author_ids().alias("author_ids"))
     author = F.explode("author_ids").alias("author_id")
     distinct = distinct_reviews(reviews, "user_id", "book_id").drop("copies")
-    credited = join_dimension(distinct, credits, "book_id", hot=reviews).select(author, "user_id", "rating")
-    readers = review_totals(credited, "author_id", "user_id")
+    credited = join_dimension(distinct, credits, "book_id", hot=HotKeys(reviews, "book_id"))
+    readers = review_totals(credited.select(author, "user_id", "rating"), "author_id", "user_id")
     authors = (
         readers.unionByName(credits.select(author, "book_id"), allowMissingColumns=True)
         .groupBy("author_id")

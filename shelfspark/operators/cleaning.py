@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.keys import REVIEW_IDENTITY, nulls_last, review_key
+from shelfspark.functions.reuse import built_once
 from shelfspark.functions.text import distinct_labels, plain_word_count, plain_words
 from shelfspark.functions.values import decimal_value, integer_value, is_filled
 from shelfspark.operators.ordering import first_per_key
@@ -30,6 +31,7 @@ CLEAN_BOOK_COLUMNS = (
 )
 
 
+@built_once
 def is_star_rating() -> Column:
     """Whether ``rating`` is on the star scale."""
     return F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
@@ -89,6 +91,7 @@ def ratings(reviews: DataFrame) -> DataFrame:
     return reviews.where(has_review_keys()).select("user_id", "book_id", "rating")
 
 
+@built_once
 def _precedence() -> list[tuple[Column, set[str]]]:
     """The sort keys among rows with one book_id, each with the columns that it settles."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.vectors import dot
-from shelfspark.operators.skew import join_dimension
+from shelfspark.operators.skew import HotKeys, join_dimension
 
 
 @dataclass(frozen=True)
@@ -31,16 +31,15 @@ def rank_of(side: DataFrame) -> int:
     return row[0] if row else 1
 
 
-def predict(rows: DataFrame, model: FactorModel, keep_unknown: bool = False, like: DataFrame | None = None) -> DataFrame:
+def predict(rows: DataFrame, model: FactorModel, keep_unknown: bool = False, hot: HotKeys | None = None) -> DataFrame:
     """Add the unclipped ``prediction`` for each row's reader and book.
 
-    Rows that the model can't score are dropped or, with ``keep_unknown``, get null. If ``rows`` is costly,
-    ``like`` names a cheaper table with the same hot readers and books.
+    Rows that the model can't score are dropped or, with ``keep_unknown``, get null.
     """
-    joined, like = rows, rows if like is None else like
+    joined, hot = rows, hot or HotKeys(rows, "user_id", "book_id")
     for kind, side in (("user", model.users), ("book", model.books)):
         vectors = trained(side).select(f"{kind}_id", F.col("features").alias(f"_{kind}"))
-        joined = join_dimension(joined, vectors, f"{kind}_id", "left" if keep_unknown else "inner", hot=like)
+        joined = join_dimension(joined, vectors, f"{kind}_id", "left" if keep_unknown else "inner", hot)
     return joined.select(*rows.columns, dot("_user", "_book", model.rank).alias("prediction"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators.cleaning import catalogue
 from shelfspark.operators.ordering import numbered
-from shelfspark.operators.skew import join_dimension
+from shelfspark.operators.skew import HotKeys, join_dimension
 from shelfspark.session import run_together
 
 KINDS = ("user", "book")
@@ -54,10 +54,10 @@ def extend_dictionary(stored: DataFrame, ratings: DataFrame, kind: str) -> DataF
 
 def apply_dictionaries(ratings: DataFrame, users: DataFrame, books: DataFrame) -> DataFrame:
     """Add ``user_index`` and ``book_index`` to the ratings whose ids both dictionaries know."""
-    indexed = ratings
+    indexed, hot = ratings, HotKeys(ratings, "user_id", "book_id")
     for kind, dictionary in zip(KINDS, (users, books)):
         entries = dictionary.select(f"{kind}_id", f"{kind}_index")
-        indexed = join_dimension(indexed, entries, f"{kind}_id", hot=ratings)
+        indexed = join_dimension(indexed, entries, f"{kind}_id", hot=hot)
     return indexed
 
 

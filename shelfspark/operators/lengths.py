@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.text import length_category, review_length, single_spaced
 from shelfspark.functions.values import round_half_up
 from shelfspark.operators.cleaning import catalogue, distinct_reviews
-from shelfspark.operators.skew import join_dimension
+from shelfspark.operators.skew import HotKeys, join_dimension
 
 
 def length_column() -> Column:
@@ -25,7 +25,7 @@ def length_column() -> Column:
 def listed_reviews(books: DataFrame, reviews: DataFrame, *columns: str | Column) -> DataFrame:
     """The ``distinct_reviews`` whose book is in the catalogue."""
     distinct = distinct_reviews(reviews, "book_id", *columns).drop("copies")
-    return join_dimension(distinct, catalogue(books), "book_id", "left_semi", hot=reviews)
+    return join_dimension(distinct, catalogue(books), "book_id", "left_semi", hot=HotKeys(reviews, "book_id"))
 
 
 def review_lengths(books: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,56 +20,59 @@ _HOT_TASK_SHARE = 0.25
 _SAMPLED_HOT_ROWS = 500
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """The keys that are too large for one task, each with the number of ``_salts`` to split it into.
+    """The values of the columns ``keys`` that are too frequent for one task.
 
-    There are at most four for each task of a shuffle, so ``table`` is always safe to broadcast.
+    They are found from one sample of ``rows``, when first needed. A miss can slow a join down, but never changes it.
     """
 
-    table: DataFrame
-    count: int
-
-
-def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """Find the hot values of ``key`` from a sample. A miss can slow a join down, but never changes it."""
-    spark = rows.sparkSession
-    most = math.ceil(shuffle_width(spark) / _HOT_TASK_SHARE)
-    least_rows = Limits.of(spark).hot_key_rows
-    fraction = min(1.0, _SAMPLED_HOT_ROWS / least_rows)
-    sample = rows.select(key).dropna().sample(fraction, seed=0)
-    counts = sample.rollup(key).count().orderBy(F.desc("count")).limit(most + 1).collect()
-    total = max((count for _, count in counts), default=0)
-    piece = max(total / most, least_rows * fraction)
-    hot = [(value, math.ceil(count / piece)) for value, count in counts if value is not None and count > piece]
-    schema = StructType().add(key, rows.schema[key].dataType).add("_salts", "integer")
-    return HotKeys(small_table(spark, hot, schema), len(hot))
+    def __init__(self, rows: DataFrame, *keys: str):
+        self._rows = rows
+        self._keys = keys
+
+    def of(self, key: str) -> DataFrame | None:
+        """The hot values of ``key``, if any, each with the number of ``_salts`` to split it into.
+
+        There are at most four for each task of a shuffle, so they are always safe to broadcast.
+        """
+        schema = StructType().add(key, self._rows.schema[key].dataType).add("_salts", "integer")
+        salts = self._salts[key]
+        return F.broadcast(small_table(self._rows.sparkSession, salts, schema)) if salts else None
+
+    @cached_property
+    def _salts(self) -> dict[str, list[tuple]]:
+        spark, keys = self._rows.sparkSession, self._keys
+        most, least_rows = math.ceil(shuffle_width(spark) / _HOT_TASK_SHARE), Limits.of(spark).hot_key_rows
+        fraction = min(1.0, _SAMPLED_HOT_ROWS / least_rows)
+        sample = self._rows.select(*keys).sample(fraction, seed=0)
+        counts = sample.groupingSets([[], *([key] for key in keys)], *keys).count()
+        largest = counts.orderBy(F.desc("count")).limit(most * len(keys) + 1).collect()
+        total = max((row["count"] for row in largest), default=0)
+        piece = max(total / most, least_rows * fraction)
+        hot = [row for row in largest if row["count"] > piece]
+        return {
+            key: [(row[key], math.ceil(row["count"] / piece)) for row in hot if row[key] is not None] for key in keys
+        }
 
 
 def join_dimension(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", hot: HotKeys | DataFrame | None = None
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """An inner, left or semi join of many ``facts`` per key to few ``dimension`` rows per key.
+    """An inner, left, semi or anti join of many ``facts`` per key to few ``dimension`` rows per key.
 
     A small dimension is broadcast. Otherwise the facts of hot keys are scattered over several tasks and only
     those keys' dimension rows are repeated. Adaptive execution can't be left to do this: it doesn't split a
     join whose dimension comes straight out of an aggregate.
 
-    ``hot`` saves reading ``facts`` twice: it gives the hot keys, or a cheaper table to find them in.
+    ``hot`` saves computing ``facts`` twice: the hot keys of a cheaper table will do.
     """
-    if will_be_broadcast(dimension):
+    hot_values = None if will_be_broadcast(dimension) else (hot or HotKeys(facts, key)).of(key)
+    if hot_values is None:
         return facts.join(dimension, key, how)
-    if not isinstance(hot, HotKeys):
-        hot = find_hot_keys(facts if hot is None else hot, key)
-    if not hot.count:
-        return facts.join(dimension, key, how)
-
-    def with_salts(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(hot.table), key, "left")
 
     salts = F.col("_salts")
     fact_salt = F.when(salts.isNotNull(), row_salt(facts.columns, salts)).otherwise(0).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(salts - 1, F.lit(0))))
-    scattered = with_salts(facts).withColumn("_salt", fact_salt).drop("_salts")
-    repeated = with_salts(dimension).withColumn("_salt", every_salt).drop("_salts")
+    scattered = facts.join(hot_values, key, "left").withColumn("_salt", fact_salt).drop("_salts")
+    repeated = dimension.join(hot_values, key, "left").withColumn("_salt", every_salt).drop("_salts")
     return scattered.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -1,14 +1,14 @@
-"""The arithmetic that one task of a vector search does: queries against the items it was given.
+"""What one task of a vector search does: multiply its queries with the blocks of items that can matter.
 
-Items are cut into blocks of similar length and direction. The cone around a block bounds the dot product of
-any query with anything in it, so a query skips each block that cannot beat its k-th best so far (Ram and
-Gray, "Maximum inner-product search using cone trees", 2012). What is skipped provably doesn't matter.
+A block holds items that lie close together. Its bounding box limits the dot product of a query with any of them,
+so a query skips each block that cannot beat its k-th best so far. The same test routes queries to shards.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -16,110 +16,100 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from shelfspark.operators.matrices import as_matrix, directions_of, lengths_of
+
 # Tasks receive this module's code with their work, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_SIZE = 512
-# Vectors whose lengths differ by more than this factor go to different blocks.
-LENGTH_BAND = 0.97
+# Short vectors rarely win, so blocks are cut by length this much more readily than by a single coordinate.
+_LENGTH_WEIGHT = 20
 _QUERIES_AT_ONCE = 4096
-_CANDIDATES_AT_ONCE = 500_000
-
-
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long lists as a matrix of doubles."""
-    values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
-    return values.astype(np.float64).reshape(len(vectors), -1)
-
-
-def as_lists(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as a column of lists."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
+_CANDIDATES_AT_ONCE = 200_000
 
-def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Row-wise dot products summed left to right. Unlike with BLAS, equal rows give equal results."""
-    return np.cumsum(left * right, axis=-1)[..., -1]
+# Groups of items, each with the sorted row numbers of the queries that must search it.
+Visits = Iterator[tuple[int, np.ndarray]]
 
 
-def lengths_and_directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's length, and the vector at length 1 unless it is zero."""
-    lengths = np.sqrt(row_dots(vectors, vectors))
-    return lengths, vectors / np.where(lengths > 0, lengths, 1)[:, None]
+class Queries:
+    """A batch of queries at length 1. ``bars`` are the scores that an item must reach to be of interest."""
 
+    def __init__(self, batch: pa.RecordBatch):
+        self.vectors = as_matrix(batch["vector"])
+        self.directions = directions_of(self.vectors).astype(np.float32)
+        self.is_zero = ~self.vectors.any(axis=1)
+        self.bars = batch["floor"].to_numpy() / np.where(self.is_zero, 1, lengths_of(self.vectors))
+        self.slack = batch["slack"].to_numpy()
+        self.depths = batch["depth"].to_numpy()
 
-def split_by_direction(directions: np.ndarray, members: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """Halve ``members`` across their widest spread until no part exceeds ``size``. Ties keep their order."""
-    if len(members) <= size:
-        yield members
-        return
-    centred = directions[members] - directions[members].mean(axis=0)
-    widest = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1]
-    for half in np.array_split(members[np.argsort(row_dots(centred, widest), kind="stable")], 2):
-        yield from split_by_direction(directions, half, size)
-
+    def worthwhile(self, rows: np.ndarray) -> np.ndarray:
+        """The score that a group of items must promise for these queries to search it."""
+        bars = self.bars[rows]
+        return np.where(bars > 0, bars / (1 - self.slack[rows]), bars)
 
-class Cone(NamedTuple):
-    """Holds ``size`` vectors, none longer than ``longest`` nor further from ``axis`` than ``cosine``."""
 
-    axis: np.ndarray
-    cosine: float
-    longest: float
-    size: int
-    all_equal: bool
+class Boxes:
+    """The least, greatest and mean coordinates, the greatest length and the size of several groups of items.
 
-    @classmethod
-    def around(cls, vectors: np.ndarray) -> Cone:
-        """The cone around the mean direction of ``vectors``."""
-        lengths, directions = lengths_and_directions(vectors)
-        all_equal = bool((vectors == vectors[0]).all())
-        axis = directions[0] if all_equal else lengths_and_directions(directions.sum(axis=0)[None])[1][0]
-        return cls(axis, float((directions @ axis).min()), float(lengths.max()), len(vectors), all_equal)
+    Groups that hold copies of a single vector must come in the order of their ids.
+    """
 
-
-class Cones:
-    """The cones of several groups of items. Groups of copies of one vector come in the order of their ids."""
-
-    def __init__(self, cones: Sequence[Cone]):
-        self.axes = np.array([cone.axis for cone in cones])
-        self.cosines = np.clip([cone.cosine for cone in cones], -1, 1)
-        self.longest = np.array([cone.longest for cone in cones])
+    def __init__(self, lows: np.ndarray, highs: np.ndarray, means: np.ndarray, longest: np.ndarray, sizes: np.ndarray):
+        self.lows, self.highs, self.longest = lows, highs, longest
+        self.tips = (directions_of(means) * longest[:, None]).T.astype(np.float32)
         # Covers the rounding of single-precision scores, and of the bounds.
-        self.margin = self.longest.max() * (self.axes.shape[1] + 4) * 2.0**-22
-        self.earlier_copies = np.zeros(len(cones), dtype=np.int64)
-        copies: dict[tuple, int] = {}
-        for group, cone in enumerate(cones):
-            if cone.all_equal:
-                vector = (cone.longest, *cone.axis)
-                self.earlier_copies[group] = copies.get(vector, 0)
-                copies[vector] = self.earlier_copies[group] + cone.size
-
-    def most_promising(self, directions: np.ndarray) -> np.ndarray:
-        """For each query, the group to search first."""
-        return (directions @ (self.axes * self.longest[:, None]).T).argmax(axis=1)
+        self.margin = longest.max() * (lows.shape[1] + 4) * 2.0**-22
+        self.earlier_copies = np.zeros(len(sizes), dtype=np.int64)
+        copies: dict[bytes, int] = {}
+        for group in np.flatnonzero((lows == highs).all(axis=1)):
+            vector = lows[group].tobytes()
+            self.earlier_copies[group] = copies.get(vector, 0)
+            copies[vector] = self.earlier_copies[group] + sizes[group]
+
+    def first_visits(self, queries: Queries) -> Visits:
+        """Each query that isn't zero at its most promising group."""
+        live, homes = self._homes(queries)
+        for group in np.unique(homes):
+            yield group, live[homes == group]
+
+    def further_visits(self, queries: Queries) -> Visits:
+        """Each of them at the other groups that can reach its bar, which may be raised on the way."""
+        live, homes = self._homes(queries)
+        longest_left = np.maximum.accumulate(self.longest[::-1])[::-1]
+        for group, longest in enumerate(longest_left):
+            hopeful = longest + self.margin >= queries.worthwhile(live)
+            live, homes = live[hopeful], homes[hopeful]
+            if not len(live):
+                return
+            rows = self._visitors(group, queries, live[homes != group])
+            if len(rows):
+                yield group, rows
 
-    def may_improve(self, group: int, directions: np.ndarray, bars: np.ndarray, depths: np.ndarray) -> np.ndarray:
-        """Whether a group can reach each query's bar. Only ``depths`` copies of one vector can matter."""
-        near, rim = np.clip(directions @ self.axes[group], -1, 1), self.cosines[group]
-        closest = np.where(near >= rim, 1, near * rim + np.sqrt((1 - near * near) * (1 - rim * rim)))
-        ceilings = np.maximum(closest, 0) * self.longest[group]
-        return (ceilings + self.margin >= bars) & (depths > self.earlier_copies[group])
+    def _homes(self, queries: Queries) -> tuple[np.ndarray, np.ndarray]:
+        live = np.flatnonzero(~queries.is_zero)
+        parts = np.array_split(queries.directions[live], 1 + len(self.longest) // 1000)
+        return live, np.concatenate([(part @ self.tips).argmax(axis=1) for part in parts])
 
+    def _visitors(self, group: int, queries: Queries, rows: np.ndarray) -> np.ndarray:
+        """Those of ``rows`` whose result the group may improve.
 
-def raised(bars: np.ndarray, slack: np.ndarray) -> np.ndarray:
-    """The bars that a group must reach to be searched, when gains within the share ``slack`` may be missed."""
-    return np.where(bars > 0, bars / (1 - slack), bars)
+        For a unit q and any x no longer than L, q.x is at most L - |Lq - x|^2 / 2L, and x is no nearer to Lq than
+        the box is. Of the copies of one vector, only as many as the query's depth can matter.
+        """
+        longest = self.longest[group]
+        targets = queries.directions[rows] * longest
+        gaps = targets - np.minimum(np.maximum(targets, self.lows[group]), self.highs[group])
+        ceilings = longest - np.einsum("ij,ij->i", gaps, gaps) / (2 * longest or 1)
+        may_win = ceilings + self.margin >= queries.worthwhile(rows)
+        return rows[may_win & (queries.depths[rows] > self.earlier_copies[group])]
 
 
-class Asks(NamedTuple):
-    """Queries, with the score each must reach, its slack, and the (query, item) pairs that are ruled out."""
+class Pairs(NamedTuple):
+    """Queries and items by their row numbers, with a score for each pair."""
 
-    vectors: np.ndarray
-    floors: np.ndarray
-    slack: np.ndarray
-    barred_queries: np.ndarray
-    barred_items: np.ndarray
+    rows: np.ndarray
+    items: np.ndarray
+    scores: np.ndarray
 
 
 class ItemBlocks:
@@ -130,13 +120,13 @@ class ItemBlocks:
         self.details = items.drop_columns("vector")
         self.ids = items[id_column].to_numpy()
         self.vectors = as_matrix(items["vector"])
-        lengths, directions = lengths_and_directions(self.vectors)
-        self.blocks = [
-            block for band in _length_bands(lengths) for block in split_by_direction(directions, band, BLOCK_SIZE)
-        ]
-        self.cones = Cones([Cone.around(self.vectors[block]) for block in self.blocks])
-        self.longest_from = np.maximum.accumulate(self.cones.longest[::-1])[::-1]
-        self.panels = [np.ascontiguousarray(self.vectors[block].T, np.float32) for block in self.blocks]
+        lengths = lengths_of(self.vectors)
+        blocks = _in_blocks(np.column_stack([self.vectors, _LENGTH_WEIGHT * lengths]), np.arange(len(lengths)))
+        self.blocks = sorted(blocks, key=lambda block: -lengths[block].max())
+        parts = [self.vectors[block] for block in self.blocks]
+        extents = [(part.min(0), part.max(0), part.mean(0), lengths_of(part).max(), len(part)) for part in parts]
+        self.boxes = Boxes(*map(np.array, zip(*extents)))
+        self.panels = [np.ascontiguousarray(part.T, np.float32) for part in parts]
         self.block_of, self.place_of = np.empty((2, len(self.ids)), dtype=np.int32)
         for number, block in enumerate(self.blocks):
             self.block_of[block], self.place_of[block] = number, np.arange(len(block))
@@ -145,94 +135,81 @@ class ItemBlocks:
         """A row per query and best item: the ``carried`` columns, rank, the item's details and the score."""
         for start in range(0, queries.num_rows, _QUERIES_AT_ONCE):
             part = queries.slice(start, _QUERIES_AT_ONCE)
-            rows, items, scores = self._search(self._asks(part), k)
-            columns = {name: part[name].take(rows) for name in carried}
-            columns["rank"] = pa.array(_places(rows) + 1, pa.int32())
-            columns |= {name: self.details[name].chunk(0).take(items) for name in self.details.column_names}
-            yield pa.record_batch({**columns, "score": scores})
-
-    def _asks(self, queries: pa.RecordBatch) -> Asks:
-        owners = pc.list_parent_indices(queries["excluded"]).to_numpy()
-        ids = pc.list_flatten(queries["excluded"]).to_numpy(zero_copy_only=False)
+            best = self._search(Queries(part), self._ruled_out(part["excluded"]), k)
+            columns = {name: part[name].take(best.rows) for name in carried}
+            columns["rank"] = pa.array(_places(best.rows) + 1, pa.int32())
+            columns |= {name: self.details[name].chunk(0).take(best.items) for name in self.details.column_names}
+            yield pa.record_batch({**columns, "score": best.scores})
+
+    def _ruled_out(self, excluded: pa.ListArray) -> Pairs:
+        ids = pc.list_flatten(excluded).to_numpy(zero_copy_only=False)
         items = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
-        known = self.ids[items] == ids
-        floors, slack = queries["floor"].to_numpy(), queries["slack"].to_numpy()
-        return Asks(as_matrix(queries["vector"]), floors, slack, owners[known], items[known])
+        known = np.flatnonzero(self.ids[items] == ids)
+        by_block = known[np.argsort(self.block_of[items[known]])]
+        rows = pc.list_parent_indices(excluded).to_numpy().astype(np.int64)
+        return Pairs(rows[by_block], items[by_block], np.full(len(known), -np.inf))
 
-    def _search(self, asks: Asks, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _search(self, queries: Queries, ruled_out: Pairs, k: int) -> Pairs:
         """Scan in single precision for candidates, and let their exact scores decide."""
-        lengths, directions = lengths_and_directions(asks.vectors)
-        singles = directions.astype(np.float32)
-        depths = k + np.bincount(asks.barred_queries, minlength=len(lengths))
-        bars = np.maximum(asks.floors / np.where(lengths > 0, lengths, 1), -2 * self.longest_from[0] - 1)
+        bars, margin = queries.bars, self.boxes.margin
+        np.maximum(bars, -2 * self.boxes.longest[0] - 1, out=bars)
         leaders = np.repeat(bars[:, None], k, axis=1).astype(np.float32)
-        barred_blocks = self.block_of[asks.barred_items]
-        found, waiting = [self._for_zero_queries(asks, np.flatnonzero(lengths == 0), depths)], 0
-
-        for block, rows in self._visits(directions, bars, asks.slack, depths):
-            scores = singles[rows] @ self.panels[block]
-            barred = np.flatnonzero(barred_blocks == block)
-            barred = barred[np.isin(asks.barred_queries[barred], rows)]
-            scores[np.searchsorted(rows, asks.barred_queries[barred]), self.place_of[asks.barred_items[barred]]] = -np.inf
-            gained = scores.max(axis=1) >= bars[rows] - self.cones.margin
+        ends = np.searchsorted(self.block_of[ruled_out.items], np.arange(len(self.blocks) + 1))
+        found, waiting = [self._for_zero_queries(queries, ruled_out)], 0
+
+        for block, rows in chain(self.boxes.first_visits(queries), self.boxes.further_visits(queries)):
+            scores = queries.directions[rows] @ self.panels[block]
+            self._overrule(scores, rows, Pairs(*(column[ends[block] : ends[block + 1]] for column in ruled_out)))
+            gained = scores.max(axis=1) >= bars[rows] - margin
             rows, scores = rows[gained], scores[gained]
             leaders[rows] = np.partition(np.hstack([leaders[rows], scores]), -k, axis=1)[:, -k:]
             bars[rows] = leaders[rows, 0]
-            close = scores >= (bars[rows] - self.cones.margin).astype(np.float32)[:, None]
+            close = scores >= (bars[rows] - margin).astype(np.float32)[:, None]
             hits, places = np.divmod(np.flatnonzero(close), scores.shape[1])
-            found.append((rows[hits], self.blocks[block][places], scores[hits, places]))
+            found.append(Pairs(rows[hits], self.blocks[block][places], scores[hits, places]))
             waiting += len(hits)
             if waiting > _CANDIDATES_AT_ONCE:
-                rows, items, exact = self._settle(asks, found, bars, k)
-                found, waiting = [(rows, items, np.full(len(rows), np.inf))], 0
-        return self._settle(asks, found, bars, k)
-
-    def _visits(
-        self, directions: np.ndarray, bars: np.ndarray, slack: np.ndarray, depths: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each block with the queries that must scan it, as the caller raises the ``bars``."""
-        live = np.flatnonzero(directions.any(axis=1))
-        homes = self.cones.most_promising(directions)
-        for block in np.unique(homes[live]):
-            yield block, live[homes[live] == block]
-        for block, longest_left in enumerate(self.longest_from):
-            live = live[longest_left + self.cones.margin >= raised(bars[live], slack[live])]
-            if not len(live):
-                return
-            useful = self.cones.may_improve(block, directions[live], raised(bars[live], slack[live]), depths[live])
-            rows = live[useful & (homes[live] != block)]
-            if len(rows):
-                yield block, rows
+                best = self._exact_best(queries, found, k)
+                found, waiting = [best._replace(scores=np.full(len(best.rows), np.inf))], 0
+        return self._exact_best(queries, found, k)
+
+    def _overrule(self, scores: np.ndarray, rows: np.ndarray, fixed: Pairs) -> None:
+        """Put the ``fixed`` scores into those of one block against the sorted ``rows``."""
+        lines = np.minimum(np.searchsorted(rows, fixed.rows), len(rows) - 1)
+        present = rows[lines] == fixed.rows
+        scores[lines[present], self.place_of[fixed.items[present]]] = fixed.scores[present]
 
-    def _for_zero_queries(self, asks: Asks, rows: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _for_zero_queries(self, queries: Queries, ruled_out: Pairs) -> Pairs:
         """All items tie for a zero vector, so its candidates are the lowest ids that aren't ruled out."""
         count = len(self.ids)
-        rows = np.repeat(rows, np.minimum(depths[rows], count))
+        rows = np.repeat(np.flatnonzero(queries.is_zero), np.minimum(queries.depths[queries.is_zero], count))
         items = _places(rows)
-        allowed = ~np.isin(rows * count + items, asks.barred_queries.astype(np.int64) * count + asks.barred_items)
-        return rows[allowed], items[allowed], np.full(allowed.sum(), np.inf)
+        allowed = ~np.isin(rows * count + items, ruled_out.rows * count + ruled_out.items)
+        return Pairs(rows[allowed], items[allowed], np.full(allowed.sum(), np.inf))
 
-    def _settle(self, asks: Asks, found: list[tuple], bars: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    def _exact_best(self, queries: Queries, found: list[Pairs], k: int) -> Pairs:
         rows, items, rough = map(np.concatenate, zip(*found))
-        close = rough >= bars[rows] - self.cones.margin
+        close = rough >= queries.bars[rows] - self.boxes.margin
         rows, items = rows[close], items[close]
+        # Summed left to right, equal vectors get equal scores. A matrix product doesn't promise that.
         scores = np.zeros(len(rows))
-        for column in range(self.vectors.shape[1]):
-            scores += asks.vectors[rows, column] * self.vectors[items, column]
+        for products in (queries.vectors[rows] * self.vectors[items]).T:
+            scores += products
         order = np.lexsort((items, -scores, rows))
         best = order[_places(rows[order]) < k]
-        return rows[best], items[best], scores[best]
-
-
-def _length_bands(lengths: np.ndarray) -> Iterator[np.ndarray]:
-    """Item numbers from longest to shortest, in bands of at least a block."""
-    order = np.argsort(-lengths, kind="stable")
-    rising = -lengths[order]
-    start = 0
-    while start < len(order):
-        end = max(start + BLOCK_SIZE, np.searchsorted(rising, rising[start] * LENGTH_BAND, side="right"))
-        yield order[start:end]
-        start = end
+        return Pairs(rows[best], items[best], scores[best])
+
+
+def _in_blocks(points: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
+    """Cut ``members`` at the middle of the coordinate that varies most, until all parts fit. Ties keep their order."""
+    count = len(members)
+    if count <= BLOCK_SIZE:
+        yield members
+        return
+    values = points[members, points[members[:: count // BLOCK_SIZE]].var(axis=0).argmax()]
+    cut = np.clip((2 * values < values.min() + values.max()).sum(), count // 4, count - count // 4)
+    for part in np.split(members[np.argsort(values, kind="stable")], [cut]):
+        yield from _in_blocks(points, part)
 
 
 def _places(rows: np.ndarray) -> np.ndarray:

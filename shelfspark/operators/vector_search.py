@@ -16,46 +16,40 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from shelfspark.functions.vectors import dot, per_position
 from shelfspark.limits import Limits
+from shelfspark.operators.matrices import as_matrix
 from shelfspark.operators.ordering import numbered, top_rows_per_key
 from shelfspark.operators.skew import join_dimension
-from shelfspark.operators.vector_blocks import (
-    LENGTH_BAND,
-    Cone,
-    Cones,
-    ItemBlocks,
-    as_matrix,
-    lengths_and_directions,
-    raised,
-    split_by_direction,
-)
-from shelfspark.session import broadcast_value, spread
+from shelfspark.operators.vector_blocks import Boxes, ItemBlocks, Queries, Visits
+from shelfspark.session import broadcast_value, shuffle_width, spread
 from shelfspark.sources.storage import checkpoint
 
-_SEARCH_COLUMNS = ("vector", "excluded", "floor", "slack")
-# These bound what is collected and broadcast for a sharded index, however many items it has.
+# ``floor`` is the score that a query has reached elsewhere. ``depth`` is k plus the items that it must not get.
+_SEARCH_COLUMNS = ("vector", "excluded", "floor", "slack", "depth")
+# This bounds what is collected and broadcast for a sharded index, however many items it has.
 _MOST_SHARDS = 20_000
-_MOST_REGIONS = 1024
-_SAMPLE_PER_REGION = 64
+# Items are sorted into shards by length first, in bands of this relative width.
+_LENGTH_BAND = 0.05
 
 
 def index_vectors(items: DataFrame, item_id: str) -> VectorIndex:
     """Prepare ``items`` for any number of searches."""
     items = checkpoint(items)
-    details = F.to_json(F.struct(*items.drop("vector").columns))
-    count, size = items.agg(F.count("*"), F.sum(F.size("vector") * 8 + F.octet_length(details))).first()
+    row_bytes = F.size("vector") * 8 + F.octet_length(F.to_json(F.struct(*items.drop("vector").columns)))
+    count, dimensions, size = items.agg(F.count("*"), F.max(F.size("vector")), F.sum(row_bytes)).first()
     if not count or size <= Limits.of(items.sparkSession).broadcast_vector_bytes:
         return BroadcastIndex(items, item_id)
-    return ShardedIndex(items, item_id, count)
+    return ShardedIndex(items, item_id, count, dimensions)
 
 
 class VectorIndex(ABC):
@@ -83,10 +77,10 @@ class BroadcastIndex(VectorIndex):
 
     def search(self, queries: DataFrame, query_id: str, k: int, seen: DataFrame | None = None) -> DataFrame:
         carried, blocks = _carried(queries), self._blocks
-        asks = spread(_with_defaults(queries, self.items.schema[self.item_id].dataType), query_id)
+        asks = spread(_prepared(queries, self.items, self.item_id, k), query_id)
         if seen is not None:
             # No list can be longer than the items, which are known to be few.
-            asks = _excluding(asks, spread(seen, query_id), [query_id], self.item_id)
+            asks = _excluding(asks, spread(seen, query_id), [query_id], self.item_id, k)
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -97,64 +91,74 @@ class BroadcastIndex(VectorIndex):
 
 
 class ShardedIndex(VectorIndex):
-    """Items in shards of equal size, each of similar length and direction. Only their cones are broadcast."""
+    """Items in shards of equal size, each of similar length and direction. Only their boxes are broadcast."""
 
-    def __init__(self, items: DataFrame, item_id: str, count: int):
+    def __init__(self, items: DataFrame, item_id: str, count: int, dimensions: int):
         super().__init__(items, item_id)
         shard_size = max(Limits.of(items.sparkSession).shard_items, math.ceil(count / _MOST_SHARDS))
+        length = F.col("_length")
+        band = F.round(F.log(length) / _LENGTH_BAND)
+        large_values = F.transform("vector", lambda value: value > length / math.sqrt(dimensions))
         # Cutting a total order keeps shards even, also where a third of the items have the same vector.
-        order = [F.desc("_band"), "_region", F.xxhash64("vector"), item_id]
-        placed = numbered(_with_regions(items, item_id, math.ceil(count / shard_size)), order, "_place")
-        self._shards = placed.select(F.expr(f"_place div {shard_size}").alias("_shard"), *items.columns)
-
-        def describe(shard: pa.Table) -> pa.Table:
-            cone = Cone.around(as_matrix(shard["vector"]))
-            return pa.Table.from_pylist([{"number": shard["_shard"][0].as_py(), **cone._asdict()}])
-
-        schema = "number long, axis array<double>, cosine double, longest double, size long, all_equal boolean"
-        cones = self._shards.select("_shard", "vector").groupBy("_shard").applyInArrow(describe, schema)
-        self._cones = broadcast_value(items.sparkSession, Cones([Cone(*row[1:]) for row in sorted(cones.collect())]))
+        order = [band.desc(), large_values, F.xxhash64("vector"), item_id]
+        measured = items.withColumn("_length", F.sqrt(dot("vector", "vector", dimensions)))
+        placed = numbered(measured, order, "_place").withColumn("_shard", F.expr(f"_place div {shard_size}"))
+        self._shards = placed.select("_shard", *items.columns)
+
+        corners = ("min", "max", "avg")
+        extents = placed.groupBy("_shard").agg(
+            *(per_position(corner, "vector", dimensions).alias(corner) for corner in corners),
+            F.max(length).alias("longest"),
+            F.count("*").alias("size"),
+            F.min(item_id).alias("lowest_id"),
+        )
+        table = extents.toArrow().sort_by("_shard")
+        boxes = Boxes(*(as_matrix(table[c]) for c in corners), table["longest"].to_numpy(), table["size"].to_numpy())
+        self._map = broadcast_value(items.sparkSession, (boxes, pc.sort_indices(table["lowest_id"]).to_pylist()))
 
     def search(self, queries: DataFrame, query_id: str, k: int, seen: DataFrame | None = None) -> DataFrame:
         carried = _carried(queries)
-        asks = _with_defaults(queries, self.items.schema[self.item_id].dataType)
-        asks = asks.withColumn("_depth", F.size("excluded").cast("bigint") + k)
+        asks = _prepared(queries, self.items, self.item_id, k)
         if seen is not None:
-            seen = checkpoint(join_dimension(seen, self._shards.select(self.item_id, "_shard"), self.item_id))
+            shard_of = self._shards.select(self.item_id, "_shard")
+            seen = checkpoint(join_dimension(checkpoint(seen), shard_of, self.item_id))
             asks = asks.join(seen.groupBy(query_id).agg(F.count("*").alias("_seen")), query_id, "left")
-            asks = asks.withColumn("_depth", F.col("_depth") + F.coalesce("_seen", F.lit(0))).drop("_seen")
+            asks = asks.withColumn("depth", F.col("depth") + F.coalesce("_seen", F.lit(0))).drop("_seen")
         asks = checkpoint(spread(asks, query_id))
 
         def visit(routes: DataFrame) -> DataFrame:
+            # There is a row per shard, and shards are limited in number.
+            slices = F.broadcast(checkpoint(_slices_per_shard(routes)))
             if seen is not None:
                 # Lists are per shard, so even a reader who has seen everything has none longer than a shard.
-                routes = _excluding(routes, seen, [query_id, "_shard"], self.item_id)
-            return _search_shards(routes, self._shards, query_id, self.item_id, carried, k)
+                routes = _excluding(routes, seen, [query_id, "_shard"], self.item_id, k)
+            routes, shards = routes.join(slices, "_shard"), self._shards.join(slices, "_shard")
+            return _search_shards(routes, shards, query_id, self.item_id, carried, k)
 
-        first = checkpoint(visit(self._routes(asks, first_visit=True)))
+        first = checkpoint(visit(self._routes(asks, first=True)))
         floors = first.where(F.col("rank") == k).select(query_id, F.col("score").alias("floor"))
         raised_asks = asks.drop("floor").join(floors, query_id, "left").fillna({"floor": -math.inf})
-        others = visit(self._routes(spread(raised_asks, query_id), first_visit=False))
+        others = visit(self._routes(spread(raised_asks, query_id), first=False))
         return best_per_query(first.unionByName(others), query_id, self.item_id, k)
 
-    def _routes(self, asks: DataFrame, first_visit: bool) -> DataFrame:
-        """Each query once per ``_shard`` that it has to visit."""
-        shared_cones = self._cones
+    def _routes(self, asks: DataFrame, first: bool) -> DataFrame:
+        """Each query once per ``_shard`` that it has to visit, at first or after that."""
+        shard_map = self._map
+
+        def visits(queries: Queries) -> Visits:
+            boxes, by_lowest_id = shard_map.value
+            if not first:
+                yield from boxes.further_visits(queries)
+                return
+            yield from boxes.first_visits(queries)
+            # All items tie for a zero vector, so it needs only the shards with the lowest ids.
+            for place, shard in enumerate(by_lowest_id[: queries.depths[queries.is_zero].max(initial=0)]):
+                yield shard, np.flatnonzero(queries.is_zero & (queries.depths > place))
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            cones = shared_cones.value
             for batch in batches:
-                lengths, directions = lengths_and_directions(as_matrix(batch["vector"]))
-                homes = cones.most_promising(directions)
-                if first_visit:
-                    yield batch.append_column("_shard", pa.array(homes))
-                    continue
-                floors = batch["floor"].to_numpy() / np.where(lengths > 0, lengths, 1)
-                bars, depths = raised(floors, batch["slack"].to_numpy()), batch["_depth"].to_numpy()
-                for shard in range(len(cones.longest)):
-                    visitors = batch.filter(cones.may_improve(shard, directions, bars, depths) & (homes != shard))
-                    if visitors.num_rows:
-                        yield visitors.append_column("_shard", pa.repeat(shard, visitors.num_rows))
+                for shard, rows in visits(Queries(batch)):
+                    yield batch.take(rows).append_column("_shard", pa.repeat(shard, len(rows)))
 
         return asks.mapInArrow(route, StructType(list(asks.schema)).add("_shard", "long"))
 
@@ -165,18 +169,20 @@ def search_within_groups(
     """Candidates among which are each query's ``k`` best of the items that have the same ``group``.
 
     A large group is searched in pieces, each of which gives its own ``k``; ``best_per_query`` finishes.
+    Both tables are read several times.
     """
-    pieces = F.ceil(F.count("*") / Limits.of(items.sparkSession).shard_items).alias("_pieces")
-    sizes = checkpoint(items.groupBy(group).agg(pieces))
-    own_piece = F.pmod(F.xxhash64(item_id), F.col("_pieces"))
-    shards = join_dimension(items, sizes, group).withColumn("_shard", F.concat_ws(":", own_piece, group))
-    routes = (
-        join_dimension(_with_defaults(queries, items.schema[item_id].dataType), sizes, group)
-        .withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
-        .withColumn("_shard", F.concat_ws(":", "_piece", group))
-    )
-    carried = _carried(queries.drop(group))
-    return _search_shards(routes, shards.drop(group, "_pieces"), query_id, item_id, carried, k)
+    limits = Limits.of(items.sparkSession)
+    pieces = items.groupBy(group).agg(F.ceil(F.count("*") / limits.shard_items).alias("_pieces"))
+    slices = queries.groupBy(group).agg(F.ceil(F.count("*") / limits.slice_queries).alias("_slices"))
+    sizes = checkpoint(pieces.join(slices, group))
+
+    def in_shards(rows: DataFrame, piece: Column) -> DataFrame:
+        sized = join_dimension(rows, sizes, group).withColumn("_piece", piece)
+        return sized.withColumn("_shard", F.concat_ws(":", "_piece", group)).drop(group, "_piece", "_pieces")
+
+    shards = in_shards(items, F.pmod(F.xxhash64(item_id), F.col("_pieces")))
+    routes = in_shards(_prepared(queries, items, item_id, k), _each_below("_pieces"))
+    return _search_shards(routes, shards, query_id, item_id, _carried(queries.drop(group)), k)
 
 
 def best_per_query(candidates: DataFrame, query_id: str, item_id: str, k: int) -> DataFrame:
@@ -184,18 +190,20 @@ def best_per_query(candidates: DataFrame, query_id: str, item_id: str, k: int) -
     return top_rows_per_key(candidates, [query_id], [F.desc("score"), F.asc(item_id)], k)
 
 
+def _slices_per_shard(routes: DataFrame) -> DataFrame:
+    slices = F.ceil(F.count("*") / Limits.of(routes.sparkSession).slice_queries)
+    return routes.groupBy("_shard").agg(slices.alias("_slices"))
+
+
 def _search_shards(
     routes: DataFrame, shards: DataFrame, query_id: str, item_id: str, carried: list[str], k: int
 ) -> DataFrame:
-    """The best items of each route's shard. A shard with many visitors is repeated, once per slice of them."""
-    slices = F.ceil(F.count("*") / Limits.of(routes.sparkSession).slice_queries).alias("_slices")
-    demand = checkpoint(routes.groupBy("_shard").agg(slices))
-    visitors = join_dimension(routes.select("_shard", *carried, *_SEARCH_COLUMNS), demand, "_shard")
-    visitors = visitors.withColumn("_slice", F.pmod(F.xxhash64(query_id), F.col("_slices")))
-    copies = shards.join(demand, "_shard").withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    )
-    item_columns = shards.drop("_shard").columns
+    """The best items of each route's ``_shard``. Its visitors come in ``_slices``, and each meets a copy of it."""
+    tile = ("_shard", "_slice")
+    visitors = routes.withColumn("_slice", F.pmod(F.xxhash64(query_id), F.col("_slices")))
+    visitors = visitors.select(*tile, *carried, *_SEARCH_COLUMNS).repartition(shuffle_width(routes.sparkSession), *tile)
+    copies = shards.withColumn("_slice", _each_below("_slices"))
+    item_columns = shards.drop("_shard", "_slices").columns
 
     def answer(queries: pa.Table, items: pa.Table) -> pa.Table:
         if not queries:
@@ -203,46 +211,35 @@ def _search_shards(
         blocks = ItemBlocks(items.select(item_columns), item_id)
         return pa.Table.from_batches(blocks.answer(queries.combine_chunks().to_batches()[0], carried, k))
 
-    tile = ("_shard", "_slice")
-    schema = _result_schema(routes, carried, shards.drop("_shard"))
-    return spread(visitors, *tile).groupBy(*tile).cogroup(copies.groupBy(*tile)).applyInArrow(answer, schema)
-
-
-def _with_regions(items: DataFrame, item_id: str, shards: int) -> DataFrame:
-    """Add each item's ``_band`` of length and ``_region`` of direction. Regions are learnt from a sample."""
-    regions = min(4 * shards, _MOST_REGIONS)
-    sample = items.orderBy(F.xxhash64(item_id), item_id).limit(regions * _SAMPLE_PER_REGION).select("vector")
-    _, sampled = lengths_and_directions(as_matrix(sample.toArrow()["vector"]))
-    parts = split_by_direction(sampled, np.arange(len(sampled)), math.ceil(len(sampled) / regions))
-    axes = np.array([Cone.around(sampled[part]).axis for part in parts])
+    schema = _result_schema(routes, carried, shards.select(item_columns))
+    return visitors.groupBy(*tile).cogroup(copies.groupBy(*tile)).applyInArrow(answer, schema)
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths, directions = lengths_and_directions(as_matrix(batch["vector"]))
-            bands = np.rint(np.log(np.maximum(lengths, 1e-300)) / -np.log(LENGTH_BAND))
-            nearest = (directions @ axes.T).argmax(axis=1)
-            yield batch.append_column("_band", pa.array(bands)).append_column("_region", pa.array(nearest))
 
-    return items.mapInArrow(locate, StructType(list(items.schema)).add("_band", "double").add("_region", "long"))
+def _each_below(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
 def _carried(queries: DataFrame) -> list[str]:
     return [name for name in queries.columns if name not in _SEARCH_COLUMNS]
 
 
-def _with_defaults(queries: DataFrame, id_type: DataType) -> DataFrame:
-    defaults: dict[str, Column] = {
-        "excluded": F.array().cast(ArrayType(id_type)),
+def _prepared(queries: DataFrame, items: DataFrame, item_id: str, k: int) -> DataFrame:
+    """``queries`` with all of the search's columns."""
+    if k < 1:
+        raise ValueError(f"A list must have at least one entry, not {k}.")
+    defaults = {
+        "excluded": F.array().cast(ArrayType(items.schema[item_id].dataType)),
         "floor": F.lit(-math.inf),
         "slack": F.lit(0.0),
     }
-    return queries.withColumns({name: value for name, value in defaults.items() if name not in queries.columns})
+    lacking = {name: value for name, value in defaults.items() if name not in queries.columns}
+    return queries.withColumns(lacking).withColumn("depth", F.size("excluded") + k)
 
 
-def _excluding(asks: DataFrame, seen: DataFrame, key: list[str], item_id: str) -> DataFrame:
+def _excluding(asks: DataFrame, seen: DataFrame, key: list[str], item_id: str, k: int) -> DataFrame:
     lists = seen.groupBy(*key).agg(F.collect_list(item_id).alias("_seen"))
-    longer = F.coalesce(F.concat("excluded", "_seen"), "excluded")
-    return asks.join(lists, key, "left").withColumn("excluded", longer).drop("_seen")
+    longer = asks.join(lists, key, "left").withColumn("excluded", F.coalesce(F.concat("excluded", "_seen"), "excluded"))
+    return longer.withColumn("depth", F.size("excluded") + k).drop("_seen")
 
 
 def _result_schema(queries: DataFrame, carried: list[str], items: DataFrame) -> StructType:

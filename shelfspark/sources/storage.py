@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.errors import InputError
 
 _RUN_FOLDER = f"shelfspark-{uuid.uuid4().hex}"
+_MARKS_PER_PAGE = 1000
 
 
 def _locate(spark: SparkSession, path: str):
@@ -56,10 +58,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """``output_dir``, or without one a new folder for a trial run, which lasts as long as the application."""
-    if output_dir:
-        return output_dir
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which is removed when the application ends."""
     run_folder = f"{shared_folder(spark)}/{_RUN_FOLDER}"
     files, location = _locate(spark, run_folder)
     files.mkdirs(location)
@@ -67,11 +67,16 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return f"{run_folder}/{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """``output_dir``, or without one a ``scratch_folder`` for a trial run."""
+    return output_dir or scratch_folder(spark)
+
+
 class Marker:
     """A short value in storage that changes in one step, for a single writer to record its progress.
 
-    The value is the name of an empty file, so it is never seen half written. Names start with a serial
-    number, which tells old from new on object stores, where a rename briefly shows both.
+    Each value is the name of a new empty file, after a serial number. So it is never seen half written, also on
+    object stores. The files are kept in numbered subfolders, so that finding the newest stays quick.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -87,17 +92,14 @@ class Marker:
         """Replace the value."""
         previous = self._newest()
         serial = int(previous.partition("-")[0]) + 1 if previous else 0
-        files, target = _locate(self._spark, f"{self._folder}/{serial:010d}-{value}")
-        if previous is None:
-            done = files.createNewFile(target)
-        else:
-            done = files.rename(_locate(self._spark, f"{self._folder}/{previous}")[1], target)
-        if not done:
+        files, mark = _locate(self._spark, f"{self._folder}/{serial // _MARKS_PER_PAGE:07d}/{serial:010d}-{value}")
+        if not files.createNewFile(mark):
             raise OSError(f"Could not record progress in {self._folder}; is another run writing there?")
 
     def _newest(self) -> str | None:
-        files, location = _locate(self._spark, self._folder)
-        if not files.exists(location):
-            return None
-        names = (status.getPath().getName() for status in files.listStatus(location))
-        return max((name for name in names if name[0].isdigit()), default=None)
+        marks = (mark for page in self._newest_first(self._folder) for mark in self._newest_first(page))
+        return next((mark.rpartition("/")[2] for mark in marks), None)
+
+    def _newest_first(self, folder: str) -> Iterator[str]:
+        files, pattern = _locate(self._spark, f"{folder}/[0-9]*")
+        return (entry.getPath().toString() for entry in reversed(files.globStatus(pattern)))

@@ -18,7 +18,7 @@ CATALOGUE_LOG = Table("catalogue_log", "book_id string, action string")
 
 REVIEWS = Table("reviews", f"review_key binary, {_REVIEW}")
 UNDATED_REVIEWS = Table("undated_reviews", _REVIEW)
-REVIEW_RATINGS = Table("review_ratings", "review_key binary, rating double", key=("review_key",))
+DISPUTED_RATINGS = Table("disputed_ratings", "review_key binary, rating double", key=("review_key",))
 CURRENT_RATINGS = Table(
     "current_ratings",
     "user_id string, book_id string, rating double, rated_at timestamp",

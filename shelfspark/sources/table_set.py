@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from shelfspark.operators.ordering import first_per_key
 from shelfspark.session import run_together
-from shelfspark.sources.storage import Marker
+from shelfspark.sources.storage import Marker, output_folder
 from shelfspark.sources.tables import small_table
 
 
@@ -106,6 +106,11 @@ class TableSet:
         return f"{self.folder}/{table.name}/batch-{slot:06d}"
 
 
+def job_tables(spark: SparkSession, output_dir: str | None, job: str, *tables: Table) -> TableSet:
+    """The tables that a job keeps current. They lie in a subfolder of its name, so jobs can share an output folder."""
+    return TableSet(spark, f"{output_folder(spark, output_dir)}/{job}", *tables)
+
+
 def _schema(table: Table) -> StructType:
     return StructType.fromDDL(f"{table.columns}, batch bigint")
 

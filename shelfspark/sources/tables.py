@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from shelfspark import schemas
 from shelfspark.errors import InputError
 from shelfspark.session import cached, run_together
-from shelfspark.sources.storage import exists
+from shelfspark.sources.storage import exists, scratch_folder
 
 
 def table_path(folder: str, name: str) -> str:
@@ -60,6 +60,11 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into the shared folder. Unlike a checkpoint, it is read by column and has a known size."""
+    return write_table(rows, scratch_folder(rows.sparkSession), "rows")
+
+
 def write_sorted(rows: DataFrame, folder: str, name: str, *order: str) -> DataFrame:
     """``write_table`` in the given order, for rows too costly to compute again just to sample the sort."""
     with cached(rows):

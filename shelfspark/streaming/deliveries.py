@@ -10,9 +10,8 @@ from shelfspark.operators import deliveries
 from shelfspark.operators.cleaning import BOOK_FIGURES
 from shelfspark.session import cached
 from shelfspark.sources.json_lines import in_arrival_order, stream_lines
-from shelfspark.sources.storage import output_folder
 from shelfspark.sources.stored_tables import CATALOGUE, QUARANTINE, REVIEWS
-from shelfspark.sources.table_set import TableSet
+from shelfspark.sources.table_set import job_tables
 from shelfspark.streaming.runner import Pace, first_arrivals, run_stream
 
 # Lines that come without a line_id are numbered from their batch times this, so later batches count as newer.
@@ -26,7 +25,7 @@ def stream_ingest_reviews(
 
     The stream's state holds a digest per review, so a batch never reads the reviews that are stored.
     """
-    store = TableSet(spark, output_folder(spark, output_dir), REVIEWS, QUARANTINE)
+    store = job_tables(spark, output_dir, "stream_ingest_reviews", REVIEWS, QUARANTINE)
     judged = deliveries.judge_review_lines(stream_lines(spark, pace.reader(spark), input_dir, "review_lines"))
     own_key = digest(F.to_json(F.struct("file_name", "line_id", "line")))
     keyed = judged.withColumn("review_key", F.when(deliveries.is_kept(), review_key()).otherwise(own_key))
@@ -42,7 +41,7 @@ def stream_upsert_books(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``catalogue`` at each book's newest usable line. An older line that comes later changes nothing."""
-    store = TableSet(spark, output_folder(spark, output_dir), CATALOGUE, QUARANTINE)
+    store = job_tables(spark, output_dir, "stream_upsert_books", CATALOGUE, QUARANTINE)
 
     def apply(lines: DataFrame) -> None:
         ordered = in_arrival_order(lines, start=store.next_batch() * _LINES_PER_BATCH + 1)

@@ -11,9 +11,8 @@ from shelfspark.operators import analytics, cleaning, factors
 from shelfspark.session import cached
 from shelfspark.sources.inputs import read_books
 from shelfspark.sources.model_store import load_model
-from shelfspark.sources.storage import output_folder
-from shelfspark.sources.stored_tables import BOOK_TOTALS, DAILY_COUNTS, MONTHLY_ERROR, REVIEW_RATINGS, UNDATED_REVIEWS
-from shelfspark.sources.table_set import TableSet
+from shelfspark.sources.stored_tables import BOOK_TOTALS, DAILY_COUNTS, DISPUTED_RATINGS, MONTHLY_ERROR, UNDATED_REVIEWS
+from shelfspark.sources.table_set import job_tables
 from shelfspark.sources.tables import stream_table
 from shelfspark.streaming.runner import Pace, first_arrivals, run_stream
 
@@ -28,24 +27,33 @@ def stream_book_stats(
 ) -> DataFrame:
     """Keep every listed book's review count and mean rating current.
 
-    A repeat of a review doesn't count, but may lower its rating. So ``review_ratings`` remembers each review's
-    rating so far, and ``book_totals`` receives the difference.
+    A repeat of a review doesn't count, but may lower its rating, and ``book_totals`` then receives the difference.
+    The stream's state knows every review, so a batch reads none that are stored. Only the few that were sent with
+    different ratings need a row in ``disputed_ratings``, which says at what rating they count so far.
     """
     books = read_books(spark, input_dir)
-    store = TableSet(spark, output_folder(spark, output_dir), REVIEW_RATINGS, BOOK_TOTALS)
-
-    def apply(reviews: DataFrame) -> None:
-        lowest = reviews.groupBy("review_key", "book_id").agg(F.min("rating").alias("rating"))
-        with cached(store.improvements(REVIEW_RATINGS, lowest, F.col("rating"))) as changed:
-            before = F.col("replaced")
-            increments = changed.groupBy("book_id").agg(
-                F.count_if(before.isNull()).alias("review_count"),
-                F.sum(F.col("rating") - F.coalesce(before, F.lit(0))).alias("rating_sum"),
-            )
-            store.commit({REVIEW_RATINGS: changed, BOOK_TOTALS: store.plus(BOOK_TOTALS, increments)})
-
-    reviews = _review_stream(spark, input_dir, pace).select(review_key().alias("review_key"), "book_id", "rating")
-    run_stream(reviews, store, apply, pace)
+    store = job_tables(spark, output_dir, "stream_book_stats", DISPUTED_RATINGS, BOOK_TOTALS)
+    # In a stream the current time is that of the batch, and stays the same when the batch is replayed.
+    reviews = _review_stream(spark, input_dir, pace).withColumn("batch_time", F.current_timestamp())
+    histories = reviews.groupBy(review_key().alias("review_key"), "book_id").agg(
+        F.min("rating").alias("rating"),
+        F.min_by("rating", "batch_time").alias("first_rating"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        (F.min("rating") < F.max("rating")).alias("is_disputed"),
+    )
+
+    def apply(touched: DataFrame) -> None:
+        disputed = touched.where("is_disputed")
+        stored = store.lookup(DISPUTED_RATINGS, disputed.select("review_key"))
+        counted = F.when(F.col("is_new"), 0).otherwise(F.coalesce("stored_rating", "first_rating"))
+        increments = (
+            touched.join(stored.select("review_key", F.col("rating").alias("stored_rating")), "review_key", "left")
+            .groupBy("book_id")
+            .agg(F.count_if("is_new").alias("review_count"), F.sum(F.col("rating") - counted).alias("rating_sum"))
+        )
+        store.commit({DISPUTED_RATINGS: disputed, BOOK_TOTALS: store.plus(BOOK_TOTALS, increments)})
+
+    run_stream(histories, store, apply, pace)
     return analytics.listed_book_figures(store.read(BOOK_TOTALS), books)
 
 
@@ -53,7 +61,7 @@ def stream_daily_activity(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Count reviews per UTC day of writing. Late ones correct their day; undated ones go to ``undated_reviews``."""
-    store = TableSet(spark, output_folder(spark, output_dir), DAILY_COUNTS, UNDATED_REVIEWS)
+    store = job_tables(spark, output_dir, "stream_daily_activity", DAILY_COUNTS, UNDATED_REVIEWS)
     undated = F.col("day").isNull()
     reviews = _review_stream(spark, input_dir, pace).select(
         review_key().alias("review_key"),
@@ -80,7 +88,7 @@ def stream_model_error(
 ) -> DataFrame:
     """Watch the saved model's coverage and error per UTC month of the ratings, to see when to retrain."""
     model = load_model(spark, model_dir or input_dir)
-    store = TableSet(spark, output_folder(spark, output_dir), MONTHLY_ERROR)
+    store = job_tables(spark, output_dir, "stream_model_error", MONTHLY_ERROR)
     month = utc_month(review_instant("date_added")).alias("month")
     ratings = _review_stream(spark, input_dir, pace).select("user_id", "book_id", "rating", month)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfspark.errors import InputError
-from shelfspark.session import cached
+from shelfspark.sources.storage import exists
 from shelfspark.sources.table_set import TableSet
 
 # State that remembers every key ever seen belongs on disk, not on the executors' heaps.
@@ -21,6 +21,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -32,8 +33,8 @@ class Pace:
     bytes_per_batch: int = 8 << 30
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        """A reader that keeps to the batch size."""
-        return spark.readStream.option("maxBytesPerTrigger", self.bytes_per_batch)
+        """A reader that keeps to the batch size, and doesn't overlook a file that arrives with an old timestamp."""
+        return spark.readStream.options(maxBytesPerTrigger=self.bytes_per_batch, maxFileAge="36500d")
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -48,21 +49,28 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
 
 def run_stream(stream: DataFrame, store: TableSet, apply: Callable[[DataFrame], None], pace: Pace) -> None:
-    """Hand each batch to ``apply``, which commits to ``store`` once. A batch that is replayed is skipped."""
+    """Hand each batch to ``apply``, which commits to ``store`` once. A batch that is replayed is skipped.
+
+    A batch is stored before it is applied. So the stream's state is updated once however often ``apply`` reads the
+    rows, all tables see the same rows even if an executor is lost, and joins know their true size.
+    """
+    progress, staged = f"{store.folder}/_stream", f"{store.folder}/current_batch"
+    if store.next_batch() and not exists(store.spark, progress):
+        raise InputError(f"The tables in {store.folder} were not written by this stream, or its progress is lost.")
 
     def on_batch(rows: DataFrame, batch: int) -> None:
         expected = store.next_batch()
         if batch not in (expected, expected - 1):
             raise InputError(f"The tables in {store.folder} expect batch {expected}, but the stream is at {batch}.")
         # A replayed batch is computed all the same, since that is what brings the stream's state up to date.
-        with cached(rows):
-            if batch == expected:
-                apply(rows)
+        rows.write.mode("overwrite").parquet(staged)
+        if batch == expected:
+            apply(store.spark.read.schema(rows.schema).parquet(staged))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     with _defaults(stream.sparkSession, _STATE_SETTINGS):
-        query = writer.option("checkpointLocation", f"{store.folder}/_stream").start()
+        query = writer.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
     finally:

@@ -13,9 +13,9 @@ from shelfspark.operators.skew import join_dimension
 from shelfspark.session import cached
 from shelfspark.sources.inputs import read_books
 from shelfspark.sources.model_store import load_book_factors, load_model
-from shelfspark.sources.storage import checkpoint, output_folder
+from shelfspark.sources.storage import checkpoint
 from shelfspark.sources.stored_tables import ANSWERS, PROFILE_LISTS
-from shelfspark.sources.table_set import TableSet
+from shelfspark.sources.table_set import job_tables
 from shelfspark.sources.tables import stream_table
 from shelfspark.streaming.runner import Pace, first_arrivals, run_stream
 
@@ -32,7 +32,7 @@ def stream_answer_requests(
     """Append each known reader's best books to ``answers``, once per request however often it is resent."""
     model = load_model(spark, model_dir or input_dir)
     index = recommending.index_books(model.books)
-    store = TableSet(spark, output_folder(spark, output_dir), ANSWERS)
+    store = job_tables(spark, output_dir, "stream_answer_requests", ANSWERS)
     requests = stream_table(spark, pace.reader(spark), input_dir, "user_requests").select("request_id", "user_id")
 
     def apply(new: DataFrame) -> None:
@@ -60,7 +60,7 @@ def stream_new_user_recommendations(
     served_books = load_book_factors(spark, model_dir or input_dir)
     index, rank = recommending.index_books(served_books), rank_of(served_books)
     titles = checkpoint(profiles.title_books(served_books, read_books(spark, input_dir), "features"))
-    store = TableSet(spark, output_folder(spark, output_dir), PROFILE_LISTS)
+    store = job_tables(spark, output_dir, "stream_new_user_recommendations", PROFILE_LISTS)
 
     def per_profile(rows: DataFrame, name: str, *fields: str) -> DataFrame:
         return rows.groupBy("profile_id").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
