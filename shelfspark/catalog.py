@@ -15,7 +15,7 @@ from shelfspark.jobs import (
     exchange,
     ingest,
     recommendations,
-    restart_drill,
+    review_tables,
     training,
     updates,
     upkeep,
@@ -27,7 +27,7 @@ from shelfspark.streaming import deliveries, figures, serving
 _MODULES = (
     *(quality, books, reviews, ratings, new_readers, serving_plans),
     *(ingest, dashboard, training, recommendations, end_to_end),
-    *(dictionaries, upkeep, updates, exchange, restart_drill),
+    *(dictionaries, upkeep, updates, exchange, review_tables),
     *(deliveries, figures, serving),
 )
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.catalog import COMMANDS
 from shelfspark.errors import InputError
 from shelfspark.session import build_session
+from shelfspark.sources.csv_files import write_csv
 from shelfspark.sources.tables import write_table
 
 
@@ -48,6 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         own.add_argument("input", help="the folder with the input tables")
         own.add_argument("output", nargs="?", help="the folder to store results in; without it nothing is kept")
         own.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
+        own.add_argument("--csv", action="store_true", help="also store the result as CSV, in COMMAND_csv")
         for option, default in _options(command).items():
             _add_option(own, option, default)
     return parser
@@ -64,14 +66,22 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
     options = {name: chosen(name, default) for name, default in _options(command).items()}
     if _stores_output(command):
-        return command(spark, arguments.input, arguments.output, **options)
-    result = command(spark, arguments.input, **options)
-    return write_table(result, arguments.output, arguments.command) if arguments.output else result
+        result = command(spark, arguments.input, arguments.output, **options)
+    else:
+        result = command(spark, arguments.input, **options)
+        if arguments.output:
+            result = write_table(result, arguments.output, arguments.command)
+    if arguments.csv:
+        write_csv(result, f"{arguments.output}/{arguments.command}_csv")
+    return result
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
-    arguments = build_parser().parse_args(argv)
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
+    if arguments.csv and not arguments.output:
+        parser.error("--csv needs an output folder")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfspark").setLevel(logging.INFO)
     try:

@@ -1,19 +1,20 @@
-"""CSV files from and for other systems."""
+"""CSV files and models from and for other systems."""
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators import cleaning
 from shelfspark.operators.cleaning import REVIEW_COLUMNS
-from shelfspark.operators.factors import trained
+from shelfspark.operators.factors import FactorModel, trained
 from shelfspark.schemas import FACTORS
 from shelfspark.sources.csv_files import parse_csv_archive, read_csv, write_csv
 from shelfspark.sources.inputs import read_reviews
-from shelfspark.sources.model_store import load_book_factors
+from shelfspark.sources.model_store import load_book_factors, save_model
 from shelfspark.sources.storage import exists, output_folder
-from shelfspark.sources.tables import read_table, write_table
+from shelfspark.sources.tables import labelled_union, read_table, write_table
 
 
 def import_review_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,7 +46,34 @@ def export_book_factors(spark: SparkSession, input_dir: str, output_dir: str | N
     """Export the model's book vectors as text to ``book_factors_csv``, and return them parsed again, losslessly."""
     path = f"{output_folder(spark, output_dir)}/book_factors_csv"
     books = trained(load_book_factors(spark, input_dir))
-    write_csv(books.select("book_index", F.col("features").cast("string")), path)
+    write_csv(books.select("book_index", "features"), path)
     return read_csv(spark, path, ("book_index", "features")).select(
         F.col("book_index").cast("bigint"), F.from_json("features", FACTORS).alias("features")
     )
+
+
+def import_mllib_model(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    als: str = "als",
+    user_indexer: str = "user_indexer",
+    book_indexer: str = "book_indexer",
+) -> DataFrame:
+    """Turn a saved MLlib ``ALSModel`` and its two ``StringIndexerModel`` into a model in the subfolder ``model``.
+
+    The options name their subfolders of the input. The result counts each side's ids, and those with a vector.
+    """
+    fitted = ALSModel.load(f"{input_dir}/{als}")
+
+    def side(kind: str, indexer: str, vectors: DataFrame) -> DataFrame:
+        labels = spark.read.parquet(f"{input_dir}/{indexer}/data")
+        ids = labels.select(F.posexplode(F.col("labelsArray")[0]).alias("id", f"{kind}_id"))
+        index = F.col("id").cast("bigint").alias(f"{kind}_index")
+        return ids.join(vectors, "id", "left").select(index, f"{kind}_id", "features")
+
+    users, books = side("user", user_indexer, fitted.userFactors), side("book", book_indexer, fitted.itemFactors)
+    model = save_model(FactorModel(users, books, fitted.rank), f"{output_folder(spark, output_dir)}/model")
+    counts = F.count("*").alias("id_count"), F.count("features").alias("trained_count")
+    return labelled_union("kind", {"user": model.users.agg(*counts), "book": model.books.agg(*counts)})

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators import cleaning, deliveries
+from shelfspark.schemas import RAW_REVIEWS
 from shelfspark.session import cached, run_together
 from shelfspark.sources.json_lines import in_arrival_order, read_lines
 from shelfspark.sources.storage import output_folder
@@ -29,7 +30,7 @@ _BOOKS = _Dataset(
     "books", "book_lines", ("book_id", "title"), deliveries.judge_book_lines, cleaning.CLEAN_BOOK_COLUMNS
 )
 _REVIEWS = _Dataset(
-    "reviews", "review_lines", ("user_id", "book_id", "rating"), deliveries.judge_review_lines, cleaning.REVIEW_COLUMNS
+    "reviews", "review_lines", ("user_id", "book_id", "rating"), deliveries.judge_review_lines, tuple(RAW_REVIEWS.names)
 )
 
 
@@ -84,8 +85,9 @@ def ingest_review_lines(spark: SparkSession, input_dir: str, output_dir: str | N
 
 def _ingest(spark: SparkSession, dataset: _Dataset, input_dir: str, output_dir: str | None) -> DataFrame:
     lines = in_arrival_order(read_lines(spark, input_dir, dataset.delivery))
+    output_dir = output_folder(spark, output_dir)
     with cached(dataset.judge(lines, allow_blank_keys=True)) as judged:
-        clean, quarantine = _store(judged, dataset, output_folder(spark, output_dir), ("line_id", *dataset.clean_columns))
+        clean, quarantine = _store(judged, dataset, output_dir, ("line_id", *dataset.clean_columns))
     rejected = quarantine.withColumnRenamed("reason", "status")
     return clean.withColumn("status", F.lit("kept")).unionByName(rejected, allowMissingColumns=True)
 

@@ -1,10 +1,8 @@
-"""A rehearsal of a crash, to prove on a given cluster and storage that a run can be restarted."""
+"""The row-level tables that analysts query, built by a run that can be stopped at any point."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import suppress
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,20 +13,15 @@ from shelfspark.sources.storage import output_folder
 from shelfspark.sources.tables import labelled_union, read_table, table_path, write_table
 
 
-class _Stop(Exception):
-    """The rehearsed crash."""
-
-
-def table_stages(spark: SparkSession, input_dir: str, work: str) -> list[Stage]:
-    """Stages that each store the table of their name, from the raw dumps to the per-book figures."""
+def review_table_stages(spark: SparkSession, input_dir: str, work: str) -> list[Stage]:
+    """Stages that each store the table of their name in ``work``, from the raw dumps to the per-book figures."""
 
     def stage(name: str, build: Callable[..., DataFrame], folder: str, *sources: str) -> Stage:
         def run() -> None:
             write_table(build(*(read_table(spark, folder, source) for source in sources)), work, name)
 
-        if folder == work:
-            return Stage(name, run, needs=sources)
-        return Stage(name, run, inputs=[table_path(folder, source) for source in sources])
+        needs = tuple(source for source in sources if not source.startswith("raw_"))
+        return Stage(name, run, needs, [table_path(folder, source) for source in sources if source not in needs])
 
     def per_book(joined: DataFrame) -> DataFrame:
         return analytics.review_count_vs_rating(analytics.review_totals(joined, "book_id", "book_title"))
@@ -41,19 +34,14 @@ def table_stages(spark: SparkSession, input_dir: str, work: str) -> list[Stage]:
     ]
 
 
-def resume_after_stop(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stop a run while ``joined_reviews`` is incomplete, start it again, and report which tables were reused."""
-    work = output_folder(spark, output_dir)
-    stages = table_stages(spark, input_dir, work)
+def review_tables_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store ``books_clean``, ``reviews_clean``, ``joined_reviews`` and ``review_count_vs_rating``, in that order.
 
-    def crash() -> None:
-        # The worst that a crash can leave behind: a table that reads without error but lacks its rows.
-        write_table(read_table(spark, work, "reviews_clean").where(F.lit(False)), work, "joined_reviews")
-        raise _Stop
-
-    doomed = [replace(s, run=crash, settings="drill") if s.name == "joined_reviews" else s for s in stages]
-    with suppress(_Stop):
-        run_stages(spark, doomed, work)
+    Started again on the same folder, it keeps the tables that were finished and whose inputs haven't changed, and
+    writes the others anew. The result has each table's rows as read back, and whether it was ``reused``.
+    """
+    work = output_folder(spark, output_dir)
+    stages = review_table_stages(spark, input_dir, work)
     rewritten = run_stages(spark, stages, work)
 
     def report(name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The first run on an output folder loads the tables from the dumps; every run then applies the delivery in its
 input folder. Only changed rows are written, a stop leaves the old state or the new one, and applying a
-delivery twice changes no book, review or figure. Unusable lines are added to the table ``quarantine``.
+delivery twice changes nothing. Unusable lines are added to the table ``quarantine``.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def upsert_books(spark: SparkSession, input_dir: str, output_dir: str | None = N
         ids = books.select("book_id")
         matched = store.lookup(CATALOGUE, ids).select("book_id", F.lit("updated").alias("action"))
         log = ids.join(matched, "book_id", "left").fillna("inserted", "action")
-        store.commit({CATALOGUE: books, CATALOGUE_LOG: log, QUARANTINE: deliveries.rejected(judged)})
+        store.commit({CATALOGUE: books, CATALOGUE_LOG: log, QUARANTINE: _newly_rejected(store, judged)})
 
     actions = store.read(CATALOGUE_LOG).where(F.col("batch") == batch).drop("batch")
     catalogue = store.read(CATALOGUE).select("book_id", "title", *cleaning.BOOK_FIGURES)
@@ -54,8 +54,11 @@ def merge_reviews(spark: SparkSession, input_dir: str, output_dir: str | None =
         store.commit({REVIEWS: _keyed_reviews(read_reviews(spark, input_dir))})
 
     batch = store.next_batch()
-    with cached(deliveries.judge_review_lines(lines)) as judged, cached(deliveries.first_review_versions(judged)) as reviews:
-        store.commit({REVIEWS: _not_stored(store, reviews), QUARANTINE: deliveries.rejected(judged)})
+    with (
+        cached(deliveries.judge_review_lines(lines)) as judged,
+        cached(deliveries.first_review_versions(judged)) as reviews,
+    ):
+        store.commit({REVIEWS: _not_stored(store, reviews), QUARANTINE: _newly_rejected(store, judged)})
 
     action = F.when(F.col("batch") == batch, "inserted").otherwise("kept").alias("action")
     return store.read(REVIEWS).select(*REVIEW_IDENTITY, "rating", action)
@@ -74,7 +77,7 @@ def upsert_latest_ratings(spark: SparkSession, input_dir: str, output_dir: str |
         latest = deliveries.latest_ratings(deliveries.dated_ratings(deliveries.kept(judged)))
         with cached(latest):
             changes = store.improvements(CURRENT_RATINGS, latest, deliveries.rating_precedence())
-            store.commit({CURRENT_RATINGS: changes, QUARANTINE: deliveries.rejected(judged)})
+            store.commit({CURRENT_RATINGS: changes, QUARANTINE: _newly_rejected(store, judged)})
     return store.read(CURRENT_RATINGS).select(*pair, "rating", "rated_at")
 
 
@@ -117,3 +120,8 @@ def _keyed_reviews(reviews: DataFrame) -> DataFrame:
 def _not_stored(store: TableSet, reviews: DataFrame) -> DataFrame:
     stored = store.lookup(REVIEWS, reviews.select("review_key")).select("review_key")
     return reviews.join(stored, "review_key", "left_anti")
+
+
+def _newly_rejected(store: TableSet, judged: DataFrame) -> DataFrame:
+    rejected = deliveries.rejected(judged)
+    return rejected.exceptAll(store.read(QUARANTINE).select(rejected.columns))

@@ -63,10 +63,9 @@ def listed_book_figures(totals: DataFrame, books: DataFrame, *columns: str) -> D
     return listed.select("book_id", "review_count", mean_rating().alias("average_rating"), *columns)
 
 
-def top_reviewed_books(reviewed: DataFrame, count: int = 10) -> DataFrame:
-    """The most reviewed of the ``reviewed_books``, with their details and unrounded mean rating."""
-    return top_rows(reviewed, _most_reviewed_first(), count).select(
-        "rank",
+def most_reviewed_books(reviewed: DataFrame) -> DataFrame:
+    """The ``reviewed_books`` with their details and unrounded mean rating, most reviewed first."""
+    return reviewed.select(
         "book_id",
         "book_title",
         "book_authors",
@@ -75,7 +74,12 @@ def top_reviewed_books(reviewed: DataFrame, count: int = 10) -> DataFrame:
         "ratings_count",
         "review_count",
         (F.col("rating_sum") / F.col("review_count")).alias("avg_user_rating"),
-    )
+    ).orderBy(*_most_reviewed_first())
+
+
+def top_reviewed_books(reviewed: DataFrame, count: int = 10) -> DataFrame:
+    """The first of the ``most_reviewed_books``, with their rank."""
+    return top_rows(most_reviewed_books(reviewed), _most_reviewed_first(), count)
 
 
 def review_count_vs_rating(reviewed: DataFrame) -> DataFrame:

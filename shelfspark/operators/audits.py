@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
 
 from shelfspark.functions.keys import digest, review_key
 from shelfspark.functions.text import has_control_characters
@@ -17,6 +16,10 @@ from shelfspark.sources.tables import small_table
 # Values up to this many characters are compared as they are, and longer ones by digest.
 _SHORT_VALUE = 32
 
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# How the text of a JSON value starts, once every string has been given a leading 's'.
+_TYPE_BY_START = {"s": "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
+
 
 def text_column_profile(rows: DataFrame) -> DataFrame:
     """Per text column: rows, nulls, blanks, exact distinct values and the longest length, from one scan."""
@@ -121,13 +124,13 @@ def orphan_reviews(raw_books: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def json_field_types(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     """How many JSON objects hold each top-level field as each type, or lack a ``required`` one."""
-    objects = lines.select(
-        F.explode(single_object(F.col("line"), MapType(StringType(), VariantType()))).alias("object")
-    ).dropna()
+    marked = F.regexp_replace("line", _JSON_STRING, '"s$1"')
+    objects = lines.select(F.explode(single_object(marked)).alias("object")).dropna()
     # Most lines of a delivery have the same shape, so shapes are counted first and taken apart afterwards.
     shapes = objects.groupBy(
         F.map_keys("object").alias("fields"), F.transform(F.map_values("object"), _json_type).alias("types")
     ).count()
+    shapes = shapes.withColumn("fields", F.transform("fields", lambda name: F.substr(name, F.lit(2))))
     names = F.col("fields")
 
     def entry(field: Column, kind: Column) -> Column:
@@ -147,9 +150,7 @@ def json_field_types(lines: DataFrame, required: Sequence[str]) -> DataFrame:
 
 
 def _json_type(value: Column) -> Column:
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(kind.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(kind))
-        .when(kind != "VOID", "number")
-        .otherwise("null")
-    )
+    kind = F.when(value.isNull(), "null")
+    for start, name in _TYPE_BY_START.items():
+        kind = kind.when(value.startswith(start), name)
+    return kind.otherwise("number")

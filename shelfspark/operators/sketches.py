@@ -47,10 +47,11 @@ def heavy_hitters(ratings: DataFrame, share: float = 0.005) -> DataFrame:
             *(F.expr(f"approx_top_k_accumulate({kind}_id, {counters})").alias(kind) for kind in kinds),
         )
     )
-    merged = partial.agg(
+    # With a grouping key, no ratings give no row, where Spark would fail to combine no sketches.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("rating_count").alias("total_count"),
         *(F.expr(f"approx_top_k_combine({kind}, {counters})").alias(kind) for kind in kinds),
-    ).where(F.col("total_count") > 0)
+    )
     leaders = merged.select(
         "total_count",
         *(F.expr(f"approx_top_k_estimate({kind}, {math.ceil(1 / cutoff)})").alias(kind) for kind in kinds),

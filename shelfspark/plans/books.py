@@ -10,6 +10,8 @@ from shelfspark.operators.cleaning import catalogue, distinct_reviews
 from shelfspark.sources.inputs import read_books, read_ratings, read_reviews
 from shelfspark.sources.storage import checkpoint
 
+_LISTING = ("title", "authors", "publication_year", "average_rating", "ratings_count")
+
 
 def _reviewed_books(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     distinct = distinct_reviews(read_reviews(spark, data_dir), "book_id")
@@ -21,10 +23,14 @@ def joined_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.joined_reviews(read_books(spark, data_dir), read_reviews(spark, data_dir))
 
 
+def most_reviewed_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reviewed book with its details, review count and mean rating, most reviewed first."""
+    return analytics.most_reviewed_books(_reviewed_books(spark, data_dir, *_LISTING))
+
+
 def top_reviewed_books(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """The books with the most reviews."""
-    columns = ("title", "authors", "publication_year", "average_rating", "ratings_count")
-    return analytics.top_reviewed_books(_reviewed_books(spark, data_dir, *columns), count)
+    return analytics.top_reviewed_books(_reviewed_books(spark, data_dir, *_LISTING), count)
 
 
 def review_count_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.operators import content, profiles
+from shelfspark.operators import content, profiles, spelling
 from shelfspark.operators.content import ContentWeights
 from shelfspark.operators.factors import rank_of
 from shelfspark.operators.recommending import LIST_LENGTH
 from shelfspark.sources.inputs import read_books
 from shelfspark.sources.model_store import load_book_factors
-from shelfspark.sources.storage import checkpoint
-from shelfspark.sources.tables import read_table
+from shelfspark.sources.tables import read_table, scratch_table
 
 
 def _resolved_picks(spark: SparkSession, data_dir: str, served_books: DataFrame) -> DataFrame:
-    titles = checkpoint(profiles.title_books(served_books, read_books(spark, data_dir), "features"))
+    titles = scratch_table(profiles.title_books(served_books, read_books(spark, data_dir), "features"))
     return profiles.resolve_picks(profiles.accepted_picks(read_table(spark, data_dir, "reader_profiles")), titles)
 
 
@@ -32,6 +31,16 @@ def resolve_profiles(spark: SparkSession, data_dir: str, *, model_dir: str | Non
     return resolved.select(*profiles.PICK_COLUMNS, "book_id", "book_index", has_features)
 
 
+def suggest_titles(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+    """The picked titles that match no book, each with the title that it is one typing error away from, if any.
+
+    Recommendations ignore such picks, so this shows what the form should correct and what the catalogue lacks.
+    """
+    titles = profiles.title_books(load_book_factors(spark, model_dir or data_dir), read_books(spark, data_dir))
+    picks = profiles.accepted_picks(read_table(spark, data_dir, "reader_profiles"))
+    return spelling.suggest_titles(picks, scratch_table(titles))
+
+
 def profile_vectors(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Each new reader's taste, the rating-weighted mean of their books' vectors, with one row per position."""
     served_books = load_book_factors(spark, model_dir or data_dir)
@@ -46,5 +55,5 @@ def content_based_recommendations(
 
     It needs no ratings and no model, so it also recommends books that nobody has read yet.
     """
-    works = checkpoint(content.describe_works(read_books(spark, data_dir)))
+    works = scratch_table(content.describe_works(read_books(spark, data_dir)))
     return content.content_recommendations(read_table(spark, data_dir, "reader_profiles"), works, count, weights)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark.operators import content, recommending
 from shelfspark.operators.content import HybridWeights
@@ -14,6 +15,12 @@ from shelfspark.sources.model_store import load_book_factors, load_model
 from shelfspark.sources.tables import read_table
 
 
+def stored_recommendations(spark: SparkSession, data_dir: str, *, user_index: int = 0) -> DataFrame:
+    """One reader's list from the output of ``recommend_job``. That is sorted by reader, so little of it is read."""
+    lists = read_table(spark, data_dir, "final_recommendations")
+    return lists.where(F.col("user_index") == user_index).orderBy("rank")
+
+
 def recommend_for_selected_users(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, count: int = LIST_LENGTH
 ) -> DataFrame:

@@ -17,11 +17,12 @@ _MALFORMED = "malformed"
 
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
-    """Store ``rows`` as a folder of CSV files, in place of any earlier export.
+    """Store ``rows`` as a folder of CSV files, in place of any earlier export. Lists look like '[0.25, 1.5]'.
 
     A file with line breaks inside quotes can only be read by a single task, so files are kept short.
     """
-    rows.write.mode("overwrite").options(
+    texts = rows.select(*(rows[name].cast("string") for name in rows.columns))
+    texts.write.mode("overwrite").options(
         header=True, lineSep="\n", maxRecordsPerFile=rows_per_file, **_DIALECT
     ).csv(path)
 

@@ -127,7 +127,7 @@ def _lines(chance, records):
 
 def _csv_files(chance):
     def field(value):
-        if value is None or (chance.random() < 0.8 and not set(value) & set(',"\\\n\r')):
+        if value is None or (chance.random() < 0.8 and not set(value) & set(',"\\\n')):
             return value or ""
         return '"' + value.replace("\\", "\\\\").replace('"', '\\"') + '"'
 

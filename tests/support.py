@@ -7,12 +7,14 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfspark import schemas
 from shelfspark.catalog import with_shared_terms
+from shelfspark.sources.model_store import load_model
 
 # No join side is broadcast, every frequent key is hot, and vectors are cut into many shards.
 SPREAD_OUT = {
@@ -77,6 +79,18 @@ def ask(folder, query):
     return rows_of(run_sql(folder, with_shared_terms(query)))
 
 
+def ratings_in(folder):
+    """The (user_id, book_id, rating) of a folder's usable reviews."""
+    return ask(folder, "SELECT user_id, book_id, rating FROM ratings")
+
+
+def saved_vectors(spark, folder):
+    """The vectors of a saved model's trained readers and books, by id."""
+    model = load_model(spark, str(folder))
+    sides = model.users.select("user_id", "features"), model.books.select("book_id", "features")
+    return [{name: np.array(features) for name, features in side.dropna().collect()} for side in sides]
+
+
 def rows_of(result):
     """A DataFrame, an Arrow table or a list of rows as plain tuples in a fixed order."""
     if hasattr(result, "toArrow"):
