@@ -1,4 +1,4 @@
-"""Keys for grouping, ordering, salting and drawing rows."""
+"""Keys for grouping, ordering and drawing rows."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,15 +30,6 @@ def nulls_last(value: Column) -> Column:
     return F.struct(value.isNull().alias("absent"), value.alias("value"))
 
 
-def row_salt(columns: list[str], salts: Column) -> Column:
-    """A number below ``salts`` that scatters the rows of a hot key.
-
-    The partition number separates exact copies. Unlike ``rand()``, the salt doesn't depend on the order in
-    which a task meets its rows, so a task that is run again sends every row to the same place.
-    """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), salts)
-
-
 def draw(purpose: str, seed: int, *identity: str) -> Column:
     """A uniform number in [0, 1) that the identity columns fix. Different purposes draw independently."""
     return F.pmod(F.xxhash64(F.lit(purpose), F.lit(seed), *identity), F.lit(_DRAW_STEPS)) / _DRAW_STEPS

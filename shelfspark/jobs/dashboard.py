@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.frames import labelled_union
 from shelfspark.functions.text import printable
 from shelfspark.operators import analytics, lengths
 from shelfspark.operators.cleaning import BOOK_FIGURES, catalogue, distinct_reviews
 from shelfspark.operators.skew import join_dimension
 from shelfspark.sources.inputs import read_books, read_reviews
-from shelfspark.sources.storage import output_folder, scratch_folder
-from shelfspark.sources.tables import labelled_union, write_tables
+from shelfspark.sources.tables import write_tables
+from shelfspark.storage import output_folder, scratch_folder
 
 
 def analytics_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

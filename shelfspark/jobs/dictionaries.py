@@ -8,13 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.frames import labelled_union
 from shelfspark.operators import indexing
 from shelfspark.operators.indexing import KINDS
 from shelfspark.session import run_together
 from shelfspark.sources.inputs import read_books, read_ratings
 from shelfspark.sources.model_store import load_model, save_model
-from shelfspark.sources.storage import output_folder
-from shelfspark.sources.tables import labelled_union, write_table, write_tables
+from shelfspark.sources.tables import write_table, write_tables
+from shelfspark.storage import output_folder
 
 
 def user_index(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,7 +48,8 @@ def extend_id_indexes(
     """
     model, ratings = load_model(spark, model_dir or input_dir), read_ratings(spark, input_dir)
     sides = zip(KINDS, (model.users, model.books))
-    users, books = run_together(spark, [partial(indexing.extend_dictionary, side, ratings, kind) for kind, side in sides])
+    extensions = [partial(indexing.extend_dictionary, side, ratings, kind) for kind, side in sides]
+    users, books = run_together(spark, extensions)
     saved = save_model(replace(model, users=users, books=books), f"{output_folder(spark, output_dir)}/model")
     entries = {
         kind: side.select(F.col(f"{kind}_id").alias("id"), F.col(f"{kind}_index").alias("id_index"), "is_new")

@@ -6,14 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.frames import small_table
 from shelfspark.jobs.dashboard import analytics_job
 from shelfspark.jobs.ingest import clean_dumps, load_clean_job
 from shelfspark.jobs.recommendations import recommend_job
 from shelfspark.jobs.stages import Stage, run_stages
 from shelfspark.jobs.training import train_job
 from shelfspark.operators.als import AlsSettings
-from shelfspark.sources.storage import output_folder
-from shelfspark.sources.tables import has_table, read_table, small_table, table_path
+from shelfspark.sources.tables import has_table, read_table, table_path
+from shelfspark.storage import output_folder
 
 
 def end_to_end_job(
@@ -32,15 +33,10 @@ def end_to_end_job(
     the stored recommendations or, after an earlier stage alone, that stage's name.
     """
     work = output_folder(spark, output_dir)
-    if has_table(spark, input_dir, "raw_reviews"):
-        clean, sources = clean_dumps, [table_path(input_dir, name) for name in ("raw_books", "raw_reviews")]
-    else:
-        names = ("book_lines", "review_lines")
-        clean, sources = load_clean_job, [path for name in names for path in (table_path(input_dir, name), f"{input_dir}/{name}")]
     train = partial(train_job, spark, work, work, sample_fraction=sample_fraction, settings=settings)
     recommend = partial(recommend_job, spark, work, work, model_dir=f"{work}/model", requests_dir=input_dir)
     stages = [
-        Stage("clean", partial(clean, spark, input_dir, work), inputs=sources),
+        _clean_stage(spark, input_dir, work),
         Stage("analytics", partial(analytics_job, spark, work, work), needs=("clean",)),
         Stage("train", train, needs=("clean",), settings=(sample_fraction, settings)),
         Stage("recommend", recommend, needs=("clean", "train"), inputs=[table_path(input_dir, "user_requests")]),
@@ -50,3 +46,11 @@ def end_to_end_job(
         return small_table(spark, [(stage,)], "finished_stage string")
     lists = read_table(spark, work, "final_recommendations")
     return lists.select("user_id", "rank", "book_id", "title", "predicted_rating")
+
+
+def _clean_stage(spark: SparkSession, input_dir: str, work: str) -> Stage:
+    dumps, deliveries = ("raw_books", "raw_reviews"), ("book_lines", "review_lines")
+    has_dumps = any(has_table(spark, input_dir, name) for name in dumps)
+    clean, names = (clean_dumps, dumps) if has_dumps else (load_clean_job, deliveries)
+    inputs = [path for name in names for path in (table_path(input_dir, name), f"{input_dir}/{name}")]
+    return Stage("clean", partial(clean, spark, input_dir, work), inputs=inputs)

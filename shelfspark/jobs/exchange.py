@@ -6,6 +6,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.frames import labelled_union
 from shelfspark.operators import cleaning
 from shelfspark.operators.cleaning import REVIEW_COLUMNS
 from shelfspark.operators.factors import FactorModel, trained
@@ -13,8 +14,8 @@ from shelfspark.schemas import FACTORS
 from shelfspark.sources.csv_files import parse_csv_archive, read_csv, write_csv
 from shelfspark.sources.inputs import read_reviews
 from shelfspark.sources.model_store import load_book_factors, save_model
-from shelfspark.sources.storage import exists, output_folder
-from shelfspark.sources.tables import labelled_union, read_table, write_table
+from shelfspark.sources.tables import read_table, write_table
+from shelfspark.storage import exists, output_folder
 
 
 def import_review_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.operators import cleaning, deliveries
+from shelfspark.frames import cached, small_table
+from shelfspark.operators import cleaning, deliveries, json_records
 from shelfspark.schemas import RAW_REVIEWS
-from shelfspark.session import cached, run_together
+from shelfspark.session import run_together
 from shelfspark.sources.json_lines import in_arrival_order, read_lines
-from shelfspark.sources.storage import output_folder
-from shelfspark.sources.tables import read_table, small_table, write_tables
+from shelfspark.sources.tables import read_table, write_tables
+from shelfspark.storage import output_folder
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ def load_clean_job(spark: SparkSession, input_dir: str, output_dir: str | None =
     output_dir = output_folder(spark, output_dir)
     lines = {dataset: read_lines(spark, input_dir, dataset.delivery) for dataset in (_BOOKS, _REVIEWS)}
     for dataset, rows in lines.items():
-        deliveries.require_fields(rows, dataset.vital_fields, dataset.delivery)
+        json_records.require_fields(rows, dataset.vital_fields, dataset.delivery)
 
     def load(dataset: _Dataset) -> tuple:
         with cached(dataset.judge(lines[dataset], allow_blank_keys=True)) as judged:

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.frames import cached, scratch_table
 from shelfspark.operators import profiles, recommending
 from shelfspark.operators.factors import rank_of
 from shelfspark.operators.indexing import BOOK_DETAILS
 from shelfspark.operators.profiles import NEW_READER_LIST_LENGTH
 from shelfspark.operators.recommending import LIST_LENGTH
-from shelfspark.session import cached
+from shelfspark.session import run_together
 from shelfspark.sources.inputs import read_books, read_reviewed_pairs
 from shelfspark.sources.model_store import load_book_factors, load_model
-from shelfspark.sources.storage import output_folder
 from shelfspark.sources.tables import read_table, write_sorted, write_table, write_tables
+from shelfspark.storage import output_folder
 
 
 def recommend_job(
@@ -82,9 +84,13 @@ def new_user_recommendations(
     output_dir = output_folder(spark, output_dir)
     served_books, books = load_book_factors(spark, model_dir or input_dir), read_books(spark, input_dir)
     picks = read_table(spark, input_dir, "reader_profiles")
-    index = recommending.index_books(served_books, books)
-    titles = profiles.title_books(served_books, books, "features")
-    with cached(profiles.accepted_picks(picks)) as accepted, cached(profiles.resolve_picks(accepted, titles)) as resolved:
+    titled = profiles.title_books(served_books, books, "features")
+    preparations = partial(recommending.index_books, served_books, books), partial(scratch_table, titled)
+    index, titles = run_together(spark, preparations)
+    with (
+        cached(profiles.accepted_picks(picks)) as accepted,
+        cached(profiles.resolve_picks(accepted, titles)) as resolved,
+    ):
         found = index.search(profiles.taste_queries(resolved, rank_of(served_books)), "profile_id", count)
         lists = found.select("profile_id", "rank", "book_id", "score", *BOOK_DETAILS)
         lists = write_table(lists, output_dir, "new_user_recommendations")

@@ -7,10 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.frames import labelled_union
 from shelfspark.jobs.stages import Stage, run_stages
 from shelfspark.operators import analytics, cleaning
-from shelfspark.sources.storage import output_folder
-from shelfspark.sources.tables import labelled_union, read_table, table_path, write_table
+from shelfspark.sources.tables import read_table, table_path, write_table
+from shelfspark.storage import output_folder
 
 
 def review_table_stages(spark: SparkSession, input_dir: str, work: str) -> list[Stage]:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from shelfspark.errors import InputError
-from shelfspark.sources.storage import Marker, fingerprint
+from shelfspark.storage import Marker, fingerprint
 
 _log = logging.getLogger(__name__)
 _RUNNING = "running"

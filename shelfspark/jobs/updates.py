@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.frames import cached
 from shelfspark.functions.keys import REVIEW_IDENTITY, review_key
 from shelfspark.operators import analytics, cleaning, deliveries
-from shelfspark.session import cached
 from shelfspark.sources.inputs import read_books, read_reviews
 from shelfspark.sources.json_lines import in_arrival_order, read_lines
 from shelfspark.sources.stored_tables import (
@@ -90,9 +90,10 @@ def incremental_refresh_job(spark: SparkSession, input_dir: str, output_dir: str
     store = job_tables(spark, output_dir, "incremental_refresh_job", REVIEWS, BOOK_TOTALS, DONE_FILES, QUARANTINE)
     delivery, books = read_lines(spark, input_dir, "review_lines"), read_books(spark, input_dir)
     if store.next_batch() == 0:
-        reviews = read_reviews(spark, input_dir)
-        totals = analytics.review_totals(cleaning.distinct_reviews(reviews, "book_id"), "book_id")
-        store.commit({REVIEWS: _keyed_reviews(reviews), BOOK_TOTALS: totals.withColumn("added_count", F.lit(0))})
+        store.commit({REVIEWS: _keyed_reviews(read_reviews(spark, input_dir))})
+    if store.next_batch() == 1:
+        totals = analytics.review_totals(store.read(REVIEWS), "book_id")
+        store.commit({BOOK_TOTALS: totals.withColumn("added_count", F.lit(0))})
 
     lines = in_arrival_order(delivery, skip_files=store.read(DONE_FILES))
     with (

@@ -12,8 +12,8 @@ from shelfspark.operators.skew import HotKeys, join_dimension
 from shelfspark.schemas import FACTORS
 from shelfspark.sources.inputs import read_ratings, review_paths
 from shelfspark.sources.model_store import load_book_factors, load_model, model_paths, save_model
-from shelfspark.sources.storage import Marker, fingerprint, output_folder
 from shelfspark.sources.tables import read_table, table_path, write_table
+from shelfspark.storage import Marker, fingerprint, output_folder
 
 
 def served_model_rmse(

@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.frames import checkpoint
 from shelfspark.functions.dates import review_instant, utc_month
 from shelfspark.functions.keys import REVIEW_IDENTITY
 from shelfspark.functions.text import distinct_labels
 from shelfspark.functions.values import mean_rating, round_half_up
-from shelfspark.operators.cleaning import BOOK_FIGURES, author_ids, catalogue, distinct_reviews
+from shelfspark.operators.cleaning import BOOK_FIGURES, author_ids, catalogue, distinct_reviews, join_whole_reviews
 from shelfspark.operators.ordering import top_rows, top_rows_per_key, with_running_total
 from shelfspark.operators.skew import HotKeys, join_dimension
-from shelfspark.sources.storage import checkpoint
 
 # Publication years outside this range are typing errors.
 FIRST_YEAR = 1800
@@ -46,10 +46,9 @@ def review_totals(reviews: DataFrame, *key: str) -> DataFrame:
 
 def joined_reviews(books: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every distinct review of a listed book, with the book's details."""
-    details = catalogue(books, "title", "authors", *BOOK_FIGURES, "description")
-    distinct = distinct_reviews(reviews, *REVIEW_IDENTITY).drop("copies")
-    joined = join_dimension(distinct, details, "book_id", hot=HotKeys(reviews, "book_id"))
-    return joined.select(*distinct.columns, *details.columns[1:]).withColumnsRenamed(_BOOK_PREFIXED)
+    details = ("title", "authors", *BOOK_FIGURES, "description")
+    joined = join_whole_reviews(reviews, catalogue(books, *details))
+    return joined.select(*REVIEW_IDENTITY, "rating", *details).withColumnsRenamed(_BOOK_PREFIXED)
 
 
 def reviewed_books(listed: DataFrame, distinct: DataFrame) -> DataFrame:

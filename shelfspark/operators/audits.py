@@ -7,19 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.frames import small_table
 from shelfspark.functions.keys import digest, review_key
 from shelfspark.functions.text import has_control_characters
 from shelfspark.operators import cleaning
-from shelfspark.sources.json_lines import single_object
-from shelfspark.sources.tables import small_table
 
 # Values up to this many characters are compared as they are, and longer ones by digest.
 _SHORT_VALUE = 32
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-# How the text of a JSON value starts, once every string has been given a leading 's'.
-_TYPE_BY_START = {"s": "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
-
 
 def text_column_profile(rows: DataFrame) -> DataFrame:
     """Per text column: rows, nulls, blanks, exact distinct values and the longest length, from one scan."""
@@ -120,37 +115,3 @@ def orphan_reviews(raw_books: DataFrame, reviews: DataFrame) -> DataFrame:
     dumped = raw_books.select("book_id", F.lit("untitled").alias("reason")).distinct()
     orphans = reviewed.join(cleaning.catalogue(raw_books), "book_id", "left_anti")
     return orphans.join(dumped, "book_id", "left").fillna("missing", "reason")
-
-
-def json_field_types(lines: DataFrame, required: Sequence[str]) -> DataFrame:
-    """How many JSON objects hold each top-level field as each type, or lack a ``required`` one."""
-    marked = F.regexp_replace("line", _JSON_STRING, '"s$1"')
-    objects = lines.select(F.explode(single_object(marked)).alias("object")).dropna()
-    # Most lines of a delivery have the same shape, so shapes are counted first and taken apart afterwards.
-    shapes = objects.groupBy(
-        F.map_keys("object").alias("fields"), F.transform(F.map_values("object"), _json_type).alias("types")
-    ).count()
-    shapes = shapes.withColumn("fields", F.transform("fields", lambda name: F.substr(name, F.lit(2))))
-    names = F.col("fields")
-
-    def entry(field: Column, kind: Column) -> Column:
-        return F.struct(field.alias("field"), kind.alias("json_type"))
-
-    def is_last_mention(present: Column, place: Column) -> Column:
-        return ~F.array_contains(F.slice(names, place + 2, F.size(names)), present.field)
-
-    present = F.filter(F.zip_with(names, "types", entry), is_last_mention)
-    absent = F.transform(F.array_except(F.lit(list(required)), names), lambda name: entry(name, F.lit("missing")))
-    return (
-        shapes.select(F.inline(F.concat(present, absent)), "count")
-        .groupBy("field", "json_type")
-        .agg(F.sum("count").alias("line_count"))
-        .withColumn("required", F.col("field").isin(*required))
-    )
-
-
-def _json_type(value: Column) -> Column:
-    kind = F.when(value.isNull(), "null")
-    for start, name in _TYPE_BY_START.items():
-        kind = kind.when(value.startswith(start), name)
-    return kind.otherwise("number")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.frames import will_be_broadcast
 from shelfspark.functions.keys import REVIEW_IDENTITY, nulls_last, review_key
 from shelfspark.functions.reuse import built_once
 from shelfspark.functions.text import distinct_labels, plain_word_count, plain_words
 from shelfspark.functions.values import decimal_value, integer_value, is_filled
 from shelfspark.operators.ordering import first_per_key
+from shelfspark.operators.skew import HotKeys
 
 # The star scale. A rating of 0 means that the reader gave none.
 LOWEST_RATING = 1
@@ -137,3 +139,26 @@ def distinct_reviews(reviews: DataFrame, *columns: str | Column) -> DataFrame:
         return keyed.groupBy(*columns).agg(*measures)
     narrow = keyed.select(review_key().alias("_review"), *columns, "rating")
     return narrow.groupBy(narrow.columns[:-1]).agg(*measures).drop("_review")
+
+
+def join_whole_reviews(reviews: DataFrame, per_book: DataFrame) -> DataFrame:
+    """The distinct reviews with their texts and lowest ``rating``, joined to a table with one row ``per_book``.
+
+    Texts are the bulk of all data, so one shuffle serves both steps: by book and, for a bestseller, by a salt that
+    keeps a review's copies together. Only floods of copies, which would swamp a task, are reduced before it.
+    """
+
+    def lowest(rows: DataFrame, *more_keys: str) -> DataFrame:
+        return rows.groupBy(*REVIEW_IDENTITY, *more_keys).agg(F.min("rating").alias("rating"))
+
+    rows = reviews.where(has_review_keys()).select(*REVIEW_COLUMNS, F.xxhash64("user_id", "book_id").alias("pair"))
+    if will_be_broadcast(per_book):
+        return lowest(rows).join(per_book, "book_id")
+    hot = HotKeys(rows, "book_id", "pair")
+    if hot.exist("pair"):
+        floods, others = (rows.join(hot.of("pair"), "pair", how).drop("pair") for how in ("left_semi", "left_anti"))
+        rows = others.unionByName(lowest(floods))
+    if not hot.exist("book_id"):
+        return lowest(rows.repartition("book_id")).join(per_book, "book_id")
+    placed = hot.scatter(rows, "book_id", F.xxhash64(*REVIEW_IDENTITY)).repartition("book_id", "_salt")
+    return lowest(placed, "_salt").join(hot.repeat(per_book, "book_id"), ["book_id", "_salt"]).drop("_salt")

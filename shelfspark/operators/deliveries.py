@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark import schemas
-from shelfspark.errors import InputError
 from shelfspark.functions.dates import review_instant
 from shelfspark.functions.keys import review_key
 from shelfspark.operators import cleaning
+from shelfspark.operators.json_records import parse_lines
 from shelfspark.operators.ordering import first_per_key
-from shelfspark.sources.json_lines import parse_lines
 
 CATALOGUE_COLUMNS = ("title", *cleaning.BOOK_FIGURES, "description", "author_list", "genres")
 
@@ -62,19 +59,6 @@ def rejected(judged: DataFrame, *columns: str) -> DataFrame:
     return judged.where(~is_kept()).select("file_name", "line_id", reason, "line", *columns)
 
 
-def require_fields(lines: DataFrame, fields: Sequence[str], delivery: str) -> None:
-    """Stop if the JSON objects of a delivery all lack one of ``fields``, as after an upstream renaming."""
-    objects = lines.select(F.json_object_keys("line").alias("fields")).dropna()
-    has = {name: F.array_contains("fields", name) for name in fields}
-    # In a sound delivery this ends at one of the first lines.
-    if not objects.where(F.array_min(F.array(*has.values()))).isEmpty():
-        return
-    found = objects.agg(*(F.bool_or(present).alias(name) for name, present in has.items())).first()
-    lacking = [name for name in fields if found[name] is False]
-    if lacking:
-        raise InputError(f"No line of {delivery} has the field {', '.join(lacking)}.")
-
-
 def latest_book_versions(judged: DataFrame) -> DataFrame:
     """Per book, its last usable line."""
     return first_per_key(kept(judged), ["book_id"], [-F.col("line_id")], ["line_id", *CATALOGUE_COLUMNS])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.text import length_category, review_length, single_spaced
 from shelfspark.functions.values import round_half_up
-from shelfspark.operators.cleaning import catalogue, distinct_reviews
+from shelfspark.operators.cleaning import catalogue, distinct_reviews, join_whole_reviews
 from shelfspark.operators.skew import HotKeys, join_dimension
 
 
@@ -22,15 +22,15 @@ def length_column() -> Column:
     return review_length("review_text").alias("review_length")
 
 
-def listed_reviews(books: DataFrame, reviews: DataFrame, *columns: str | Column) -> DataFrame:
-    """The ``distinct_reviews`` whose book is in the catalogue."""
-    distinct = distinct_reviews(reviews, "book_id", *columns).drop("copies")
-    return join_dimension(distinct, catalogue(books), "book_id", "left_semi", hot=HotKeys(reviews, "book_id"))
+def measured_reviews(books: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The ``review_length`` and ``rating`` of each distinct review whose book is in the catalogue."""
+    distinct = distinct_reviews(reviews, "book_id", length_column()).drop("copies")
+    return join_dimension(distinct, catalogue(books), "book_id", "left_semi", HotKeys(reviews, "book_id"))
 
 
 def review_lengths(books: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each review of a listed book with its text single-spaced, its length and its length category."""
-    return listed_reviews(books, reviews, "user_id", "date_added", "review_text").select(
+    return join_whole_reviews(reviews, catalogue(books)).select(
         "user_id",
         "book_id",
         "date_added",

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from shelfspark.sources.storage import checkpoint
+from shelfspark.frames import checkpoint
 
 Order = Sequence["Column | str"]
 

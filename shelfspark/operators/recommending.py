@@ -7,13 +7,13 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.frames import checkpoint
 from shelfspark.functions.vectors import unit, vector_sum
 from shelfspark.operators.cleaning import author_ids, catalogue
 from shelfspark.operators.factors import FactorModel, rank_of, trained
 from shelfspark.operators.indexing import BOOK_DETAILS, rating_counts, with_book_details
 from shelfspark.operators.skew import join_dimension
 from shelfspark.operators.vector_search import VectorIndex, index_vectors
-from shelfspark.sources.storage import checkpoint
 
 LIST_LENGTH = 10
 # A reader likes a book that they gave at least this rating.

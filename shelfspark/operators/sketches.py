@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from shelfspark.operators.analytics import has_plausible_year
 from shelfspark.operators.cleaning import catalogue
 from shelfspark.operators.skew import join_dimension
-from shelfspark.session import shuffle_width
 
 # 2^15 registers give a standard error of 0.6%.
 _REGISTER_BITS = 15
 # A frequent-items sketch with m counters is off by at most 3.5/m of all rows, here by 0.035%.
 _COUNTERS = 10_000
+_MERGE_GROUPS = 512
 
 
 def readers_per_year(books: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def heavy_hitters(ratings: DataFrame, share: float = 0.005) -> DataFrame:
     counters = max(_COUNTERS, math.ceil(50 / share))
     kinds = ("book", "user")
     # Sketches are merged in two steps, so that no task receives one from every input partition.
-    merge_group = F.pmod(F.spark_partition_id(), F.lit(shuffle_width(ratings.sparkSession)))
+    merge_group = F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
     partial = (
         ratings.withColumn("merge_group", merge_group)
         .groupBy("merge_group")

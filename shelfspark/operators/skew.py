@@ -5,14 +5,13 @@ from __future__ import annotations
 import math
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfspark.functions.keys import row_salt
+from shelfspark.frames import small_table, will_be_broadcast
 from shelfspark.limits import Limits
-from shelfspark.session import shuffle_width, will_be_broadcast
-from shelfspark.sources.tables import small_table
+from shelfspark.session import shuffle_width
 
 # A key is hot above this share of an average task's rows, unless it is too small to slow any task down.
 _HOT_TASK_SHARE = 0.25
@@ -30,14 +29,29 @@ class HotKeys:
         self._rows = rows
         self._keys = keys
 
-    def of(self, key: str) -> DataFrame | None:
-        """The hot values of ``key``, if any, each with the number of ``_salts`` to split it into.
+    def exist(self, key: str) -> bool:
+        """Whether any value of ``key`` is hot."""
+        return bool(self._salts[key])
+
+    def of(self, key: str) -> DataFrame:
+        """The hot values of ``key``, each with the number of ``_salts`` to split it into.
 
         There are at most four for each task of a shuffle, so they are always safe to broadcast.
         """
         schema = StructType().add(key, self._rows.schema[key].dataType).add("_salts", "integer")
-        salts = self._salts[key]
-        return F.broadcast(small_table(self._rows.sparkSession, salts, schema)) if salts else None
+        return F.broadcast(small_table(self._rows.sparkSession, self._salts[key], schema))
+
+    def scatter(self, facts: DataFrame, key: str, draw: Column) -> DataFrame:
+        """Add a ``_salt``: for a hot key one of its salts, chosen by the number ``draw``, and otherwise 0."""
+        salt = F.when(F.col("_salts").isNull(), 0).otherwise(F.pmod(draw, F.col("_salts"))).cast("int")
+        return self._salted(facts, key, salt)
+
+    def repeat(self, dimension: DataFrame, key: str) -> DataFrame:
+        """Each row once for every ``_salt`` that its key can have."""
+        return self._salted(dimension, key, F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
+
+    def _salted(self, rows: DataFrame, key: str, salt: Column) -> DataFrame:
+        return rows.join(self.of(key), key, "left").select(*rows.columns, salt.alias("_salt"))
 
     @cached_property
     def _salts(self) -> dict[str, list[tuple]]:
@@ -66,13 +80,10 @@ def join_dimension(
 
     ``hot`` saves computing ``facts`` twice: the hot keys of a cheaper table will do.
     """
-    hot_values = None if will_be_broadcast(dimension) else (hot or HotKeys(facts, key)).of(key)
-    if hot_values is None:
+    hot = hot or HotKeys(facts, key)
+    if will_be_broadcast(dimension) or not hot.exist(key):
         return facts.join(dimension, key, how)
-
-    salts = F.col("_salts")
-    fact_salt = F.when(salts.isNotNull(), row_salt(facts.columns, salts)).otherwise(0).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(salts - 1, F.lit(0))))
-    scattered = facts.join(hot_values, key, "left").withColumn("_salt", fact_salt).drop("_salts")
-    repeated = dimension.join(hot_values, key, "left").withColumn("_salt", every_salt).drop("_salts")
-    return scattered.join(repeated, [key, "_salt"], how).drop("_salt")
+    # The partition number separates exact copies. Unlike rand(), this doesn't depend on the order in which a task
+    # meets its rows, so a task that is run again sends every row to the same place.
+    scattered = hot.scatter(facts, key, F.xxhash64(F.spark_partition_id(), *facts.columns))
+    return scattered.join(hot.repeat(dimension, key), [key, "_salt"], how).drop("_salt")

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.frames import scratch_table
+from shelfspark.functions.keys import digest
 from shelfspark.operators.ordering import first_per_key
 from shelfspark.operators.skew import join_dimension
-from shelfspark.sources.tables import scratch_table
 
 # No folded title holds a control character.
 _GAP = "\x00"
@@ -41,12 +42,12 @@ def closest_titles(typed: DataFrame, titles: DataFrame) -> DataFrame:
     rest, at_end = F.substr(tail, F.lit(2)), tail == ""
     known = (
         _cuts(titles.select("title", "book_index"), "title")
-        .groupBy(F.when(at_end, head).otherwise(F.concat(head, gap, rest)).alias("form"))
+        .groupBy(digest(F.when(at_end, head).otherwise(F.concat(head, gap, rest))).alias("form"))
         .agg(F.min("book_index").alias("book_index"))
     )
 
     def guess(form: Column, edits: Column) -> Column:
-        return F.struct(form.alias("form"), edits.alias("edits"))
+        return F.struct(digest(form).alias("form"), edits.alias("edits"))
 
     missing, wrong = (guess(F.concat(head, gap, end), F.lit(1)) for end in (tail, rest))
     extra_or_none = guess(F.concat(head, rest), (~at_end).cast("int"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from shelfspark.frames import checkpoint, spread
 from shelfspark.functions.vectors import dot, per_position
 from shelfspark.limits import Limits
 from shelfspark.operators.matrices import as_matrix
 from shelfspark.operators.ordering import numbered, top_rows_per_key
 from shelfspark.operators.skew import join_dimension
 from shelfspark.operators.vector_blocks import Boxes, ItemBlocks, Queries, Visits
-from shelfspark.session import broadcast_value, shuffle_width, spread
-from shelfspark.sources.storage import checkpoint
+from shelfspark.session import broadcast_value, shuffle_width
 
 # ``floor`` is the score that a query has reached elsewhere. ``depth`` is k plus the items that it must not get.
 _SEARCH_COLUMNS = ("vector", "excluded", "floor", "slack", "depth")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.frames import checkpoint
 from shelfspark.operators import analytics, sketches
 from shelfspark.operators.analytics import RATEABILITY_INPUTS
 from shelfspark.operators.cleaning import catalogue, distinct_reviews
 from shelfspark.sources.inputs import read_books, read_ratings, read_reviews
-from shelfspark.sources.storage import checkpoint
 
 _LISTING = ("title", "authors", "publication_year", "average_rating", "ratings_count")
 

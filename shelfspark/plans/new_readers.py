@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.frames import scratch_table
 from shelfspark.operators import content, profiles, spelling
 from shelfspark.operators.content import ContentWeights
 from shelfspark.operators.factors import rank_of
 from shelfspark.operators.recommending import LIST_LENGTH
 from shelfspark.sources.inputs import read_books
 from shelfspark.sources.model_store import load_book_factors
-from shelfspark.sources.tables import read_table, scratch_table
+from shelfspark.sources.tables import read_table
 
 
 def _resolved_picks(spark: SparkSession, data_dir: str, served_books: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark import schemas
+from shelfspark.frames import labelled_union
 from shelfspark.functions.keys import REVIEW_IDENTITY
 from shelfspark.functions.text import printable
-from shelfspark.operators import audits, cleaning
+from shelfspark.operators import audits, cleaning, json_records
 from shelfspark.operators.cleaning import BOOK_FIGURES
 from shelfspark.sources.inputs import read_books, read_reviews
 from shelfspark.sources.json_lines import read_lines
-from shelfspark.sources.tables import labelled_union, read_table
+from shelfspark.sources.tables import read_table
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types in the deliveries, and how often a required field is missing."""
     deliveries = {"books": ("book_lines", schemas.RAW_BOOKS), "reviews": ("review_lines", schemas.RAW_REVIEWS)}
     profiles = {
-        dataset: audits.json_field_types(read_lines(spark, data_dir, name), schemas.required_fields(schema))
+        dataset: json_records.json_field_types(read_lines(spark, data_dir, name), schemas.required_fields(schema))
         for dataset, (name, schema) in deliveries.items()
     }
     return labelled_union("dataset", profiles)

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.frames import checkpoint
 from shelfspark.operators import analytics, lengths, sketches
 from shelfspark.operators.cleaning import distinct_reviews
 from shelfspark.sources.inputs import read_books, read_ratings, read_reviews
-from shelfspark.sources.storage import checkpoint
 
 PERCENTILES = (25, 50, 75, 90, 99)
 
 
 def _length_counts(spark: SparkSession, data_dir: str, *key: str) -> DataFrame:
     books, reviews = read_books(spark, data_dir), read_reviews(spark, data_dir)
-    return lengths.length_counts(lengths.listed_reviews(books, reviews, lengths.length_column()), *key)
+    return lengths.length_counts(lengths.measured_reviews(books, reviews), *key)
 
 
 def review_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

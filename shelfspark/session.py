@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
@@ -16,6 +15,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -30,27 +30,6 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``rows``. It runs no job, and errs high after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is under the size at which Spark broadcasts a join side by itself."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
-def spread(rows: DataFrame, *keys: str, bytes_per_task: int = 4 << 20) -> DataFrame:
-    """Partition ``rows`` by ``keys`` for work that costs much more than its input's size suggests.
-
-    Adaptive execution sizes partitions by bytes alone, and would leave most cores idle for such work.
-    """
-    spark = rows.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // bytes_per_task)
-    return rows.repartition(min(wanted, shuffle_width(spark)), *keys)
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 6) -> list[T]:
     """Submit independent Spark actions side by side, and return their results in order."""
     inherit = inheritable_thread_target(spark)
@@ -70,16 +49,3 @@ class _SelfContained:
 
     def __reduce__(self) -> tuple:
         return cloudpickle.loads, (cloudpickle.dumps(self._value),)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` and keep them within the block. What an executor loses is computed again.
-
-    Inside, the optimizer knows their true size, and actions that run side by side don't each compute them.
-    """
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()

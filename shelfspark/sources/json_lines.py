@@ -6,27 +6,17 @@ The delivery ``name`` of a folder is either the subfolder ``name`` with the file
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from shelfspark.errors import InputError
 from shelfspark.operators.ordering import numbered
-from shelfspark.schemas import TEXT
-from shelfspark.sources.storage import exists
 from shelfspark.sources.tables import has_table, read_table, stream_table, table_path
+from shelfspark.storage import exists
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "<end of the delivered line>"
 _FILE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true", "pathGlobFilter": "*.{json,jsonl}{,.gz,.bz2}"}
 
-# A field whose value is a number with a fraction or an exponent.
-_FRACTIONAL_FIELD = r'("(?<=\w")\s*:\s*)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,}])'
-
 
 def delivery_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where the delivery ``name`` of ``folder`` lies."""
@@ -75,49 +65,3 @@ def in_arrival_order(lines: DataFrame, start: int = 1, skip_files: DataFrame | N
     if from_files:
         lines = numbered(lines, ["file_name", "split_start", "place"], "line_id", start)
     return lines.select("line_id", "file_name", "line")
-
-
-def single_object(line: Column, fields: Sequence[str] | None = None) -> Column:
-    """A list with ``line`` parsed if it is exactly one JSON object, and otherwise null.
-
-    The object is a struct with the text of ``fields`` or, without them, a map with the text of all its fields.
-    ``from_json`` ignores whatever follows the first value, so the line is parsed within a list that has an end mark.
-    """
-    shape = StructType([StructField(name, TEXT) for name in (*fields, _END_MARK)]) if fields else MapType(TEXT, TEXT)
-    envelope = StructType().add("values", ArrayType(shape)).add("error", TEXT)
-    text = F.concat(F.lit('{"values":['), line, F.lit(f',{json.dumps({_END_MARK: ""})}]}}'))
-    parsed = F.from_json(text, envelope, {**_STRICT_JSON, "columnNameOfCorruptRecord": "error"})
-
-    def is_sound(found: Column) -> Column:
-        return found.error.isNull() & F.get(found["values"], 1)[_END_MARK].isNotNull()
-
-    return F.slice(F.get(F.filter(F.array(parsed), is_sound), 0)["values"], 1, 1)
-
-
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the fields of ``schema`` to each line that isn't blank, and say whether it ``is_object``.
-
-    Missing fields are null and unknown ones are ignored. Where text is expected, any other JSON value counts
-    as its text; where a list is expected, any other value is null.
-    """
-    # Quoted, such numbers keep their spelling; Spark would turn 1e3 into '1000.0'.
-    line = F.regexp_replace("line", _FRACTIONAL_FIELD, '$1"$2"')
-    # A generator keeps later filters from being pushed below it, where each would parse the line again.
-    records = lines.where(F.col("line").rlike(r"\S")).select(
-        "line_id", "file_name", "line", F.explode_outer(single_object(line, schema.names)).alias("record")
-    )
-    return records.select(
-        "line_id",
-        "file_name",
-        "line",
-        F.col("record").isNotNull().alias("is_object"),
-        *(_typed_field(field) for field in schema),
-    )
-
-
-def _typed_field(field: StructField) -> Column:
-    text = F.col("record")[field.name]
-    if not isinstance(field.dataType, ArrayType):
-        return text.alias(field.name)
-    is_list = text.startswith("[") & ~F.col("line").rlike(rf'"{field.name}"\s*:\s*"')
-    return F.when(is_list, F.from_json(text, field.dataType)).alias(field.name)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.errors import InputError
 from shelfspark.operators.factors import FactorModel, rank_of
-from shelfspark.sources.storage import Marker
 from shelfspark.sources.tables import has_table, read_table, table_path, write_tables
+from shelfspark.storage import Marker
 
 _USERS, _BOOKS = "served_users", "served_books"
 

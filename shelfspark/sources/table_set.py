@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfspark.frames import small_table
 from shelfspark.operators.ordering import first_per_key
 from shelfspark.session import run_together
-from shelfspark.sources.storage import Marker, output_folder
-from shelfspark.sources.tables import small_table
+from shelfspark.storage import Marker, output_folder
 
 
 @dataclass(frozen=True)

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Mapping
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from shelfspark import schemas
 from shelfspark.errors import InputError
-from shelfspark.session import cached, run_together
-from shelfspark.sources.storage import exists, scratch_folder
+from shelfspark.frames import cached
+from shelfspark.session import run_together
+from shelfspark.storage import exists
 
 
 def table_path(folder: str, name: str) -> str:
@@ -60,11 +57,6 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder. Unlike a checkpoint, it is read by column and has a known size."""
-    return write_table(rows, scratch_folder(rows.sparkSession), "rows")
-
-
 def write_sorted(rows: DataFrame, folder: str, name: str, *order: str) -> DataFrame:
     """``write_table`` in the given order, for rows too costly to compute again just to sample the sort."""
     with cached(rows):
@@ -76,19 +68,3 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     spark = next(iter(tables.values())).sparkSession
     writes = [partial(write_table, rows, folder, name) for name, rows in tables.items()]
     return dict(zip(tables, run_together(spark, writes)))
-
-
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
-    """A few literal rows as a table whose size the optimizer knows, and that needs no Python worker."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    if not rows:
-        return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def labelled_union(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of all ``tables``, each led by its table's name in the column ``label``."""
-    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
-    return reduce(DataFrame.unionByName, labelled)

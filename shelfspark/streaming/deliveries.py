@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.frames import cached
 from shelfspark.functions.keys import REVIEW_IDENTITY, digest, review_key
 from shelfspark.operators import deliveries
 from shelfspark.operators.cleaning import BOOK_FIGURES
-from shelfspark.session import cached
 from shelfspark.sources.json_lines import in_arrival_order, stream_lines
 from shelfspark.sources.stored_tables import CATALOGUE, QUARANTINE, REVIEWS
 from shelfspark.sources.table_set import job_tables

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.frames import cached
 from shelfspark.functions.dates import review_instant, utc_day, utc_month
 from shelfspark.functions.keys import review_key
 from shelfspark.operators import analytics, cleaning, factors
-from shelfspark.session import cached
 from shelfspark.sources.inputs import read_books
 from shelfspark.sources.model_store import load_model
 from shelfspark.sources.stored_tables import BOOK_TOTALS, DAILY_COUNTS, DISPUTED_RATINGS, MONTHLY_ERROR, UNDATED_REVIEWS

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfspark.errors import InputError
-from shelfspark.sources.storage import exists
 from shelfspark.sources.table_set import TableSet
+from shelfspark.storage import exists
 
 # State that remembers every key ever seen belongs on disk, not on the executors' heaps.
 _STATE_SETTINGS = {

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.frames import cached, scratch_table
 from shelfspark.operators import profiles, recommending
 from shelfspark.operators.factors import rank_of
 from shelfspark.operators.profiles import NEW_READER_LIST_LENGTH, PICK_COLUMNS
 from shelfspark.operators.recommending import LIST_LENGTH
 from shelfspark.operators.skew import join_dimension
-from shelfspark.session import cached
 from shelfspark.sources.inputs import read_books
 from shelfspark.sources.model_store import load_book_factors, load_model
-from shelfspark.sources.storage import checkpoint
 from shelfspark.sources.stored_tables import ANSWERS, PROFILE_LISTS
 from shelfspark.sources.table_set import job_tables
 from shelfspark.sources.tables import stream_table
@@ -59,7 +58,7 @@ def stream_new_user_recommendations(
     """
     served_books = load_book_factors(spark, model_dir or input_dir)
     index, rank = recommending.index_books(served_books), rank_of(served_books)
-    titles = checkpoint(profiles.title_books(served_books, read_books(spark, input_dir), "features"))
+    titles = scratch_table(profiles.title_books(served_books, read_books(spark, input_dir), "features"))
     store = job_tables(spark, output_dir, "stream_new_user_recommendations", PROFILE_LISTS)
 
     def per_profile(rows: DataFrame, name: str, *fields: str) -> DataFrame:
@@ -69,11 +68,13 @@ def stream_new_user_recommendations(
         stored = store.lookup(PROFILE_LISTS, arrived.select("profile_id").distinct())
         picks = arrived.unionByName(stored.select("profile_id", F.inline("picks")))
         with cached(profiles.accepted_picks(picks)) as accepted:
-            lists = index.search(profiles.taste_queries(profiles.resolve_picks(accepted, titles), rank), "profile_id", count)
+            tastes = profiles.taste_queries(profiles.resolve_picks(accepted, titles), rank)
+            lists = index.search(tastes, "profile_id", count)
             rows = per_profile(accepted, "picks", *PICK_COLUMNS[1:]).join(
                 per_profile(lists, "books", "rank", "book_id", "score"), "profile_id", "left"
             )
             store.commit({PROFILE_LISTS: rows})
 
-    run_stream(stream_table(spark, pace.reader(spark), input_dir, "reader_profiles").select(*PICK_COLUMNS), store, apply, pace)
+    arriving = stream_table(spark, pace.reader(spark), input_dir, "reader_profiles")
+    run_stream(arriving.select(*PICK_COLUMNS), store, apply, pace)
     return store.read(PROFILE_LISTS).select("profile_id", F.inline("books"))

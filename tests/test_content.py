@@ -6,13 +6,14 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from shelfspark.frames import scratch_table
 from shelfspark.operators import content
 from shelfspark.operators.content import ContentWeights, HybridWeights
 from shelfspark.plans.new_readers import content_based_recommendations
 from shelfspark.plans.serving import hybrid_recommendations
 from shelfspark.sources.inputs import read_books, read_reviews
 from shelfspark.sources.model_store import load_model
-from shelfspark.sources.tables import read_table, scratch_table
+from shelfspark.sources.tables import read_table
 from tests.support import ask, review, rows_of, write_inputs
 
 THEMES = ("dragon", "vampire", "pirate", "robot")
@@ -28,7 +29,8 @@ def themed_dir(tmp_path_factory):
     chance = random.Random(0)
 
     def book(theme, number):
-        words = [f"common{chance.randrange(30)}" for _ in range(600)] + [f"{theme}{chance.randrange(12)}!" for _ in range(25)]
+        words = [f"common{chance.randrange(30)}" for _ in range(600)]
+        words += [f"{theme}{chance.randrange(12)}!" for _ in range(25)]
         name = f"{theme} {number}"
         return {"book_id": name, "title": name, "description": " ".join(words), "average_rating": "4"}
 
@@ -71,13 +73,15 @@ def test_content_lists_equal_scoring_every_work(request, odd_dir, session):
     spark, weights = request.getfixturevalue(session), ContentWeights()
     table = scratch_table(content.describe_works(read_books(spark, odd_dir)))
     works, picks = {row.title: row for row in table.collect()}, defaultdict(dict)
-    for profile, title, rating in ask(odd_dir, "SELECT profile_id, title, rating FROM picks SEMI JOIN books USING (title)"):
+    authors = {title: set(work.author_ids or ()) for title, work in works.items()}
+    known_picks = ask(odd_dir, "SELECT profile_id, title, rating FROM picks SEMI JOIN books USING (title)")
+    for profile, title, rating in known_picks:
         picks[profile][title] = rating
     scale = np.repeat([weights.description, weights.genres], [content.TOPICS, content.GENRE_WIDTH])
 
     def score(own, work):
         taste = np.average([works[title].features for title in own], axis=0, weights=list(own.values()))
-        shared = [rating for title, rating in own.items() if {*(works[title].author_ids or ())} & {*(work.author_ids or ())}]
+        shared = [rating for title, rating in own.items() if authors[title] & authors[work.title]]
         return taste * scale @ work.features + weights.author * max(shared, default=0) / 5
 
     lists = content.content_recommendations(read_table(spark, odd_dir, "reader_profiles"), table, 10, weights)
@@ -90,7 +94,7 @@ def test_hybrid_lists_equal_scoring_every_book(spark, sample_dir):
     reviews, model, weights = read_reviews(spark, sample_dir), load_model(spark, sample_dir), HybridWeights()
     described = scratch_table(content.hybrid_books(read_books(spark, sample_dir), reviews, model))
     books, rated = described.collect(), set(ask(sample_dir, "SELECT user_id, book_id FROM ratings"))
-    features, topics, popularity = (np.array([book[name] for book in books]) for name in ("features", "topics", "popularity"))
+    features, topics, popularity = map(np.array, zip(*((b.features, b.topics, b.popularity) for b in books)))
     scores = {}
     for reader in content.hybrid_readers(reviews, described, model).collect():
         blend = weights.model * features @ reader.features / 5 + weights.description * topics @ reader.topics

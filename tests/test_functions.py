@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfspark.frames import small_table
 from shelfspark.functions import dates, keys, text, values, vectors
-from shelfspark.sources.tables import small_table
 from tests.support import session_with
 
 DECIMALS = {

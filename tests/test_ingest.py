@@ -51,7 +51,8 @@ def test_only_exactly_one_strict_json_object_is_well_formed(spark, tmp_path):
 
 def test_other_json_values_count_as_their_text(spark, tmp_path):
     spelt = ["412", "4.50", "1e3", "-7", "123456789012345678901234567890", "true", "[1,2]"]
-    lines = [f'{{"book_id" : {value} }}' for value in (*spelt, '"\\u00e9\\ud83d\\ude00"', "null", '"a", "book_id": "b"')]
+    others = ['"\\u00e9\\ud83d\\ude00"', "null", '"a", "book_id": "b"']
+    lines = [f'{{"book_id" : {value} }}' for value in spelt + others]
     rows = ingested(spark, tmp_path, ingest.ingest_review_lines, "review_lines", lines, "book_id")
     assert [row[0] for row in rows] == [*spelt, "é\U0001f600", None, "b"]
 

@@ -8,10 +8,10 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.catalog import COMMANDS
+from shelfspark.catalog import COMMANDS, specification
 from shelfspark.operators.ordering import numbered, with_running_total
 from shelfspark.operators.skew import HotKeys, join_dimension
-from tests.support import assert_same_rows, rows_of, session_with
+from tests.support import assert_same_rows, rows_of, run_sql, session_with
 
 IN_MANY_TASKS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -55,7 +55,7 @@ def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(wide_spark, fa
 def test_hot_keys_of_several_columns_are_told_apart(facts):
     hot = HotKeys(facts.withColumns({"name": F.concat("key", F.lit("!")), "even": F.rand(1)}), "key", "name", "even")
     assert [row[0] for key in ("key", "name") for row in hot.of(key).collect()] == [6, "6!"]
-    assert hot.of("even") is None
+    assert not hot.exist("even")
 
 
 def test_numbering_and_running_totals_go_on_across_partitions(wide_spark):
@@ -76,6 +76,15 @@ def test_figures_never_shuffle_review_texts_or_read_descriptions(spread_spark, s
     assert "description" not in columns_of("Scan parquet", "ReadSchema", plan)
 
 
+@pytest.mark.parametrize("hot_key_rows", ["200", "50000"])
+@pytest.mark.parametrize("name", ["joined_reviews", "review_lengths"])
+def test_review_texts_are_shuffled_once_for_deduplication_and_join(spark, sample_dir, name, hot_key_rows):
+    session = session_with(spark, {**IN_MANY_TASKS, "spark.shelfspark.hot_key_rows": hot_key_rows})
+    result = COMMANDS[name](session, sample_dir)
+    assert columns_of("Exchange", "Input", plan_of(result)).count("review_text#") == 1
+    assert_same_rows(result, run_sql(sample_dir, specification(name)))
+
+
 def test_ratings_are_read_without_texts_and_filtered_in_the_scan(spark, sample_dir):
     plan = plan_of(COMMANDS["split_ratings"](spark, sample_dir))
     assert "ReadSchema: struct<user_id:string,book_id:string,rating:string>" in plan

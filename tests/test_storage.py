@@ -6,13 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from shelfspark import storage
 from shelfspark.errors import InputError
+from shelfspark.frames import scratch_table, small_table
 from shelfspark.operators.factors import FactorModel
-from shelfspark.sources import storage
 from shelfspark.sources.model_store import load_model, save_model
-from shelfspark.sources.storage import Marker
 from shelfspark.sources.table_set import Table, TableSet
-from shelfspark.sources.tables import scratch_table, small_table
+from shelfspark.storage import Marker
 from tests.support import assert_same_rows, rows_of
 
 COUNTS = Table("counts", "name string, count bigint", key=("name",))

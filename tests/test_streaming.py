@@ -11,9 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from shelfspark.catalog import COMMANDS, specification
 from shelfspark.errors import InputError
-from shelfspark.sources.storage import Marker
 from shelfspark.sources.stored_tables import DAILY_COUNTS, DISPUTED_RATINGS, QUARANTINE, UNDATED_REVIEWS
 from shelfspark.sources.table_set import job_tables
+from shelfspark.storage import Marker
 from shelfspark.streaming.deliveries import stream_ingest_reviews, stream_upsert_books
 from shelfspark.streaming.figures import stream_book_stats, stream_daily_activity
 from shelfspark.streaming.runner import Pace

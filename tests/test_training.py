@@ -12,15 +12,7 @@ from shelfspark.operators.als import AlsSettings
 from shelfspark.plans.ratings import als_holdout_predictions, sample_ratings, split_ratings
 from shelfspark.sources.tables import read_table
 from tests.odd_tables import odd_tables
-from tests.support import (
-    SPREAD_OUT,
-    assert_same_rows,
-    ratings_in,
-    rows_of,
-    saved_vectors,
-    session_with,
-    write_inputs,
-)
+from tests.support import SPREAD_OUT, assert_same_rows, ratings_in, rows_of, saved_vectors, session_with, write_inputs
 
 
 def rmse(pairs):
@@ -129,16 +121,18 @@ def test_factors_fit_all_ratings_reproducibly(spark, spread_spark, sample_dir):
     assert predictions(spread_spark) == pytest.approx(predicted, abs=0.01)
 
 
-def test_an_oversized_book_is_fitted_as_well_in_pieces_as_whole(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize("reader", ["{user}", "{user} {copy}"], ids=["by repeats", "by readers of nothing else"])
+def test_an_oversized_book_is_fitted_as_well_in_pieces_as_whole(spark, sample_dir, tmp_path, reader):
     ratings = ratings_in(sample_dir)
     bestseller = Counter(book for _, book, _ in ratings).most_common(1)[0][0]
     own = [row for row in ratings if row[1] == bestseller]
-    reviews = [{"user_id": user, "book_id": book, "rating": str(rating)} for user, book, rating in ratings + own * 8]
+    flood = [(reader.format(user=user, copy=copy), book, rating) for user, book, rating in own for copy in range(8)]
+    reviews = [{"user_id": user, "book_id": book, "rating": str(rating)} for user, book, rating in ratings + flood]
     source = write_inputs(tmp_path / "in", raw_reviews=reviews)
 
     def error(session, name):
         training.als_factors(session, source, str(tmp_path / name))
-        return fit_error(own, *saved_vectors(spark, tmp_path / name / "model"))
+        return fit_error(own + flood, *saved_vectors(spark, tmp_path / name / "model"))
 
     in_pieces = session_with(spark, {**SPREAD_OUT, "spark.shelfspark.least_piece_ratings": "1"})
     assert 0 < abs(error(in_pieces, "pieces") - error(spark, "whole")) < 0.02
