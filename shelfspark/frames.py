@@ -45,14 +45,19 @@ def will_be_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition ``rows`` by ``keys`` for work that costs much more than its input's size suggests.
+def tasks_for(rows: DataFrame) -> int:
+    """The number of tasks for work on ``rows`` that costs much more than their size suggests.
 
     Adaptive execution sizes partitions by bytes alone, and would leave most cores idle for such work.
     """
     spark = rows.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _SPREAD_BYTES_PER_TASK)
-    return rows.repartition(min(wanted, shuffle_width(spark)), *keys)
+    return min(wanted, shuffle_width(spark))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition ``rows`` by ``keys`` into their ``tasks_for``."""
+    return rows.repartition(tasks_for(rows), *keys)
 
 
 @contextmanager

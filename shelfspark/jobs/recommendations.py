@@ -17,7 +17,7 @@ from shelfspark.operators.recommending import LIST_LENGTH
 from shelfspark.session import run_together
 from shelfspark.sources.inputs import read_books, read_reviewed_pairs
 from shelfspark.sources.model_store import load_book_factors, load_model
-from shelfspark.sources.tables import read_table, write_sorted, write_table, write_tables
+from shelfspark.sources.tables import read_table, write_table, write_tables
 from shelfspark.storage import output_folder
 
 
@@ -39,7 +39,7 @@ def recommend_job(
     if requests_dir:
         model = replace(model, users=recommending.among(model.users, read_table(spark, requests_dir, "user_requests")))
     lists = recommending.catalogue_recommendations(model, read_books(spark, input_dir), count)
-    return write_sorted(lists, output_folder(spark, output_dir), "final_recommendations", "user_index", "rank")
+    return write_table(lists, output_folder(spark, output_dir), "final_recommendations")
 
 
 def recommend_unseen_books(

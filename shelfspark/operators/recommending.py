@@ -49,9 +49,20 @@ def among(users: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def catalogue_recommendations(model: FactorModel, books: DataFrame, count: int) -> DataFrame:
-    """Each user's best books with their details. Unlisted books are dropped after ranking, and leave gaps."""
-    lists = best_books(model.users, index_books(model.books, books), count).where(F.col("title").isNotNull())
-    return lists.select("user_index", "user_id", "rank", "book_index", "book_id", "predicted_rating", *BOOK_DETAILS)
+    """Each user's best books with their details, sorted by user and rank.
+
+    Unlisted books are dropped after ranking, and leave gaps.
+    """
+    lists = index_books(model.books, books).search_in_order(as_vectors(model.users), "user_index", count)
+    return lists.where(F.col("title").isNotNull()).select(
+        "user_index",
+        "user_id",
+        "rank",
+        "book_index",
+        "book_id",
+        F.col("score").alias("predicted_rating"),
+        *BOOK_DETAILS,
+    )
 
 
 def indexed_pairs(rows: DataFrame, index: VectorIndex) -> DataFrame:

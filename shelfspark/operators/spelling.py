@@ -52,8 +52,10 @@ def closest_titles(typed: DataFrame, titles: DataFrame) -> DataFrame:
     missing, wrong = (guess(F.concat(head, gap, end), F.lit(1)) for end in (tail, rest))
     extra_or_none = guess(F.concat(head, rest), (~at_end).cast("int"))
     guesses = _cuts(typed, "typed_title").select("typed_title", F.inline(F.array(missing, wrong, extra_or_none)))
+    # Spark doesn't foresee how many forms a title has, and would broadcast far too much if they weren't stored.
+    matches = join_dimension(scratch_table(guesses), scratch_table(known), "form")
     best = ["edits", "book_index"]
-    return first_per_key(join_dimension(guesses, known, "form"), ["typed_title"], best, best)
+    return first_per_key(matches, ["typed_title"], best, best)
 
 
 def suggest_titles(picks: DataFrame, titles: DataFrame) -> DataFrame:

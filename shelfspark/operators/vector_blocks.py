@@ -58,7 +58,7 @@ class Boxes:
         self.lows, self.highs, self.longest = lows, highs, longest
         self.tips = (directions_of(means) * longest[:, None]).T.astype(np.float32)
         # Covers the rounding of single-precision scores, and of the bounds.
-        self.margin = longest.max() * (lows.shape[1] + 4) * 2.0**-22
+        self.margins = longest * (lows.shape[1] + 4) * 2.0**-22
         self.earlier_copies = np.zeros(len(sizes), dtype=np.int64)
         copies: dict[bytes, int] = {}
         for group in np.flatnonzero((lows == highs).all(axis=1)):
@@ -75,9 +75,9 @@ class Boxes:
     def further_visits(self, queries: Queries) -> Visits:
         """Each of them at the other groups that can reach its bar, which may be raised on the way."""
         live, homes = self._homes(queries)
-        longest_left = np.maximum.accumulate(self.longest[::-1])[::-1]
+        longest_left = np.maximum.accumulate((self.longest + self.margins)[::-1])[::-1]
         for group, longest in enumerate(longest_left):
-            hopeful = longest + self.margin >= queries.worthwhile(live)
+            hopeful = longest >= queries.worthwhile(live)
             live, homes = live[hopeful], homes[hopeful]
             if not len(live):
                 return
@@ -100,7 +100,7 @@ class Boxes:
         targets = queries.directions[rows] * longest
         gaps = targets - np.minimum(np.maximum(targets, self.lows[group]), self.highs[group])
         ceilings = longest - np.einsum("ij,ij->i", gaps, gaps) / (2 * longest or 1)
-        may_win = ceilings + self.margin >= queries.worthwhile(rows)
+        may_win = ceilings + self.margins[group] >= queries.worthwhile(rows)
         return rows[may_win & (queries.depths[rows] > self.earlier_copies[group])]
 
 
@@ -120,6 +120,7 @@ class ItemBlocks:
         self.details = items.drop_columns("vector")
         self.ids = items[id_column].to_numpy()
         self.vectors = as_matrix(items["vector"])
+        self.earlier_copies = _earlier_copies(self.vectors)
         lengths = lengths_of(self.vectors)
         blocks = _in_blocks(np.column_stack([self.vectors, _LENGTH_WEIGHT * lengths]), np.arange(len(lengths)))
         self.blocks = sorted(blocks, key=lambda block: -lengths[block].max())
@@ -151,22 +152,25 @@ class ItemBlocks:
 
     def _search(self, queries: Queries, ruled_out: Pairs, k: int) -> Pairs:
         """Scan in single precision for candidates, and let their exact scores decide."""
-        bars, margin = queries.bars, self.boxes.margin
+        bars = queries.bars
         np.maximum(bars, -2 * self.boxes.longest[0] - 1, out=bars)
         leaders = np.repeat(bars[:, None], k, axis=1).astype(np.float32)
         ends = np.searchsorted(self.block_of[ruled_out.items], np.arange(len(self.blocks) + 1))
         found, waiting = [self._for_zero_queries(queries, ruled_out)], 0
 
         for block, rows in chain(self.boxes.first_visits(queries), self.boxes.further_visits(queries)):
+            items, margin = self.blocks[block], np.float32(self.boxes.margins[block])
             scores = queries.directions[rows] @ self.panels[block]
             self._overrule(scores, rows, Pairs(*(column[ends[block] : ends[block + 1]] for column in ruled_out)))
             gained = scores.max(axis=1) >= bars[rows] - margin
             rows, scores = rows[gained], scores[gained]
-            leaders[rows] = np.partition(np.hstack([leaders[rows], scores]), -k, axis=1)[:, -k:]
+            leaders[rows] = np.partition(np.hstack([leaders[rows], scores - margin]), -k, axis=1)[:, -k:]
             bars[rows] = leaders[rows, 0]
             close = scores >= (bars[rows] - margin).astype(np.float32)[:, None]
+            if self.earlier_copies[items].max() >= k:
+                close &= self.earlier_copies[items] < queries.depths[rows, None]
             hits, places = np.divmod(np.flatnonzero(close), scores.shape[1])
-            found.append(Pairs(rows[hits], self.blocks[block][places], scores[hits, places]))
+            found.append(Pairs(rows[hits], items[places], scores[hits, places] + margin))
             waiting += len(hits)
             if waiting > _CANDIDATES_AT_ONCE:
                 best = self._exact_best(queries, found, k)
@@ -188,8 +192,8 @@ class ItemBlocks:
         return Pairs(rows[allowed], items[allowed], np.full(allowed.sum(), np.inf))
 
     def _exact_best(self, queries: Queries, found: list[Pairs], k: int) -> Pairs:
-        rows, items, rough = map(np.concatenate, zip(*found))
-        close = rough >= queries.bars[rows] - self.boxes.margin
+        rows, items, at_most = map(np.concatenate, zip(*found))
+        close = at_most >= queries.bars[rows]
         rows, items = rows[close], items[close]
         # Summed left to right, equal vectors get equal scores. A matrix product doesn't promise that.
         scores = np.zeros(len(rows))
@@ -212,6 +216,13 @@ def _in_blocks(points: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
         yield from _in_blocks(points, part)
 
 
+def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
+    """For each row, the number of equal rows before it."""
+    kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)[1]
+    order = np.argsort(kinds, kind="stable")
+    return _places(kinds[order])[np.argsort(order)]
+
+
 def _places(rows: np.ndarray) -> np.ndarray:
     """For sorted ``rows``, the number of equal entries before each."""
     return np.arange(len(rows)) - np.searchsorted(rows, rows)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from shelfspark.frames import checkpoint, spread
+from shelfspark.frames import checkpoint, spread, tasks_for
 from shelfspark.functions.vectors import dot, per_position
 from shelfspark.limits import Limits
 from shelfspark.operators.matrices import as_matrix
@@ -66,6 +66,10 @@ class VectorIndex(ABC):
         ``seen`` holds distinct (query id, item id) pairs of indexed items, any number of them per query.
         """
 
+    def search_in_order(self, queries: DataFrame, query_id: str, k: int) -> DataFrame:
+        """``search``, with the results sorted by query and rank."""
+        return checkpoint(self.search(queries, query_id, k)).orderBy(query_id, "rank")
+
 
 class BroadcastIndex(VectorIndex):
     """All items on every executor: queries are answered where they are, and results need no shuffle."""
@@ -76,18 +80,26 @@ class BroadcastIndex(VectorIndex):
         self._blocks = broadcast_value(items.sparkSession, ItemBlocks(table, item_id) if table else None)
 
     def search(self, queries: DataFrame, query_id: str, k: int, seen: DataFrame | None = None) -> DataFrame:
-        carried, blocks = _carried(queries), self._blocks
         asks = spread(_prepared(queries, self.items, self.item_id, k), query_id)
         if seen is not None:
             # No list can be longer than the items, which are known to be few.
             asks = _excluding(asks, spread(seen, query_id), [query_id], self.item_id, k)
+        return self._answer(asks, k)
+
+    def search_in_order(self, queries: DataFrame, query_id: str, k: int) -> DataFrame:
+        # Answers keep the order of their queries, which are far less to sort.
+        asks = _prepared(queries, self.items, self.item_id, k)
+        return self._answer(asks.repartitionByRange(tasks_for(asks), query_id).sortWithinPartitions(query_id), k)
+
+    def _answer(self, asks: DataFrame, k: int) -> DataFrame:
+        carried, blocks = _carried(asks), self._blocks
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if blocks.value:
                     yield from blocks.value.answer(batch, carried, k)
 
-        return asks.mapInArrow(answer, _result_schema(queries, carried, self.items))
+        return asks.mapInArrow(answer, _result_schema(asks, carried, self.items))
 
 
 class ShardedIndex(VectorIndex):
@@ -97,12 +109,16 @@ class ShardedIndex(VectorIndex):
         super().__init__(items, item_id)
         shard_size = max(Limits.of(items.sparkSession).shard_items, math.ceil(count / _MOST_SHARDS))
         length = F.col("_length")
-        band = F.round(F.log(length) / _LENGTH_BAND)
-        large_values = F.transform("vector", lambda value: value > length / math.sqrt(dimensions))
+        is_large = F.transform("vector", lambda value: F.when(value > length / dimensions**0.5, "1").otherwise("0"))
+        keys = {
+            "_band": -F.round(F.log(length) / _LENGTH_BAND),
+            "_large_values": F.array_join(is_large, ""),
+            "_hash": F.xxhash64("vector"),
+        }
+        keyed = items.withColumn("_length", F.sqrt(dot("vector", "vector", dimensions))).withColumns(keys)
         # Cutting a total order keeps shards even, also where a third of the items have the same vector.
-        order = [band.desc(), large_values, F.xxhash64("vector"), item_id]
-        measured = items.withColumn("_length", F.sqrt(dot("vector", "vector", dimensions)))
-        placed = numbered(measured, order, "_place").withColumn("_shard", F.expr(f"_place div {shard_size}"))
+        placed = numbered(keyed, [*map(F.asc_nulls_last, keys), item_id], "_place")
+        placed = placed.withColumn("_shard", F.expr(f"_place div {shard_size}"))
         self._shards = placed.select("_shard", *items.columns)
 
         corners = ("min", "max", "avg")

@@ -54,8 +54,9 @@ class TableSet:
         if whole + 1 == end:
             return base
         changes = self._scan(table, range(whole + 1, end))
-        values = [name for name in changes.columns if name not in table.key]
-        return _overlay(base, first_per_key(changes, table.key, [-F.col("batch")], values), table.key)
+        if whole + 2 < end:
+            changes = first_per_key(changes, table.key, [-F.col("batch")], changes.drop(*table.key).columns)
+        return _overlay(base, changes, table.key)
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """The committed rows that agree with a row of ``keys`` in all of its columns.

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shelfspark import schemas
 from shelfspark.errors import InputError
-from shelfspark.frames import cached
 from shelfspark.session import run_together
 from shelfspark.storage import exists
 
@@ -57,12 +56,6 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_sorted(rows: DataFrame, folder: str, name: str, *order: str) -> DataFrame:
-    """``write_table`` in the given order, for rows too costly to compute again just to sample the sort."""
-    with cached(rows):
-        return write_table(rows.orderBy(*order), folder, name)
-
-
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """``write_table`` for several tables side by side."""
     spark = next(iter(tables.values())).sparkSession

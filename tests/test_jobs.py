@@ -116,7 +116,9 @@ def test_all_stages_from_raw_records_to_recommendations_with_a_stop_in_between(s
     assert all(has_table(spark, work, name) for name in ANALYTICS_TABLES)
 
 
-def test_recommendations_are_stored_in_order_and_can_be_looked_up(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("session", ["spark", "spread_spark"])
+def test_recommendations_are_stored_in_order_and_can_be_looked_up(request, odd_dir, tmp_path, session):
+    spark = request.getfixturevalue(session)
     stored = recommend_job(spark, odd_dir, str(tmp_path))
     rows = [row for file in sorted(stored.inputFiles()) for row in spark.read.parquet(file).collect()]
     assert rows == sorted(rows, key=lambda row: (row.user_index, row.rank))

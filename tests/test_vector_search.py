@@ -78,6 +78,13 @@ def test_scores_too_close_for_single_precision_are_still_ranked_right():
     assert_same_rows(search_blocks(items, query_batch(queries, 5), 5), brute_force(queries, items, 5))
 
 
+def test_lengths_may_differ_by_many_orders_of_magnitude():
+    chance = np.random.default_rng(5)
+    items = chance.normal(size=(5000, 3)) * 10.0 ** chance.integers(-30, 30, (5000, 1))
+    items, queries = np.abs(items), chance.normal(size=(60, 3)) * 10.0 ** chance.integers(-30, 30, (60, 1))
+    assert_same_rows(search_blocks(items, query_batch(queries, 5), 5), brute_force(queries, items, 5))
+
+
 def test_slack_bounds_how_far_a_result_falls_short():
     chance = np.random.default_rng(1)
     items, queries = directions_of(chance.gamma(0.6, size=(20_000, 10))), chance.gamma(0.6, size=(300, 10))
