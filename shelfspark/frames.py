@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfspark.session import shuffle_width
+from shelfspark.session import default_settings, shuffle_width
 from shelfspark.storage import scratch_folder, shared_folder
 
 _SPREAD_BYTES_PER_TASK = 4 << 20
@@ -34,24 +34,24 @@ def labelled_union(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``rows``. It runs no job, and errs high after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is under the size at which Spark broadcasts a join side by itself."""
+    """Whether the optimizer puts ``rows`` under the size at which it broadcasts a join side. This runs no job."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(tables.apply(number).stats().sizeInBytes()) for number in range(tables.size()))
 
 
 def tasks_for(rows: DataFrame) -> int:
-    """The number of tasks for work on ``rows`` that costs much more than their size suggests.
+    """The number of tasks for heavy arithmetic on ``rows``, from the size of the tables that they come from.
 
     Adaptive execution sizes partitions by bytes alone, and would leave most cores idle for such work.
     """
     spark = rows.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _SPREAD_BYTES_PER_TASK)
+    wanted = max(spark.sparkContext.defaultParallelism, _input_bytes(rows) // _SPREAD_BYTES_PER_TASK)
     return min(wanted, shuffle_width(spark))
 
 
@@ -67,7 +67,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     Inside, the optimizer knows their true size, and actions that run side by side don't each compute them.
     """
     try:
-        rows.persist().count()
+        # Without this, even a few rows would be kept, and later written, in as many parts as a large shuffle has.
+        with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+            rows.persist()
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -61,7 +61,12 @@ def rejected(judged: DataFrame, *columns: str) -> DataFrame:
 
 def latest_book_versions(judged: DataFrame) -> DataFrame:
     """Per book, its last usable line."""
-    return first_per_key(kept(judged), ["book_id"], [-F.col("line_id")], ["line_id", *CATALOGUE_COLUMNS])
+    return first_per_key(kept(judged), ["book_id"], [line_precedence()], ["line_id", *CATALOGUE_COLUMNS])
+
+
+def line_precedence() -> Column:
+    """A value that is least for the line that came last."""
+    return F.bitwise_not("line_id")
 
 
 def first_review_versions(judged: DataFrame) -> DataFrame:

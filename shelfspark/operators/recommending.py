@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.frames import checkpoint
+from shelfspark.frames import scratch_table
 from shelfspark.functions.vectors import unit, vector_sum
 from shelfspark.operators.cleaning import author_ids, catalogue
 from shelfspark.operators.factors import FactorModel, rank_of, trained
@@ -119,7 +119,7 @@ def exposure(model: FactorModel, ratings: DataFrame, count: int) -> DataFrame:
 def ranking_quality(model: FactorModel, ratings: DataFrame, count: int) -> DataFrame:
     """Mean precision, recall, hit rate and NDCG of the lists, over the users who like some trained book."""
     index = index_books(model.books)
-    liked = checkpoint(indexed_pairs(ratings.where(F.col("rating") >= LIKED_RATING), index))
+    liked = scratch_table(indexed_pairs(ratings.where(F.col("rating") >= LIKED_RATING), index))
     users = model.users.drop("user_index").join(liked.groupBy("user_id").agg(F.count("*").alias("liked")), "user_id")
     hit, rank, liked_count = F.col("hit"), F.col("rank"), F.col("liked")
     gain = 1 / F.log2(rank + 1)

@@ -24,6 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_SIZE = 512
 # Short vectors rarely win, so blocks are cut by length this much more readily than by a single coordinate.
 _LENGTH_WEIGHT = 20
+_LOWEST_BAR = -1e37
 _QUERIES_AT_ONCE = 4096
 _CANDIDATES_AT_ONCE = 200_000
 
@@ -38,7 +39,8 @@ class Queries:
         self.vectors = as_matrix(batch["vector"])
         self.directions = directions_of(self.vectors).astype(np.float32)
         self.is_zero = ~self.vectors.any(axis=1)
-        self.bars = batch["floor"].to_numpy() / np.where(self.is_zero, 1, lengths_of(self.vectors))
+        floors = batch["floor"].to_numpy() / np.where(self.is_zero, 1, lengths_of(self.vectors))
+        self.bars = np.maximum(floors, _LOWEST_BAR).astype(np.float32)
         self.slack = batch["slack"].to_numpy()
         self.depths = batch["depth"].to_numpy()
 
@@ -112,6 +114,52 @@ class Pairs(NamedTuple):
     scores: np.ndarray
 
 
+class Shortlist:
+    """Narrows the items down to each query's ``k`` best: roughly in single precision, then by exact scores."""
+
+    def __init__(self, queries: Queries, item_vectors: np.ndarray, earlier_copies: np.ndarray, k: int):
+        self._queries, self._item_vectors, self._earlier_copies, self._k = queries, item_vectors, earlier_copies, k
+        # The k best scores that each query is sure of. The least of them is its bar.
+        self._assured = np.repeat(queries.bars[:, None], k, axis=1)
+        self._candidates: list[Pairs] = []
+        self._waiting = 0
+
+    def offer(self, rows: np.ndarray, items: np.ndarray, scores: np.ndarray, margin: np.float32) -> None:
+        """Consider the ``scores`` of ``rows`` by ``items``, which are right to within ``margin``."""
+        bars, k = self._queries.bars, self._k
+        gaining = scores.max(axis=1) >= bars[rows] - margin
+        rows, scores = rows[gaining], scores[gaining]
+        self._assured[rows] = np.partition(np.hstack([self._assured[rows], scores - margin]), -k, axis=1)[:, -k:]
+        bars[rows] = self._assured[rows, 0]
+
+        hopeful = scores >= bars[rows, None] - margin
+        if self._earlier_copies[items].max() >= k:
+            hopeful &= self._earlier_copies[items] < self._queries.depths[rows, None]
+        lines, places = np.divmod(np.flatnonzero(hopeful), len(items))
+        self.keep(Pairs(rows[lines], items[places], scores[lines, places] + margin))
+
+    def keep(self, candidates: Pairs) -> None:
+        """Add candidates, each with the most that it can score. Many ties never fill the memory."""
+        self._candidates.append(candidates)
+        self._waiting += len(candidates.rows)
+        if self._waiting > _CANDIDATES_AT_ONCE:
+            rows, items, _ = self.best()
+            self._candidates, self._waiting = [Pairs(rows, items, np.full(len(rows), np.inf))], 0
+
+    def best(self) -> Pairs:
+        """Each query's best candidates in order, with their exact scores."""
+        rows, items, at_most = map(np.concatenate, zip(*self._candidates))
+        hopeful = at_most >= self._queries.bars[rows]
+        rows, items = rows[hopeful], items[hopeful]
+        # Summed left to right, equal vectors get equal scores. A matrix product doesn't promise that.
+        scores = np.zeros(len(rows))
+        for products in (self._queries.vectors[rows] * self._item_vectors[items]).T:
+            scores += products
+        order = np.lexsort((items, -scores, rows))
+        best = order[_places(rows[order]) < self._k]
+        return Pairs(rows[best], items[best], scores[best])
+
+
 class ItemBlocks:
     """A table of items with a ``vector`` each, arranged for searching. Ties go to the lowest id."""
 
@@ -121,17 +169,19 @@ class ItemBlocks:
         self.ids = items[id_column].to_numpy()
         self.vectors = as_matrix(items["vector"])
         self.earlier_copies = _earlier_copies(self.vectors)
+
         lengths = lengths_of(self.vectors)
         blocks = _in_blocks(np.column_stack([self.vectors, _LENGTH_WEIGHT * lengths]), np.arange(len(lengths)))
         self.blocks = sorted(blocks, key=lambda block: -lengths[block].max())
-        parts = [self.vectors[block] for block in self.blocks]
-        extents = [(part.min(0), part.max(0), part.mean(0), lengths_of(part).max(), len(part)) for part in parts]
-        self.boxes = Boxes(*map(np.array, zip(*extents)))
-        self.panels = [np.ascontiguousarray(part.T, np.float32) for part in parts]
         self.block_of, self.place_of = np.empty((2, len(self.ids)), dtype=np.int32)
         for number, block in enumerate(self.blocks):
             self.block_of[block], self.place_of[block] = number, np.arange(len(block))
 
+        parts = [self.vectors[block] for block in self.blocks]
+        extents = [(part.min(0), part.max(0), part.mean(0), lengths_of(part).max(), len(part)) for part in parts]
+        self.boxes = Boxes(*map(np.array, zip(*extents)))
+        self.matrices = [np.ascontiguousarray(part.T, np.float32) for part in parts]
+
     def answer(self, queries: pa.RecordBatch, carried: Sequence[str], k: int) -> Iterator[pa.RecordBatch]:
         """A row per query and best item: the ``carried`` columns, rank, the item's details and the score."""
         for start in range(0, queries.num_rows, _QUERIES_AT_ONCE):
@@ -142,7 +192,18 @@ class ItemBlocks:
             columns |= {name: self.details[name].chunk(0).take(best.items) for name in self.details.column_names}
             yield pa.record_batch({**columns, "score": best.scores})
 
+    def _search(self, queries: Queries, ruled_out: Pairs, k: int) -> Pairs:
+        shortlist = Shortlist(queries, self.vectors, self.earlier_copies, k)
+        shortlist.keep(self._for_zero_queries(queries, ruled_out))
+        ends = np.searchsorted(self.block_of[ruled_out.items], np.arange(len(self.blocks) + 1))
+        for block, rows in chain(self.boxes.first_visits(queries), self.boxes.further_visits(queries)):
+            scores = queries.directions[rows] @ self.matrices[block]
+            self._overrule(scores, rows, Pairs(*(column[ends[block] : ends[block + 1]] for column in ruled_out)))
+            shortlist.offer(rows, self.blocks[block], scores, np.float32(self.boxes.margins[block]))
+        return shortlist.best()
+
     def _ruled_out(self, excluded: pa.ListArray) -> Pairs:
+        """The excluded pairs in the order of their items' blocks, with a score that reaches no bar."""
         ids = pc.list_flatten(excluded).to_numpy(zero_copy_only=False)
         items = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
         known = np.flatnonzero(self.ids[items] == ids)
@@ -150,33 +211,6 @@ class ItemBlocks:
         rows = pc.list_parent_indices(excluded).to_numpy().astype(np.int64)
         return Pairs(rows[by_block], items[by_block], np.full(len(known), -np.inf))
 
-    def _search(self, queries: Queries, ruled_out: Pairs, k: int) -> Pairs:
-        """Scan in single precision for candidates, and let their exact scores decide."""
-        bars = queries.bars
-        np.maximum(bars, -2 * self.boxes.longest[0] - 1, out=bars)
-        leaders = np.repeat(bars[:, None], k, axis=1).astype(np.float32)
-        ends = np.searchsorted(self.block_of[ruled_out.items], np.arange(len(self.blocks) + 1))
-        found, waiting = [self._for_zero_queries(queries, ruled_out)], 0
-
-        for block, rows in chain(self.boxes.first_visits(queries), self.boxes.further_visits(queries)):
-            items, margin = self.blocks[block], np.float32(self.boxes.margins[block])
-            scores = queries.directions[rows] @ self.panels[block]
-            self._overrule(scores, rows, Pairs(*(column[ends[block] : ends[block + 1]] for column in ruled_out)))
-            gained = scores.max(axis=1) >= bars[rows] - margin
-            rows, scores = rows[gained], scores[gained]
-            leaders[rows] = np.partition(np.hstack([leaders[rows], scores - margin]), -k, axis=1)[:, -k:]
-            bars[rows] = leaders[rows, 0]
-            close = scores >= (bars[rows] - margin).astype(np.float32)[:, None]
-            if self.earlier_copies[items].max() >= k:
-                close &= self.earlier_copies[items] < queries.depths[rows, None]
-            hits, places = np.divmod(np.flatnonzero(close), scores.shape[1])
-            found.append(Pairs(rows[hits], items[places], scores[hits, places] + margin))
-            waiting += len(hits)
-            if waiting > _CANDIDATES_AT_ONCE:
-                best = self._exact_best(queries, found, k)
-                found, waiting = [best._replace(scores=np.full(len(best.rows), np.inf))], 0
-        return self._exact_best(queries, found, k)
-
     def _overrule(self, scores: np.ndarray, rows: np.ndarray, fixed: Pairs) -> None:
         """Put the ``fixed`` scores into those of one block against the sorted ``rows``."""
         lines = np.minimum(np.searchsorted(rows, fixed.rows), len(rows) - 1)
@@ -191,18 +225,6 @@ class ItemBlocks:
         allowed = ~np.isin(rows * count + items, ruled_out.rows * count + ruled_out.items)
         return Pairs(rows[allowed], items[allowed], np.full(allowed.sum(), np.inf))
 
-    def _exact_best(self, queries: Queries, found: list[Pairs], k: int) -> Pairs:
-        rows, items, at_most = map(np.concatenate, zip(*found))
-        close = at_most >= queries.bars[rows]
-        rows, items = rows[close], items[close]
-        # Summed left to right, equal vectors get equal scores. A matrix product doesn't promise that.
-        scores = np.zeros(len(rows))
-        for products in (queries.vectors[rows] * self.vectors[items]).T:
-            scores += products
-        order = np.lexsort((items, -scores, rows))
-        best = order[_places(rows[order]) < k]
-        return Pairs(rows[best], items[best], scores[best])
-
 
 def _in_blocks(points: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
     """Cut ``members`` at the middle of the coordinate that varies most, until all parts fit. Ties keep their order."""

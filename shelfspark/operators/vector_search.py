@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from shelfspark.frames import checkpoint, spread, tasks_for
+from shelfspark.frames import checkpoint, scratch_table, spread, tasks_for
 from shelfspark.functions.vectors import dot, per_position
 from shelfspark.limits import Limits
 from shelfspark.operators.matrices import as_matrix
@@ -44,7 +44,7 @@ _LENGTH_BAND = 0.05
 
 def index_vectors(items: DataFrame, item_id: str) -> VectorIndex:
     """Prepare ``items`` for any number of searches."""
-    items = checkpoint(items)
+    items = scratch_table(items)
     row_bytes = F.size("vector") * 8 + F.octet_length(F.to_json(F.struct(*items.drop("vector").columns)))
     count, dimensions, size = items.agg(F.count("*"), F.max(F.size("vector")), F.sum(row_bytes)).first()
     if not count or size <= Limits.of(items.sparkSession).broadcast_vector_bytes:

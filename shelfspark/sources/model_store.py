@@ -54,8 +54,8 @@ def _required_location(spark: SparkSession, folder: str) -> str:
 def load_model(spark: SparkSession, folder: str) -> FactorModel:
     """The folder's model with both id dictionaries."""
     location = _required_location(spark, folder)
-    books = read_table(spark, location, _BOOKS)
-    return FactorModel(read_table(spark, location, _USERS), books, rank_of(books))
+    users, books = read_table(spark, location, _USERS), read_table(spark, location, _BOOKS)
+    return FactorModel(users, books, rank_of(books.select("features").union(users.select("features"))))
 
 
 def load_book_factors(spark: SparkSession, folder: str) -> DataFrame:

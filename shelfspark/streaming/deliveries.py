@@ -46,7 +46,7 @@ def stream_upsert_books(
     def apply(lines: DataFrame) -> None:
         ordered = in_arrival_order(lines, start=store.next_batch() * _LINES_PER_BATCH + 1)
         with cached(deliveries.judge_book_lines(ordered)) as judged:
-            newer = store.improvements(CATALOGUE, deliveries.latest_book_versions(judged), -F.col("line_id"))
+            newer = store.improvements(CATALOGUE, deliveries.latest_book_versions(judged), deliveries.line_precedence())
             store.commit({CATALOGUE: newer, QUARANTINE: deliveries.rejected(judged)})
 
     run_stream(stream_lines(spark, pace.reader(spark), input_dir, "book_lines"), store, apply, pace)

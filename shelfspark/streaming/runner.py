@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfspark.errors import InputError
+from shelfspark.session import default_settings
 from shelfspark.sources.table_set import TableSet
 from shelfspark.storage import exists
 
@@ -69,22 +69,9 @@ def run_stream(stream: DataFrame, store: TableSet, apply: Callable[[DataFrame],
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    with default_settings(stream.sparkSession, _STATE_SETTINGS):
         query = writer.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, within the block, those settings that the session hasn't chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -43,8 +43,8 @@ def themed_dir(tmp_path_factory):
             for profile, theme in enumerate(THEMES)
             for number in range(3)
         ],
-        served_books=[],
-        served_users=[],
+        served_books=[{"book_index": 0, "book_id": "robot 7"}],
+        served_users=[{"user_index": 0, "user_id": "robot fan", "features": [0.5] * 20}],
     )
 
 

@@ -67,6 +67,7 @@ def test_blocks_give_the_exact_best(seed, count, k, dimensions, continuous):
     excluded = [list(np.flatnonzero(chance.random(count + 3) < chance.choice([0, 0.1, 0.9, 1]))) for _ in queries]
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(vector_blocks, "BLOCK_SIZE", 4)
+        patch.setattr(vector_blocks, "_QUERIES_AT_ONCE", 11)
         patch.setattr(vector_blocks, "_CANDIDATES_AT_ONCE", 50)
         found = search_blocks(items, query_batch(queries, k, excluded), k)
     assert_same_rows(found, brute_force(queries, items, k, lambda query, item: item not in excluded[query]))
