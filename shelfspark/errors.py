@@ -2,4 +2,4 @@
 
 
 class InputError(Exception):
-    """An input of a job is absent, or lacks something that the job needs."""
+    """An input of a job is absent or lacks something that the job needs, or an option makes no sense."""

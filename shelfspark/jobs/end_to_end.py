@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.errors import InputError
 from shelfspark.frames import small_table
 from shelfspark.jobs.dashboard import analytics_job
 from shelfspark.jobs.ingest import clean_dumps, load_clean_job
@@ -23,18 +24,23 @@ def end_to_end_job(
     output_dir: str | None = None,
     *,
     stage: str | None = None,
+    readers: str = "asking",
     sample_fraction: float = 1.0,
     settings: AlsSettings = AlsSettings(),
 ) -> DataFrame:
-    """Clean, analyse, train and recommend to the readers in ``user_requests``, all through stored tables.
+    """Clean, analyse, train and recommend, all through stored tables.
 
     The input is the raw dumps or, if there are none, the JSON-lines deliveries. A second start skips the stages
-    that are up to date. ``stage`` runs just one of 'clean', 'analytics', 'train' and 'recommend'. The result is
-    the stored recommendations or, after an earlier stage alone, that stage's name.
+    that are up to date. ``stage`` runs just one of 'clean', 'analytics', 'train' and 'recommend'. The ``readers``
+    to serve are those 'asking' in ``user_requests``, or 'all'. The result is the stored recommendations or, after an
+    earlier stage alone, that stage's name.
     """
+    if readers not in ("asking", "all"):
+        raise InputError(f"The readers to serve are 'asking' or 'all', not '{readers}'.")
     work = output_folder(spark, output_dir)
     train = partial(train_job, spark, work, work, sample_fraction=sample_fraction, settings=settings)
-    recommend = partial(recommend_job, spark, work, work, model_dir=f"{work}/model", requests_dir=input_dir)
+    requests_dir = input_dir if readers == "asking" else None
+    recommend = partial(recommend_job, spark, work, work, model_dir=f"{work}/model", requests_dir=requests_dir)
     stages = [
         _clean_stage(spark, input_dir, work),
         Stage("analytics", partial(analytics_job, spark, work, work), needs=("clean",)),

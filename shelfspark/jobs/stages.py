@@ -35,7 +35,7 @@ def run_stages(spark: SparkSession, stages: Sequence[Stage], folder: str, only:
     """
     markers = {stage.name: Marker(spark, f"{folder}/_stages/{stage.name}") for stage in stages}
     if only is not None and only not in markers:
-        raise ValueError(f"There is no stage {only}; choose from {', '.join(markers)}.")
+        raise InputError(f"There is no stage {only}; choose from {', '.join(markers)}.")
     executed = []
     for stage in stages:
         if only not in (None, stage.name):

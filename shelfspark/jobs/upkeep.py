@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.errors import InputError
 from shelfspark.operators import factors, indexing, least_squares
 from shelfspark.operators.als import AlsSettings
 from shelfspark.operators.factors import FactorModel
@@ -57,7 +58,7 @@ def als_warm_start(
     final vectors are saved in the subfolder ``model``; books keep their index, and unrated ones their vector.
     """
     if iterations < 1:
-        raise ValueError("At least one iteration is needed.")
+        raise InputError("At least one iteration is needed.")
     output_dir, model_dir = output_folder(spark, output_dir), model_dir or input_dir
     served_books = load_book_factors(spark, model_dir)
     inputs = [*review_paths(input_dir), *model_paths(spark, model_dir)]

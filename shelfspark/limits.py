@@ -12,7 +12,7 @@ class Limits:
     """Each can be set on the session as ``spark.shelfspark.<name>``."""
 
     # A key with fewer rows than this slows no task down, whatever its share.
-    hot_key_rows: int = 50_000
+    hot_key_rows: int = 10_000
     # So many ratings pin a vector down well enough for the pieces of one reader or book to agree.
     least_piece_ratings: int = 100_000
     # Vectors are broadcast for searching up to this size, and cut into shards beyond it.

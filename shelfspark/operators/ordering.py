@@ -21,9 +21,9 @@ def first_per_key(
 
     This is an aggregate, so each task passes on one row per key however many it holds.
     """
-    first = F.min_by(F.struct(*columns), F.struct(*order)).alias("_first")
+    first = F.min(F.struct(F.struct(*order).alias("order"), F.struct(*columns).alias("row"))).alias("_first")
     groups = rows.groupBy(*key).agg(first, *measures)
-    return groups.select(*key, "_first.*", *groups.columns[len(key) + 1 :])
+    return groups.select(*key, "_first.row.*", *groups.columns[len(key) + 1 :])
 
 
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:

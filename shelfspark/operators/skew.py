@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ from shelfspark.session import shuffle_width
 # A key is hot above this share of an average task's rows, unless it is too small to slow any task down.
 _HOT_TASK_SHARE = 0.25
 # The smallest hot key is expected to have this many rows in the sample.
-_SAMPLED_HOT_ROWS = 500
+_SAMPLED_HOT_ROWS = 100
 
 
 class HotKeys:
@@ -56,17 +55,14 @@ class HotKeys:
     @cached_property
     def _salts(self) -> dict[str, list[tuple]]:
         spark, keys = self._rows.sparkSession, self._keys
-        most, least_rows = math.ceil(shuffle_width(spark) / _HOT_TASK_SHARE), Limits.of(spark).hot_key_rows
+        least_rows = Limits.of(spark).hot_key_rows
         fraction = min(1.0, _SAMPLED_HOT_ROWS / least_rows)
         sample = self._rows.select(*keys).sample(fraction, seed=0)
-        counts = sample.groupingSets([[], *([key] for key in keys)], *keys).count()
-        largest = counts.orderBy(F.desc("count")).limit(most * len(keys) + 1).collect()
-        total = max((row["count"] for row in largest), default=0)
-        piece = max(total / most, least_rows * fraction)
-        hot = [row for row in largest if row["count"] > piece]
-        return {
-            key: [(row[key], math.ceil(row["count"] / piece)) for row in hot if row[key] is not None] for key in keys
-        }
+        counts = sample.groupingSets([[key] for key in keys], *keys).count()
+        rows_per_task = counts.agg(F.sum("count") / len(keys) / shuffle_width(spark)).scalar()
+        piece = F.greatest(rows_per_task * _HOT_TASK_SHARE, F.lit(least_rows * fraction))
+        hot = counts.withColumn("salts", F.ceil(F.col("count") / piece)).where(F.col("salts") > 1).collect()
+        return {key: [(row[key], row.salts) for row in hot if row[key] is not None] for key in keys}
 
 
 def join_dimension(

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from shelfspark.errors import InputError
 from shelfspark.frames import checkpoint, scratch_table, spread, tasks_for
 from shelfspark.functions.vectors import dot, per_position
 from shelfspark.limits import Limits
@@ -242,7 +243,7 @@ def _carried(queries: DataFrame) -> list[str]:
 def _prepared(queries: DataFrame, items: DataFrame, item_id: str, k: int) -> DataFrame:
     """``queries`` with all of the search's columns."""
     if k < 1:
-        raise ValueError(f"A list must have at least one entry, not {k}.")
+        raise InputError(f"A list must have at least one entry, not {k}.")
     defaults = {
         "excluded": F.array().cast(ArrayType(items.schema[item_id].dataType)),
         "floor": F.lit(-math.inf),

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -23,7 +25,10 @@ SETTINGS = {
 
 def build_session(app_name: str = "shelfspark", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also works on any other session."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 @contextmanager
@@ -41,7 +46,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a large shuffle is spread over."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 6) -> list[T]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _DIALECT = {
@@ -11,10 +11,14 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Everything up to a line feed outside quotes.
-_RECORD = r'(?s)(?:[^"\n]++|"(?:[^"\\]++|\\.)*+"|")++'
 _MALFORMED = "malformed"
 
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+# A record ends at a line feed outside quotes, and a field at such a comma.
+_RECORD = rf'(?s)(?:[^"\n]++|{_QUOTED}|")++'
+_FIELD = rf"(?s)({_QUOTED}|[^,]*+),"
+_QUOTING = r'\\(["\\])|"'
+
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
     """Store ``rows`` as a folder of CSV files, in place of any earlier export. Lists look like '[0.25, 1.5]'.
@@ -30,32 +34,33 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
 def read_csv(spark: SparkSession, path: str, fields: tuple[str, ...]) -> DataFrame:
     """The ``file_name`` and text fields of the well-formed records in the '.csv' files below ``path``."""
     records = (
-        spark.read.schema(_text_schema(fields))
+        spark.read.schema(", ".join(f"{name} string" for name in (*fields, _MALFORMED)))
         .options(header=True, multiLine=True, columnNameOfCorruptRecord=_MALFORMED, **_DIALECT)
         .options(pathGlobFilter="*.csv", recursiveFileLookup=True)
         .csv(path)
     )
     # Spark counts a record's fields only if it is asked for all of them, whatever the caller selects later.
     whole = F.explode(F.array(F.struct(*fields, _MALFORMED))).alias("record")
-    return _well_formed(records.select(F.col("_metadata.file_path").alias("file_name"), whole), fields)
+    return (
+        records.select(F.col("_metadata.file_path").alias("file_name"), whole)
+        .where(F.col("record")[_MALFORMED].isNull())
+        .select("file_name", *(f"record.{name}" for name in fields))
+    )
 
 
 def parse_csv_archive(files: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    """``read_csv`` for files that are archived in a table, as (file_name, content)."""
-    texts = files.where(F.col("file_name").endswith(".csv")).select(
+    """``read_csv`` for files that are archived in a table, as (file_name, content).
+
+    Records are split by patterns, because ``from_csv`` silently ends a record at the character U+FFFF.
+    """
+    records = files.where(F.col("file_name").endswith(".csv")).select(
         "file_name", F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("place", "text")
     )
-    options = {"columnNameOfCorruptRecord": _MALFORMED, **_DIALECT}
-    record = F.explode(F.array(F.from_csv("text", _text_schema(fields), options))).alias("record")
-    return _well_formed(texts.where(F.col("place") > 0).select("file_name", record), fields)
+    values = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(_FIELD))
+    complete = records.where(F.col("place") > 0).withColumn("values", values).where(F.size("values") == len(fields))
 
+    def unquoted(value: Column) -> Column:
+        text = F.when(value.startswith('"'), F.regexp_replace(value, _QUOTING, "$1")).otherwise(value)
+        return F.when(~value.isin("", '""'), text)
 
-def _text_schema(fields: tuple[str, ...]) -> str:
-    return ", ".join(f"{name} string" for name in (*fields, _MALFORMED))
-
-
-def _well_formed(records: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    record = F.col("record")
-    return records.where(record[_MALFORMED].isNull()).select(
-        "file_name", *(record[name].alias(name) for name in fields)
-    )
+    return complete.select("file_name", *(unquoted(F.col("values")[i]).alias(name) for i, name in enumerate(fields)))

@@ -3,6 +3,7 @@
 import json
 import math
 import uuid
+from collections import Counter
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -103,9 +104,9 @@ def rows_of(result):
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Both have the same rows equally often, in any order. Fractions may differ by ``tolerance``."""
     actual, expected = rows_of(actual), rows_of(expected)
-    different = [(got, wanted) for got, wanted in zip(actual, expected) if not _close(got, wanted, tolerance)]
-    assert not different, f"{len(different)} rows differ; got {different[0][0]}, expected {different[0][1]}"
-    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+    if not _close(tuple(actual), tuple(expected), tolerance):
+        extra, lacking = list(Counter(actual) - Counter(expected)), list(Counter(expected) - Counter(actual))
+        raise AssertionError(f"{len(extra)} unexpected rows: {extra[:4]}\n{len(lacking)} missing rows: {lacking[:4]}")
 
 
 def _plain(value):

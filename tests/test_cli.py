@@ -10,6 +10,7 @@ import shelfspark
 from shelfspark import cli
 from shelfspark.catalog import COMMANDS
 from shelfspark.sources.tables import read_table
+from tests.support import json_lines, review, saved_vectors, write_files
 
 PROJECT = Path(shelfspark.__file__).parents[1]
 
@@ -39,6 +40,22 @@ def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, capsys
     assert "There is no saved model" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("option", ["--stage", "--readers"])
+def test_a_wrong_option_is_reported_without_a_traceback(spark, odd_dir, option, capsys):
+    assert cli.main(["end_to_end_job", odd_dir, option, "nonsense"]) == 1
+    assert "nonsense" in capsys.readouterr().err
+
+
+def test_all_stages_run_from_json_files_alone(spark, tmp_path):
+    files = {
+        "book_lines/books.json": json_lines(*({"book_id": number, "title": f"Book {number}"} for number in (1, 2))),
+        "review_lines/reviews.json": json_lines(*(review(user, book, 4) for user in "abcdef" for book in (1, 2))),
+    }
+    assert cli.main(["end_to_end_job", write_files(tmp_path, files), f"{tmp_path}/out", "--readers", "all"]) == 0
+    users, books = saved_vectors(spark, tmp_path / "out/model")
+    assert read_table(spark, f"{tmp_path}/out", "final_recommendations").count() == len(users) * len(books) > 0
+
+
 def test_executors_need_no_installed_copy_of_the_package(odd_dir, tmp_path):
     program = f"""
 import sys
