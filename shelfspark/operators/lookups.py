@@ -1,0 +1,36 @@
+"""Finding the keys of a delivery in a table that is far larger, without shuffling that table."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfspark.frames import will_be_broadcast
+
+# The filter has at most this many rows of 64 bits, however many keys there are, so it is safe to broadcast. With ten
+# million keys it lets about one in a hundred other rows through.
+_FILTER_WORDS = 1 << 21
+_BITS_PER_KEY = 4
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with a row of ``keys`` in all of its columns.
+
+    Few keys are broadcast. More are condensed into a Bloom filter, and only the rows that pass it are shuffled.
+    """
+    candidates = rows if will_be_broadcast(keys) else possible_matches(rows, keys)
+    return candidates.join(keys, keys.columns, "left_semi")
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All ``rows_with_keys`` and a few others: those whose bits some key has set in their word of the filter."""
+    word = F.pmod(F.xxhash64(*keys.columns), F.lit(_FILTER_WORDS))
+    one = F.lit(1).cast("bigint")
+    bits = (F.call_function("shiftleft", one, F.hash(F.lit(n), *keys.columns)) for n in range(_BITS_PER_KEY))
+    own_bits = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(own_bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(own_bits) == own_bits)
+    # With an inner join here, the optimizer would move the exact join, and so its shuffle, in front of the filter.
+    return rows.join(F.broadcast(words), passes, "left_semi")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfspark.frames import small_table
+from shelfspark.operators.lookups import rows_with_keys
 from shelfspark.operators.ordering import first_per_key
 from shelfspark.session import run_together
 from shelfspark.storage import Marker, output_folder
@@ -46,24 +47,11 @@ class TableSet:
 
     def read(self, table: Table) -> DataFrame:
         """The committed rows of ``table``, with the ``batch`` that stored each."""
-        end = self.next_batch()
-        if not table.key or end == 0:
-            return self._scan(table, range(end))
-        whole = (end - 1) // self._compact_every * self._compact_every
-        base = self._scan(table, range(whole, whole + 1))
-        if whole + 1 == end:
-            return base
-        changes = self._scan(table, range(whole + 1, end))
-        if whole + 2 < end:
-            changes = first_per_key(changes, table.key, [-F.col("batch")], changes.drop(*table.key).columns)
-        return _overlay(base, changes, table.key)
+        return self._committed(table, lambda rows: rows)
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The committed rows that agree with a row of ``keys`` in all of its columns.
-
-        When ``keys`` is known to be small, Spark broadcasts it and the stored rows are not shuffled.
-        """
-        return self.read(table).join(keys, keys.columns, "left_semi")
+        """The committed rows that have one of ``keys``. The others are dropped as they are read."""
+        return self._committed(table, partial(rows_with_keys, keys=keys))
 
     def plus(self, table: Table, increments: DataFrame) -> DataFrame:
         """The changes that add ``increments`` to a keyed table of counts and sums."""
@@ -87,6 +75,19 @@ class TableSet:
         run_together(self.spark, writes)
         self._marker.write(batch + 1)
 
+    def _committed(self, table: Table, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        end = self.next_batch()
+        if not table.key or end == 0:
+            return wanted(self._scan(table, range(end)))
+        whole = (end - 1) // self._compact_every * self._compact_every
+        base, later = wanted(self._scan(table, range(whole, whole + 1))), range(whole + 1, end)
+        if not later:
+            return base
+        changes = wanted(self._scan(table, later))
+        if len(later) > 1:
+            changes = first_per_key(changes, table.key, [-F.col("batch")], changes.drop(*table.key).columns)
+        return _overlay(base, changes, table.key)
+
     def _write(self, table: Table, rows: DataFrame | None, batch: int) -> None:
         schema = _schema(table)
         if rows is None:

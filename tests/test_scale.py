@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.catalog import COMMANDS, specification
+from shelfspark.operators import lookups
 from shelfspark.operators.ordering import numbered, with_running_total
 from shelfspark.operators.skew import HotKeys, join_dimension
 from tests.support import assert_same_rows, rows_of, run_sql, session_with
@@ -58,6 +59,16 @@ def test_hot_keys_of_several_columns_are_told_apart(facts):
     assert not hot.exist("even")
 
 
+def test_a_lookup_drops_nearly_all_other_rows_before_its_shuffle(wide_spark, monkeypatch):
+    monkeypatch.setattr(lookups, "_FILTER_WORDS", 210)
+    rows = wide_spark.range(100_000).select((F.col("id") % 300).alias("user"), F.expr("string(id div 300) AS book"))
+    keys = wide_spark.createDataFrame(rows.toArrow()[::100])
+    found = lookups.rows_with_keys(rows, keys)
+    assert re.findall(r"^\(\d+\) (\w+Join)", plan_of(found), re.MULTILINE) == ["BroadcastHashJoin", "SortMergeJoin"]
+    assert_same_rows(found, keys)
+    assert lookups.possible_matches(rows, keys).count() < 1000 + 0.02 * 100_000
+
+
 def test_numbering_and_running_totals_go_on_across_partitions(wide_spark):
     rows = wide_spark.range(5000).repartition(7)
     assert_same_rows(numbered(rows, [F.desc("id")], "place", start=10), [(i, 5009 - i) for i in range(5000)])
