@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.reuse import built_once
 
+# How the dumps write a date: weekday, month, day, local time, its offset from UTC, and year.
 _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 _OFFSET = r"[+-](?:(?:0\d|1[0-7])[0-5]\d|1800)"
 _DATE_TEXT = r"^[A-Za-z]{3} [A-Z][a-z]{2} \d\d \d\d:\d\d:[0-5]\d " + _OFFSET + r" (?!0000)\d{4}\z"

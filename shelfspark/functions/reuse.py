@@ -11,5 +11,13 @@ Builder = TypeVar("Builder", bound=Callable)
 
 def built_once(build: Builder) -> Builder:
     """Remember the columns that ``build`` makes from plain arguments, for as long as Spark runs."""
-    remembered = lru_cache(lambda context, *arguments: build(*arguments))
-    return wraps(build)(lambda *arguments: remembered(get_active_spark_context(), *arguments))
+
+    @lru_cache
+    def for_context(context: object, *arguments: object, **options: object) -> object:
+        return build(*arguments, **options)
+
+    @wraps(build)
+    def remembered(*arguments: object, **options: object) -> object:
+        return for_context(get_active_spark_context(), *arguments, **options)
+
+    return remembered

@@ -14,7 +14,7 @@ from shelfspark.frames import cached
 from shelfspark.functions.keys import REVIEW_IDENTITY, review_key
 from shelfspark.operators import analytics, cleaning, deliveries
 from shelfspark.sources.inputs import read_books, read_reviews
-from shelfspark.sources.json_lines import in_arrival_order, read_lines
+from shelfspark.sources.json_lines import in_arrival_order, read_lines, read_new_lines
 from shelfspark.sources.stored_tables import (
     BOOK_TOTALS,
     CATALOGUE,
@@ -88,14 +88,14 @@ def incremental_refresh_job(spark: SparkSession, input_dir: str, output_dir: str
     and how many of its reviews came from deliveries.
     """
     store = job_tables(spark, output_dir, "incremental_refresh_job", REVIEWS, BOOK_TOTALS, DONE_FILES, QUARANTINE)
-    delivery, books = read_lines(spark, input_dir, "review_lines"), read_books(spark, input_dir)
+    books = read_books(spark, input_dir)
+    lines = in_arrival_order(read_new_lines(spark, input_dir, "review_lines", done=store.read(DONE_FILES)))
     if store.next_batch() == 0:
         store.commit({REVIEWS: _keyed_reviews(read_reviews(spark, input_dir))})
     if store.next_batch() == 1:
         totals = analytics.review_totals(store.read(REVIEWS), "book_id")
         store.commit({BOOK_TOTALS: totals.withColumn("added_count", F.lit(0))})
 
-    lines = in_arrival_order(delivery, skip_files=store.read(DONE_FILES))
     with (
         cached(deliveries.judge_review_lines(lines)) as judged,
         cached(deliveries.first_review_versions(judged)) as incoming,

@@ -6,6 +6,8 @@ The delivery ``name`` of a folder is either the subfolder ``name`` with the file
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -16,6 +18,7 @@ from shelfspark.sources.tables import has_table, read_table, stream_table, table
 from shelfspark.storage import exists
 
 _FILE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true", "pathGlobFilter": "*.{json,jsonl}{,.gz,.bz2}"}
+_GLOB_CHARACTER = re.compile(r"[*?{}\[\]\\]")
 
 
 def delivery_path(spark: SparkSession, folder: str, name: str) -> str:
@@ -35,6 +38,18 @@ def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _file_lines(spark.read.options(**_FILE_OPTIONS).text(path))
 
 
+def read_new_lines(spark: SparkSession, folder: str, name: str, done: DataFrame) -> DataFrame:
+    """``read_lines`` without the files whose ``file_name`` is in ``done``. Such files aren't even opened."""
+    path, lines, done = delivery_path(spark, folder, name), read_lines(spark, folder, name), done.select("file_name")
+    if path == table_path(folder, name):
+        return lines.join(done, "file_name", "left_anti")
+    listing = spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(path)
+    files = listing.select("path", F.col("_metadata.file_path").alias("file_name"))
+    # These are no more names than Spark holds anyway in order to plan the scan.
+    new = [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in files.join(done, "file_name", "left_anti").collect()]
+    return _file_lines(spark.read.options(**_FILE_OPTIONS).text(new)) if new else lines.limit(0)
+
+
 def stream_lines(spark: SparkSession, reader: DataStreamReader, folder: str, name: str) -> DataFrame:
     """``read_lines`` as a stream."""
     path = delivery_path(spark, folder, name)
@@ -52,16 +67,9 @@ def _file_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def in_arrival_order(lines: DataFrame, start: int = 1, skip_files: DataFrame | None = None) -> DataFrame:
-    """Give lines that were read from files a ``line_id``, by file name and place in the file.
-
-    Archived lines keep theirs. Files whose ``file_name`` is in ``skip_files`` are left out.
-    """
-    from_files = "split_start" in lines.columns
-    if from_files:
-        lines = lines.drop("line_id").withColumn("place", F.monotonically_increasing_id())
-    if skip_files is not None:
-        lines = lines.join(skip_files.select("file_name"), "file_name", "left_anti")
-    if from_files:
-        lines = numbered(lines, ["file_name", "split_start", "place"], "line_id", start)
+def in_arrival_order(lines: DataFrame, start: int = 1) -> DataFrame:
+    """Give lines that were read from files a ``line_id``, by file name and place in the file; others keep theirs."""
+    if "split_start" in lines.columns:
+        placed = lines.drop("line_id").withColumn("place", F.monotonically_increasing_id())
+        lines = numbered(placed, ["file_name", "split_start", "place"], "line_id", start)
     return lines.select("line_id", "file_name", "line")

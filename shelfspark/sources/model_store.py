@@ -35,20 +35,16 @@ def _location(spark: SparkSession, folder: str) -> str:
     return f"{folder}/{slot}" if slot else folder
 
 
-def has_model(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder holds a saved model."""
-    return has_table(spark, _location(spark, folder), _BOOKS)
-
-
 def model_paths(spark: SparkSession, folder: str) -> list[str]:
     """Where the tables of the folder's model lie."""
     return [table_path(_location(spark, folder), name) for name in (_USERS, _BOOKS)]
 
 
 def _required_location(spark: SparkSession, folder: str) -> str:
-    if not has_model(spark, folder):
+    location = _location(spark, folder)
+    if not has_table(spark, location, _BOOKS):
         raise InputError(f"There is no saved model in {folder}. Run train_job first, or name its model folder.")
-    return _location(spark, folder)
+    return location
 
 
 def load_model(spark: SparkSession, folder: str) -> FactorModel:

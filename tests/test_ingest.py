@@ -15,7 +15,7 @@ from shelfspark.plans.ratings import score_ratings
 from shelfspark.sources.inputs import read_ratings
 from shelfspark.sources.tables import read_table, write_table
 from tests.odd_tables import odd_tables
-from tests.support import ask, assert_same_rows, json_lines, rows_of, run_sql, write_files
+from tests.support import ask, assert_same_rows, json_lines, rows_of, run_sql, session_with, write_files
 
 MALFORMED = [
     '{"user_id": "u"} trailing',
@@ -102,6 +102,14 @@ def test_files_load_like_their_archive_and_a_rerun_replaces_the_output(spark, od
         assert read_table(spark, output, f"{row.dataset}_quarantine").count() == row.raw_count - row.clean_count
 
 
+def test_lines_are_numbered_in_order_however_their_files_are_split(spark, tmp_path):
+    lines = [{"user_id": number} for number in range(1, 901)]
+    files = {f"review_lines/{part}.json": json_lines(*lines[part * 400 :][:400]) for part in range(3)}
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+    numbered = ingest.ingest_review_lines(session, write_files(tmp_path, files)).select("line_id", "user_id")
+    assert_same_rows(numbered, [(number, str(number)) for number in range(1, 901)])
+
+
 def test_a_renamed_field_stops_the_job_before_it_writes(spark, tmp_path):
     files = {
         "book_lines/a.json": json_lines({"book_id": 1}, {"title": None}),

@@ -1,5 +1,7 @@
 """What the batch jobs store, and what they do when they are run again."""
 
+import gzip
+
 import pytest
 
 from shelfspark.catalog import specification
@@ -164,3 +166,12 @@ def test_a_refresh_reads_only_new_files_and_the_earliest_line_wins(spark, tmp_pa
     monday = [review("a", "1", "1"), review("b", "1", "4"), review("b", "1", "2")]
     assert deliver(day1=monday, day2=[review("b", "1", "1")]) == [("1", 2, 4.5, 1)]
     assert deliver(day1=[review("too late", "1", "1")], day3=[*monday, review("c", "1", "3")]) == [("1", 3, 4.0, 2)]
+
+
+def test_a_refresh_does_not_open_files_that_are_done(spark, tmp_path):
+    source = write_inputs(tmp_path / "in", raw_books=[{"book_id": "1", "title": "T"}], raw_reviews=[])
+    file = tmp_path / "in/review_lines/day [1] 100%.json.gz"
+    file.parent.mkdir()
+    for content in (gzip.compress(json_lines(review("a", "1", "4")).encode()), b"no longer readable"):
+        file.write_bytes(content)
+        assert rows_of(updates.incremental_refresh_job(spark, source, str(tmp_path / "out"))) == [("1", 1, 4.0, 1)]
