@@ -34,8 +34,11 @@ def labelled_union(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer puts ``rows`` under the size at which it broadcasts a join side. This runs no job."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows``, going by the size of its files, is within the session's limit for broadcasts.
+
+    A caller that relies on the broadcast must ask for it, or adaptive execution may still choose a shuffle.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 

@@ -41,6 +41,11 @@ def review_length(text: str) -> Column:
     return F.when(trimmed != "", F.size(F.split(trimmed, r"\s+"))).otherwise(0)
 
 
+def single_spaced_length(text: str) -> Column:
+    """The ``review_length`` from the result of ``single_spaced``, which needs no further pattern."""
+    return F.when(F.col(text) != "", _pieces(F.col(text))).otherwise(0)
+
+
 def length_category(length: str) -> Column:
     """Short, Medium or Long, by the number of words."""
     words = F.col(length)

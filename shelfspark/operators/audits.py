@@ -11,6 +11,7 @@ from shelfspark.frames import small_table
 from shelfspark.functions.keys import digest, review_key
 from shelfspark.functions.text import has_control_characters
 from shelfspark.operators import cleaning
+from shelfspark.operators.skew import join_dimension
 
 # Values up to this many characters are compared as they are, and longer ones by digest.
 _SHORT_VALUE = 32
@@ -107,11 +108,12 @@ def _outcome_counts(groups: DataFrame, rules: dict[str, Column], **others: Colum
 
 def orphan_reviews(raw_books: DataFrame, reviews: DataFrame) -> DataFrame:
     """The reviewed books that the catalogue lacks: 'untitled' if the dump has their id, else 'missing'."""
-    reviewed = (
-        cleaning.distinct_reviews(reviews, "user_id", "book_id")
+    keyed = reviews.where(cleaning.has_review_keys()).select("book_id", "user_id", review_key().alias("review"))
+    # Orphans are few, so they are picked out before anything is deduplicated.
+    orphans = (
+        join_dimension(keyed, cleaning.catalogue(raw_books), "book_id", "left_anti")
         .groupBy("book_id")
-        .agg(F.count("*").alias("review_count"), F.count_distinct("user_id").alias("reviewer_count"))
+        .agg(F.count_distinct("review").alias("review_count"), F.count_distinct("user_id").alias("reviewer_count"))
     )
     dumped = raw_books.select("book_id", F.lit("untitled").alias("reason")).distinct()
-    orphans = reviewed.join(cleaning.catalogue(raw_books), "book_id", "left_anti")
     return orphans.join(dumped, "book_id", "left").fillna("missing", "reason")

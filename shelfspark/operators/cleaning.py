@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.frames import will_be_broadcast
+from shelfspark.frames import fits_broadcast
 from shelfspark.functions.keys import REVIEW_IDENTITY, nulls_last, review_key
 from shelfspark.functions.reuse import built_once
 from shelfspark.functions.text import distinct_labels, plain_word_count, plain_words
@@ -152,8 +152,8 @@ def join_whole_reviews(reviews: DataFrame, per_book: DataFrame) -> DataFrame:
         return rows.groupBy(*REVIEW_IDENTITY, *more_keys).agg(F.min("rating").alias("rating"))
 
     rows = reviews.where(has_review_keys()).select(*REVIEW_COLUMNS, F.xxhash64("user_id", "book_id").alias("pair"))
-    if will_be_broadcast(per_book):
-        return lowest(rows).join(per_book, "book_id")
+    if fits_broadcast(per_book):
+        return lowest(rows).join(F.broadcast(per_book), "book_id")
     hot = HotKeys(rows, "book_id", "pair")
     if hot.exist("pair"):
         floods, others = (rows.join(hot.of("pair"), "pair", how).drop("pair") for how in ("left_semi", "left_anti"))

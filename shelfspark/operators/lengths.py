@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.text import length_category, review_length, single_spaced
+from shelfspark.functions.text import length_category, review_length, single_spaced, single_spaced_length
 from shelfspark.functions.values import round_half_up
 from shelfspark.operators.cleaning import catalogue, distinct_reviews, join_whole_reviews
 from shelfspark.operators.skew import HotKeys, join_dimension
@@ -35,7 +35,7 @@ def review_lengths(books: DataFrame, reviews: DataFrame) -> DataFrame:
         "book_id",
         "date_added",
         single_spaced("review_text").alias("review_text_clean"),
-        length_column(),
+        single_spaced_length("review_text_clean").alias("review_length"),
         length_category("review_length").alias("review_length_category"),
     )
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.frames import will_be_broadcast
+from shelfspark.frames import fits_broadcast
 
 # The filter has at most this many rows of 64 bits, however many keys there are, so it is safe to broadcast. With ten
 # million keys it lets about one in a hundred other rows through.
@@ -20,8 +20,9 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     Few keys are broadcast. More are condensed into a Bloom filter, and only the rows that pass it are shuffled.
     """
-    candidates = rows if will_be_broadcast(keys) else possible_matches(rows, keys)
-    return candidates.join(keys, keys.columns, "left_semi")
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return possible_matches(rows, keys).join(keys, keys.columns, "left_semi")
 
 
 def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:

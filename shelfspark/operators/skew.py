@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfspark.frames import small_table, will_be_broadcast
+from shelfspark.frames import fits_broadcast, small_table
 from shelfspark.limits import Limits
 from shelfspark.session import shuffle_width
 
@@ -76,8 +76,10 @@ def join_dimension(
 
     ``hot`` saves computing ``facts`` twice: the hot keys of a cheaper table will do.
     """
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
     hot = hot or HotKeys(facts, key)
-    if will_be_broadcast(dimension) or not hot.exist(key):
+    if not hot.exist(key):
         return facts.join(dimension, key, how)
     # The partition number separates exact copies. Unlike rand(), this doesn't depend on the order in which a task
     # meets its rows, so a task that is run again sends every row to the same place.

@@ -53,6 +53,15 @@ def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(wide_spark, fa
     assert max(Counter(joined["task"].to_pylist()).values()) < 60_000 / 10
 
 
+def test_a_dimension_that_was_thought_small_does_not_leave_a_hot_key_unsalted(spark):
+    thresholds = {"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.adaptive.autoBroadcastJoinThreshold": "1"}
+    session = session_with(spark, {**IN_MANY_TASKS, **thresholds})
+    rows = session.range(0, 60_000, 1, 40).selectExpr("if(id % 3 = 0, 6, id % 5000) AS key", "hash(id)").distinct()
+    dimension = session.range(5000).select((F.col("id") % 4000).alias("key")).distinct()
+    tasks = join_dimension(rows, dimension, "key", "left_semi").select(F.spark_partition_id())
+    assert max(Counter(rows_of(tasks)).values()) < 60_000 / 10
+
+
 def test_hot_keys_of_several_columns_are_told_apart(facts):
     hot = HotKeys(facts.withColumns({"name": F.concat("key", F.lit("!")), "even": F.rand(1)}), "key", "name", "even")
     assert [row[0] for key in ("key", "name") for row in hot.of(key).collect()] == [6, "6!"]
