@@ -67,18 +67,17 @@ def merge_reviews(spark: SparkSession, input_dir: str, output_dir: str | None =
 def upsert_latest_ratings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one current rating per reader and book. A late, older rating never replaces a newer one."""
     store = job_tables(spark, output_dir, "upsert_latest_ratings", CURRENT_RATINGS, QUARANTINE)
-    lines = read_lines(spark, input_dir, "review_lines")
+    lines = in_arrival_order(read_lines(spark, input_dir, "review_lines"))
     if store.next_batch() == 0:
         dated = deliveries.dated_ratings(read_reviews(spark, input_dir))
         store.commit({CURRENT_RATINGS: deliveries.latest_ratings(dated)})
 
-    pair = list(CURRENT_RATINGS.key)
     with cached(deliveries.judge_review_lines(lines)) as judged:
         latest = deliveries.latest_ratings(deliveries.dated_ratings(deliveries.kept(judged)))
         with cached(latest):
             changes = store.improvements(CURRENT_RATINGS, latest, deliveries.rating_precedence())
             store.commit({CURRENT_RATINGS: changes, QUARANTINE: _newly_rejected(store, judged)})
-    return store.read(CURRENT_RATINGS).select(*pair, "rating", "rated_at")
+    return store.read(CURRENT_RATINGS).select(*CURRENT_RATINGS.key, "rating", "rated_at")
 
 
 def incremental_refresh_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
