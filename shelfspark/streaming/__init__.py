@@ -2,6 +2,6 @@
 
 Each takes a session, an input folder and an output folder. By default it works off what has arrived, stops and
 returns its table; started again on the same output folder, it goes on from there. With ``Pace(every=...)`` it
-keeps running. Results never depend on batch boundaries, restarts or how late a row is, so nothing here has a
-watermark. ``sql/`` states in plain SQL what each table holds in the end.
+keeps running. Every row counts once, across batches and restarts and however late it is, so nothing here has a
+watermark. ``sql/`` states in plain SQL what the tables hold in the end, as far as SQL can.
 """

@@ -23,7 +23,8 @@ def stream_ingest_reviews(
 ) -> DataFrame:
     """Clean review lines as they land, and append each review to ``reviews`` once.
 
-    The stream's state holds a digest per review, so a batch never reads the reviews that are stored.
+    The stream's state holds a digest per review, so a batch never reads the reviews that are stored. A review keeps
+    a rating from the batch that first brought it.
     """
     store = job_tables(spark, output_dir, "stream_ingest_reviews", REVIEWS, QUARANTINE)
     judged = deliveries.judge_review_lines(stream_lines(spark, pace.reader(spark), input_dir, "review_lines"))
