@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, so that code outside the JVM finds the place that Spark would."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def fingerprint(spark: SparkSession, paths: list[str], *settings: object) -> str:
     """A short text that changes with the settings, and when files are added to or replaced at ``paths``."""
     facts = list(settings)
