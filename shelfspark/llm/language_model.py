@@ -101,7 +101,7 @@ def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
             yield _surprise(shard, *unpacked(packet.as_py()), ids.values)
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text("lang").alias("lang"), whole_text().alias("text"))
-    texts = texts.where(F.col("doc_id").isNotNull() & F.col("lang").isin(model.vocabulary.languages.to_pylist()))
+    texts = _in_known_languages(texts.dropna(subset="doc_id"), model.vocabulary)
     # A shard is repeated until the cluster is busy. The packets of a hot context are thereby spread out too.
     copies = max(shuffle_width(spark) // shards, 1)
     every_copy = F.explode(F.sequence(F.lit(1), F.lit(copies)))
@@ -147,10 +147,14 @@ def _trigram_counts(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> Da
                 parts, waiting = [summed(parts)], 0
         yield pa.record_batch(list(summed(parts)), names=["gram", "count"])
 
-    dealt = texts.mapInArrow(count, _PACKET).repartitionById(shards, "shard")
+    dealt = _in_known_languages(texts, vocabulary).mapInArrow(count, _PACKET).repartitionById(shards, "shard")
     return dealt.mapInArrow(add_up, "gram long, count long")
 
 
+def _in_known_languages(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    return texts.where(F.col("lang").isin(vocabulary.languages.to_pylist()))
+
+
 def _surprise(shard: CountShard, grams: np.ndarray, text: np.ndarray, ids: pa.Array) -> pa.RecordBatch:
     """For each document of a packet, its number of trigrams there and the sum of their negative logarithms."""
     opens = run_starts(grams)

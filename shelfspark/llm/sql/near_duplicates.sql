@@ -5,10 +5,12 @@ worded AS (
     ) AS words
     FROM documents
 ),
+placed AS (
+    SELECT doc_id, len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
+),
 shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN generate_series(1, greatest(len(words) - 2, 1))]) AS shingle
-    FROM worded WHERE len(words) > 0
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER in_order, lead(word, 2) OVER in_order) AS shingle
+    FROM placed WINDOW in_order AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(size - 2, 1)
 ),
 sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
 shared AS (

@@ -59,7 +59,8 @@ class _Terms:
         signs = np.flatnonzero(_SIGN.take(data))
         signs = signs[~np.isin(signs, np.concatenate([offsets, offsets - 1]))]
         disguise = _DIGIT.take(data)
-        disguise[signs[letter[signs - 1] & letter[signs + 1]]] = True
+        inside = letter | disguise
+        disguise[signs[inside[signs - 1] & inside[signs + 1]]] = True
 
         words = Words(_PLAIN.take(data), offsets, letter | disguise)
         disguised = words.count_marked(disguise)
