@@ -64,9 +64,9 @@ def fit(
     labels: np.ndarray,
     offsets: np.ndarray,
     shape: tuple[int, int],
-    iterations: int = 50,
-    penalty: float = 0.02,
-    rate: float = 1.0,
+    iterations: int = 80,
+    penalty: float = 0.1,
+    rate: float = 0.4,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights, of ``shape`` (features, labels), and the transitions that make ``labels`` likeliest, by RMSProp.
 

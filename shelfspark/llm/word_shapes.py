@@ -9,17 +9,7 @@ import pandas as pd
 import pyarrow as pa
 
 from shelfspark.llm import crf
-from shelfspark.llm.arrays import (
-    Words,
-    byte_class,
-    chained,
-    flat_bytes,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_starts,
-    span_hashes,
-)
+from shelfspark.llm.arrays import Words, byte_class, chained, flat_bytes, owners_of, ranges, run_starts, span_hashes
 
 _NEIGHBOURS = (-2, -1, 0, 1, 2)
 _LEAST_OCCURRENCES = 4
