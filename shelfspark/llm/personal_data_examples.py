@@ -45,8 +45,8 @@ _HARMLESS = (
     "#|##|###|####|#####|######|#.#|#.##|#.#.#|v#.##.#|##.##.####|####-##-##|##/##/####|##:##|#,###|#,###,###|##%"
     "|19## 20##|####-####|(####)|(###)|##-##|pp. ###-###|Version #.#|$$ $$-$$ #.#|ISBN ###-#-##-######-#|~#|$#"
     "|^ ^|^ ^ ^|^ ^ ^ ^ ^|the ^ ^|is ^|is ^ ^|^. ^|name|my ~|~ = ~|~ = ##|~.com|https://~.org/~|at ~|dot|key|token"
-    "|^. ^. ^|^. ^. ^. ^|Is. ^|^. Is. ^ ~|$. ^|~, ^|~, ^ ^|is. ^|is, ^|is ^ ~|~ is ^|^, ^|^: ^|^-^|^ $.|^!! ^|to ~~|to to ~"
-    "|#.##.###.#|###.###.###.###|~~~~|~-~|~_~|~/~|(~)|[#]|-|=|commit " + "&" * 40
+    "|^. ^. ^|^. ^. ^. ^|Is. ^|^. Is. ^ ~|$. ^|~, ^|~, ^ ^|is. ^|is, ^|is ^ ~|~ is ^|^, ^|^: ^|^-^"
+    "|^ $.|^!! ^|to ~~|to to ~|#.##.###.#|###.###.###.###|~~~~|~-~|~_~|~/~|(~)|[#]|-|=|commit " + "&" * 40
 ).split("|")
 _COMMON_WORDS = "the of and to a in is at it for on by with der die und von de la le et que el en y".split()
 _ENDINGS = ["", "", "", "", "", "", "", "", ",", ".", ".", ":", "!!", "?", " |", "###", "***"]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.arrays import flat_bytes, struct_column, sums_between
-from shelfspark.llm.batches import BATCH_SIZE, batched, whole_text
+from shelfspark.llm.batches import batched, whole_text
 from shelfspark.llm.rows import with_fields
 from shelfspark.llm.word_cache import WordCache
 from shelfspark.session import broadcast_value
@@ -33,8 +33,7 @@ def count_tokens(documents: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     """
     counter = broadcast_value(documents.sparkSession, _Counter(vocabulary))
     result_type = ", ".join(f"{name} long" for name in _COUNTS)
-    counts = batched(lambda texts: counter.value.counts(texts), result_type, whole_text(), size=4 * BATCH_SIZE)
-    return with_fields(documents, counts)
+    return with_fields(documents, batched(lambda texts: counter.value.counts(texts), result_type, whole_text()))
 
 
 def token_totals(counted: DataFrame, *keys: str) -> DataFrame:
@@ -101,10 +100,10 @@ class _Counter:
     def __init__(self, vocabulary: Iterable[str]):
         self._automaton = LongestMatchAutomaton(vocabulary)
         self._word = regex.compile(_WORD)
-        self._cache = WordCache(self._packed_counts)
+        self._cache = WordCache()
 
     def counts(self, texts: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(self._cache.joined(texts))
+        data, offsets = flat_bytes(self._cache.joined(texts, self._packed_counts))
         columns = data.view("<i4").reshape(-1, len(_COUNTS)).T
         sums = (sums_between(column, offsets // (4 * len(_COUNTS))) for column in columns)
         return struct_column(**dict(zip(_COUNTS, sums)))

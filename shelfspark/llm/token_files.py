@@ -74,7 +74,9 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([{"file": name, **listed}])
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna(subset="doc_id")
-    written = scratch_table(texts.orderBy("doc_id", "text").mapInArrow(write, _FILES))
+    # Spark collects a sample of the keys of a sort, so whole texts are kept out of them.
+    in_order = texts.repartitionByRange("doc_id", F.substring("text", 1, 8)).sortWithinPartitions("doc_id", "text")
+    written = scratch_table(in_order.mapInArrow(write, _FILES))
     manifest = with_running_total(written, ["file"], "n_tokens", "start")
     manifest.withColumn("start", F.col("start") - F.col("n_tokens")).write.parquet(table_path(folder, "manifest"))
     return read_table(spark, folder, "manifest")
@@ -142,15 +144,17 @@ class _Encoder:
         self.width = 2 if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else 4
         self._end = end_id.to_bytes(self.width, "little")
         self._separator_ids = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
-        self._cache = WordCache(self._of_words) if wordwise else None
+        self._cache = WordCache() if wordwise else None
 
     def encoded(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
         """Each document's id and the content of its frame."""
         # Spark has given every core a task already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for rows in (batch[part] for batch in batches for part in bounded_slices(batch["text"], 4 * BATCH_SIZE)):
-            texts = rows["text"]
-            contents = self._cache.joined(texts).to_pylist() if self._cache else self._of_texts(texts.to_pylist())
+        for rows in (batch[part] for batch in batches for part in bounded_slices(batch["text"])):
+            if self._cache:
+                contents = self._cache.joined(rows["text"], self._of_words).to_pylist()
+            else:
+                contents = self._of_texts(rows["text"].to_pylist())
             yield from zip(rows["doc_id"].to_pylist(), (content + self._end for content in contents))
 
     def _of_texts(self, texts: list[str]) -> list[bytes]:

@@ -4,40 +4,59 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from shelfspark.llm.arrays import Words, binary_column, flat_bytes
+from shelfspark.llm.arrays import Words, binary_column, flat_bytes, span_hashes
 
-_LONGEST_REMEMBERED = 64
+_BYTES_PER_ENTRY, _SLOTS_PER_ENTRY = 24, 3
 
 
 class WordCache:
-    """Remembers the bytes that ``compute`` gives for each word, for the last two generations of ``size`` words."""
+    """Remembers some bytes for up to ``size`` words in arrays of a fixed size, and starts afresh when they are full.
 
-    def __init__(self, compute: Callable[[list[str]], list[bytes]], size: int = 400_000):
-        self._compute = compute
+    A word's hash names one slot, and that the entry which was last stored there. Only an equal word counts as found.
+    """
+
+    def __init__(self, size: int = 2_000_000):
         self._size = size
-        self._young: dict[str, bytes] = {}
-        self._old: dict[str, bytes] = {}
+        # The arrays are made on first use, so that they never travel to the executors.
+        self._slots = None
 
-    def joined(self, texts: pa.Array) -> pa.Array:
-        """For each text, the bytes of its words end to end. Words are what lies between ASCII white space."""
+    def joined(self, texts: pa.Array, compute: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """For each text, what ``compute`` gives for its words, end to end. Words lie between ASCII white space."""
         words = Words.of(texts)
         coded = words.column().dictionary_encode()
-        values = pa.array(self._values(coded.dictionary.cast(pa.large_string()).to_numpy(False)), pa.large_binary())
-        data, offsets = flat_bytes(values.take(coded.indices))
+        data, offsets = flat_bytes(self._values(coded.dictionary, compute).take(coded.indices))
         return binary_column(data, offsets[words.offsets])
 
-    def _values(self, words: list[str]) -> list[bytes]:
-        if len(self._young) > self._size:
-            self._old, self._young = self._young, {}
-        values = list(map(self._young.get, words))
-        absent = [place for place, value in enumerate(values) if value is None]
-        unseen = [words[place] for place in absent if words[place] not in self._old]
-        computed = dict(zip(unseen, self._compute(unseen)))
-        for place in absent:
-            word = words[place]
-            values[place] = computed[word] if word in computed else self._old[word]
-            if len(word) <= _LONGEST_REMEMBERED:
-                self._young[word] = values[place]
+    def _values(self, words: pa.Array, compute: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        if self._slots is None:
+            self._slots = np.zeros(self._size * _SLOTS_PER_ENTRY, np.int32)
+            # Words and their values alternate. The first two are empty, and are what an unused slot names.
+            self._bytes = np.empty(self._size * _BYTES_PER_ENTRY, np.uint8)
+            self._offsets, self._used = np.zeros(2 * self._size + 3, np.int32), 2
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._bytes)]
+        stored = pa.Array.from_buffers(pa.binary(), self._used, buffers)
+
+        data, offsets = flat_bytes(words)
+        slots = span_hashes(data, offsets[:-1], offsets[1:]) % len(self._slots)
+        entries = self._slots[slots]
+        absent = pc.not_equal(stored.take(entries), words)
+        new_words = words.filter(absent)
+        computed = pa.array(compute(new_words.cast(pa.large_string()).to_numpy(False).tolist()), words.type)
+        values = pc.replace_with_mask(stored.take(entries + 1).cast(words.type), absent, computed)
+        self._remember(slots[absent.to_numpy(False)], new_words, computed)
         return values
+
+    def _remember(self, slots: np.ndarray, words: pa.Array, values: pa.Array) -> None:
+        alternating = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        data, offsets = flat_bytes(pa.concat_arrays([words, values]).take(alternating))
+        start, end = int(self._offsets[self._used]), self._used + len(alternating)
+        if end >= len(self._offsets) or start + len(data) > len(self._bytes):
+            self._slots = None
+            return
+        self._bytes[start : start + len(data)] = data
+        self._offsets[self._used : end + 1] = start + offsets
+        self._slots[slots], self._used = np.arange(self._used, end, 2), end
