@@ -30,6 +30,6 @@ def nulls_last(value: Column) -> Column:
     return F.struct(value.isNull().alias("absent"), value.alias("value"))
 
 
-def draw(purpose: str, seed: int, *identity: str) -> Column:
+def draw(purpose: str, seed: int, *identity: str | Column) -> Column:
     """A uniform number in [0, 1) that the identity columns fix. Different purposes draw independently."""
     return F.pmod(F.xxhash64(F.lit(purpose), F.lit(seed), *identity), F.lit(_DRAW_STEPS)) / _DRAW_STEPS

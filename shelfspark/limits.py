@@ -13,8 +13,6 @@ class Limits:
 
     # A key with fewer rows than this slows no task down, whatever its share.
     hot_key_rows: int = 10_000
-    # So many ratings pin a vector down well enough for the pieces of one reader or book to agree.
-    least_piece_ratings: int = 100_000
     # Vectors are broadcast for searching up to this size, and cut into shards beyond it.
     broadcast_vector_bytes: int = 64 << 20
     # The items and the queries that one task of a sharded search holds at a time.

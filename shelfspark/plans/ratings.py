@@ -21,9 +21,11 @@ def sample_ratings(spark: SparkSession, data_dir: str, *, fraction: float = 0.1,
 def split_ratings(
     spark: SparkSession, data_dir: str, *, test_fraction: float = TEST_FRACTION, seed: int = SEED
 ) -> DataFrame:
-    """The ratings split into 'train' and 'test'. All ratings of one reader and book are on the same side."""
-    side = sampling.split_side("user_id", "book_id", seed=seed, test_fraction=test_fraction)
-    return read_ratings(spark, data_dir).select("*", side)
+    """The ratings split into 'train' and 'test'. All ratings of one reader and book are on the same side.
+
+    This is the split of ``train_job`` when that draws by 'pair', and else differs from it only in repeats of a row.
+    """
+    return sampling.held_out(read_ratings(spark, data_dir), seed, "pair", test_fraction).drop("ticket")
 
 
 def apply_served_indexes(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:

@@ -2,17 +2,21 @@
 
 import math
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from shelfspark.jobs import training
 from shelfspark.jobs.end_to_end import end_to_end_job
+from shelfspark.operators import sampling
 from shelfspark.operators.als import AlsSettings
 from shelfspark.plans.ratings import als_holdout_predictions, sample_ratings, split_ratings
+from shelfspark.session import run_together
 from shelfspark.sources.tables import read_table
 from tests.odd_tables import odd_tables
-from tests.support import SPREAD_OUT, assert_same_rows, ratings_in, rows_of, saved_vectors, session_with, write_inputs
+from tests.support import assert_same_rows, ratings_in, review, rows_of, saved_vectors, session_with, write_inputs
 
 
 def rmse(pairs):
@@ -122,20 +126,41 @@ def test_factors_fit_all_ratings_reproducibly(spark, spread_spark, sample_dir):
 
 
 @pytest.mark.parametrize("reader", ["{user}", "{user} {copy}"], ids=["by repeats", "by readers of nothing else"])
-def test_an_oversized_book_is_fitted_as_well_in_pieces_as_whole(spark, sample_dir, tmp_path, reader):
+def test_splitting_a_bestseller_changes_no_prediction(spark, sample_dir, tmp_path, reader):
     ratings = ratings_in(sample_dir)
     bestseller = Counter(book for _, book, _ in ratings).most_common(1)[0][0]
     own = [row for row in ratings if row[1] == bestseller]
-    flood = [(reader.format(user=user, copy=copy), book, rating) for user, book, rating in own for copy in range(8)]
-    reviews = [{"user_id": user, "book_id": book, "rating": str(rating)} for user, book, rating in ratings + flood]
-    source = write_inputs(tmp_path / "in", raw_reviews=reviews)
-
-    def error(session, name):
-        training.als_factors(session, source, str(tmp_path / name))
-        return fit_error(own + flood, *saved_vectors(spark, tmp_path / name / "model"))
-
-    in_pieces = session_with(spark, {**SPREAD_OUT, "spark.shelfspark.least_piece_ratings": "1"})
-    assert 0 < abs(error(in_pieces, "pieces") - error(spark, "whole")) < 0.02
+    ratings += [(reader.format(user=user, copy=copy), book, rating) for user, book, rating in own for copy in range(8)]
+    source = write_inputs(tmp_path / "in", raw_reviews=[review(*map(str, row)) for row in ratings])
+
+    def predictions(hot_key_rows):
+        session = session_with(spark, {"spark.shelfspark.hot_key_rows": hot_key_rows})
+        training.als_factors(session, source, str(tmp_path / hot_key_rows))
+        users, books = saved_vectors(spark, tmp_path / hot_key_rows / "model")
+        return [users[user] @ books[book] for user, book, _ in ratings]
+
+    in_parts, whole = run_together(spark, [partial(predictions, "5"), partial(predictions, "1000000")])
+    assert in_parts == pytest.approx(whole, abs=1e-4)
+
+
+def test_the_held_out_error_is_no_worse_than_that_of_mllib(spark, held_out):
+    numbers = {name: number for number, name in enumerate(sorted({name for row in held_out for name in row[:2]}))}
+    rows = [(numbers[row.user_id], numbers[row.book_id], row.rating, row.split) for row in held_out]
+    split = spark.createDataFrame(rows, "user int, item int, rating double, split string")
+    mllib = ALS(rank=20, nonnegative=True, coldStartStrategy="drop", numUserBlocks=2, numItemBlocks=2, seed=42)
+    theirs = mllib.fit(split.where("split = 'train'")).transform(split.where("split = 'test'")).collect()
+    ours = [row for row in held_out if row.prediction is not None]
+    errors = [rmse((row.rating, row.prediction) for row in rows) for rows in (ours, theirs)]
+    assert len(ours) == len(theirs) and errors[0] < 1.02 * errors[1]
+
+
+@pytest.mark.parametrize("copies", [1, 3, 4])
+def test_copies_are_drawn_by_one_rule_however_many_there_are(spark, copies):
+    ratings = spark.range(1000 * copies).selectExpr("string(id % 1000) AS user_id", "'b' AS book_id", "4.0D AS rating")
+    splits = (sampling.held_out(ratings, draw_by=unit).select("user_id", "split") for unit in ("rating", "pair"))
+    singly, together = (set(rows_of(split)) for split in splits)
+    assert len(together) == 1000 and together <= singly
+    assert is_near_share(len(singly) - 1000, 1000, 1 - 0.8**copies - 0.2**copies, spread=1.5)
 
 
 def test_a_reloaded_model_predicts_the_same(spark, odd_dir):
