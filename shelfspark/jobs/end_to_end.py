@@ -45,7 +45,7 @@ def end_to_end_job(
         _clean_stage(spark, input_dir, work),
         Stage("analytics", partial(analytics_job, spark, work, work), needs=("clean",)),
         Stage("train", train, needs=("clean",), settings=(sample_fraction, settings)),
-        Stage("recommend", recommend, needs=("clean", "train"), inputs=[table_path(input_dir, "user_requests")]),
+        Stage("recommend", recommend, ("clean", "train"), [table_path(input_dir, "user_requests")], settings=readers),
     ]
     run_stages(spark, stages, work, only=stage)
     if stage not in (None, "recommend"):

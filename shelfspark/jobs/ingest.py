@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.frames import cached, small_table
+from shelfspark.frames import small_table
 from shelfspark.operators import cleaning, deliveries, json_records
 from shelfspark.schemas import RAW_REVIEWS
 from shelfspark.session import run_together
 from shelfspark.sources.json_lines import in_arrival_order, read_lines
-from shelfspark.sources.tables import read_table, write_tables
+from shelfspark.sources.tables import read_table, write_sorted_out
 from shelfspark.storage import output_folder
 
 
@@ -47,11 +47,12 @@ def load_clean_job(spark: SparkSession, input_dir: str, output_dir: str | None =
         json_records.require_fields(rows, dataset.vital_fields, dataset.delivery)
 
     def load(dataset: _Dataset) -> tuple:
-        with cached(dataset.judge(lines[dataset], allow_blank_keys=True)) as judged:
-            clean, _ = _store(judged, dataset, output_dir, dataset.clean_columns)
-            malformed = F.col("status") == "malformed"
-            counts = judged.agg(F.count("*"), F.count_if(malformed), F.count_if(~malformed & ~deliveries.is_kept()))
-            return dataset.name, *counts.first(), clean.count()
+        judged, read = dataset.judge(lines[dataset], allow_blank_keys=True), Observation()
+        malformed = F.col("status") == "malformed"
+        kinds = {"raw": F.lit(True), "malformed": malformed, "dropped": ~malformed & ~deliveries.is_kept()}
+        counted = judged.observe(read, *(F.count_if(holds).alias(kind) for kind, holds in kinds.items()))
+        clean, _ = _store(counted, dataset, output_dir)
+        return dataset.name, *(read.get[kind] for kind in kinds), clean.count()
 
     report = run_together(spark, [partial(load, dataset) for dataset in lines])
     return small_table(
@@ -60,10 +61,15 @@ def load_clean_job(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def clean_dumps(spark: SparkSession, input_dir: str, output_dir: str) -> None:
-    """Clean the tables ``raw_books`` and ``raw_reviews`` into ``books_clean`` and ``reviews_clean``."""
-    books = cleaning.clean_books(read_table(spark, input_dir, "raw_books"))
-    reviews = cleaning.clean_reviews(read_table(spark, input_dir, "raw_reviews"))
-    write_tables({"books_clean": books, "reviews_clean": reviews}, output_dir)
+    """Clean the tables ``raw_books`` and ``raw_reviews`` into their clean tables, and quarantine the other rows."""
+    books = cleaning.type_books(read_table(spark, input_dir, "raw_books")).select(*cleaning.CLEAN_BOOK_COLUMNS)
+    reviews = cleaning.type_reviews(read_table(spark, input_dir, "raw_reviews"))
+    has_book = F.isnotnull("book_id")
+    usable = {
+        "books": (books, has_book & F.isnotnull("title")),
+        "reviews": (reviews, has_book & F.isnotnull("user_id") & cleaning.is_star_rating()),
+    }
+    run_together(spark, [partial(write_sorted_out, *usable[name], output_dir, name) for name in usable])
 
 
 def ingest_book_lines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,17 +91,13 @@ def ingest_review_lines(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 def _ingest(spark: SparkSession, dataset: _Dataset, input_dir: str, output_dir: str | None) -> DataFrame:
-    lines = in_arrival_order(read_lines(spark, input_dir, dataset.delivery))
-    output_dir = output_folder(spark, output_dir)
-    with cached(dataset.judge(lines, allow_blank_keys=True)) as judged:
-        clean, quarantine = _store(judged, dataset, output_dir, ("line_id", *dataset.clean_columns))
-    rejected = quarantine.withColumnRenamed("reason", "status")
-    return clean.withColumn("status", F.lit("kept")).unionByName(rejected, allowMissingColumns=True)
+    with in_arrival_order(read_lines(spark, input_dir, dataset.delivery)) as lines:
+        judged = dataset.judge(lines, allow_blank_keys=True)
+        clean, quarantine = _store(judged, dataset, output_folder(spark, output_dir))
+    return clean.union(quarantine).withColumn("status", F.coalesce("reason", F.lit("kept")))
 
 
-def _store(judged: DataFrame, dataset: _Dataset, output_dir: str, columns: Sequence[str]) -> list[DataFrame]:
-    tables = {
-        f"{dataset.name}_clean": deliveries.kept(judged).select(*columns),
-        f"{dataset.name}_quarantine": deliveries.rejected(judged, *dataset.clean_columns),
-    }
-    return list(write_tables(tables, output_dir).values())
+def _store(judged: DataFrame, dataset: _Dataset, output_dir: str) -> list[DataFrame]:
+    reason = F.when(~deliveries.is_kept(), F.col("status")).alias("reason")
+    rows = judged.select(*dataset.clean_columns, "file_name", "line_id", reason, "line")
+    return write_sorted_out(rows, F.isnull("reason"), output_dir, dataset.name)

@@ -1,65 +1,54 @@
 """Applying deliveries to stored tables.
 
 The first run on an output folder loads the tables from the dumps; every run then applies the delivery in its
-input folder. Only changed rows are written, a stop leaves the old state or the new one, and applying a
+input folder. Only delivered rows are written, a stop leaves the old state or the new one, and applying a
 delivery twice changes nothing. Unusable lines are added to the table ``quarantine``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.frames import cached
+from shelfspark.frames import scratch_table
 from shelfspark.functions.keys import REVIEW_IDENTITY, review_key
 from shelfspark.operators import analytics, cleaning, deliveries
 from shelfspark.sources.inputs import read_books, read_reviews
 from shelfspark.sources.json_lines import in_arrival_order, read_lines, read_new_lines
-from shelfspark.sources.stored_tables import (
-    BOOK_TOTALS,
-    CATALOGUE,
-    CATALOGUE_LOG,
-    CURRENT_RATINGS,
-    DONE_FILES,
-    QUARANTINE,
-    REVIEWS,
-)
+from shelfspark.sources.stored_tables import BOOK_TOTALS, CATALOGUE, CURRENT_RATINGS, DONE_FILES, QUARANTINE, REVIEWS
 from shelfspark.sources.table_set import TableSet, job_tables
 
 
 def upsert_books(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace or insert the delivered books, and return the catalogue with what this run did to each book."""
-    store = job_tables(spark, output_dir, "upsert_books", CATALOGUE, CATALOGUE_LOG, QUARANTINE)
-    lines = in_arrival_order(read_lines(spark, input_dir, "book_lines"))
+    store = job_tables(spark, output_dir, "upsert_books", CATALOGUE, QUARANTINE)
+    judged = _judged(read_lines(spark, input_dir, "book_lines"), deliveries.judge_book_lines)
     if store.next_batch() == 0:
-        store.commit({CATALOGUE: cleaning.catalogue(read_books(spark, input_dir), *deliveries.CATALOGUE_COLUMNS)})
+        dumped = cleaning.catalogue(read_books(spark, input_dir), *deliveries.CATALOGUE_COLUMNS)
+        store.commit({CATALOGUE: dumped.withColumn("first_batch", F.lit(0))})
 
     batch = store.next_batch()
-    with cached(deliveries.judge_book_lines(lines)) as judged, cached(deliveries.latest_book_versions(judged)) as books:
-        ids = books.select("book_id")
-        matched = store.lookup(CATALOGUE, ids).select("book_id", F.lit("updated").alias("action"))
-        log = ids.join(matched, "book_id", "left").fillna("inserted", "action")
-        store.commit({CATALOGUE: books, CATALOGUE_LOG: log, QUARANTINE: _newly_rejected(store, judged)})
-
-    actions = store.read(CATALOGUE_LOG).where(F.col("batch") == batch).drop("batch")
-    catalogue = store.read(CATALOGUE).select("book_id", "title", *cleaning.BOOK_FIGURES)
-    return catalogue.join(actions, "book_id", "left").fillna("kept", "action")
+    delivered = deliveries.latest_book_versions(judged).withColumn("first_batch", F.lit(batch))
+    store.commit({CATALOGUE: delivered, QUARANTINE: deliveries.rejected(judged)})
+    action = F.when(F.col("first_batch") == batch, "inserted").when(F.col("batch") == batch, "updated")
+    catalogue = store.read(CATALOGUE).withColumn("action", action.otherwise("kept"))
+    return catalogue.select("book_id", "title", *cleaning.BOOK_FIGURES, "action")
 
 
 def merge_reviews(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the delivered reviews that aren't stored yet, and return all reviews with whether this run added them."""
+    """Add the delivered reviews that aren't stored yet, and return all reviews with whether this run added them.
+
+    Reviews are stored by the month of writing, and only the months that the delivery touches are searched.
+    """
     store = job_tables(spark, output_dir, "merge_reviews", REVIEWS, QUARANTINE)
-    lines = in_arrival_order(read_lines(spark, input_dir, "review_lines"))
+    judged = _judged(read_lines(spark, input_dir, "review_lines"), deliveries.judge_review_lines)
     if store.next_batch() == 0:
         store.commit({REVIEWS: _keyed_reviews(read_reviews(spark, input_dir))})
 
     batch = store.next_batch()
-    with (
-        cached(deliveries.judge_review_lines(lines)) as judged,
-        cached(deliveries.first_review_versions(judged)) as reviews,
-    ):
-        store.commit({REVIEWS: _not_stored(store, reviews), QUARANTINE: _newly_rejected(store, judged)})
-
+    store.commit({REVIEWS: _new_reviews(store, judged), QUARANTINE: deliveries.rejected(judged)})
     action = F.when(F.col("batch") == batch, "inserted").otherwise("kept").alias("action")
     return store.read(REVIEWS).select(*REVIEW_IDENTITY, "rating", action)
 
@@ -67,61 +56,58 @@ def merge_reviews(spark: SparkSession, input_dir: str, output_dir: str | None =
 def upsert_latest_ratings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one current rating per reader and book. A late, older rating never replaces a newer one."""
     store = job_tables(spark, output_dir, "upsert_latest_ratings", CURRENT_RATINGS, QUARANTINE)
-    lines = in_arrival_order(read_lines(spark, input_dir, "review_lines"))
+    judged = _judged(read_lines(spark, input_dir, "review_lines"), deliveries.judge_review_lines)
     if store.next_batch() == 0:
         dated = deliveries.dated_ratings(read_reviews(spark, input_dir))
         store.commit({CURRENT_RATINGS: deliveries.latest_ratings(dated)})
 
-    with cached(deliveries.judge_review_lines(lines)) as judged:
-        latest = deliveries.latest_ratings(deliveries.dated_ratings(deliveries.kept(judged)))
-        with cached(latest):
-            changes = store.improvements(CURRENT_RATINGS, latest, deliveries.rating_precedence())
-            store.commit({CURRENT_RATINGS: changes, QUARANTINE: _newly_rejected(store, judged)})
-    return store.read(CURRENT_RATINGS).select(*CURRENT_RATINGS.key, "rating", "rated_at")
+    latest = deliveries.latest_ratings(deliveries.dated_ratings(deliveries.kept(judged)))
+    store.commit({CURRENT_RATINGS: latest, QUARANTINE: deliveries.rejected(judged)})
+    return store.read(CURRENT_RATINGS).drop("batch")
 
 
-def incremental_refresh_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def incremental_refresh_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int = 10_000
+) -> DataFrame:
     """Bring the per-book figures up to date with the review files that no earlier run has handled.
 
-    Reviews, figures and the list of handled files change together. The result has each listed book's figures,
-    and how many of its reviews came from deliveries.
+    Reviews, figures and the list of handled files change together, after every ``files_per_batch`` files. The result
+    has each listed book's figures, and how many of its reviews came from deliveries.
     """
     store = job_tables(spark, output_dir, "incremental_refresh_job", REVIEWS, BOOK_TOTALS, DONE_FILES, QUARANTINE)
     books = read_books(spark, input_dir)
-    lines = in_arrival_order(read_new_lines(spark, input_dir, "review_lines", done=store.read(DONE_FILES)))
     if store.next_batch() == 0:
         store.commit({REVIEWS: _keyed_reviews(read_reviews(spark, input_dir))})
     if store.next_batch() == 1:
         totals = analytics.review_totals(store.read(REVIEWS), "book_id")
         store.commit({BOOK_TOTALS: totals.withColumn("added_count", F.lit(0))})
 
-    with (
-        cached(deliveries.judge_review_lines(lines)) as judged,
-        cached(deliveries.first_review_versions(judged)) as incoming,
-        cached(_not_stored(store, incoming)) as added,
-    ):
-        increments = analytics.review_totals(added, "book_id").withColumn("added_count", F.col("review_count"))
-        if not judged.isEmpty():
-            store.commit(
-                {
-                    REVIEWS: added,
-                    BOOK_TOTALS: store.plus(BOOK_TOTALS, increments),
-                    DONE_FILES: judged.select("file_name").distinct(),
-                    QUARANTINE: deliveries.rejected(judged),
-                }
-            )
+    for lines in read_new_lines(spark, input_dir, "review_lines", store.read(DONE_FILES), files_per_batch):
+        judged = _judged(lines, deliveries.judge_review_lines)
+        if judged.isEmpty():
+            continue
+        added = scratch_table(_new_reviews(store, judged))
+        store.commit(
+            {
+                REVIEWS: added,
+                BOOK_TOTALS: analytics.review_totals(added, "book_id").withColumn("added_count", F.col("review_count")),
+                DONE_FILES: judged.select("file_name").distinct(),
+                QUARANTINE: deliveries.rejected(judged),
+            }
+        )
     return analytics.listed_book_figures(store.read(BOOK_TOTALS), books, "added_count")
 
 
-def _keyed_reviews(reviews: DataFrame) -> DataFrame:
-    return cleaning.distinct_reviews(reviews, *REVIEW_IDENTITY).withColumn("review_key", review_key())
+def _judged(lines: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    with in_arrival_order(lines) as ordered:
+        return scratch_table(judge(ordered))
 
 
-def _not_stored(store: TableSet, reviews: DataFrame) -> DataFrame:
-    stored = store.lookup(REVIEWS, reviews.select("review_key")).select("review_key")
-    return reviews.join(stored, "review_key", "left_anti")
+def _keyed_reviews(reviews: DataFrame) -> DataFrame:
+    return cleaning.distinct_reviews(reviews, *REVIEW_IDENTITY).withColumn("review_key", review_key())
 
 
-def _newly_rejected(store: TableSet, judged: DataFrame) -> DataFrame:
-    rejected = deliveries.rejected(judged)
-    return rejected.exceptAll(store.read(QUARANTINE).select(rejected.columns))
+def _new_reviews(store: TableSet, judged: DataFrame) -> DataFrame:
+    delivered = scratch_table(deliveries.first_review_versions(judged))
+    stored = store.lookup(REVIEWS, delivered, "review_key")
+    return delivered.join(stored.select("review_key"), "review_key", "left_anti")

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark import schemas
+from shelfspark.frames import scratch_table
 from shelfspark.functions.dates import review_instant
 from shelfspark.functions.keys import review_key
 from shelfspark.operators import cleaning
 from shelfspark.operators.json_records import parse_lines
 from shelfspark.operators.ordering import first_per_key
+from shelfspark.operators.skew import join_dimension
 
 CATALOGUE_COLUMNS = ("title", *cleaning.BOOK_FIGURES, "description", "author_list", "genres")
 
@@ -53,10 +55,16 @@ def kept(judged: DataFrame) -> DataFrame:
     return judged.where(is_kept())
 
 
-def rejected(judged: DataFrame, *columns: str) -> DataFrame:
-    """The other lines as they came, with their file, the ``reason`` and any parsed ``columns``."""
-    reason = F.col("status").alias("reason")
-    return judged.where(~is_kept()).select("file_name", "line_id", reason, "line", *columns)
+def rejected(judged: DataFrame) -> DataFrame:
+    """The other lines as they came, with their file and the ``reason``."""
+    return judged.where(~is_kept()).select("file_name", "line_id", F.col("status").alias("reason"), "line").distinct()
+
+
+def of_new_pairs(ratings: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """The ``ratings`` whose (user_id, book_id) is not among those ``reviewed``."""
+    pair = F.struct("user_id", "book_id").alias("pair")
+    known = reviewed.select(pair).distinct()
+    return join_dimension(scratch_table(ratings).select("*", pair), known, "pair", "left_anti").drop("pair")
 
 
 def latest_book_versions(judged: DataFrame) -> DataFrame:

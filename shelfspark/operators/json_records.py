@@ -15,11 +15,12 @@ from shelfspark.schemas import TEXT
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "<end of the delivered line>"
 
-# The end of a field's name, and its value if that is a number with a fraction or an exponent.
-_FRACTIONAL_FIELD = r'"(?<=\w")\s*+:\s*+(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,}])'
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-# How the text of a JSON value starts, once every string has been given a leading 's'.
-_TYPE_BY_START = {"s": "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_STRING_OR_NUMBER = rf'(?s)"({_STRING_BODY})"?|(?<![\d.])({_NUMBER})(?=\s*+[,}}\]])'
+_MARKED_STRING_OR_NUMBER = rf'(?s)("):({_STRING_BODY}")|"([^"]*):"'
+# How the text of a marked value starts.
+_TYPE_BY_START = {":": "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -28,11 +29,10 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Missing fields are null and unknown ones are ignored. Where text is expected, any other JSON value counts
     as its text; where a list is expected, any other value is null.
     """
-    # Quoted, such numbers keep their spelling; Spark would turn 1e3 into '1000.0'.
-    line = F.regexp_replace("line", _FRACTIONAL_FIELD, '":"$1"')
+    record = _single_object([f":{name}" for name in schema.names])
     # A generator keeps later filters from being pushed below it, where each would parse the line again.
     records = lines.where(F.col("line").rlike(r"\S")).select(
-        "line_id", "file_name", "line", F.explode_outer(_single_object(line, schema.names)).alias("record")
+        "line_id", "file_name", "line", F.explode_outer(record).alias("record")
     )
     return records.select(
         "line_id",
@@ -43,12 +43,21 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def _marked(line: str) -> Column:
+    """The line with each string ``"a"`` as ``":a"``, and each number ``1e3`` as ``"1e3:"``.
+
+    Read as text, Spark tells no string from a list that is spelt alike, and respells numbers. The marks keep both.
+    """
+    return F.regexp_replace(line, _STRING_OR_NUMBER, '"$2:$1"')
+
+
 def _typed_field(field: StructField) -> Column:
-    text = F.col("record")[field.name]
-    if not isinstance(field.dataType, ArrayType):
-        return text.alias(field.name)
-    is_list = text.startswith("[") & ~F.col("line").rlike(rf'"{field.name}"\s*:\s*"')
-    return F.when(is_list, F.from_json(text, field.dataType)).alias(field.name)
+    marked = F.col("record")[f":{field.name}"]
+    nested = F.regexp_replace(marked, _MARKED_STRING_OR_NUMBER, "$1$2$3")
+    if isinstance(field.dataType, ArrayType):
+        return F.when(marked.startswith("["), F.from_json(nested, field.dataType)).alias(field.name)
+    string, number = F.substr(marked, F.lit(2)), F.substring_index(marked, ":", 1)
+    return F.when(marked.startswith(":"), string).when(marked.endswith(":"), number).otherwise(nested).alias(field.name)
 
 
 def require_fields(lines: DataFrame, fields: Sequence[str], delivery: str) -> None:
@@ -66,8 +75,7 @@ def require_fields(lines: DataFrame, fields: Sequence[str], delivery: str) -> No
 
 def json_field_types(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     """How many JSON objects hold each top-level field as each type, or lack a ``required`` one."""
-    marked = F.regexp_replace("line", _JSON_STRING, '"s$1"')
-    objects = lines.select(F.explode(_single_object(marked)).alias("object")).dropna()
+    objects = lines.select(F.explode(_single_object()).alias("object")).dropna()
     # Most lines of a delivery have the same shape, so shapes are counted first and taken apart afterwards.
     shapes = objects.groupBy(
         F.map_keys("object").alias("fields"), F.transform(F.map_values("object"), _json_type).alias("types")
@@ -98,18 +106,18 @@ def _json_type(value: Column) -> Column:
     return kind.otherwise("number")
 
 
-def _single_object(line: Column, fields: Sequence[str] | None = None) -> Column:
-    """A list with ``line`` parsed if it is exactly one JSON object, and otherwise null.
+def _single_object(fields: Sequence[str] | None = None) -> Column:
+    """A list with the marked ``line`` parsed if it is exactly one JSON object, and otherwise null.
 
     The object is a struct with the text of ``fields`` or, without them, a map with the text of all its fields.
     ``from_json`` ignores whatever follows the first value, so the line is parsed within a list that has an end mark.
     """
     shape = StructType([StructField(name, TEXT) for name in (*fields, _END_MARK)]) if fields else MapType(TEXT, TEXT)
     envelope = StructType().add("values", ArrayType(shape)).add("error", TEXT)
-    text = F.concat(F.lit('{"values":['), line, F.lit(f',{json.dumps({_END_MARK: ""})}]}}'))
+    text = F.concat(F.lit('{"values":['), _marked("line"), F.lit(f',{json.dumps({_END_MARK: ""})}]}}'))
     parsed = F.from_json(text, envelope, {**_STRICT_JSON, "columnNameOfCorruptRecord": "error"})
 
     def is_sound(found: Column) -> Column:
-        return found.error.isNull() & F.get(found["values"], 1)[_END_MARK].isNotNull()
+        return found.error.isNull() & (F.size(found["values"]) == 2) & F.get(found["values"], 1)[_END_MARK].isNotNull()
 
     return F.slice(F.get(F.filter(F.array(parsed), is_sound), 0)["values"], 1, 1)

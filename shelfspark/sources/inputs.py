@@ -1,22 +1,28 @@
-"""The books and reviews of a folder, whether it holds the raw dumps or the output of the cleaning job."""
+"""The books and reviews of a folder: its raw dumps or, if it has none, the output of the cleaning job."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.operators import cleaning
+from shelfspark.operators import cleaning, deliveries
+from shelfspark.schemas import RAW_REVIEWS
+from shelfspark.sources.json_lines import read_lines
 from shelfspark.sources.tables import has_table, read_table, table_path
 
 
+def _has_only_clean(spark: SparkSession, folder: str, name: str) -> bool:
+    return not has_table(spark, folder, f"raw_{name}") and has_table(spark, folder, f"{name}_clean")
+
+
 def read_books(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean books: ``books_clean`` if the folder has it, else ``raw_books`` cleaned on the way."""
-    if has_table(spark, folder, "books_clean"):
-        return read_table(spark, folder, "books_clean")
+    """The clean books: ``raw_books`` cleaned on the way, or else ``books_clean``."""
+    if _has_only_clean(spark, folder, "books"):
+        return read_table(spark, folder, "books_clean").select(*cleaning.CLEAN_BOOK_COLUMNS)
     return cleaning.clean_books(read_table(spark, folder, "raw_books"))
 
 
 def read_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean reviews: ``reviews_clean`` if the folder has it, else ``raw_reviews`` cleaned on the way."""
-    if has_table(spark, folder, "reviews_clean"):
-        return read_table(spark, folder, "reviews_clean")
+    """The clean reviews: ``raw_reviews`` cleaned on the way, or else ``reviews_clean``."""
+    if _has_only_clean(spark, folder, "reviews"):
+        return read_table(spark, folder, "reviews_clean").select(RAW_REVIEWS.names)
     return cleaning.clean_reviews(read_table(spark, folder, "raw_reviews"))
 
 
@@ -26,9 +32,23 @@ def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_reviewed_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The (user_id, book_id) of every review, also of those without a usable rating if the dump is there."""
-    name = "raw_reviews" if has_table(spark, folder, "raw_reviews") else "reviews_clean"
-    return read_table(spark, folder, name).select("user_id", "book_id")
+    """The (user_id, book_id) of every review, also of those without a usable rating."""
+    pair = ["user_id", "book_id"]
+    if not _has_only_clean(spark, folder, "reviews"):
+        return read_table(spark, folder, "raw_reviews").select(pair)
+    pairs = read_table(spark, folder, "reviews_clean").select(pair)
+    if has_table(spark, folder, "reviews_quarantine"):
+        return pairs.union(read_table(spark, folder, "reviews_quarantine").select(pair))
+    return pairs
+
+
+def read_later_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratings in the delivery ``review_lines`` whose reader hadn't reviewed that book before, repeats included.
+
+    No model or list that was made from the folder's reviews can have seen them, so they are a fair test.
+    """
+    judged = deliveries.judge_review_lines(read_lines(spark, folder, "review_lines"))
+    return deliveries.of_new_pairs(cleaning.ratings(deliveries.kept(judged)), read_reviewed_pairs(spark, folder))
 
 
 def review_paths(folder: str) -> list[str]:

@@ -1,23 +1,29 @@
 """Deliveries of JSON lines.
 
 The delivery ``name`` of a folder is either the subfolder ``name`` with the files themselves, or the table
-``name`` that archives their lines as (line_id, file_name, line).
+``name`` that archives their lines as (line_id, file_name, line). Every file counts, whatever it is called, but for
+markers and files that are still being written: those whose name begins with '_' or '.', or ends like ``_UNFINISHED``.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfspark.errors import InputError
-from shelfspark.operators.ordering import numbered
+from shelfspark.frames import scratch_table
+from shelfspark.operators.ordering import with_running_total
+from shelfspark.session import default_settings
 from shelfspark.sources.tables import has_table, read_table, stream_table, table_path
 from shelfspark.storage import exists
 
-_FILE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true", "pathGlobFilter": "*.{json,jsonl}{,.gz,.bz2}"}
+_FILE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_UNFINISHED = r"(?i)\.(tmp|temp|inprogress|crc)$"
 _GLOB_CHARACTER = re.compile(r"[*?{}\[\]\\]")
 
 
@@ -38,16 +44,24 @@ def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _file_lines(spark.read.options(**_FILE_OPTIONS).text(path))
 
 
-def read_new_lines(spark: SparkSession, folder: str, name: str, done: DataFrame) -> DataFrame:
-    """``read_lines`` without the files whose ``file_name`` is in ``done``. Such files aren't even opened."""
-    path, lines, done = delivery_path(spark, folder, name), read_lines(spark, folder, name), done.select("file_name")
+def read_new_lines(
+    spark: SparkSession, folder: str, name: str, done: DataFrame, most_files: int
+) -> Iterator[DataFrame]:
+    """``read_lines`` without the files whose ``file_name`` is in ``done``, which aren't even opened.
+
+    Files come in the order of their names, ``most_files`` at a time. An archive comes at once.
+    """
+    path, done = delivery_path(spark, folder, name), done.select("file_name")
     if path == table_path(folder, name):
-        return lines.join(done, "file_name", "left_anti")
-    listing = spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(path)
-    files = listing.select("path", F.col("_metadata.file_path").alias("file_name"))
-    # These are no more names than Spark holds anyway in order to plan the scan.
-    new = [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in files.join(done, "file_name", "left_anti").collect()]
-    return _file_lines(spark.read.options(**_FILE_OPTIONS).text(new)) if new else lines.limit(0)
+        yield read_table(spark, folder, name).join(done, "file_name", "left_anti")
+        return
+    listing = _finished(spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(path))
+    new = listing.select("path", F.col("_metadata.file_path").alias("file_name")).join(done, "file_name", "left_anti")
+    last = ""
+    while files := new.where(F.col("file_name") > last).orderBy("file_name").take(most_files):
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in files]
+        yield _file_lines(spark.read.options(**_FILE_OPTIONS).text(paths))
+        last = files[-1].file_name
 
 
 def stream_lines(spark: SparkSession, reader: DataStreamReader, folder: str, name: str) -> DataFrame:
@@ -58,8 +72,12 @@ def stream_lines(spark: SparkSession, reader: DataStreamReader, folder: str, nam
     return _file_lines(reader.options(**_FILE_OPTIONS).text(path))
 
 
+def _finished(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("_metadata.file_name").rlike(_UNFINISHED))
+
+
 def _file_lines(text: DataFrame) -> DataFrame:
-    return text.select(
+    return _finished(text).select(
         F.lit(None).cast("bigint").alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line"),
@@ -67,9 +85,24 @@ def _file_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def in_arrival_order(lines: DataFrame, start: int = 1) -> DataFrame:
-    """Give lines that were read from files a ``line_id``, by file name and place in the file; others keep theirs."""
-    if "split_start" in lines.columns:
-        placed = lines.drop("line_id").withColumn("place", F.monotonically_increasing_id())
-        lines = numbered(placed, ["file_name", "split_start", "place"], "line_id", start)
-    return lines.select("line_id", "file_name", "line")
+@contextmanager
+def in_arrival_order(lines: DataFrame, start: int = 1) -> Iterator[DataFrame]:
+    """Give lines that were read from files a ``line_id``, by file name and place in the file; others keep theirs.
+
+    A first pass counts the lines of each split, so no text is sorted or stored. The second pass must cut the files at
+    the same places even if the cluster has grown or shrunk, so it has to run within the block.
+    """
+    spark = lines.sparkSession
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
+        yield _numbered_lines(lines, start) if "split_start" in lines.columns else lines
+
+
+def _numbered_lines(lines: DataFrame, start: int) -> DataFrame:
+    split, place = ["file_name", "split_start", "task"], F.col("place")
+    placed = lines.withColumns({"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    sizes = placed.groupBy(split).agg(F.max(place).alias("last"), (F.max(place) - F.min(place) + 1).alias("size"))
+    totals = scratch_table(with_running_total(sizes, split, "size", "reached"))
+    line_id = F.coalesce(
+        start - 1 + F.col("reached") - (F.col("last") - place), F.raise_error("A file changed while it was being read.")
+    )
+    return placed.join(totals, split, "left").select(line_id.alias("line_id"), "file_name", "line")

@@ -1,37 +1,87 @@
 """The tables that delivery jobs and streams keep current."""
 
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfspark.functions.dates import review_instant, utc_month
+from shelfspark.operators.deliveries import line_precedence, rating_precedence
+from shelfspark.operators.ordering import first_per_key
 from shelfspark.sources.table_set import Table
 
-_REVIEW = "user_id string, book_id string, review_text string, date_added string, rating double"
+Merge = Callable[[DataFrame], DataFrame]
 
-QUARANTINE = Table("quarantine", "file_name string, line_id bigint, reason string, line string")
-DONE_FILES = Table("done_files", "file_name string")
 
-CATALOGUE = Table(
-    "catalogue",
-    """book_id string, line_id bigint, title string, average_rating double, ratings_count int,
+def _newest_first() -> Column:
+    return -F.col("batch")
+
+
+def one_per(*key: str, precedence: Callable[[], Column] = _newest_first) -> Merge:
+    """Of each key's rows, that with the least ``precedence`` counts, and among equals the earliest."""
+    return lambda rows: first_per_key(rows, key, [precedence(), "batch"], rows.drop(*key).columns)
+
+
+def summed_per(key: str) -> Merge:
+    """Each batch stores what it adds to a key's counts and sums."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in rows.drop(key, "batch").columns)
+        return rows.groupBy(key).agg(*sums, F.max("batch").alias("batch"))
+
+    return merge
+
+
+def _newest_listing(rows: DataFrame) -> DataFrame:
+    details = rows.drop("book_id", "first_batch").columns
+    return first_per_key(rows, ["book_id"], [_newest_first()], details, F.min("first_batch").alias("first_batch"))
+
+
+def _month_written() -> Column:
+    """The date is part of a review's identity, so a repeat can only lie in the same month."""
+    month = utc_month(review_instant("date_added"))
+    return F.when(month.between("1990", "2100"), month).otherwise("undated")
+
+
+def _profile_range() -> Column:
+    """Forms are numbered as they come, so those of one batch fall into few of these 1,024 sections."""
+    return F.pmod(F.shiftright("profile_id", 20), F.lit(1024)).cast("string")
+
+
+_REVIEW = "user_id string, book_id string, review_text string, date_added string, rating double"
+_BOOK = """book_id string, line_id bigint, title string, average_rating double, ratings_count int,
     text_reviews_count int, publication_year int, description string,
-    author_list array<struct<author_id string, role string>>, genres array<string>""",
-    key=("book_id",),
+    author_list array<struct<author_id string, role string>>, genres array<string>"""
+
+QUARANTINE = Table(
+    "quarantine",
+    "file_name string, line_id bigint, reason string, line string",
+    one_per("file_name", "line_id", "line", precedence=lambda: F.col("reason")),
 )
-CATALOGUE_LOG = Table("catalogue_log", "book_id string, action string")
+DONE_FILES = Table("done_files", "file_name string")
+
+CATALOGUE = Table("catalogue", f"{_BOOK}, first_batch bigint", _newest_listing)
+STREAMED_CATALOGUE = Table("catalogue", _BOOK, one_per("book_id", precedence=line_precedence))
 
-REVIEWS = Table("reviews", f"review_key binary, {_REVIEW}")
+REVIEWS = Table("reviews", f"review_key binary, {_REVIEW}", section=_month_written)
 UNDATED_REVIEWS = Table("undated_reviews", _REVIEW)
-DISPUTED_RATINGS = Table("disputed_ratings", "review_key binary, rating double", key=("review_key",))
+DISPUTED_RATINGS = Table(
+    "disputed_ratings", "review_key binary, date_added string, rating double", one_per("review_key"), _month_written
+)
 CURRENT_RATINGS = Table(
     "current_ratings",
     "user_id string, book_id string, rating double, rated_at timestamp",
-    key=("user_id", "book_id"),
+    one_per("user_id", "book_id", precedence=rating_precedence),
 )
 
-# Figures are stored as counts and sums, to which a batch can be added.
 BOOK_TOTALS = Table(
-    "book_totals", "book_id string, review_count bigint, rating_sum double, added_count bigint", key=("book_id",)
+    "book_totals", "book_id string, review_count bigint, rating_sum double, added_count bigint", summed_per("book_id")
 )
-DAILY_COUNTS = Table("daily_counts", "day date, review_count bigint", key=("day",))
+DAILY_COUNTS = Table("daily_counts", "day date, review_count bigint", summed_per("day"))
 MONTHLY_ERROR = Table(
-    "monthly_error", "month string, rating_count bigint, scored_count bigint, squared_error double", key=("month",)
+    "monthly_error", "month string, rating_count bigint, scored_count bigint, squared_error double", summed_per("month")
 )
 
 ANSWERS = Table("answers", "request_id bigint, rank int, user_id string, book_id string, predicted_rating double")
@@ -39,5 +89,6 @@ PROFILE_LISTS = Table(
     "profile_lists",
     """profile_id bigint, picks array<struct<pick_no int, title string, rating double>>,
     books array<struct<rank int, book_id string, score double>>""",
-    key=("profile_id",),
+    one_per("profile_id"),
+    _profile_range,
 )

@@ -1,111 +1,103 @@
-"""Tables that change batch by batch, without being rewritten and without ever showing half a change."""
+"""Tables that change batch by batch, at the cost of the batch and without ever showing half a change."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfspark.errors import InputError
 from shelfspark.frames import small_table
-from shelfspark.operators.lookups import rows_with_keys
-from shelfspark.operators.ordering import first_per_key
 from shelfspark.session import run_together
-from shelfspark.storage import Marker, output_folder
+from shelfspark.storage import Marker, matching_paths, output_folder, stored_bytes
+
+_LEAST_RUNS_TO_COMPACT = 4
 
 
 @dataclass(frozen=True)
 class Table:
-    """One table of a ``TableSet``. Rows are appended to it or, if it has a key, upserted."""
+    """One table of a ``TableSet``. A batch only ever appends to it."""
 
     name: str
     columns: str
-    key: tuple[str, ...] = ()
+    # Turns the rows of several batches into the table's rows, for instance the newest of each key. It is applied when
+    # the table is read or compacted, so that a batch needn't look up what it changes.
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    # One of a bounded number of texts, by which the table is partitioned. Rows with one key must share it.
+    section: Callable[[], Column] | None = None
 
 
 class TableSet:
     """Parquet tables in one folder whose changes are committed together, by one writer at a time.
 
-    A batch writes only its own rows, each table's into a new subfolder, and counts once the marker names it.
-    A stop before that leaves all tables as they were. Every ``compact_every`` batches a keyed table is
-    written whole, so reading it never overlays more changes than that.
+    A batch writes each table's rows as a new *run*, and counts once the marker names it. A stop before that leaves all
+    tables as they were. When the newest runs together have outgrown the one before them, the next run takes them all
+    in. So a table has logarithmically many runs, and a row is rewritten logarithmically often.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *tables: Table, compact_every: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, *tables: Table):
         self.spark = spark
         self.folder = folder
         self._tables = tables
-        self._compact_every = compact_every
         self._marker = Marker(spark, f"{folder}/_committed")
 
     def next_batch(self) -> int:
         """The number of batches committed so far."""
         return int(self._marker.read() or 0)
 
-    def read(self, table: Table) -> DataFrame:
-        """The committed rows of ``table``, with the ``batch`` that stored each."""
-        return self._committed(table, lambda rows: rows)
+    def runs(self, table: Table) -> list[str]:
+        """The folders that make up ``table``, oldest first. Its others are superseded, and may be cleared away."""
+        runs, end = [], self.next_batch()
+        while end:
+            found = matching_paths(self.spark, f"{self.folder}/{table.name}/batch-{end - 1:06d}/from-*")
+            if not found:
+                raise InputError(f"The table {table.name} in {self.folder} has lost its batch {end - 1}.")
+            runs.insert(0, found[0])
+            end = _first_batch(found[0])
+        return runs
 
-    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The committed rows that have one of ``keys``. The others are dropped as they are read."""
-        return self._committed(table, partial(rows_with_keys, keys=keys))
+    def read(self, table: Table) -> DataFrame:
+        """The committed rows of ``table``, with the ``batch`` that last stored each."""
+        return self._rows(table, self.runs(table))
 
-    def plus(self, table: Table, increments: DataFrame) -> DataFrame:
-        """The changes that add ``increments`` to a keyed table of counts and sums."""
-        stored = self.lookup(table, increments.select(*table.key)).select(*increments.columns)
-        sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.key]
-        return stored.unionByName(increments).groupBy(*table.key).agg(*sums)
+    def lookup(self, table: Table, wanted: DataFrame, key: str) -> DataFrame:
+        """The committed rows whose ``key`` is among those ``wanted``. Only the sections of these are read."""
+        sections = [row[0] for row in wanted.select(table.section()).distinct().collect()]
 
-    def improvements(self, table: Table, candidates: DataFrame, precedence: Column) -> DataFrame:
-        """The ``candidates`` whose key is new, or whose ``precedence`` is less than the stored row's.
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col("section").isin(sections)).join(wanted.select(key), key, "left_semi")
 
-        That of the stored row, if any, is added as ``replaced``.
-        """
-        stored = self.lookup(table, candidates.select(*table.key)).select(*table.key, precedence.alias("replaced"))
-        replaced = F.col("replaced")
-        return candidates.join(stored, list(table.key), "left").where(replaced.isNull() | (precedence < replaced))
+        return self._rows(table, self.runs(table), narrowed)
 
     def commit(self, changes: Mapping[Table, DataFrame]) -> None:
-        """Store the next batch. Changes are matched to columns by name, and hold each key at most once."""
+        """Store the next batch. Changes are matched to columns by name, and need no merging among themselves."""
         batch = self.next_batch()
-        writes = [partial(self._write, table, changes.get(table), batch) for table in self._tables]
-        run_together(self.spark, writes)
+        run_together(self.spark, [partial(self._write, table, changes.get(table), batch) for table in self._tables])
         self._marker.write(batch + 1)
 
-    def _committed(self, table: Table, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        end = self.next_batch()
-        if not table.key or end == 0:
-            return wanted(self._scan(table, range(end)))
-        whole = (end - 1) // self._compact_every * self._compact_every
-        base, later = wanted(self._scan(table, range(whole, whole + 1))), range(whole + 1, end)
-        if not later:
-            return base
-        changes = wanted(self._scan(table, later))
-        if len(later) > 1:
-            changes = first_per_key(changes, table.key, [-F.col("batch")], changes.drop(*table.key).columns)
-        return _overlay(base, changes, table.key)
-
-    def _write(self, table: Table, rows: DataFrame | None, batch: int) -> None:
-        schema = _schema(table)
-        if rows is None:
-            rows = small_table(self.spark, [], schema)
-        rows = rows.withColumn("batch", F.lit(batch)).to(schema)
-        if table.key and batch % self._compact_every == 0:
-            rows = _overlay(self.read(table), rows, table.key)
-        rows.write.mode("overwrite").parquet(self._path(table, batch))
-
-    def _scan(self, table: Table, batches: range) -> DataFrame:
-        if not batches:
+    def _rows(self, table: Table, runs: list[str], narrowed: Callable = lambda rows: rows) -> DataFrame:
+        if not runs:
             return small_table(self.spark, [], _schema(table))
-        return self.spark.read.schema(_schema(table)).parquet(*(self._path(table, b) for b in batches))
+        reader = self.spark.read.schema(_schema(table).add("section", "string") if table.section else _schema(table))
+        rows = narrowed(reduce(lambda left, right: left.union(right), map(reader.parquet, runs))).drop("section")
+        return (table.merge(rows) if table.merge and len(runs) > 1 else rows).select(_schema(table).names)
 
-    def _path(self, table: Table, batch: int) -> str:
-        # Keyed tables reuse the folders of batches that two compactions have superseded.
-        slot = batch % (2 * self._compact_every) if table.key else batch
-        return f"{self.folder}/{table.name}/batch-{slot:06d}"
+    def _write(self, table: Table, rows: DataFrame | None, batch: int) -> None:
+        rows = self._rows(table, []) if rows is None else rows.withColumn("batch", F.lit(batch)).to(_schema(table))
+        runs, first = self.runs(table), batch
+        if absorbed := runs[runs_to_keep([stored_bytes(self.spark, run) for run in runs]) :]:
+            rows, first = self._rows(table, absorbed).union(rows), _first_batch(absorbed[0])
+            rows = table.merge(rows) if table.merge else rows
+        writer = rows.write
+        if table.section:
+            sectioned = rows.withColumn("section", table.section()).hint("rebalance", "section")
+            writer = sectioned.write.partitionBy("section")
+        # What is absorbed follows from committed runs alone, so a second attempt at a batch replaces the first.
+        writer.mode("overwrite").parquet(f"{self.folder}/{table.name}/batch-{batch:06d}/from-{first:06d}")
 
 
 def job_tables(spark: SparkSession, output_dir: str | None, job: str, *tables: Table) -> TableSet:
@@ -113,9 +105,15 @@ def job_tables(spark: SparkSession, output_dir: str | None, job: str, *tables: T
     return TableSet(spark, f"{output_folder(spark, output_dir)}/{job}", *tables)
 
 
-def _schema(table: Table) -> StructType:
-    return StructType.fromDDL(f"{table.columns}, batch bigint")
+def runs_to_keep(sizes: list[int]) -> int:
+    """Of runs with these sizes, oldest first, how many precede the first one that the later ones have outgrown."""
+    candidates = range(len(sizes) - _LEAST_RUNS_TO_COMPACT + 1)
+    return next((run for run in candidates if sizes[run] <= sum(sizes[run + 1 :])), len(sizes))
+
 
+def _first_batch(run: str) -> int:
+    return int(run.rpartition("-")[2])
 
-def _overlay(base: DataFrame, changes: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    return base.join(changes.select(*key), list(key), "left_anti").unionByName(changes)
+
+def _schema(table: Table) -> StructType:
+    return StructType.fromDDL(f"{table.columns}, batch bigint")

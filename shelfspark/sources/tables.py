@@ -1,22 +1,30 @@
-"""Parquet tables. The table ``name`` of a folder is the file or folder ``name.parquet`` in it."""
+"""Parquet tables. The table ``name`` of a folder is the file or folder ``name.parquet`` in it.
+
+Only a clean table and its quarantine lie together, as the partitions ``table=name`` of one folder, so that one pass
+over a delivery can write both.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfspark import schemas
 from shelfspark.errors import InputError
-from shelfspark.session import run_together
+from shelfspark.session import default_settings, run_together
 from shelfspark.storage import exists
 
+_PARTS = {"books": ("books_clean", "books_quarantine"), "reviews": ("reviews_clean", "reviews_quarantine")}
+_PLACES = {name: f"{whole}.parquet/table={name}" for whole, names in _PARTS.items() for name in names}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` of ``folder`` lies."""
-    return f"{folder}/{name}.parquet"
+    return f"{folder}/{_PLACES.get(name, name + '.parquet')}"
 
 
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
@@ -61,3 +69,18 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     spark = next(iter(tables.values())).sparkSession
     writes = [partial(write_table, rows, folder, name) for name, rows in tables.items()]
     return dict(zip(tables, run_together(spark, writes)))
+
+
+def write_sorted_out(rows: DataFrame, is_clean: Column, folder: str, whole: str) -> list[DataFrame]:
+    """Store 'books' or 'reviews' in one pass as their clean table and their quarantine, and read both back."""
+    spark, (clean, quarantine) = rows.sparkSession, _PARTS[whole]
+    parted = rows.withColumn("table", F.when(is_clean, clean).otherwise(quarantine))
+    # With a file open for each table, a task needn't sort its rows first.
+    with default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        parted.write.mode("overwrite").partitionBy("table").parquet(table_path(folder, whole))
+    return [
+        spark.read.schema(rows.schema).parquet(table_path(folder, name))
+        if has_table(spark, folder, name)
+        else write_table(rows.limit(0), folder, name)
+        for name in (clean, quarantine)
+    ]

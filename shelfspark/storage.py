@@ -26,6 +26,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob, in the order of their names."""
+    files, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in files.globStatus(location)]
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    files, location = _locate(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and host, so that code outside the JVM finds the place that Spark would."""
     files, location = _locate(spark, path)
@@ -101,5 +113,4 @@ class Marker:
         return next((mark.rpartition("/")[2] for mark in marks), None)
 
     def _newest_first(self, folder: str) -> Iterator[str]:
-        files, pattern = _locate(self._spark, f"{folder}/[0-9]*")
-        return (entry.getPath().toString() for entry in reversed(files.globStatus(pattern)))
+        return reversed(matching_paths(self._spark, f"{folder}/[0-9]*"))

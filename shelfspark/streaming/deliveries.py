@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.frames import cached
+from shelfspark.frames import scratch_table
 from shelfspark.functions.keys import REVIEW_IDENTITY, digest, review_key
 from shelfspark.operators import deliveries
 from shelfspark.operators.cleaning import BOOK_FIGURES
 from shelfspark.sources.json_lines import in_arrival_order, stream_lines
-from shelfspark.sources.stored_tables import CATALOGUE, QUARANTINE, REVIEWS
+from shelfspark.sources.stored_tables import QUARANTINE, REVIEWS, STREAMED_CATALOGUE
 from shelfspark.sources.table_set import job_tables
 from shelfspark.streaming.runner import Pace, first_arrivals, run_stream
 
@@ -42,13 +42,13 @@ def stream_upsert_books(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``catalogue`` at each book's newest usable line. An older line that comes later changes nothing."""
-    store = job_tables(spark, output_dir, "stream_upsert_books", CATALOGUE, QUARANTINE)
+    store = job_tables(spark, output_dir, "stream_upsert_books", STREAMED_CATALOGUE, QUARANTINE)
 
     def apply(lines: DataFrame) -> None:
-        ordered = in_arrival_order(lines, start=store.next_batch() * _LINES_PER_BATCH + 1)
-        with cached(deliveries.judge_book_lines(ordered)) as judged:
-            newer = store.improvements(CATALOGUE, deliveries.latest_book_versions(judged), deliveries.line_precedence())
-            store.commit({CATALOGUE: newer, QUARANTINE: deliveries.rejected(judged)})
+        with in_arrival_order(lines, start=store.next_batch() * _LINES_PER_BATCH + 1) as ordered:
+            judged = scratch_table(deliveries.judge_book_lines(ordered))
+        books = deliveries.latest_book_versions(judged)
+        store.commit({STREAMED_CATALOGUE: books, QUARANTINE: deliveries.rejected(judged)})
 
     run_stream(stream_lines(spark, pace.reader(spark), input_dir, "book_lines"), store, apply, pace)
-    return store.read(CATALOGUE).select("book_id", "line_id", "title", *BOOK_FIGURES)
+    return store.read(STREAMED_CATALOGUE).select("book_id", "line_id", "title", *BOOK_FIGURES)

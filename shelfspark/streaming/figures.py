@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.frames import cached
+from shelfspark.frames import scratch_table
 from shelfspark.functions.dates import review_instant, utc_day, utc_month
 from shelfspark.functions.keys import review_key
 from shelfspark.operators import analytics, cleaning, factors
@@ -33,27 +33,27 @@ def stream_book_stats(
     """
     books = read_books(spark, input_dir)
     store = job_tables(spark, output_dir, "stream_book_stats", DISPUTED_RATINGS, BOOK_TOTALS)
-    # In a stream the current time is that of the batch, and stays the same when the batch is replayed.
-    reviews = _review_stream(spark, input_dir, pace).withColumn("batch_time", F.current_timestamp())
-    histories = reviews.groupBy(review_key().alias("review_key"), "book_id").agg(
-        F.min("rating").alias("rating"),
-        F.min_by("rating", "batch_time").alias("first_rating"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        (F.min("rating") < F.max("rating")).alias("is_disputed"),
-    )
+    review = ["review_key", "book_id", "date_added"]
+    reviews = _review_stream(spark, input_dir, pace).withColumn("review_key", review_key()).select(*review, "rating")
+    rating, ever = F.col("rating"), F.col("ever")
+    measures = {"copies": F.count(rating), "total": F.sum(rating), "lowest": F.min(rating), "highest": F.max(rating)}
+    summary = F.struct(*(measure.alias(name) for name, measure in measures.items()))
 
-    def apply(touched: DataFrame) -> None:
-        disputed = touched.where("is_disputed")
-        stored = store.lookup(DISPUTED_RATINGS, disputed.select("review_key"))
-        counted = F.when(F.col("is_new"), 0).otherwise(F.coalesce("stored_rating", "first_rating"))
-        increments = (
-            touched.join(stored.select("review_key", F.col("rating").alias("stored_rating")), "review_key", "left")
-            .groupBy("book_id")
-            .agg(F.count_if("is_new").alias("review_count"), F.sum(F.col("rating") - counted).alias("rating_sum"))
+    def apply(batch: DataFrame) -> None:
+        # A review's history, less its copies in this batch, tells whether and how it has been counted so far.
+        touched = scratch_table(batch.groupBy(review).agg(F.max(ever).alias("ever"), summary.alias("now")))
+        earlier_copies = ever["copies"] - F.col("now.copies")
+        earlier_rating = F.try_divide(ever["total"] - F.col("now.total"), earlier_copies)
+        disputed = touched.where(ever["lowest"] < ever["highest"]).withColumn("rating", ever["lowest"])
+        stored = store.lookup(DISPUTED_RATINGS, disputed, "review_key").select("review_key", "rating")
+        increments = touched.join(stored, "review_key", "left").groupBy("book_id").agg(
+            F.count_if(earlier_copies == 0).alias("review_count"),
+            F.sum(ever["lowest"] - F.coalesce(rating, earlier_rating, F.lit(0))).alias("rating_sum"),
         )
-        store.commit({DISPUTED_RATINGS: disputed, BOOK_TOTALS: store.plus(BOOK_TOTALS, increments)})
+        store.commit({DISPUTED_RATINGS: disputed, BOOK_TOTALS: increments})
 
-    run_stream(histories, store, apply, pace)
+    histories = reviews.groupBy(review).agg(summary.alias("ever"))
+    run_stream(histories.unionByName(reviews, allowMissingColumns=True), store, apply, pace)
     return analytics.listed_book_figures(store.read(BOOK_TOTALS), books)
 
 
@@ -72,7 +72,7 @@ def stream_daily_activity(
     def apply(new: DataFrame) -> None:
         increments = new.where(~undated).groupBy("day").agg(F.count("*").alias("review_count"))
         set_aside = new.where(undated).select("review.*")
-        store.commit({DAILY_COUNTS: store.plus(DAILY_COUNTS, increments), UNDATED_REVIEWS: set_aside})
+        store.commit({DAILY_COUNTS: increments, UNDATED_REVIEWS: set_aside})
 
     run_stream(first_arrivals(reviews, "review_key"), store, apply, pace)
     return store.read(DAILY_COUNTS).drop("batch")
@@ -94,9 +94,7 @@ def stream_model_error(
 
     def apply(batch: DataFrame) -> None:
         predicted = factors.predict(batch.dropna(subset="month"), model, keep_unknown=True)
-        increments = predicted.groupBy("month").agg(*factors.error_sums())
-        with cached(increments):
-            store.commit({MONTHLY_ERROR: store.plus(MONTHLY_ERROR, increments)})
+        store.commit({MONTHLY_ERROR: predicted.groupBy("month").agg(*factors.error_sums())})
 
     run_stream(ratings, store, apply, pace)
     return store.read(MONTHLY_ERROR).select("month", "rating_count", "scored_count", factors.rmse())

@@ -37,7 +37,8 @@ def stream_answer_requests(
     def apply(new: DataFrame) -> None:
         # A reader's list is computed once per batch, however many of its requests are theirs.
         lists = recommending.best_books(recommending.among(model.users, new), index, count)
-        store.commit({ANSWERS: join_dimension(new, lists, "user_id")})
+        # Spark doesn't foresee how many rows a search returns, so they are stored before they may be broadcast.
+        store.commit({ANSWERS: join_dimension(new, scratch_table(lists), "user_id")})
 
     run_stream(first_arrivals(requests.dropna(), "request_id"), store, apply, pace)
     return store.read(ANSWERS).drop("batch")
@@ -65,7 +66,7 @@ def stream_new_user_recommendations(
         return rows.groupBy("profile_id").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
 
     def apply(arrived: DataFrame) -> None:
-        stored = store.lookup(PROFILE_LISTS, arrived.select("profile_id").distinct())
+        stored = store.lookup(PROFILE_LISTS, arrived.select("profile_id").distinct(), "profile_id")
         picks = arrived.unionByName(stored.select("profile_id", F.inline("picks")))
         with cached(profiles.accepted_picks(picks)) as accepted:
             tastes = profiles.taste_queries(profiles.resolve_picks(accepted, titles), rank)

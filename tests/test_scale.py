@@ -9,10 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.catalog import COMMANDS, specification
-from shelfspark.operators import lookups
+from shelfspark.jobs.updates import merge_reviews
 from shelfspark.operators.ordering import numbered, with_running_total
 from shelfspark.operators.skew import HotKeys, join_dimension
-from tests.support import assert_same_rows, rows_of, run_sql, session_with
+from shelfspark.sources.json_lines import in_arrival_order, read_lines
+from shelfspark.sources.stored_tables import REVIEWS
+from shelfspark.sources.table_set import job_tables
+from tests.odd_tables import DATES
+from tests.support import assert_same_rows, rows_of, run_sql, session_with, write_files
 
 IN_MANY_TASKS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -68,14 +72,20 @@ def test_hot_keys_of_several_columns_are_told_apart(facts):
     assert not hot.exist("even")
 
 
-def test_a_lookup_drops_nearly_all_other_rows_before_its_shuffle(wide_spark, monkeypatch):
-    monkeypatch.setattr(lookups, "_FILTER_WORDS", 210)
-    rows = wide_spark.range(100_000).select((F.col("id") % 300).alias("user"), F.expr("string(id div 300) AS book"))
-    keys = wide_spark.createDataFrame(rows.toArrow()[::100])
-    found = lookups.rows_with_keys(rows, keys)
-    assert re.findall(r"^\(\d+\) (\w+Join)", plan_of(found), re.MULTILINE) == ["BroadcastHashJoin", "SortMergeJoin"]
-    assert_same_rows(found, keys)
-    assert lookups.possible_matches(rows, keys).count() < 1000 + 0.02 * 100_000
+def test_a_lookup_reads_only_the_months_of_the_delivery(spark, odd_dir, tmp_path):
+    merge_reviews(spark, odd_dir, str(tmp_path))
+    store = job_tables(spark, str(tmp_path), "merge_reviews")
+    delivery = spark.createDataFrame(store.read(REVIEWS).where(F.col("date_added") == DATES[0]).toArrow())
+    found = store.lookup(REVIEWS, delivery, "review_key")
+    assert columns_of("Scan parquet", "PartitionFilters", plan_of(found)).count("= 2014-03") == len(store.runs(REVIEWS))
+    assert rows_of(found) == rows_of(delivery) != []
+
+
+def test_lines_of_files_are_numbered_without_shuffling_or_storing_their_text(spark, tmp_path):
+    lines = read_lines(spark, write_files(tmp_path, {"lines/a.json": "1\n2\n", "lines/b.json": "3"}), "lines")
+    with in_arrival_order(lines) as ordered:
+        assert not re.search(r"\) (Exchange|Sort|InMemory|Scan ExistingRDD)", plan_of(ordered))
+        assert rows_of(ordered.select("line_id", "line")) == [(1, "1"), (2, "2"), (3, "3")]
 
 
 def test_numbering_and_running_totals_go_on_across_partitions(wide_spark):

@@ -1,5 +1,6 @@
 """Markers, tables that change, the saved model and the shared folder."""
 
+import math
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,11 +12,12 @@ from shelfspark.errors import InputError
 from shelfspark.frames import scratch_table, small_table
 from shelfspark.operators.factors import FactorModel
 from shelfspark.sources.model_store import load_model, save_model
-from shelfspark.sources.table_set import Table, TableSet
+from shelfspark.sources.stored_tables import summed_per
+from shelfspark.sources.table_set import Table, TableSet, runs_to_keep
 from shelfspark.storage import Marker
 from tests.support import assert_same_rows, rows_of
 
-COUNTS = Table("counts", "name string, count bigint", key=("name",))
+COUNTS = Table("counts", "name string, count bigint", summed_per("name"))
 LOG = Table("log", "name string, count bigint")
 
 
@@ -35,16 +37,26 @@ def test_a_marker_holds_its_last_value(spark, tmp_path, monkeypatch):
 
 
 def test_upserts_and_appends_last_across_compactions(spark, tmp_path):
-    store, counts, log = TableSet(spark, str(tmp_path), COUNTS, LOG, compact_every=3), {}, []
+    store, counts, log = TableSet(spark, str(tmp_path), COUNTS, LOG), {}, []
     for batch in range(8):
         added = [("always", 1), (f"name {batch % 5}", batch)]
         increments = small_table(spark, added, COUNTS.columns)
-        store.commit({COUNTS: store.plus(COUNTS, increments), LOG: increments})
+        store.commit({COUNTS: increments, LOG: increments})
         counts |= {name: counts.get(name, 0) + count for name, count in added}
         log += [(*row, batch) for row in added]
         assert dict(rows_of(store.read(COUNTS).drop("batch"))) == counts
     assert_same_rows(store.read(LOG), log)
-    assert len(list((tmp_path / "counts").iterdir())) == 6
+    assert all(len(store.runs(table)) <= 4 for table in (COUNTS, LOG))
+
+
+@pytest.mark.parametrize("batches", [100, 10_000])
+def test_runs_stay_few_and_a_large_table_is_not_rewritten_for_small_batches(batches):
+    sizes, written, most_runs = [10**9], 0, 0
+    for _ in range(batches):
+        kept = runs_to_keep(sizes)
+        sizes[kept:] = [sum(sizes[kept:]) + 1]
+        written, most_runs = written + sizes[-1], max(most_runs, len(sizes))
+    assert most_runs <= math.log2(batches) + 3 and written <= batches * math.log2(batches)
 
 
 def test_a_failed_commit_shows_nothing_and_can_be_repeated(spark, tmp_path):

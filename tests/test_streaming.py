@@ -95,8 +95,8 @@ def test_each_review_is_ingested_once_and_other_lines_are_quarantined(spark, odd
 def test_a_rating_can_be_lowered_again_and_again(spark, tmp_path):
     books = [{"book_id": "1", "title": "T"}]
     source = write_inputs(tmp_path / "in", raw_books=books, raw_reviews=[review("b", "1", "5")])
-    for rating, mean in [("4", 4.5), ("3", 4.0), ("5", 4.0), ("1", 3.0)]:
-        write_inputs(source, raw_reviews=[review("a", "1", rating)])
+    for ratings, mean in [("44", 4.5), ("4", 4.5), ("53", 4.0), ("5", 4.0), ("1", 3.0)]:
+        write_inputs(source, raw_reviews=[review("a", "1", rating) for rating in ratings])
         assert rows_of(stream_book_stats(spark, source, f"{tmp_path}/out")) == [("1", 2, mean)]
     assert job_tables(spark, f"{tmp_path}/out", "stream_book_stats").read(DISPUTED_RATINGS).count() == 1
 
