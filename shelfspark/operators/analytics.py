@@ -170,13 +170,20 @@ def popularity_rating_correlation(reviewed: DataFrame) -> DataFrame:
     for axis in ("x", "y"):
         ranks = ranked.where(F.col("axis") == axis)
         points = points.join(ranks.select(F.col("value").alias(axis), middle_rank.alias(f"{axis}_rank")), axis)
-    return points.agg(
+    return _centred(checkpoint(points), ["x", "y", "x_rank", "y_rank"], "books").agg(
         F.coalesce(F.sum("books"), F.lit(0)).alias("book_count"),
         _weighted_correlation("x", "y", "books").alias("pearson"),
         _weighted_correlation("x_rank", "y_rank", "books").alias("spearman"),
     )
 
 
+def _centred(rows: DataFrame, columns: list[str], weight: str) -> DataFrame:
+    """Each of ``columns`` less its weighted mean, so that products of nearly equal values don't cancel."""
+    means = rows.agg(F.struct(*((F.sum(F.col(name) * F.col(weight)) / F.sum(weight)).alias(name) for name in columns)))
+    centred = {name: F.col(name) - F.col("_means")[name] for name in columns}
+    return rows.withColumn("_means", means.scalar()).withColumns(centred).drop("_means")
+
+
 def _weighted_correlation(first: str, second: str, weight: str) -> Column:
     def mean(value: Column) -> Column:
         return F.sum(value * F.col(weight)) / F.sum(weight)

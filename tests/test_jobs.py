@@ -93,6 +93,12 @@ def test_the_stored_analytics_equal_the_queries_of_their_names(spark, odd_dir, t
     assert_same_rows(stored("clean_counts"), ask(odd_dir, counts))
 
 
+def test_mean_ratings_that_differ_minutely_still_correlate(spark):
+    rows = [(count, count * (4 + count * 1e-8)) for count in range(1, 6)]
+    reviewed = spark.createDataFrame(rows, "review_count long, rating_sum double")
+    assert_same_rows(analytics.popularity_rating_correlation(reviewed), [(5, 1.0, 1.0)])
+
+
 def test_all_stages_from_raw_records_to_recommendations_with_a_stop_in_between(spark, sample_dir, tmp_path):
     work = str(tmp_path)
     with pytest.raises(InputError, match="train needs the stage clean"):
@@ -116,6 +122,8 @@ def test_all_stages_from_raw_records_to_recommendations_with_a_stop_in_between(s
     metrics = read_table(spark, work, "model_metrics").first()
     assert metrics.rmse < 0.85 * metrics.baseline_rmse
     assert all(has_table(spark, work, name) for name in ANALYTICS_TABLES)
+    for_all = end_to_end.end_to_end_job(spark, sample_dir, work, readers="all")
+    assert {row.user_id for row in for_all.collect()} == users.keys()
 
 
 @pytest.mark.parametrize("session", ["spark", "spread_spark"])
@@ -156,10 +164,11 @@ def test_applying_a_delivery_twice_changes_nothing(spark, odd_dir, tmp_path, job
     assert apply() == apply()
 
 
-def test_a_refresh_reads_only_new_files_and_the_earliest_line_wins(spark, tmp_path):
+@pytest.mark.parametrize("most_files", [1, 100])
+def test_a_refresh_reads_only_new_files_and_the_earliest_line_wins(spark, tmp_path, most_files):
     def deliver(**files):
         write_files(source, {f"review_lines/{name}.json": json_lines(*lines) for name, lines in files.items()})
-        return rows_of(updates.incremental_refresh_job(spark, source, str(tmp_path / "out")))
+        return rows_of(updates.incremental_refresh_job(spark, source, f"{tmp_path}/out", files_per_batch=most_files))
 
     books, stored = [{"book_id": "1", "title": "T"}], [review("a", "1", "5")]
     source = write_inputs(tmp_path / "in", raw_books=books, raw_reviews=stored)
