@@ -12,6 +12,7 @@ from shelfspark.jobs import (
     dashboard,
     dictionaries,
     end_to_end,
+    evaluation,
     exchange,
     ingest,
     recommendations,
@@ -27,7 +28,7 @@ from shelfspark.streaming import deliveries, figures, serving
 _MODULES = (
     *(quality, books, reviews, ratings, new_readers, serving_plans),
     *(ingest, dashboard, training, recommendations, end_to_end),
-    *(dictionaries, upkeep, updates, exchange, review_tables),
+    *(dictionaries, upkeep, evaluation, updates, exchange, review_tables),
     *(deliveries, figures, serving),
 )
 

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.frames import labelled_union
 from shelfspark.operators import cleaning
 from shelfspark.operators.cleaning import REVIEW_COLUMNS
-from shelfspark.operators.factors import FactorModel, trained
-from shelfspark.schemas import FACTORS
-from shelfspark.sources.csv_files import parse_csv_archive, read_csv, write_csv
-from shelfspark.sources.inputs import read_reviews
-from shelfspark.sources.model_store import load_book_factors, save_model
+from shelfspark.operators.factors import trained
+from shelfspark.operators.indexing import with_book_details
+from shelfspark.sources import mllib_files
+from shelfspark.sources.csv_files import exported, parse_csv_archive, read_csv
+from shelfspark.sources.inputs import read_books, read_reviews
+from shelfspark.sources.model_store import load_book_factors, save_models
 from shelfspark.sources.tables import read_table, write_table
 from shelfspark.storage import exists, output_folder
 
@@ -38,43 +37,51 @@ def export_reviews_csv(spark: SparkSession, input_dir: str, output_dir: str | No
 
     Text survives unchanged, line breaks included, except that CSV can't tell empty text from null.
     """
-    path = f"{output_folder(spark, output_dir)}/reviews_csv"
-    write_csv(read_reviews(spark, input_dir).select(*REVIEW_COLUMNS), path)
-    return cleaning.type_reviews(read_csv(spark, path, REVIEW_COLUMNS)).drop("file_name")
+    reviews = read_reviews(spark, input_dir).select(*REVIEW_COLUMNS)
+    return exported(reviews, f"{output_folder(spark, output_dir)}/reviews_csv")
+
+
+def export_books_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the clean books to the folder ``books_csv``, and return what reading it back gives.
+
+    Numbers and text survive unchanged, line breaks included, except that CSV can't tell empty text from null.
+    """
+    books = read_books(spark, input_dir).drop("author_list", "genres", "raw_figures")
+    return exported(books, f"{output_folder(spark, output_dir)}/books_csv")
 
 
 def export_book_factors(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the model's book vectors as text to ``book_factors_csv``, and return them parsed again, losslessly."""
-    path = f"{output_folder(spark, output_dir)}/book_factors_csv"
-    books = trained(load_book_factors(spark, input_dir))
-    write_csv(books.select("book_index", "features"), path)
-    return read_csv(spark, path, ("book_index", "features")).select(
-        F.col("book_index").cast("bigint"), F.from_json("features", FACTORS).alias("features")
-    )
-
-
-def import_mllib_model(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    als: str = "als",
-    user_indexer: str = "user_indexer",
-    book_indexer: str = "book_indexer",
+    return _exported_factors(load_book_factors(spark, input_dir), output_folder(spark, output_dir))
+
+
+def export_served_index_map(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Turn a saved MLlib ``ALSModel`` and its two ``StringIndexerModel`` into a model in the subfolder ``model``.
+    """Export the model's own numbering of the books, with their details, to ``book_index_map_csv`` beside its vectors.
 
-    The options name their subfolders of the input. The result counts each side's ids, and those with a vector.
+    Both exports come from one reading of the model, so they belong together. The result is both as read back.
     """
-    fitted = ALSModel.load(f"{input_dir}/{als}")
-
-    def side(kind: str, indexer: str, vectors: DataFrame) -> DataFrame:
-        labels = spark.read.parquet(f"{input_dir}/{indexer}/data")
-        ids = labels.select(F.posexplode(F.col("labelsArray")[0]).alias("id", f"{kind}_id"))
-        index = F.col("id").cast("bigint").alias(f"{kind}_index")
-        return ids.join(vectors, "id", "left").select(index, f"{kind}_id", "features")
-
-    users, books = side("user", user_indexer, fitted.userFactors), side("book", book_indexer, fitted.itemFactors)
-    model = save_model(FactorModel(users, books, fitted.rank), f"{output_folder(spark, output_dir)}/model")
-    counts = F.count("*").alias("id_count"), F.count("features").alias("trained_count")
-    return labelled_union("kind", {"user": model.users.agg(*counts), "book": model.books.agg(*counts)})
+    output_dir, served_books = output_folder(spark, output_dir), load_book_factors(spark, model_dir or input_dir)
+    detailed = with_book_details(served_books.select("book_id", "book_index"), read_books(spark, input_dir))
+    index_map = exported(detailed, f"{output_dir}/book_index_map_csv")
+    vectors = _exported_factors(served_books, output_dir).select("book_index", F.lit(True).alias("has_features"))
+    joined = index_map.join(vectors, "book_index", "left").fillna(False, "has_features")
+    return joined.select(*index_map.columns, "has_features")
+
+
+def import_mllib_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take over rating models that were saved with MLlib, so that they can be served without retraining.
+
+    Each subfolder of the input, or of its archive ``saved_model_files``, is a model with ``als_model``,
+    ``user_indexer_model`` and ``book_indexer_model``. It keeps its own numbering, and is stored as
+    ``imported_models/model=NAME``, which ``model_dir`` can name. The result is all ids and vectors as read back.
+    """
+    files = mllib_files.read_model_files(spark, input_dir)
+    mllib_files.require_whole_models(files)
+    entries = mllib_files.model_entries(files)
+    return save_models(entries, f"{output_folder(spark, output_dir)}/imported_models")
+
+
+def _exported_factors(served_books: DataFrame, output_dir: str) -> DataFrame:
+    return exported(trained(served_books).select("book_index", "features"), f"{output_dir}/book_factors_csv")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,19 @@ def predict(rows: DataFrame, model: FactorModel, keep_unknown: bool = False, hot
     return joined.select(*rows.columns, dot("_user", "_book", model.rank).alias("prediction"))
 
 
+def predict_by_each(rows: DataFrame, models: Mapping[str, FactorModel]) -> DataFrame:
+    """Add each model's prediction under its name; null where it can't score a row."""
+    hot = HotKeys(rows, "user_id", "book_id")
+    for name, model in models.items():
+        rows = predict(rows, model, keep_unknown=True, hot=hot).withColumnRenamed("prediction", name)
+    return rows
+
+
+def error_of(prediction: Column) -> Column:
+    """Aggregate: the root of the mean squared error over the rows that have a ``prediction``; null if none has."""
+    return F.sqrt(F.avg((F.col("rating") - prediction) ** 2))
+
+
 def predict_held_out(split: DataFrame, model: FactorModel) -> DataFrame:
     """Add a ``prediction`` to the test rows that the model can score, and null to all other rows."""
     is_test = F.col("split") == "test"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.vectors import divided, vector_sum
 from shelfspark.operators.cleaning import HIGHEST_RATING, LOWEST_RATING, catalogue
 from shelfspark.operators.ordering import first_per_key, numbered, top_rows_per_key
-from shelfspark.operators.skew import join_dimension
+from shelfspark.operators.skew import HotKeys, join_dimension
 
 MOST_PICKS = 5
 NEW_READER_LIST_LENGTH = 5
@@ -64,12 +64,12 @@ def title_catalog(served_books: DataFrame, books: DataFrame) -> DataFrame:
     return titles.select("title", "position", "book_index", "book_id", "edition_count")
 
 
-def resolve_picks(accepted: DataFrame, titles: DataFrame) -> DataFrame:
+def resolve_picks(accepted: DataFrame, titles: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The accepted picks whose title is among the ``title_books``, with the book that it stands for."""
-    return join_dimension(accepted, titles.drop("edition_count"), "title")
+    return join_dimension(accepted, titles.drop("edition_count"), "title", hot=hot)
 
 
-def taste_vectors(resolved: DataFrame, rank: int, item_id: str = "book_index") -> DataFrame:
+def taste_vectors(resolved: DataFrame, rank: int) -> DataFrame:
     """Per profile, the rating-weighted mean ``vector`` of its picks' features, with all picks ``excluded``.
 
     A profile none of whose picks has features gets no row.
@@ -79,15 +79,15 @@ def taste_vectors(resolved: DataFrame, rank: int, item_id: str = "book_index") -
         vector_sum("features", rank, weight="rating").alias("total"),
         F.sum(weight).alias("weight_sum"),
         F.count(weight).cast("int").alias("book_count"),
-        F.collect_list(item_id).alias("excluded"),
+        F.collect_list("book_index").alias("excluded"),
     )
     mean = divided("total", F.greatest("weight_sum", F.lit(1.0))).alias("vector")
     return sums.where(F.col("book_count") > 0).select("profile_id", mean, "weight_sum", "book_count", "excluded")
 
 
-def taste_queries(resolved: DataFrame, rank: int, item_id: str = "book_index") -> DataFrame:
+def taste_queries(resolved: DataFrame, rank: int) -> DataFrame:
     """The ``taste_vectors`` as the queries of a vector search."""
-    return taste_vectors(resolved, rank, item_id).select("profile_id", "vector", "excluded")
+    return taste_vectors(resolved, rank).select("profile_id", "vector", "excluded")
 
 
 def unserved_profiles(picks: DataFrame, accepted: DataFrame, resolved: DataFrame, lists: DataFrame) -> DataFrame:

@@ -4,24 +4,22 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.errors import InputError
 from shelfspark.frames import scratch_table
 from shelfspark.functions.vectors import unit, vector_sum
 from shelfspark.operators.cleaning import author_ids, catalogue
 from shelfspark.operators.factors import FactorModel, rank_of, trained
 from shelfspark.operators.indexing import BOOK_DETAILS, rating_counts, with_book_details
-from shelfspark.operators.skew import join_dimension
+from shelfspark.operators.skew import HotKeys, join_dimension
 from shelfspark.operators.vector_search import VectorIndex, index_vectors
 
 LIST_LENGTH = 10
 # A reader likes a book that they gave at least this rating.
 LIKED_RATING = 4
 
-_SLACKS = (0.0, 0.025, 0.05, 0.1, 0.15, 0.25)
-_PROBE_USERS = 2000
-
 
 def as_vectors(side: DataFrame) -> DataFrame:
     """The trained rows of a model's side, as items or queries of a vector search."""
@@ -72,6 +70,14 @@ def indexed_pairs(rows: DataFrame, index: VectorIndex) -> DataFrame:
     return join_dimension(pairs, items, "book_id").select("user_id", index.item_id).distinct()
 
 
+def liked_pairs(ratings: DataFrame, users: DataFrame, books: DataFrame) -> DataFrame:
+    """The distinct (user_id, book_id) in which one of ``users`` likes one of ``books``."""
+    liked, hot = ratings.where(F.col("rating") >= LIKED_RATING), HotKeys(ratings, "user_id", "book_id")
+    for key, known in (("user_id", users), ("book_id", books)):
+        liked = join_dimension(liked.select("user_id", "book_id"), known.select(key), key, "left_semi", hot)
+    return liked.select("user_id", "book_id").distinct()
+
+
 def unseen_books(model: FactorModel, reviews: DataFrame, count: int) -> DataFrame:
     """Each user's best books among those that they have no review of, whatever its rating."""
     index = index_books(model.books)
@@ -79,30 +85,12 @@ def unseen_books(model: FactorModel, reviews: DataFrame, count: int) -> DataFram
     return lists.select("user_id", "rank", "book_id", "predicted_rating")
 
 
-def nearly_best_books(model: FactorModel, count: int, recall: float) -> DataFrame:
-    """``best_books``, skipping as much of the catalogue as leaves the share ``recall`` of the entries right."""
-    index = index_books(model.books)
-    users = trained(model.users).drop("user_index")
-    slack = greatest_slack(users, index, count, recall)
-    lists = best_books(users.withColumn("slack", F.lit(slack)), index, count)
-    return lists.select("user_id", "rank", "book_id", "predicted_rating")
-
-
-def greatest_slack(users: DataFrame, index: VectorIndex, count: int, recall: float) -> float:
-    """The greatest slack at which a fixed sample of users still reaches ``recall`` against exact lists."""
-    probes = as_vectors(users).orderBy(F.xxhash64("user_id"), "user_id").limit(_PROBE_USERS)
-    trials = probes.withColumn("slack", F.explode(F.lit(list(_SLACKS)))).withColumns(
-        {"tried": F.col("slack"), "trial": F.concat_ws(":", "slack", "user_id")}
-    )
-    true_bar = F.min(F.when(F.col("tried") == 0, F.col("score"))).over(Window.partitionBy("user_id"))
-    recalls = (
-        index.search(trials, "trial", count)
-        .withColumn("right", (F.col("score") >= true_bar).cast("int"))
-        .groupBy("tried")
-        .agg(F.avg("right"))
-        .collect()
-    )
-    return max((slack for slack, reached in recalls if reached >= recall), default=0.0)
+def nearly_best_books(model: FactorModel, count: int, slack: float) -> DataFrame:
+    """``best_books``, skipping the parts of the catalogue that can't improve a list by the share ``slack``."""
+    if not 0 <= slack < 1:
+        raise InputError(f"The slack must be at least 0 and below 1, not {slack}.")
+    users = model.users.drop("user_index").withColumn("slack", F.lit(float(slack)))
+    return best_books(users, index_books(model.books), count).select("user_id", "rank", "book_id", "predicted_rating")
 
 
 def exposure(model: FactorModel, ratings: DataFrame, count: int) -> DataFrame:

@@ -1,12 +1,15 @@
 """Finding the title that a reader meant, without comparing what they typed with every title.
 
-Both sides are spelt out in all their forms with a gap for one character. Two texts that share a form differ by at
-most one typing error, so an equi-join on the forms finds exactly those.
+Both sides are taken in all their *forms*: whole, and with a gap for one character. Texts that share a form differ by
+at most one typing error, so an equi-join on the forms finds them. A form is never spelt out. Its hash is the exclusive
+or of one hash per character and place, so running totals give those of all forms in time linear in the text's length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.frames import scratch_table
@@ -14,8 +17,8 @@ from shelfspark.functions.keys import digest
 from shelfspark.operators.ordering import first_per_key
 from shelfspark.operators.skew import join_dimension
 
-# No folded title holds a control character.
-_GAP = "\x00"
+# No folded title holds a control character. The end mark lets a gap stand after the last character too.
+_GAP, _END = "\x00", "\x01"
 
 
 def _folded(title: str) -> Column:
@@ -23,46 +26,75 @@ def _folded(title: str) -> Column:
     return F.lower(F.trim(F.regexp_replace(title, r"[\x00-\x20]+", " ")))
 
 
-def _cuts(rows: DataFrame, title: str) -> DataFrame:
-    """Each row once per way to cut its folded title into a ``head`` and a ``tail``."""
-    text, place = F.col("_text"), F.col("_place")
-    places = rows.withColumn("_text", _folded(title)).withColumn(
-        "_place", F.explode(F.sequence(F.lit(0), F.length(text)))
-    )
-    return places.select(*rows.columns, F.left(text, place).alias("head"), F.substr(text, place + 1).alias("tail"))
+def _at(character: str | Column, shift: int = 0) -> Column:
+    """The hash of a character at this row's place, or so many places further on."""
+    return F.xxhash64(F.col("place") + shift, character)
 
 
-def closest_titles(typed: DataFrame, titles: DataFrame) -> DataFrame:
-    """For each distinct ``typed_title``, the ``book_index`` of the closest of ``titles`` and the ``edits`` to it.
+def _together(*hashes: str | Column) -> Column:
+    columns = (F.col(value) if isinstance(value, str) else value for value in hashes)
+    return reduce(lambda left, right: left.bitwiseXOR(right), columns)
 
-    Case and white space are free, and at most one character may be missing, extra or wrong; other typed titles get
-    no row. Among equally close titles the lowest index wins, which is the most rated book.
-    """
-    head, tail, gap = F.col("head"), F.col("tail"), F.lit(_GAP)
-    rest, at_end = F.substr(tail, F.lit(2)), tail == ""
-    known = (
-        _cuts(titles.select("title", "book_index"), "title")
-        .groupBy(digest(F.when(at_end, head).otherwise(F.concat(head, gap, rest))).alias("form"))
-        .agg(F.min("book_index").alias("book_index"))
+
+def _characters(rows: DataFrame, key: str, title: str) -> DataFrame:
+    """A row per character, with the hashes of all ``before`` it, and of all ``after`` it also if moved by one place."""
+    characters = F.posexplode(F.split(F.concat(_folded(title), F.lit(_END)), "")).alias("place", "character")
+    so_far = Window.partitionBy(key).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def after(shift: int) -> Column:
+        return _together(*(F.bit_xor(_at("character", shift)).over(window) for window in (whole, so_far)))
+
+    return rows.select(key, characters).withColumns(
+        {
+            "before": _together(F.bit_xor(_at("character")).over(so_far), _at("character")),
+            "after": after(0),
+            "after_closed_up": after(-1),
+            "after_moved_on": after(1),
+            "next": F.lead("character").over(Window.partitionBy(key).orderBy("place")),
+        }
     )
 
-    def guess(form: Column, edits: Column) -> Column:
-        return F.struct(digest(form).alias("form"), edits.alias("edits"))
 
-    missing, wrong = (guess(F.concat(head, gap, end), F.lit(1)) for end in (tail, rest))
-    extra_or_none = guess(F.concat(head, rest), (~at_end).cast("int"))
-    guesses = _cuts(typed, "typed_title").select("typed_title", F.inline(F.array(missing, wrong, extra_or_none)))
+def closest_titles(typed: DataFrame, titles: DataFrame) -> DataFrame:
+    """For each distinct ``typed_title``, by its ``typed_key``, the ``edits`` to the closest title and its book_index.
+
+    Case and white space are free. At most one character may be missing, extra or wrong, or two neighbours swapped;
+    other typed titles get no row. Among equally close titles the lowest index wins, which is the most rated book.
+    """
+    at_end, gap = F.col("character") == _END, _at(F.lit(_GAP))
+    whole_or_with_gap = _together("before", F.when(at_end, _at("character")).otherwise(gap), "after")
+    known = _characters(titles, "book_index", "title").groupBy(whole_or_with_gap.alias("form"))
+
+    neighbours = (_at("next", 1), _at("next"), _at("character", 1))
+    forms = {
+        "wrong": whole_or_with_gap,
+        "missing": _together("before", gap, _at("character", 1), "after_moved_on"),
+        "extra": F.when(~at_end, _together("before", "after_closed_up")),
+        "swapped": F.when(~at_end, _together("before", "after", *neighbours)),
+    }
+    guess = F.explode(F.map_from_arrays(F.lit(list(forms)), F.array(*forms.values()))).alias("error", "form")
+    edits = (~at_end | (F.col("error") != "wrong")).cast("int").alias("edits")
+    guesses = _characters(typed, "typed_key", "typed_title").select("*", guess).select("typed_key", "form", edits)
     # Spark doesn't foresee how many forms a title has, and would broadcast far too much if they weren't stored.
-    matches = join_dimension(scratch_table(guesses), scratch_table(known), "form")
+    known = scratch_table(known.agg(F.min("book_index").alias("book_index")))
     best = ["edits", "book_index"]
-    return first_per_key(matches, ["typed_title"], best, best)
+    return first_per_key(join_dimension(scratch_table(guesses.dropna()), known, "form"), ["typed_key"], best, best)
 
 
-def suggest_titles(picks: DataFrame, titles: DataFrame) -> DataFrame:
-    """The picked titles that aren't among ``titles``, how often each was picked, and the closest title, if any."""
-    counts = picks.groupBy("title").agg(F.count("*").alias("pick_count"))
-    unknown = scratch_table(counts.join(titles, "title", "left_anti").withColumnRenamed("title", "typed_title"))
+def suggest_titles(picks: DataFrame, titles: DataFrame, listed: DataFrame) -> DataFrame:
+    """The picked titles that aren't among ``titles``, how often each was picked, and the closest title, if any.
+
+    The ``reason`` is 'not_in_model' if the catalogue has ``listed`` exactly that title, else 'misspelt' if there is a
+    suggestion, and else 'unknown'.
+    """
+    counts = picks.groupBy("title").agg(F.count("*").alias("pick_count")).join(titles, "title", "left_anti")
+    counts = counts.join(listed.select("title", F.lit(True).alias("is_listed")).distinct(), "title", "left")
+    keyed = counts.withColumn("typed_key", digest(F.col("title")))
+    unknown = scratch_table(keyed.withColumnRenamed("title", "typed_title"))
     offers = titles.select("book_index", F.col("title").alias("suggested_title"), "book_id")
-    closest = scratch_table(closest_titles(unknown.select("typed_title"), titles))
-    found = join_dimension(closest, offers, "book_index")
-    return unknown.join(found, "typed_title", "left").select(*unknown.columns, "suggested_title", "book_id", "edits")
+    found = join_dimension(scratch_table(closest_titles(unknown, titles)), offers, "book_index")
+    reason = F.when(F.col("is_listed"), "not_in_model").when(F.isnotnull("edits"), "misspelt").otherwise("unknown")
+    return unknown.join(found, "typed_key", "left").select(
+        "typed_title", "pick_count", "suggested_title", "book_id", "edits", reason.alias("reason")
+    )

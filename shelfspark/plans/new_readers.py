@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.frames import scratch_table
-from shelfspark.operators import content, profiles, spelling
-from shelfspark.operators.content import ContentWeights
+from shelfspark.operators import content, profiles, spelling, title_search
+from shelfspark.operators.cleaning import catalogue
+from shelfspark.operators.content import ContentSettings
 from shelfspark.operators.factors import rank_of
 from shelfspark.operators.recommending import LIST_LENGTH
+from shelfspark.operators.skew import HotKeys
 from shelfspark.sources.inputs import read_books
 from shelfspark.sources.model_store import load_book_factors
 from shelfspark.sources.tables import read_table
@@ -17,7 +19,8 @@ from shelfspark.sources.tables import read_table
 
 def _resolved_picks(spark: SparkSession, data_dir: str, served_books: DataFrame) -> DataFrame:
     titles = scratch_table(profiles.title_books(served_books, read_books(spark, data_dir), "features"))
-    return profiles.resolve_picks(profiles.accepted_picks(read_table(spark, data_dir, "reader_profiles")), titles)
+    picks = read_table(spark, data_dir, "reader_profiles")
+    return profiles.resolve_picks(profiles.accepted_picks(picks), titles, HotKeys(picks, "title"))
 
 
 def title_catalog(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
@@ -25,6 +28,17 @@ def title_catalog(spark: SparkSession, data_dir: str, *, model_dir: str | None =
     return profiles.title_catalog(load_book_factors(spark, model_dir or data_dir), read_books(spark, data_dir))
 
 
+def search_titles(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, count: int = LIST_LENGTH
+) -> DataFrame:
+    """For everything typed into the form's title box, the first offered titles that match it, and how many do.
+
+    Every typed word must begin a word of the title, in any case and order: 'sea OLD' finds 'The Old Man and the Sea'.
+    """
+    titles = profiles.title_books(load_book_factors(spark, model_dir or data_dir), read_books(spark, data_dir))
+    return title_search.search_titles(read_table(spark, data_dir, "typed_titles"), titles, count)
+
+
 def resolve_profiles(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """The accepted picks whose title the model knows, with that title's lowest-indexed book."""
     resolved = _resolved_picks(spark, data_dir, load_book_factors(spark, model_dir or data_dir))
@@ -35,11 +49,13 @@ def resolve_profiles(spark: SparkSession, data_dir: str, *, model_dir: str | Non
 def suggest_titles(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """The picked titles that match no book, each with the title that it is one typing error away from, if any.
 
-    Recommendations ignore such picks, so this shows what the form should correct and what the catalogue lacks.
+    Recommendations ignore such picks, so this shows what the form should correct. The ``reason`` tells a title that is
+    'misspelt' from one that is listed but 'not_in_model', and from one that is 'unknown'.
     """
-    titles = profiles.title_books(load_book_factors(spark, model_dir or data_dir), read_books(spark, data_dir))
+    books = read_books(spark, data_dir)
+    titles = profiles.title_books(load_book_factors(spark, model_dir or data_dir), books)
     picks = profiles.accepted_picks(read_table(spark, data_dir, "reader_profiles"))
-    return spelling.suggest_titles(picks, scratch_table(titles))
+    return spelling.suggest_titles(picks, scratch_table(titles), catalogue(books, "title"))
 
 
 def profile_vectors(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
@@ -50,11 +66,12 @@ def profile_vectors(spark: SparkSession, data_dir: str, *, model_dir: str | None
 
 
 def content_based_recommendations(
-    spark: SparkSession, data_dir: str, *, count: int = LIST_LENGTH, weights: ContentWeights = ContentWeights()
+    spark: SparkSession, data_dir: str, *, count: int = LIST_LENGTH, settings: ContentSettings = ContentSettings()
 ) -> DataFrame:
-    """For each new reader, the works most like their picks in description, genres and authors.
+    """For each new reader, works like the picks they rated high and unlike the others: in description, genres, authors.
 
-    It needs no ratings and no model, so it also recommends books that nobody has read yet.
+    It needs no reviews and no model, so it also recommends books that nobody has read yet.
     """
-    works = scratch_table(content.describe_works(read_books(spark, data_dir)))
-    return content.content_recommendations(read_table(spark, data_dir, "reader_profiles"), works, count, weights)
+    accepted = profiles.accepted_picks(read_table(spark, data_dir, "reader_profiles"))
+    described = content.describe_books(read_books(spark, data_dir), settings)
+    return content.content_recommendations(accepted, described, count, settings)

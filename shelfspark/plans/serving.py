@@ -7,10 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.operators import content, recommending
-from shelfspark.operators.content import HybridWeights
+from shelfspark.operators import recommending
+from shelfspark.operators.hybrid import Blend, HybridWeights
 from shelfspark.operators.recommending import LIST_LENGTH
-from shelfspark.sources.inputs import read_books, read_ratings, read_reviews
+from shelfspark.operators.topics import TopicSettings
+from shelfspark.sources.inputs import read_books, read_ratings, read_reviewed_pairs, read_reviews
 from shelfspark.sources.model_store import load_book_factors, load_model
 from shelfspark.sources.tables import read_table
 
@@ -32,13 +33,14 @@ def recommend_for_selected_users(
 
 
 def approx_recommendations(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, count: int = LIST_LENGTH, recall: float = 0.96
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, count: int = LIST_LENGTH, slack: float = 0.03
 ) -> DataFrame:
     """Nearly the best books for every known reader, for catalogues where the exact search costs too much.
 
-    How much of the catalogue may be skipped is measured on a sample, so that ``recall`` of the entries are right.
+    For every reader and rank, the prediction falls short of the true list's by at most the share ``slack``. The bounds
+    by which books are skipped are generous, so at the default nearly all entries are the true ones.
     """
-    return recommending.nearly_best_books(load_model(spark, model_dir or data_dir), count, recall)
+    return recommending.nearly_best_books(load_model(spark, model_dir or data_dir), count, slack)
 
 
 def hybrid_recommendations(
@@ -48,14 +50,15 @@ def hybrid_recommendations(
     model_dir: str | None = None,
     count: int = LIST_LENGTH,
     weights: HybridWeights = HybridWeights(),
+    settings: TopicSettings = TopicSettings(),
 ) -> DataFrame:
-    """For every reader, the best unrated books by a blend of the model, descriptions and popularity.
+    """For every reader, the best books that they haven't reviewed, by a blend of model, descriptions and popularity.
 
     Unlike the model alone, it serves readers and reaches books that were added after training.
     """
     model = load_model(spark, model_dir or data_dir)
-    books, reviews = read_books(spark, data_dir), read_reviews(spark, data_dir)
-    return content.hybrid_recommendations(books, reviews, model, count, weights)
+    blend = Blend(read_books(spark, data_dir), read_reviews(spark, data_dir), model, settings)
+    return blend.lists(blend.readers, read_reviewed_pairs(spark, data_dir), count, weights)
 
 
 def recommendation_exposure(

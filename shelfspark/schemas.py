@@ -36,6 +36,9 @@ RAW_REVIEWS = _record(
     user_id=TEXT, book_id=TEXT, rating=TEXT, review_text=TEXT, date_added=TEXT, date_updated=TEXT
 )
 LINES = _record(line_id=LongType(), file_name=TEXT, line=TEXT)
+PICKS = _record(
+    profile_id=LongType(), pick_no=IntegerType(), title=TEXT, rating=DoubleType(), submitted_at=TimestampType()
+)
 
 TABLES = {
     "raw_books": RAW_BOOKS,
@@ -45,13 +48,10 @@ TABLES = {
     "review_csv_files": _record(file_name=TEXT, content=TEXT),
     "served_books": _record(book_index=LongType(), book_id=TEXT, features=FACTORS),
     "served_users": _record(user_index=LongType(), user_id=TEXT, features=FACTORS),
-    "reader_profiles": _record(
-        profile_id=LongType(),
-        pick_no=IntegerType(),
-        title=TEXT,
-        rating=DoubleType(),
-        submitted_at=TimestampType(),
-    ),
+    "saved_model_files": _record(file_name=TEXT, content_base64=TEXT),
+    "reader_profiles": PICKS,
+    "taste_profiles": PICKS,
+    "typed_titles": _record(entry_id=LongType(), text=TEXT),
     "user_requests": _record(request_id=LongType(), user_id=TEXT, requested_at=TimestampType()),
 }
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField
 
 _DIALECT = {
     "quote": '"',
@@ -48,6 +49,17 @@ def read_csv(spark: SparkSession, path: str, fields: tuple[str, ...]) -> DataFra
     )
 
 
+def exported(rows: DataFrame, path: str) -> DataFrame:
+    """``write_csv``, and the rows as read back in their own types."""
+    write_csv(rows, path)
+
+    def typed(field: StructField) -> Column:
+        text, is_list = F.col(field.name), isinstance(field.dataType, ArrayType)
+        return (F.from_json(text, field.dataType) if is_list else text.cast(field.dataType)).alias(field.name)
+
+    return read_csv(rows.sparkSession, path, tuple(rows.columns)).select(*map(typed, rows.schema))
+
+
 def parse_csv_archive(files: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """``read_csv`` for files that are archived in a table, as (file_name, content).
 

@@ -1,19 +1,21 @@
 """The saved model: the tables ``served_users`` and ``served_books``, each an id dictionary with its vectors.
 
 Saving alternates between two subfolders and then moves a marker, so a job that loads the model gets both
-tables of one fit even while it is being replaced. A folder may also hold the two tables directly.
+tables of one fit even while it is being replaced. A folder may also hold the two tables directly, or be one of
+those that ``save_models`` writes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark import schemas
 from shelfspark.errors import InputError
 from shelfspark.operators.factors import FactorModel, rank_of
 from shelfspark.sources.tables import has_table, read_table, table_path, write_tables
-from shelfspark.storage import Marker
+from shelfspark.storage import Marker, exists
 
-_USERS, _BOOKS = "served_users", "served_books"
+_TABLES = {"user": "served_users", "book": "served_books"}
 
 
 def _live_slot(spark: SparkSession, folder: str) -> Marker:
@@ -24,36 +26,53 @@ def save_model(model: FactorModel, folder: str) -> FactorModel:
     """Make ``model`` the folder's model, in place of any earlier one, and return it as read back."""
     live = _live_slot(model.users.sparkSession, folder)
     slot = "b" if live.read() == "a" else "a"
-    sides = {_USERS: model.users, _BOOKS: model.books}
-    stored = write_tables(sides, f"{folder}/{slot}")
+    stored = write_tables(dict(zip(_TABLES.values(), (model.users, model.books))), f"{folder}/{slot}")
     live.write(slot)
-    return FactorModel(stored[_USERS], stored[_BOOKS], model.rank)
+    return FactorModel(*stored.values(), model.rank)
 
 
-def _location(spark: SparkSession, folder: str) -> str:
-    slot = _live_slot(spark, folder).read()
-    return f"{folder}/{slot}" if slot else folder
+def save_models(entries: DataFrame, folder: str) -> DataFrame:
+    """Store any number of models in one pass, from (model, kind, id_index, id, features), and read them back.
 
-
-def model_paths(spark: SparkSession, folder: str) -> list[str]:
-    """Where the tables of the folder's model lie."""
-    return [table_path(_location(spark, folder), name) for name in (_USERS, _BOOKS)]
+    Each lies in the subfolder ``model=NAME``. They replace all models that the folder held.
+    """
+    entries.write.mode("overwrite").partitionBy("model", "kind").parquet(folder)
+    return entries.sparkSession.read.schema(entries.schema).parquet(folder).select(entries.columns)
 
 
-def _required_location(spark: SparkSession, folder: str) -> str:
-    location = _location(spark, folder)
-    if not has_table(spark, location, _BOOKS):
-        raise InputError(f"There is no saved model in {folder}. Run train_job first, or name its model folder.")
-    return location
+def model_paths(spark: SparkSession, folder: str) -> list[str]:
+    """Where the readers and the books of the folder's model lie."""
+    if _is_imported(spark, folder):
+        return [f"{folder}/kind={kind}" for kind in _TABLES]
+    return [table_path(_location(spark, folder), name) for name in _TABLES.values()]
 
 
 def load_model(spark: SparkSession, folder: str) -> FactorModel:
     """The folder's model with both id dictionaries."""
-    location = _required_location(spark, folder)
-    users, books = read_table(spark, location, _USERS), read_table(spark, location, _BOOKS)
+    users, books = _sides(spark, folder, "user", "book")
     return FactorModel(users, books, rank_of(books.select("features").union(users.select("features"))))
 
 
 def load_book_factors(spark: SparkSession, folder: str) -> DataFrame:
     """The book side of the folder's model."""
-    return read_table(spark, _required_location(spark, folder), _BOOKS)
+    return _sides(spark, folder, "book")[0]
+
+
+def _location(spark: SparkSession, folder: str) -> str:
+    slot = _live_slot(spark, folder).read()
+    return f"{folder}/{slot}" if slot else folder
+
+
+def _is_imported(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/kind=book")
+
+
+def _sides(spark: SparkSession, folder: str, *kinds: str) -> list[DataFrame]:
+    location = _location(spark, folder)
+    if has_table(spark, location, _TABLES["book"]):
+        return [read_table(spark, location, _TABLES[kind]) for kind in kinds]
+    if not _is_imported(spark, folder):
+        raise InputError(f"There is no saved model in {folder}. Run train_job first, or name its model folder.")
+    entries = spark.read.parquet(folder)
+    sides = (entries.where(entries.kind == kind).select("id_index", "id", "features") for kind in kinds)
+    return [side.toDF(*schemas.TABLES[_TABLES[kind]].names) for kind, side in zip(kinds, sides)]

@@ -56,6 +56,7 @@ DATES = [
     None,
 ]
 BROKEN_LINES = ["", " \t", "{}", "17", "null", "[]", '[{"book_id": "1"}]', '{"book_id": "1", "tit', "{} {}", "{'a': 1}"]
+TYPED = [*TITLES, *TEXTS, "1 TIT", "t t title\n2", "itle", "%", ".*", "été", "ete", "here, tab!", "title 1 2"]
 NOON = datetime(2024, 7, 1, 12, tzinfo=timezone.utc)
 
 
@@ -83,6 +84,9 @@ def odd_tables(seed=1):
         "served_books": _model_side(chance, "book", chance.sample(BOOK_IDS[10:], 32) + BOOK_IDS[:10]),
         "served_users": _model_side(chance, "user", [*USER_IDS[5:], "silent"]),
         "reader_profiles": picks + picks[::7],
+        "taste_profiles": picks[::-1] + picks[::5],
+        "typed_titles": [{"entry_id": number, "text": text} for number, text in enumerate(TYPED + ["title"] * 20)],
+        "saved_model_files": [],
         "user_requests": requests + requests[::5],
     }
 

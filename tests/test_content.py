@@ -1,20 +1,18 @@
 """Content-based and hybrid recommendations, on a made-up catalogue with planted themes and against brute force."""
 
 import random
-from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from shelfspark.frames import scratch_table
-from shelfspark.operators import content
-from shelfspark.operators.content import ContentWeights, HybridWeights
+from shelfspark.operators.content import ContentSettings
+from shelfspark.operators.hybrid import Blend, HybridWeights
+from shelfspark.operators.topics import TopicSettings
 from shelfspark.plans.new_readers import content_based_recommendations
 from shelfspark.plans.serving import hybrid_recommendations
 from shelfspark.sources.inputs import read_books, read_reviews
 from shelfspark.sources.model_store import load_model
-from shelfspark.sources.tables import read_table
-from tests.support import ask, review, rows_of, write_inputs
+from tests.support import ask, assert_same_rows, review, rows_of, write_inputs
 
 THEMES = ("dragon", "vampire", "pirate", "robot")
 
@@ -63,53 +61,77 @@ def test_new_readers_get_unpicked_books_of_their_theme(spark, themed_dir):
 
 
 def test_the_blend_serves_readers_and_books_that_the_model_does_not_know(spark, themed_dir):
-    rows = hybrid_recommendations(spark, themed_dir).collect()
+    rows = hybrid_recommendations(spark, themed_dir, weights=HybridWeights(0.3, 0.6, 0.05, 0.05)).collect()
     assert len(rows) == 40
     assert all(theme_of(row.title) == theme_of(row.user_id) and int(row.title.split()[1]) >= 3 for row in rows)
 
 
-@pytest.mark.parametrize("session", ["spark", "spread_spark"])
-def test_content_lists_equal_scoring_every_work(request, odd_dir, session):
-    spark, weights = request.getfixturevalue(session), ContentWeights()
-    table = scratch_table(content.describe_works(read_books(spark, odd_dir)))
-    works, picks = {row.title: row for row in table.collect()}, defaultdict(dict)
-    authors = {title: set(work.author_ids or ()) for title, work in works.items()}
-    known_picks = ask(odd_dir, "SELECT profile_id, title, rating FROM picks SEMI JOIN books USING (title)")
-    for profile, title, rating in known_picks:
-        picks[profile][title] = rating
-    scale = np.repeat([weights.description, weights.genres], [content.TOPICS, content.GENRE_WIDTH])
+def book(book_id, title=None, author=None, genre=None, ratings=0):
+    authors, genres = author and [{"author_id": author}], genre and [genre]
+    return dict(book_id=book_id, title=title or book_id, authors=authors, genres=genres, ratings_count=str(ratings))
 
-    def score(own, work):
-        taste = np.average([works[title].features for title in own], axis=0, weights=list(own.values()))
-        shared = [rating for title, rating in own.items() if authors[title] & authors[work.title]]
-        return taste * scale @ work.features + weights.author * max(shared, default=0) / 5
 
-    lists = content.content_recommendations(read_table(spark, odd_dir, "reader_profiles"), table, 10, weights)
+def lists_for(spark, folder, books, *picks, **options):
+    """The recommended book ids for one profile per (title, rating)."""
+    profiles = [dict(profile_id=n, pick_no=1, title=title, rating=rating) for n, (title, rating) in enumerate(picks)]
+    source = write_inputs(folder, raw_books=books, reader_profiles=profiles)
+    rows = sorted(content_based_recommendations(spark, source, **options).collect())
+    return [[row.book_id for row in rows if row.profile_id == number] for number in range(len(picks))]
 
-    scores = {p: {t: score(own, work) for t, work in works.items() if t not in own} for p, own in picks.items()}
-    assert_best_lists(rows_of(lists.select("profile_id", "rank", "title", "score")), scores)
 
+def test_each_of_many_genres_has_its_own_identity_and_a_low_rating_pushes_away(spark, tmp_path):
+    books = [book(f"{genre} {number}", genre=f"genre {genre}") for genre in range(40) for number in range(4)]
+    *liking, disliking = lists_for(spark, tmp_path, books, *((f"{n} 0", 5.0) for n in range(40)), ("0 0", 1.0), count=3)
+    assert liking == [[f"{genre} {number}" for number in (1, 2, 3)] for genre in range(40)]
+    assert disliking == ["1 0", "1 1", "1 2"]
 
-def test_hybrid_lists_equal_scoring_every_book(spark, sample_dir):
-    reviews, model, weights = read_reviews(spark, sample_dir), load_model(spark, sample_dir), HybridWeights()
-    described = scratch_table(content.hybrid_books(read_books(spark, sample_dir), reviews, model))
-    books, rated = described.collect(), set(ask(sample_dir, "SELECT user_id, book_id FROM ratings"))
-    features, topics, popularity = map(np.array, zip(*((b.features, b.topics, b.popularity) for b in books)))
-    scores = {}
-    for reader in content.hybrid_readers(reviews, described, model).collect():
-        blend = weights.model * features @ reader.features / 5 + weights.description * topics @ reader.topics
-        every = zip((book.book_id for book in books), blend + weights.popularity * popularity)
-        scores[reader.user_id] = {book: score for book, score in every if (reader.user_id, book) not in rated}
 
-    lists = hybrid_recommendations(spark, sample_dir)
+def test_only_books_with_the_same_title_and_author_are_editions(spark, tmp_path):
+    books = [book("famous", "Dawn", "a", ratings=900), book("reprint", "Dawn", "a", ratings=800)]
+    books += [book("unrated", "Dawn", "b"), book("picked", "Dusk", "b"), book("namesake", "Dusk"), book("other")]
+    books[3]["ratings_count"] = "5"
+    assert lists_for(spark, tmp_path, books, ("Dusk", 5.0)) == [["unrated", "famous", "other", "reprint"]]
+
+
+def test_a_long_genre_is_cut_into_shelves_of_similar_descriptions(spark, themed_dir):
+    settings = ContentSettings(topics=5, shelf_books=10)
+    rows = content_based_recommendations(spark, themed_dir, count=2, settings=settings).collect()
+    assert [theme_of(row.title) for row in sorted(rows)] == [theme for theme in THEMES for _ in range(2)]
+
+
+def test_content_lists_do_not_depend_on_how_the_work_is_spread(spark, spread_spark, odd_dir):
+    whole, spread_out = (content_based_recommendations(session, odd_dir) for session in (spark, spread_spark))
+    assert_same_rows(spread_out.select("profile_id", "rank", "score"), whole.select("profile_id", "rank", "score"))
+
+
+def test_hybrid_lists_equal_scoring_every_book_on_one_scale(spark, sample_dir):
+    inputs = (read(spark, sample_dir) for read in (read_books, read_reviews, load_model))
+    blend, weights = Blend(*inputs, TopicSettings()), HybridWeights(0.3, 0.3, 0.2, 0.2)
+    books, readers = blend.books.toPandas(), blend.readers.toPandas()
+    parts = {
+        "model": np.stack(readers.features) @ np.stack(books.features).T,
+        "description": np.stack(readers.topics) @ np.stack(books.topics).T,
+        "rateability": books.rateability.to_numpy(),
+        "demand": books.demand.to_numpy(),
+    }
+    true_deviations = {part: np.sqrt(values.var(axis=-1).mean()) for part, values in parts.items()}
+    assert blend.deviations == pytest.approx(true_deviations, rel=0.3)
+    total = sum(getattr(weights, part) * values / blend.deviations[part] for part, values in parts.items())
+    reviewed = set(ask(sample_dir, "SELECT user_id, book_id FROM raw_reviews"))
+    scores = {
+        user: {book_id: score for book_id, score in zip(books.book_id, own) if (user, book_id) not in reviewed}
+        for user, own in zip(readers.user_id, total)
+    }
+
+    lists = hybrid_recommendations(spark, sample_dir, weights=weights)
 
     assert_best_lists(rows_of(lists.select("user_id", "rank", "book_id", "score")), scores)
 
 
-def test_the_blend_copes_with_awkward_tables(spread_spark, odd_dir):
+def test_the_blend_copes_with_awkward_tables_and_offers_nothing_reviewed(spread_spark, odd_dir):
     rows = hybrid_recommendations(spread_spark, odd_dir).collect()
-    rated = set(ask(odd_dir, "SELECT user_id, book_id FROM ratings"))
-    assert rows and all(np.isfinite(row.score) and (row.user_id, row.book_id) not in rated for row in rows)
+    reviewed = set(ask(odd_dir, "SELECT user_id, book_id FROM raw_reviews"))
+    assert rows and all(np.isfinite(row.score) and (row.user_id, row.book_id) not in reviewed for row in rows)
 
 
 @pytest.mark.parametrize("query", [content_based_recommendations, hybrid_recommendations])

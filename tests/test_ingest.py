@@ -1,8 +1,10 @@
 """JSON-lines and CSV files. The reviews and the corrupted lines in here are made up for the tests."""
 
+import base64
 import gzip
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.recommendation import ALS
@@ -10,12 +12,22 @@ from pyspark.ml.recommendation import ALS
 from shelfspark.catalog import specification
 from shelfspark.errors import InputError
 from shelfspark.jobs import exchange, ingest
-from shelfspark.plans.quality import control_char_audit, json_field_profile
+from shelfspark.plans.quality import clean_books, clean_reviews, control_char_audit, json_field_profile
 from shelfspark.plans.ratings import score_ratings
-from shelfspark.sources.inputs import read_ratings
+from shelfspark.sources.inputs import read_ratings, read_reviewed_pairs, read_reviews
 from shelfspark.sources.tables import read_table, write_table
 from tests.odd_tables import odd_tables
-from tests.support import ask, assert_same_rows, json_lines, rows_of, run_sql, session_with, write_files
+from tests.support import (
+    ask,
+    assert_same_rows,
+    json_lines,
+    review,
+    rows_of,
+    run_sql,
+    session_with,
+    write_files,
+    write_inputs,
+)
 
 MALFORMED = [
     '{"user_id": "u"} trailing',
@@ -36,6 +48,9 @@ MALFORMED = [
     "true",
     "null",
     "[{}]",
+    '{"user_id": "u"},{"<end of the delivered line>":""}',
+    '{"user_id": "u", 1.5: 2}',
+    '{"rating": 04.5}',
 ]
 
 
@@ -50,7 +65,8 @@ def test_only_exactly_one_strict_json_object_is_well_formed(spark, tmp_path):
 
 
 def test_other_json_values_count_as_their_text(spark, tmp_path):
-    spelt = ["412", "4.50", "1e3", "-7", "123456789012345678901234567890", "true", "[1,2]"]
+    spelt = ["412", "4.50", "1e3", "-7", "123456789012345678901234567890", "true", "[1,2]", "-0"]
+    spelt += ['{"v":1.5}', '[1e3,"2.5:",":x",{"":""}]']
     others = ['"\\u00e9\\ud83d\\ude00"', "null", '"a", "book_id": "b"']
     lines = [f'{{"book_id" : {value} }}' for value in spelt + others]
     rows = ingested(spark, tmp_path, ingest.ingest_review_lines, "review_lines", lines, "book_id")
@@ -73,6 +89,36 @@ def test_author_ids_need_a_list_of_objects_and_never_spoil_the_other_fields(spar
     assert rows == [("kept", "T", ids) for _, ids in cases]
 
 
+def test_whether_authors_are_a_list_depends_on_the_top_level_value_alone(spark, tmp_path):
+    lines = [
+        '{"book_id":"2","title":"T","authors":[{"author_id":"7","role":""}],"series":{"authors":"various"}}',
+        r'{"book_id":"3","title":"T","\u0061uthors":"[{\"author_id\":\"7\"}]"}',
+        r'{"book_id":"4","title":"T","\u0061uthors":[{"author_id":"8"}]}',
+    ]
+    rows = ingested(spark, tmp_path, ingest.ingest_book_lines, "book_lines", lines, "author_ids")
+    assert rows == [(["7"],), (None,), (["8"],)]
+
+
+def test_every_finished_file_is_loaded_whatever_its_name(spark, tmp_path):
+    names = ["a.json", "b.ndjson", "c.JSON", "part-00000", "_SUCCESS", ".a.json.crc", "d.json.tmp"]
+    files = {f"review_lines/{name}": json_lines(review("u", "1", 4)) for name in names}
+    source = write_files(tmp_path, {**files, "book_lines/notes.txt": "no delivery"})
+    assert rows_of(ingest.load_clean_job(spark, source)) == [("books", 1, 1, 0, 0), ("reviews", 4, 0, 0, 4)]
+
+
+def test_a_loaded_delivery_never_hides_the_dumps_and_keeps_its_unrated_reviews(spark, tmp_path):
+    def results():
+        return [rows_of(query(spark, source)) for query in (clean_books, clean_reviews)]
+
+    source = write_inputs(tmp_path / "in", **odd_tables())
+    before = results()
+    for output in (source, f"{tmp_path}/out"):
+        ingest.load_clean_job(spark, source, output)
+    assert results() == before
+    delivered = "SELECT user_id, book_id FROM typed_reviews WHERE source = 'delivery'"
+    assert_same_rows(read_reviewed_pairs(spark, f"{tmp_path}/out"), ask(source, delivered))
+
+
 def test_a_field_named_twice_is_profiled_by_its_last_value(spark, tmp_path):
     line = '{"rating": "4", "rating": 4, "shelf": {"a": 1, "a": 2}, "votes": 1e999, "note": "[1]"}'
     source = write_files(tmp_path, {"review_lines/a.json": json_lines(line, *MALFORMED), "book_lines/a.json": ""})
@@ -87,7 +133,7 @@ def test_files_load_like_their_archive_and_a_rerun_replaces_the_output(spark, od
         for row in odd_tables()[name]:
             files[f"{name}/2024/{row['file_name']}"] += row["line"] + "\r\n"
     packed = gzip.compress(files.pop("review_lines/2024/1.json").encode())
-    write_files(source, {**files, "review_lines/notes.txt": "no delivery"})
+    write_files(source, {**files, "review_lines/next.json.tmp": "no delivery"})
     (source / "review_lines/2024/1.json.gz").write_bytes(packed)
 
     for _ in range(2):
@@ -97,7 +143,7 @@ def test_files_load_like_their_archive_and_a_rerun_replaces_the_output(spark, od
     columns = "user_id, book_id, rating, review_text, date_added, date_updated"
     usable = "source = 'delivery' AND user_id NOTNULL AND book_id NOTNULL AND rating BETWEEN 1 AND 5"
     expected = ask(odd_dir, f"SELECT {columns} FROM typed_reviews WHERE {usable}")
-    assert_same_rows(read_table(spark, output, "reviews_clean"), expected)
+    assert_same_rows(read_reviews(spark, output), expected)
     for row in report.collect():
         assert read_table(spark, output, f"{row.dataset}_quarantine").count() == row.raw_count - row.clean_count
 
@@ -141,6 +187,8 @@ def test_csv_files_load_like_their_archive(spark, odd_dir, tmp_path):
     [
         (exchange.export_reviews_csv, "reviews_csv", "user_id,book_id,rating,review_text,date_added\n"),
         (exchange.export_book_factors, "book_factors_csv", "book_index,features\n"),
+        (exchange.export_served_index_map, "book_index_map_csv", "book_id,book_index,title,average_rating,"),
+        (exchange.export_books_csv, "books_csv", "book_id,title,authors,average_rating,ratings_count,"),
     ],
 )
 def test_exporting_twice_leaves_one_copy_with_headers(spark, odd_dir, tmp_path, job, folder, start):
@@ -154,13 +202,34 @@ def test_an_imported_mllib_model_predicts_what_mllib_does(spark, odd_dir, tmp_pa
     ratings = read_ratings(spark, odd_dir)
     for kind in ("user", "book"):
         indexer = StringIndexer(inputCol=f"{kind}_id", outputCol=kind).fit(ratings)
-        indexer.save(f"{tmp_path}/{kind}_indexer")
+        indexer.save(f"{tmp_path}/saved/007/{kind}_indexer_model")
         ratings = indexer.transform(ratings)
     fitted = ALS(itemCol="book", rank=3, maxIter=1, coldStartStrategy="drop").fit(ratings.where("book != 5"))
-    fitted.save(f"{tmp_path}/als")
+    with pytest.raises(InputError, match="007 lacks als_model/userFactors and als_model/itemFactors"):
+        exchange.import_mllib_model(spark, f"{tmp_path}/saved")
+    fitted.save(f"{tmp_path}/saved/007/als_model")
+
+    entries = exchange.import_mllib_model(spark, f"{tmp_path}/saved", str(tmp_path))
+
+    assert rows_of(entries.where("features IS NULL").select("model", "kind", "id_index")) == [("007", "book", 5)]
+    scored = score_ratings(spark, odd_dir, model_dir=f"{tmp_path}/imported_models/model=007")
+    assert_same_rows(scored, fitted.transform(ratings).drop("user", "book"), tolerance=1e-5)
 
-    counts = exchange.import_mllib_model(spark, str(tmp_path), str(tmp_path)).collect()
 
-    assert {row.kind: row.id_count - row.trained_count for row in counts} == {"user": 0, "book": 1}
-    expected = fitted.transform(ratings).drop("user", "book")
-    assert_same_rows(score_ratings(spark, odd_dir, model_dir=f"{tmp_path}/model"), expected, tolerance=1e-5)
+def test_archived_models_are_imported_unchanged_and_only_once(spark, sample_dir, empty_dir, tmp_path):
+    for file in pq.read_table(f"{sample_dir}/saved_model_files.parquet").to_pylist():
+        path = tmp_path / "unpacked" / file["file_name"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(base64.b64decode(file["content_base64"]))
+    expected = []
+    for model in (tmp_path / "unpacked").iterdir():
+        for kind, factors in (("user", "userFactors"), ("book", "itemFactors")):
+            vectors = dict(rows_of(pq.read_table(model / "als_model" / factors)))
+            (labels,) = pq.read_table(model / f"{kind}_indexer_model/data")["labelsArray"][0].as_py()
+            expected += [(model.name, kind, index, label, vectors.get(index)) for index, label in enumerate(labels)]
+
+    for _ in range(2):
+        imported = exchange.import_mllib_model(spark, sample_dir, str(tmp_path))
+
+    assert_same_rows(imported, expected, tolerance=0)
+    assert rows_of(exchange.import_mllib_model(spark, empty_dir)) == []
