@@ -5,15 +5,19 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from shelfspark.llm.arrays import offsets_of, run_starts
 
+Batches = Iterator[pa.RecordBatch]
+
 # The arrays made from a batch are many times its size. At this size they stay close to the processor.
 BATCH_SIZE = 1 << 20
+# Spark's own default is ten times this. It holds several copies of a transfer outside the heap, where nothing spills.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * BATCH_SIZE
 
 
 def whole_text(column: str = "text") -> Column:
@@ -28,8 +32,21 @@ def bounded_slices(values: pa.Array, size: int = BATCH_SIZE) -> Iterator[slice]:
     return map(slice, firsts, [*firsts[1:], len(values)])
 
 
-def batched(kernel: Callable[..., pa.Array], result_type: str, *columns: Column, size: int = BATCH_SIZE) -> Column:
+def map_texts(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: str, size: int = BATCH_SIZE) -> DataFrame:
+    """``mapInArrow``, with batches whose column ``text`` has about ``size`` bytes."""
+    _limit_transfers(rows)
+
+    def in_batches(batches: Batches) -> Batches:
+        return kernel(batch[stretch] for batch in batches for stretch in bounded_slices(batch["text"], size))
+
+    return rows.mapInArrow(in_batches, schema)
+
+
+def batched(
+    rows: DataFrame, kernel: Callable[..., pa.Array], result_type: str, *columns: Column, size: int = BATCH_SIZE
+) -> Column:
     """The column that ``kernel`` computes from ``bounded_slices`` of ``columns``, measured by the first of them."""
+    _limit_transfers(rows)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -41,3 +58,9 @@ def batched(kernel: Callable[..., pa.Array], result_type: str, *columns: Column,
 
     # The optimizer would otherwise copy the call into every filter that uses its result.
     return F.arrow_udf(in_batches, spark_type).asNondeterministic()(*columns)
+
+
+def _limit_transfers(rows: DataFrame) -> None:
+    """Unless the session has chosen a size, set one. It has to stay set, as Spark reads it only when the plan runs."""
+    if rows.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)

@@ -96,7 +96,7 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
 
 def _search(documents: DataFrame, windows: _Windows) -> Column:
     shared = broadcast_value(documents.sparkSession, windows)
-    return batched(lambda texts: shared.value.found_in(texts), _FOUND, whole_text())
+    return batched(documents, lambda texts: shared.value.found_in(texts), _FOUND, whole_text())
 
 
 def _united(passages: Column) -> Column:

@@ -7,7 +7,7 @@ one compressed packet of trigrams, and each shard answers with one sum per docum
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfspark.errors import InputError
 from shelfspark.frames import scratch_table
 from shelfspark.llm.arrays import mixed, offsets_of, ranges, run_starts
-from shelfspark.llm.batches import BATCH_SIZE, bounded_slices, whole_text
+from shelfspark.llm.batches import BATCH_SIZE, Batches, map_texts, whole_text
 from shelfspark.llm.kneser_ney import CountShard, Smoothing
 from shelfspark.llm.ngrams import FIXED_TOKENS, Vocabulary, by_shard, packed, summed, unpacked
 from shelfspark.session import broadcast_value, shuffle_width
@@ -29,6 +29,8 @@ _LEAST_SHARDS = 16
 # Sums of whole numbers don't depend on their order, so equal texts get equal perplexities.
 _STEPS_PER_NAT = 1 << 24
 _PACKET = "shard int, packet binary, doc_ids array<long>"
+# More text makes fuller packets, which compress better.
+_TEXT_AT_ONCE = 3 * BATCH_SIZE
 
 
 @dataclass(frozen=True)
@@ -75,22 +77,22 @@ def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
     spark, shards = documents.sparkSession, model.layout.shards
     shared = broadcast_value(spark, (model.vocabulary, model.smoothing, model.layout))
 
-    def deal_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal_counts(batches: Batches) -> Batches:
         layout = shared.value[2]
         for batch in batches:
             grams, counts = summed([(batch["gram"].to_numpy(), batch["count"].to_numpy())])
             row, shard = layout.holders(grams)
             yield _packets((to, packed(*some), None) for to, *some in by_shard(shard, grams[row], counts[row]))
 
-    def deal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal_texts(batches: Batches) -> Batches:
         vocabulary, _, layout = shared.value
-        for rows in _bounded(batches):
+        for rows in batches:
             grams, text = vocabulary.trigrams(rows["text"], rows["lang"], stutters=True)
             order, ids = np.argsort(grams), rows["doc_id"].to_numpy()
             dealt = by_shard(layout.shard_of(grams[order]), grams[order], text[order])
             yield _packets((to, *_with_own_ids(*some, ids)) for to, *some in dealt)
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join(batches: Batches) -> Batches:
         counts, shard = [], None
         for packet, ids in (row for batch in batches for row in zip(batch["packet"], batch["doc_ids"])):
             if not ids.is_valid:
@@ -106,7 +108,7 @@ def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
     copies = max(shuffle_width(spark) // shards, 1)
     every_copy = F.explode(F.sequence(F.lit(1), F.lit(copies)))
     held = model.counts.mapInArrow(deal_counts, _PACKET).withColumn("copy", every_copy)
-    asked = texts.mapInArrow(deal_texts, _PACKET).withColumn("copy", F.hash("doc_ids"))
+    asked = map_texts(texts, deal_texts, _PACKET, _TEXT_AT_ONCE).withColumn("copy", F.hash("doc_ids"))
     task = F.col("shard") * copies + F.pmod("copy", F.lit(copies))
     together = held.union(asked).repartitionById(shards * copies, task).sortWithinPartitions(F.isnotnull("doc_ids"))
     sums = together.mapInArrow(join, "doc_id long, n_words long, surprise long").groupBy("doc_id")
@@ -132,13 +134,13 @@ def _vocabulary(texts: DataFrame, least_share: float, least_count: int) -> tuple
 def _trigram_counts(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
     shared = broadcast_value(texts.sparkSession, vocabulary)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _bounded(batches):
+    def count(batches: Batches) -> Batches:
+        for rows in batches:
             grams, counts = np.unique(shared.value.trigrams(rows["text"], rows["lang"])[0], return_counts=True)
             shard = mixed((grams // shared.value.size).astype(np.uint64)) % shards
             yield _packets((to, packed(*some), None) for to, *some in by_shard(shard, grams, counts))
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Batches) -> Batches:
         parts, waiting = [], 0
         for packet in (packet for batch in batches for packet in batch["packet"]):
             parts.append(unpacked(packet.as_py()))
@@ -147,8 +149,8 @@ def _trigram_counts(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> Da
                 parts, waiting = [summed(parts)], 0
         yield pa.record_batch(list(summed(parts)), names=["gram", "count"])
 
-    dealt = _in_known_languages(texts, vocabulary).mapInArrow(count, _PACKET).repartitionById(shards, "shard")
-    return dealt.mapInArrow(add_up, "gram long, count long")
+    dealt = map_texts(_in_known_languages(texts, vocabulary), count, _PACKET, _TEXT_AT_ONCE)
+    return dealt.repartitionById(shards, "shard").mapInArrow(add_up, "gram long, count long")
 
 
 def _in_known_languages(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -174,10 +176,6 @@ def _packets(rows: Iterable[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(list(rows), row_type))
 
 
-def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[stretch] for batch in batches for stretch in bounded_slices(batch["text"], 3 * BATCH_SIZE))
-
-
 def _by_token(counts: DataFrame, token: Column, size: int, *measures: Column) -> np.ndarray:
     """Each measure as an array with one entry per token."""
     tokens, *values = (column.to_numpy() for column in counts.groupBy(token).agg(*measures).toArrow().columns)

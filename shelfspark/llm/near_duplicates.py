@@ -11,7 +11,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +22,7 @@ from shelfspark.errors import InputError
 from shelfspark.frames import scratch_table, spread
 from shelfspark.functions.keys import digest
 from shelfspark.llm.arrays import list_column, offsets_of
-from shelfspark.llm.batches import batched, bounded_slices, whole_text
+from shelfspark.llm.batches import Batches, batched, map_texts, whole_text
 from shelfspark.llm.components import connected_components
 from shelfspark.llm.rows import join_summary, unused_name, with_ids, without_ids
 from shelfspark.llm.shingles import CirculantMinHash, first_linked, hashed_sets
@@ -98,16 +97,16 @@ def without_near_duplicates(documents: DataFrame, similarity: Similarity = Simil
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     width, bands, coordinates = similarity.shingle_words, similarity.bands, similarity.band_coordinates
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketch(batches: Batches) -> Batches:
         minhash = CirculantMinHash(bands * coordinates)
-        for rows in (batch[stretch] for batch in batches for stretch in bounded_slices(batch["text"])):
+        for rows in batches:
             sets = hashed_sets(rows["text"], width)
             buckets = list_column(minhash.buckets(sets, bands).ravel(), np.arange(len(sets) + 1) * bands)
             sized = rows.drop_columns("text").append_column("n_shingles", pa.array(map(len, sets), pa.int64()))
             yield sized.append_column("buckets", buckets)
 
     schema = "doc_id long, digest binary, n_shingles long, buckets array<long>"
-    return texts.withColumn("digest", digest(F.col("text"))).mapInArrow(sketch, schema)
+    return map_texts(texts.withColumn("digest", digest(F.col("text"))), sketch, schema)
 
 
 def _around_hubs(sketches: DataFrame) -> DataFrame:
@@ -163,7 +162,7 @@ def _open_parts(crowded: DataFrame, similarity: Similarity) -> DataFrame:
     )
     divided = scratch_table(crowds.where("divided"))
     held = spread(join_dimension(crowded, divided, "hub", "left_semi"), "doc_id")
-    held = held.select("part.*", batched(shingles, "array<long>", F.col("text")).alias("shingles"))
+    held = held.select("part.*", batched(held, shingles, "array<long>", F.col("text")).alias("shingles"))
     holders = held.select("hub", "component_id", F.explode("shingles").alias("shingle")).groupBy("hub", "shingle").agg(
         F.min("component_id").alias("component_id"), F.max("component_id").alias("last"), F.count("*").alias("holders")
     )

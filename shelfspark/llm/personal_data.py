@@ -78,7 +78,7 @@ def find_personal_data(documents: DataFrame, tagger: ShapeTagger) -> DataFrame:
         found = _spans(texts, shared.value)
         return pa.array([found.get(number, []) for number in range(len(texts))], pa.list_(_SPAN_TYPE))
 
-    spans = batched(search, "array<struct<kind string, start long, end long>>", whole_text())
+    spans = batched(documents, search, "array<struct<kind string, start long, end long>>", whole_text())
     return documents.withColumn("spans", spans)
 
 
@@ -93,7 +93,7 @@ def mask_personal_data(documents: DataFrame, tagger: ShapeTagger) -> DataFrame:
         return pa.array(masked, pa.string())
 
     name = unused_name(documents)
-    rewritten = documents.withColumn(name, batched(changed, "string", whole_text()))
+    rewritten = documents.withColumn(name, batched(documents, changed, "string", whole_text()))
     return rewritten.withColumn("text", F.coalesce(name, "text")).drop(name)
 
 

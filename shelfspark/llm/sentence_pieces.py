@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 
 from shelfspark.errors import InputError
 from shelfspark.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, struct_column
-from shelfspark.llm.batches import BATCH_SIZE, batched, whole_text
+from shelfspark.llm.batches import batched, whole_text
 from shelfspark.llm.merge_rounds import PairMerges
 from shelfspark.llm.rows import with_fields
 from shelfspark.llm.token_counts import CONTINUES
@@ -31,7 +31,7 @@ _NO_IDS = "CAST(array() AS array<int>)"
 def encode(documents: DataFrame, model_file: str) -> DataFrame:
     """Add or replace ``token_ids``: those of the whole text, without begin or end ids. A null text has none."""
     model = broadcast_value(documents.sparkSession, load_model(model_file))
-    ids = batched(lambda texts: model.value.encode(texts), "array<int>", whole_text(), size=2 * BATCH_SIZE)
+    ids = batched(documents, lambda texts: model.value.encode(texts), "array<int>", whole_text())
     return documents.withColumn("token_ids", ids)
 
 
@@ -39,7 +39,7 @@ def decode(rows: DataFrame, model_file: str) -> DataFrame:
     """Add or replace ``decoded``: the text of ``token_ids``. A null list is empty, and a null or foreign id unknown."""
     model = broadcast_value(rows.sparkSession, load_model(model_file))
     ids = F.coalesce(F.col("token_ids"), F.expr(_NO_IDS))
-    return rows.withColumn("decoded", batched(lambda lists: model.value.decode(lists), "string", ids))
+    return rows.withColumn("decoded", batched(rows, lambda lists: model.value.decode(lists), "string", ids))
 
 
 def round_trip(documents: DataFrame, model_file: str) -> DataFrame:
@@ -50,7 +50,7 @@ def round_trip(documents: DataFrame, model_file: str) -> DataFrame:
         ids = model.value.encode(texts)
         return struct_column(token_ids=ids, decoded=model.value.decode(ids))
 
-    both = batched(there_and_back, "token_ids array<int>, decoded string", whole_text(), size=2 * BATCH_SIZE)
+    both = batched(documents, there_and_back, "token_ids array<int>, decoded string", whole_text())
     return with_fields(documents, both)
 
 

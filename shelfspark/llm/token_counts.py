@@ -33,7 +33,8 @@ def count_tokens(documents: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     """
     counter = broadcast_value(documents.sparkSession, _Counter(vocabulary))
     result_type = ", ".join(f"{name} long" for name in _COUNTS)
-    return with_fields(documents, batched(lambda texts: counter.value.counts(texts), result_type, whole_text()))
+    counts = batched(documents, lambda texts: counter.value.counts(texts), result_type, whole_text())
+    return with_fields(documents, counts)
 
 
 def token_totals(counted: DataFrame, *keys: str) -> DataFrame:

@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from shelfspark.errors import InputError
 from shelfspark.frames import scratch_table
 from shelfspark.llm.arrays import binary_column, list_column, offsets_of, run_starts
-from shelfspark.llm.batches import BATCH_SIZE, bounded_slices, whole_text
+from shelfspark.llm.batches import BATCH_SIZE, Batches, map_texts, whole_text
 from shelfspark.llm.seekable import SeekableReader, SeekableWriter
 from shelfspark.llm.word_cache import WordCache
 from shelfspark.operators.ordering import with_running_total
@@ -63,7 +63,7 @@ def write_token_files(
     uri = full_uri(spark, folder)
     encoder = broadcast_value(spark, _Encoder(Path(tokenizer_file).read_text("utf-8"), end_id, wordwise))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         files, path = FileSystem.from_uri(uri)
         files.create_dir(path)
         encoded = encoder.value.encoded(batches)
@@ -76,7 +76,7 @@ def write_token_files(
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna(subset="doc_id")
     # Spark collects a sample of the keys of a sort, so whole texts are kept out of them.
     in_order = texts.repartitionByRange("doc_id", F.substring("text", 1, 8)).sortWithinPartitions("doc_id", "text")
-    written = scratch_table(in_order.mapInArrow(write, _FILES))
+    written = scratch_table(map_texts(in_order, write, _FILES))
     manifest = with_running_total(written, ["file"], "n_tokens", "start")
     manifest.withColumn("start", F.col("start") - F.col("n_tokens")).write.parquet(table_path(folder, "manifest"))
     return read_table(spark, folder, "manifest")
@@ -93,7 +93,7 @@ def read_token_files(
     uri = full_uri(spark, folder)
     wanted = None if doc_ids is None else np.unique(np.fromiter(doc_ids, np.int64))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         files, path = FileSystem.from_uri(uri)
         for listed in (row for batch in batches for row in batch.to_pylist()):
             if wanted is None or np.any((wanted >= listed["first_doc_id"]) & (wanted <= listed["last_doc_id"])):
@@ -119,9 +119,7 @@ def _fill(
     return {"first_doc_id": ids[0], "last_doc_id": ids[-1], "n_documents": len(ids), "n_tokens": size // width}
 
 
-def _documents(
-    reader: SeekableReader, start: int, wanted: np.ndarray | None, as_bytes: bool
-) -> Iterator[pa.RecordBatch]:
+def _documents(reader: SeekableReader, start: int, wanted: np.ndarray | None, as_bytes: bool) -> Batches:
     notes = np.frombuffer(reader.notes(), "<i8")
     width, ids = notes[0], notes[1:]
     lengths = reader.sizes // width
@@ -146,11 +144,11 @@ class _Encoder:
         self._separator_ids = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         self._cache = WordCache() if wordwise else None
 
-    def encoded(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    def encoded(self, batches: Batches) -> Iterator[tuple[int, bytes]]:
         """Each document's id and the content of its frame."""
         # Spark has given every core a task already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for rows in (batch[part] for batch in batches for part in bounded_slices(batch["text"])):
+        for rows in batches:
             if self._cache:
                 contents = self._cache.joined(rows["text"], self._of_words).to_pylist()
             else:

@@ -97,8 +97,8 @@ def _forest(candidates: DataFrame, total: int, width: int, tree_size: int) -> tu
         entries = bulk_load(members["vec_id"].to_numpy(), whole_matrix(members["vector"], width))
         return entries.append_column("tree", pa.repeat(key[0], len(entries)))
 
-    places = batched(place, "region int, angle double, length double", F.col("vector"), size=_VISITS_AT_ONCE)
-    placed = with_fields(candidates, places)
+    position = "region int, angle double, length double"
+    placed = with_fields(candidates, batched(candidates, place, position, F.col("vector"), size=_VISITS_AT_ONCE))
     extents = placed.groupBy("region").agg(
         F.ceil(F.count("*") / tree_size).alias("trees"), F.max("angle").alias("angle"), F.max("length").alias("length")
     )

@@ -98,7 +98,7 @@ def _examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
 def _lexicon(examples: DataFrame, toxic_share: float, size: int) -> Lexicon:
     """The ``size`` words and stems that most surely mark toxic texts."""
-    terms = examples.select("fold", "label", batched(distinct_terms, "array<long>", F.col("text")).alias("terms"))
+    terms = examples.withColumn("terms", batched(examples, distinct_terms, "array<long>", F.col("text")))
     learned_from = (F.when(F.col("fold") != edition, F.col("label")) for edition in range(_FOLDS + 1))
     strengths = F.array(*(_strength(F.sum(label), F.count(label), toxic_share) for label in learned_from))
     rated = terms.withColumn("term", F.explode("terms")).groupBy("term").agg(strengths.alias("strengths"))
@@ -123,7 +123,7 @@ def _features(rows: DataFrame, lexicon: Lexicon, edition: Column) -> Column:
         features = shared.value.features(texts, editions.to_numpy())
         return list_column(features.ravel(), np.arange(len(texts) + 1) * len(FEATURES))
 
-    return array_to_vector(batched(describe, "array<double>", whole_text(), edition))
+    return array_to_vector(batched(rows, describe, "array<double>", whole_text(), edition))
 
 
 def _with_chance(rows: DataFrame, trees: GBTClassificationModel, name: str) -> DataFrame:
