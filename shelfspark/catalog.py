@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -32,15 +33,21 @@ _MODULES = (
     *(deliveries, figures, serving),
 )
 
-COMMANDS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and function.__annotations__.get("return") == "DataFrame"
-}
+
+def commands_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``modules`` that return a DataFrame, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and function.__annotations__.get("return") == "DataFrame"
+    }
+
+
+COMMANDS = commands_of(*_MODULES)
 
 
 def specification(name: str) -> str | None:

@@ -7,7 +7,7 @@ import dataclasses
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,8 @@ from shelfspark.session import build_session
 from shelfspark.sources.csv_files import write_csv
 from shelfspark.sources.tables import write_table
 
+Commands = Mapping[str, Callable[..., DataFrame]]
+
 
 def _options(command: Callable) -> dict[str, object]:
     """A command's keyword-only parameters and their defaults."""
@@ -39,11 +41,11 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
     parser.add_argument(flag, type=kind, nargs="+" if several else None, default=default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Commands, program: str) -> argparse.ArgumentParser:
     """One subcommand for each query, job and stream, with its parameters as options."""
-    parser = argparse.ArgumentParser(prog="shelfspark", description="Book review analytics and recommendations.")
+    parser = argparse.ArgumentParser(prog=program, description="Run a query, job or stream on a folder of tables.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, command in COMMANDS.items():
+    for name, command in offered.items():
         text = inspect.getdoc(command).replace("``", "")
         own = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         own.add_argument("input", help="the folder with the input tables")
@@ -55,9 +57,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def run(spark: SparkSession, command: Callable[..., DataFrame], arguments: argparse.Namespace) -> DataFrame:
     """Run the parsed command. A query that only reads is stored, if asked, as the table of its name."""
-    command = COMMANDS[arguments.command]
 
     def chosen(name: str, default: object) -> object:
         if dataclasses.is_dataclass(default):
@@ -76,16 +77,16 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return result
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, offered: Commands = COMMANDS, program: str = "shelfspark") -> int:
     """Run one command, and return the exit status."""
-    parser = build_parser()
+    parser = build_parser(offered, program)
     arguments = parser.parse_args(argv)
     if arguments.csv and not arguments.output:
         parser.error("--csv needs an output folder")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfspark").setLevel(logging.INFO)
     try:
-        result = run(build_session(f"shelfspark {arguments.command}"), arguments)
+        result = run(build_session(f"{program} {arguments.command}"), offered[arguments.command], arguments)
     except InputError as error:
         print(f"shelfspark: {error}", file=sys.stderr)
         return 1

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.frames import labelled_union, scratch_table
 from shelfspark.operators import cleaning
 from shelfspark.operators.cleaning import REVIEW_COLUMNS
-from shelfspark.operators.factors import trained
+from shelfspark.operators.factors import FactorModel, rank_of, trained
 from shelfspark.operators.indexing import with_book_details
+from shelfspark.session import run_together
 from shelfspark.sources import mllib_files
 from shelfspark.sources.csv_files import exported, parse_csv_archive, read_csv
 from shelfspark.sources.inputs import read_books, read_reviews
-from shelfspark.sources.model_store import load_book_factors, save_models
+from shelfspark.sources.model_store import load_book_factors, save_model
 from shelfspark.sources.tables import read_table, write_table
 from shelfspark.storage import exists, output_folder
 
@@ -75,12 +79,24 @@ def import_mllib_model(spark: SparkSession, input_dir: str, output_dir: str | No
 
     Each subfolder of the input, or of its archive ``saved_model_files``, is a model with ``als_model``,
     ``user_indexer_model`` and ``book_indexer_model``. It keeps its own numbering, and is stored as
-    ``imported_models/model=NAME``, which ``model_dir`` can name. The result is all ids and vectors as read back.
+    ``imported_models/NAME``, which ``model_dir`` can name. The result is all ids and vectors as read back.
     """
     files = mllib_files.read_model_files(spark, input_dir)
-    mllib_files.require_whole_models(files)
-    entries = mllib_files.model_entries(files)
-    return save_models(entries, f"{output_folder(spark, output_dir)}/imported_models")
+    names, output_dir = mllib_files.model_names(files), output_folder(spark, output_dir)
+    entries = scratch_table(mllib_files.model_entries(files))
+
+    def take_over(name: str) -> DataFrame:
+        def side(kind: str) -> DataFrame:
+            own = entries.where((F.col("model") == name) & (F.col("kind") == kind))
+            return own.select("id_index", "id", "features").toDF(f"{kind}_index", f"{kind}_id", "features")
+
+        model = FactorModel(side("user"), side("book"), rank_of(side("book")))
+        saved = save_model(model, f"{output_dir}/imported_models/{name}")
+        sides = {"user": saved.users.toDF(*entries.columns[2:]), "book": saved.books.toDF(*entries.columns[2:])}
+        return labelled_union("kind", sides)
+
+    models = dict(zip(names, run_together(spark, [partial(take_over, name) for name in names])))
+    return labelled_union("model", models) if models else entries
 
 
 def _exported_factors(served_books: DataFrame, output_dir: str) -> DataFrame:

@@ -15,9 +15,10 @@ class Limits:
     hot_key_rows: int = 10_000
     # Vectors are broadcast for searching up to this size, and cut into shards beyond it.
     broadcast_vector_bytes: int = 64 << 20
-    # The items and the queries that one task of a sharded search holds at a time.
+    # The items and the queries that one task of a sharded search holds at a time. A shard is sent and
+    # arranged once for every slice of its queries, which costs little beside searching it for as many.
     shard_items: int = 100_000
-    slice_queries: int = 20_000
+    slice_queries: int = 100_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:

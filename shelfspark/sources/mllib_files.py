@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,6 +24,8 @@ _FOLDERS = {
 }
 _FILE_NAME = r"([^/]+)/((?:als|user_indexer|book_indexer)_model/[^/]+)/[^/]+$"
 _ARCHIVE = "saved_model_files"
+# Each model is saved by Spark jobs of its own.
+_MOST_MODELS = 1000
 
 
 def read_model_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,15 +41,19 @@ def read_model_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.where(model != "").select(model.alias("model"), subfolder.alias("subfolder"), "file_name", "content")
 
 
-def require_whole_models(files: DataFrame) -> None:
-    """Stop if a model lacks a dictionary or a side's vectors, or has a name that can't be that of a folder."""
+def model_names(files: DataFrame) -> list[str]:
+    """The names of all models. Stops if one lacks a dictionary or a side's vectors, or can't name a folder."""
     present = F.collect_set(F.when(_holds_rows(), F.col("subfolder")))
-    lacking = F.array_except(F.lit(list(_FOLDERS)), present).alias("lacking")
-    models = files.groupBy("model").agg(lacking)
-    faulty = models.where((F.size("lacking") > 0) | F.col("model").isin(".", "..")).orderBy("model").first()
-    if faulty:
-        fault = f"lacks {' and '.join(faulty.lacking)}" if faulty.lacking else "needs another name"
-        raise InputError(f"The saved model {faulty.model} {fault}.")
+    lacks = files.groupBy("model").agg(F.array_except(F.lit(list(_FOLDERS)), present))
+    models = lacks.orderBy("model").take(_MOST_MODELS + 1)
+    if len(models) > _MOST_MODELS:
+        raise InputError(f"There are over {_MOST_MODELS} saved models. Import them in several runs.")
+    for name, lacking in models:
+        if lacking:
+            raise InputError(f"The saved model {name} lacks {' and '.join(lacking)}.")
+        if not re.fullmatch(r"\w[\w .+-]*", name):
+            raise InputError(f"The saved model {name} needs a name of letters, digits and dashes.")
+    return [name for name, _ in models]
 
 
 def model_entries(files: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from shelfspark.errors import InputError
 from shelfspark.frames import small_table
 from shelfspark.session import run_together
+from shelfspark.sources.tables import replacing
 from shelfspark.storage import Marker, matching_paths, output_folder, stored_bytes
 
 _LEAST_RUNS_TO_COMPACT = 4
@@ -92,12 +93,12 @@ class TableSet:
         if absorbed := runs[runs_to_keep([stored_bytes(self.spark, run) for run in runs]) :]:
             rows, first = self._rows(table, absorbed).union(rows), _first_batch(absorbed[0])
             rows = table.merge(rows) if table.merge else rows
-        writer = rows.write
+        writer = replacing(rows)
         if table.section:
             sectioned = rows.withColumn("section", table.section()).hint("rebalance", "section")
-            writer = sectioned.write.partitionBy("section")
+            writer = replacing(sectioned).partitionBy("section")
         # What is absorbed follows from committed runs alone, so a second attempt at a batch replaces the first.
-        writer.mode("overwrite").parquet(f"{self.folder}/{table.name}/batch-{batch:06d}/from-{first:06d}")
+        writer.parquet(f"{self.folder}/{table.name}/batch-{batch:06d}/from-{first:06d}")
 
 
 def job_tables(spark: SparkSession, output_dir: str | None, job: str, *tables: Table) -> TableSet:

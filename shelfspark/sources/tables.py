@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -57,10 +57,15 @@ def stream_table(spark: SparkSession, reader: DataStreamReader, folder: str, nam
     return reader.schema(schemas.TABLES[name]).parquet(f"{folder}/{{{name}.parquet}}")
 
 
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole table, even in a session that is set to replace single partitions."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store ``rows`` in place of any earlier table of that name, and return them as read back."""
     path = table_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -77,7 +82,7 @@ def write_sorted_out(rows: DataFrame, is_clean: Column, folder: str, whole: str)
     parted = rows.withColumn("table", F.when(is_clean, clean).otherwise(quarantine))
     # With a file open for each table, a task needn't sort its rows first.
     with default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
-        parted.write.mode("overwrite").partitionBy("table").parquet(table_path(folder, whole))
+        replacing(parted).partitionBy("table").parquet(table_path(folder, whole))
     return [
         spark.read.schema(rows.schema).parquet(table_path(folder, name))
         if has_table(spark, folder, name)

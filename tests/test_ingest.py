@@ -212,7 +212,7 @@ def test_an_imported_mllib_model_predicts_what_mllib_does(spark, odd_dir, tmp_pa
     entries = exchange.import_mllib_model(spark, f"{tmp_path}/saved", str(tmp_path))
 
     assert rows_of(entries.where("features IS NULL").select("model", "kind", "id_index")) == [("007", "book", 5)]
-    scored = score_ratings(spark, odd_dir, model_dir=f"{tmp_path}/imported_models/model=007")
+    scored = score_ratings(spark, odd_dir, model_dir=f"{tmp_path}/imported_models/007")
     assert_same_rows(scored, fitted.transform(ratings).drop("user", "book"), tolerance=1e-5)
 
 
