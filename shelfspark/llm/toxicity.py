@@ -12,7 +12,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.frames import scratch_table, small_table, spread
+from shelfspark.frames import scratch_table, small_table
 from shelfspark.functions.keys import draw
 from shelfspark.llm.arrays import list_column
 from shelfspark.llm.batches import batched, whole_text
@@ -92,7 +92,7 @@ def _examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     likely = known.where(ticket < 2 * most / max(known.count(), 1))
     sample = F.broadcast(likely.orderBy(ticket, "label").limit(most))
     texts = documents.select("doc_id", whole_text().alias("text")).join(sample, "doc_id")
-    examples = spread(texts, "text").groupBy("text").agg(F.max("label").alias("label"))
+    examples = texts.groupBy("text").agg(F.max("label").alias("label"))
     return examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
 
 
