@@ -5,7 +5,9 @@ Any zstandard decoder can read such a file from end to end, as the table and the
 
 from __future__ import annotations
 
+import io
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -74,10 +76,16 @@ class SeekableReader:
         self._require(frame[-4:] == struct.pack("<I", _checksum(notes)), "index")
         return notes
 
-    def frame(self, number: int) -> bytes:
-        """The content of one frame."""
+    def frames(self, numbers: np.ndarray) -> Iterator[bytes]:
+        """The content of some frames. Those that follow one another are fetched in a single read."""
+        for run in np.split(numbers, np.flatnonzero(np.diff(numbers) != 1) + 1):
+            stored = io.BytesIO(self._read(self._offsets[run[0]], self._offsets[run[-1] + 1]))
+            for number in run:
+                yield self._unpacked(stored.read(self._offsets[number + 1] - self._offsets[number]), number)
+
+    def _unpacked(self, frame: bytes, number: int) -> bytes:
         try:
-            content = self._decompressor.decompress(self._read(*self._offsets[number : number + 2]))
+            content = self._decompressor.decompress(frame)
         except zstandard.ZstdError as error:
             raise OSError(f"The frame {number} of {self._name} is damaged.") from error
         intact = len(content) == self.sizes[number] and _checksum(content) == self._checksums[number]

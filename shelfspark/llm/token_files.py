@@ -127,7 +127,7 @@ def _documents(reader: SeekableReader, start: int, wanted: np.ndarray | None, as
     frames = np.arange(len(ids)) if wanted is None else np.flatnonzero(np.isin(ids, wanted))
     firsts = np.flatnonzero(run_starts(offsets_of(lengths[frames])[:-1] // BATCH_SIZE))
     for some in np.split(frames, firsts)[1:]:
-        tokens = np.frombuffer(b"".join(map(reader.frame, some)), f"<u{width}").astype("<i4")
+        tokens = np.frombuffer(b"".join(reader.frames(some)), f"<u{width}").astype("<i4")
         offsets = offsets_of(lengths[some])
         column = binary_column(tokens, offsets).cast(pa.binary()) if as_bytes else list_column(tokens, offsets)
         columns = {"doc_id": ids[some], "start": starts[some], "n_tokens": lengths[some], "token_ids": column}

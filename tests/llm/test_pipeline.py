@@ -8,6 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from shelfspark.catalog import commands_of
 from shelfspark.frames import scratch_table
 from shelfspark.llm import queries
 from tests.llm.support import SCHEMAS, edited, frame, prose, write_corpus
@@ -22,19 +23,7 @@ PLANTED = {
     "decontamination": [(105, f"{prose(105, 200)} {ITEM}", "en")],
     "personal_data": [],
 }
-QUERIES = (
-    queries.hilbert_shards,
-    queries.near_duplicates,
-    queries.personal_data,
-    queries.toxicity_scores,
-    queries.benchmark_contamination,
-    queries.token_files,
-    queries.sentence_piece_round_trip,
-    queries.nearest_embeddings,
-    queries.perplexity_quality,
-    queries.word_piece_counts,
-    corpus_pipeline.run,
-)
+QUERIES = commands_of(queries)
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
@@ -55,7 +44,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {row.doc_id: library.decode(row.token_ids) for row in encoded} == expected
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path, **dict.fromkeys(SCHEMAS, []))).collect() == []
 
@@ -74,7 +63,7 @@ sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
 from shelfspark.llm import queries
 from shelfspark.session import build_session, run_together
 spark = build_session(settings={{"spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": "{folder}/shared"}})
-names = {[query.__name__ for query in QUERIES[1:-1]]}
+names = {list(QUERIES)}
 runs = [lambda name=name: getattr(queries, name)(spark, {folder!r}).collect() for name in names]
 assert all(run_together(spark, runs))
 """

@@ -46,9 +46,9 @@ def test_any_zstandard_decoder_reads_a_whole_file():
 
 def test_damage_is_reported_and_spoils_only_its_own_frame():
     reader = SeekableReader(pa.BufferReader(seekable_file().replace(FRAMES[2][100:104], b"oops")), "file")
-    assert (reader.frame(0), reader.frame(1), reader.notes()) == (*FRAMES[:2], b"notes")
+    assert (*reader.frames([0, 1]), reader.notes()) == (*FRAMES[:2], b"notes")
     with pytest.raises(OSError, match="frame 2 of file is damaged"):
-        reader.frame(2)
+        list(reader.frames([2]))
     for broken in (b"", seekable_file()[:-1], seekable_file()[1:], seekable_file().replace(b"notes", b"votes")):
         with pytest.raises(OSError, match="damaged"):
             SeekableReader(pa.BufferReader(broken), "file").notes()
