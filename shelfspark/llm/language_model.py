@@ -108,7 +108,8 @@ def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
     copies = max(shuffle_width(spark) // shards, 1)
     every_copy = F.explode(F.sequence(F.lit(1), F.lit(copies)))
     held = model.counts.mapInArrow(deal_counts, _PACKET).withColumn("copy", every_copy)
-    asked = map_texts(texts, deal_texts, _PACKET, _TEXT_AT_ONCE).withColumn("copy", F.hash("doc_ids"))
+    # A task that is run again may cut its packets differently, but sends every trigram to the same place.
+    asked = map_texts(texts, deal_texts, _PACKET, _TEXT_AT_ONCE).withColumn("copy", F.spark_partition_id())
     task = F.col("shard") * copies + F.pmod("copy", F.lit(copies))
     together = held.union(asked).repartitionById(shards * copies, task).sortWithinPartitions(F.isnotnull("doc_ids"))
     sums = together.mapInArrow(join, "doc_id long, n_words long, surprise long").groupBy("doc_id")

@@ -24,6 +24,8 @@ class Threshold:
 
     quantile: float = 0.7
     slack: float = 4.0
+    # One odd word weighs much in a short text. A text of this many words gets the slack twice, a longer one less.
+    short_words: int = 6
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -33,20 +35,23 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def judge_quality(documents: DataFrame, model: LanguageModel, threshold: Threshold = Threshold()) -> DataFrame:
-    """For each row: doc_id, lang, perplexity, its language's ``threshold``, and whether it is ``kept``.
+    """For each row: doc_id, lang, perplexity, its ``threshold``, and whether it is ``kept``.
 
     The quantiles cover all documents of a language, copies counted once. A text without words, or null, has no
     perplexity and is rejected. A document that can't be scored, as it has no id or its language has no trusted text,
-    has none and is kept. Rows that share an id share a perplexity. Other columns are ignored.
+    has none and is kept. Rows that share an id share a perplexity, and texts that the model was trained on get a low
+    one. Other columns are ignored.
     """
-    rows = documents.select("doc_id", "lang", whole_text("lang").alias("language"), _has_words().alias("has_words"))
+    languages = F.col("lang").cast("string"), whole_text("lang").alias("language")
+    rows = documents.select(F.col("doc_id").cast("long"), *languages, _has_words().alias("has_words"))
     scored = scratch_table(join_summary(scratch_table(rows), perplexities(documents, model), "doc_id", "left"))
     # Rounding leaves a few thousand different values, so the exact quantiles are small aggregates that combine early.
-    limit = F.exp(F.percentile(F.round(F.log("perplexity"), 3), threshold.quantile)) * threshold.slack
-    limits = scored.select("language", "perplexity").distinct().groupBy("language").agg(limit.alias("threshold"))
+    usual = F.exp(F.percentile(F.round(F.log("perplexity"), 3), threshold.quantile))
+    quantiles = scored.select("language", "perplexity").distinct().groupBy("language").agg(usual.alias("usual"))
+    limit = F.col("usual") * threshold.slack ** (1 + threshold.short_words / F.col("n_words"))
     within = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
-    judged = join_summary(scored, limits, "language").withColumn("kept", F.col("has_words") & within)
-    return judged.select("doc_id", "lang", "perplexity", "threshold", "kept")
+    judged = join_summary(scored, quantiles, "language").withColumn("threshold", limit)
+    return judged.select("doc_id", "lang", "perplexity", "threshold", (F.col("has_words") & within).alias("kept"))
 
 
 def without_low_quality(documents: DataFrame, model: LanguageModel, threshold: Threshold = Threshold()) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shelfspark.frames import scratch_table
 from shelfspark.operators.skew import join_dimension
 
-# The setting for the most ids that are broadcast. The default amounts to 16 MB of ids.
+# The setting for the most ids that are broadcast. As a hash table, the default takes about 70 MB.
 BROADCAST_IDS = "spark.shelfspark.broadcast_ids"
-_DEFAULT_BROADCAST_IDS = "2000000"
+_DEFAULT_BROADCAST_IDS = "1000000"
 
 
 def unused_name(rows: DataFrame, name: str = "_work") -> str:

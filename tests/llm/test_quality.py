@@ -85,7 +85,7 @@ def test_junk_and_empty_texts_go_and_what_cannot_be_judged_stays(spark, model, s
     words = prose(999, 200).split()
     junk = [" | ".join(words), "!! ".join(words).upper(), "the " * 200, f"{prose(7, 20_000)} {'### ' * 20_000}"]
     good = [*((n, prose(1000 + n, 150), "en") for n in range(60)), *[(60, prose(0, 80), None)] * 2]
-    good += [(61, junk[0], "unknown"), (None, junk[0], "en")]
+    good += [(62, "Hm, the bako", "en"), (61, junk[0], "unknown"), (None, junk[0], "en")]
     bad = [(100 + n, text, "en") for n, text in enumerate([*junk, *AWKWARD_TEXTS[:4], *[junk[1]] * 200])]
     documents = frame(without_broadcasts(spark) if spread_out else spark, "documents", [*good, *bad, (None, "", "en")])
     kept = without_low_quality(documents, model)
