@@ -48,6 +48,14 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def marked_runs(marks: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the longest runs of marked places that lie within one piece."""
+    continued = np.zeros(len(marks) + 1, bool)
+    continued[1:-1] = marks[1:] & marks[:-1]
+    continued[offsets] = False
+    return np.flatnonzero(marks & ~continued[:-1]), np.flatnonzero(marks & ~continued[1:]) + 1
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit numbers scrambled one to one, by the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -103,13 +111,9 @@ class Words:
     """
 
     def __init__(self, data: np.ndarray, text_offsets: np.ndarray, inside: np.ndarray):
-        continued = np.zeros(len(data) + 1, bool)
-        continued[1:-1] = inside[1:] & inside[:-1]
-        continued[text_offsets] = False
         self.data = data
         self.inside = inside
-        self.starts = np.flatnonzero(inside & ~continued[:-1])
-        self.ends = np.flatnonzero(inside & ~continued[1:]) + 1
+        self.starts, self.ends = marked_runs(inside, text_offsets)
         self.offsets = np.searchsorted(self.starts, text_offsets)
 
     @classmethod

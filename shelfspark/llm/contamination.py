@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,19 +10,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.frames import checkpoint
+from shelfspark.frames import scratch_table
+from shelfspark.functions.keys import digest
 from shelfspark.llm.arrays import (
     Words,
-    binary_column,
     byte_class,
     list_column,
+    marked_runs,
     offsets_of,
     owners_of,
     ranges,
     struct_column,
 )
 from shelfspark.llm.batches import batched, whole_text
-from shelfspark.llm.rows import unused_name, with_fields
+from shelfspark.llm.rows import join_summary, unused_name, with_fields
 from shelfspark.llm.wu_manber import WuManber
 from shelfspark.operators.ordering import with_running_total
 from shelfspark.session import broadcast_value
@@ -30,7 +31,7 @@ from shelfspark.session import broadcast_value
 # After lower-casing: ASCII letters and digits, and every character beyond ASCII.
 _WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _FOUND = "n_words long, passages array<struct<start long, end long>>, item_ids array<string>"
-_PART_BYTES = 2 << 20
+_PART_BYTES = 8 << 20
 
 
 def find_contamination(
@@ -60,16 +61,14 @@ def _searched(
     documents: DataFrame, benchmark: DataFrame, window: int, percent: int, part_bytes: int
 ) -> tuple[DataFrame, Column]:
     """The documents with one more column, the findings of each part, and the verdict that follows from it."""
-    name = unused_name(documents)
-    for number, items in enumerate(_parts(benchmark, part_bytes)):
-        found = F.array(_search(documents, _Windows(items, window)))
-        if number:
-            # A pass is stored before the next begins, so that no task holds two parts.
-            documents, found = checkpoint(documents), F.concat(name, found)
-        documents = documents.withColumn(name, found)
+    name, (*earlier, last) = unused_name(documents), _parts(benchmark, part_bytes)
+    found = F.array(_search(documents, last, window))
+    if earlier:
+        documents, found = _with_earlier_findings(documents, earlier, window, name), F.concat(found, name)
+    documents = documents.withColumn(name, found)
 
     findings = F.col(name)
-    passages = _united(F.flatten(findings["passages"])) if number else findings[0]["passages"]
+    passages = _united(F.flatten(findings["passages"])) if earlier else findings[0]["passages"]
     n_words = findings[0]["n_words"]
     n_hit = F.aggregate(passages, F.lit(0).cast("long"), lambda words, passage: words + passage.end - passage.start)
     return documents, F.struct(
@@ -81,24 +80,32 @@ def _searched(
     )
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
+def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
     """The items in at least one part. None is larger than ``part_bytes`` and one item."""
     items = benchmark.select(whole_text("item_id").alias("item_id"), whole_text().alias("text"))
     items = items.withColumn("bytes", F.octet_length("text") + F.octet_length("item_id") + 1)
     total = items.agg(F.sum("bytes")).first()[0] or 0
     if total <= part_bytes:
-        yield items.toArrow()
-        return
-    placed = with_running_total(items, ["item_id", "text"], "bytes", "reached")
-    for start in range(0, total, part_bytes):
-        yield placed.where(F.col("reached").between(start + 1, start + part_bytes)).toArrow()
+        return [items]
+    placed, reached = with_running_total(items, ["item_id"], "bytes", "reached"), F.col("reached")
+    return [placed.where(reached.between(start + 1, start + part_bytes)) for start in range(0, total, part_bytes)]
 
 
-def _search(documents: DataFrame, windows: _Windows) -> Column:
-    shared = broadcast_value(documents.sparkSession, windows)
+def _search(documents: DataFrame, part: DataFrame, window: int) -> Column:
+    shared = broadcast_value(documents.sparkSession, _Windows(part.toArrow(), window))
     return batched(documents, lambda texts: shared.value.found_in(texts), _FOUND, whole_text())
 
 
+def _with_earlier_findings(documents: DataFrame, parts: list[DataFrame], window: int, name: str) -> DataFrame:
+    """Search for one part after another, so that no task holds two, and store only what is found."""
+    key = digest(whole_text()).alias("key")
+    passes = (documents.select(key, _search(documents, part, window).alias("found")) for part in parts)
+    hits = [scratch_table(rows.where(F.size("found.passages") > 0).distinct()) for rows in passes]
+    findings = reduce(lambda left, right: left.union(right), hits).groupBy("key").agg(F.collect_list("found"))
+    joined = join_summary(documents.select(key, F.struct("*").alias("row")), findings.toDF("key", "all"), "key", "left")
+    return joined.select("row.*", F.coalesce("all", F.array()).alias(name))
+
+
 def _united(passages: Column) -> Column:
     """Passages in order, with those that overlap or touch made into one."""
 
@@ -122,8 +129,11 @@ class _Windows:
         item = owners_of(offsets_of(counts))
         starts, lengths = ranges(words.offsets[:-1], counts), np.minimum(sizes, window)[item]
 
-        numbers = spelled.dictionary_encode().indices.to_numpy()[ranges(starts, lengths)]
-        pattern = binary_column(numbers, offsets_of(lengths)).dictionary_encode().indices.to_numpy()
+        # Equal windows end up with the same number.
+        numbers, pattern = spelled.dictionary_encode().indices.to_numpy() + 1, np.zeros(len(starts), np.int64)
+        for place in range(window):
+            following = numbers.take(starts + place, mode="clip") * (place < lengths)
+            pattern = np.unique(pattern << 32 | following, return_inverse=True)[1]
         by_pattern = np.argsort(pattern, kind="stable")
         self._items, self._item_offsets = item[by_pattern], offsets_of(np.bincount(pattern))
         firsts = by_pattern[self._item_offsets[:-1]]
@@ -145,9 +155,10 @@ class _Windows:
 
         hit = np.zeros(len(words), bool)
         hit[ranges(places, self._lengths[patterns])] = True
-        runs = Words(hit, words.offsets, hit)
-        before = words.offsets[owners_of(runs.offsets)]
-        passages = list_column(struct_column(start=runs.starts - before, end=runs.ends - before), runs.offsets)
+        starts, ends = marked_runs(hit, words.offsets)
+        per_text = np.searchsorted(starts, words.offsets)
+        before = words.offsets[owners_of(per_text)]
+        passages = list_column(struct_column(start=starts - before, end=ends - before), per_text)
 
         text, patterns = np.unique([np.searchsorted(words.offsets, places, "right") - 1, patterns], axis=1)
         holders = np.diff(self._item_offsets)[patterns]
