@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.errors import InputError
-from shelfspark.llm.rows import unused_name
 from shelfspark.operators.ordering import numbered, with_running_total
 
 # The curve's table of turns has n * 4^n entries for n dimensions.
 _MOST_DIMENSIONS = 6
-_MOST_BITS = 10
+_MOST_BITS = 9
 
 
 def assign_shards(
@@ -34,9 +33,10 @@ def assign_shards(
     total = max(rows.count(), 1)
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     points = rows.select(F.struct("*").alias("row"), *(F.col(name).alias(axis) for name, axis in zip(dimensions, axes)))
-    cells = _quantised(points, _cell_bounds(points, axes, total, 1 << bits), bits)
+    bounds = _cell_bounds(points, axes, total, 1 << bits)
+    cells = points.withColumns({axis: _cell(F.col(axis), bounds[axis], bits) for axis in axes})
     order = ["curve_index", *(F.col("row")[name] for name in tie_break)]
-    placed = numbered(_with_curve_index(cells, axes, bits).select("row", "curve_index"), order, "place")
+    placed = numbered(cells.select("row", _curve_index(axes, bits).alias("curve_index")), order, "place")
 
     shard = _quotient(F.col("place") * shards, total)
     first_place = _quotient(shard * total + shards - 1, shards)
@@ -81,38 +81,37 @@ def _cell_bounds(points: DataFrame, axes: list[str], total: int, cells: int) ->
     return {axis: F.array(*values).cast(f"array<{types[axis]}>") for axis, values in bounds.items()}
 
 
-def _quantised(points: DataFrame, bounds: dict[str, Column], bits: int) -> DataFrame:
-    """Replace each axis's value by its cell, which a binary search finds in one projection per bit."""
-    cell_of = {axis: unused_name(points, f"cell_{axis}") for axis in bounds}
-    points = points.withColumns(dict.fromkeys(cell_of.values(), F.lit(0)))
-    for step in (1 << bit for bit in reversed(range(bits))):
-        moved = {}
-        for axis, cell in cell_of.items():
-            beyond = F.coalesce(F.col(axis) > F.get(bounds[axis], F.col(cell) + step - 1), F.col(axis).isNotNull())
-            moved[cell] = F.col(cell) + beyond.cast("int") * step
-        points = points.withColumns(moved)
-    return points.withColumns({axis: F.col(cell) for axis, cell in cell_of.items()})
+def _cell(value: Column, bounds: Column, bits: int) -> Column:
+    """The number of ``bounds`` below a value, by binary search."""
 
+    def advanced(cell: Column, step: Column) -> Column:
+        return cell + F.coalesce(value > bounds[cell + step - 1], value.isNotNull()).cast("int") * step
 
-def _with_curve_index(cells: DataFrame, axes: list[str], bits: int) -> DataFrame:
-    """Follow the curve from the coarsest level to the finest, with one table lookup per level."""
-    corners = 1 << len(axes)
-    turns = F.expr(f"array({', '.join(map(str, _turns(len(axes))))})")
-    cells = cells.withColumns({"curve_index": F.lit(0).cast("long"), "turn": F.lit(0)})
-    for bit in reversed(range(bits)):
-        corner = sum(F.getbit(axis, F.lit(bit)) * (1 << number) for number, axis in enumerate(axes))
-        cells = cells.withColumn("turn", turns[F.col("turn") - F.col("turn") % corners + corner])
-        cells = cells.withColumn("curve_index", F.col("curve_index") * corners + F.col("turn") % corners)
-    return cells
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(bits))]), F.lit(0), advanced)
+
+
+def _curve_index(cells: list[str], bits: int) -> Column:
+    """Follow the curve from the coarsest level to the finest. A walk is ``index so far * states + state``."""
+    corners, states = 1 << len(cells), len(cells) << len(cells)
+    turns = F.expr(f"array({', '.join(map(str, _turns(len(cells))))})")
+
+    def corner_at(bit: int) -> Column:
+        return sum(F.getbit(cell, F.lit(bit)) * (1 << number) for number, cell in enumerate(cells))
+
+    def descended(walk: Column, corner: Column) -> Column:
+        return (walk - walk % states) * corners + turns[(walk % states * corners + corner).cast("int")]
+
+    path = F.array(*map(corner_at, reversed(range(bits))))
+    return _quotient(F.aggregate(path, F.lit(0).cast("long"), descended), states)
 
 
 def _turns(dimensions: int) -> list[int]:
     """The curve as a state machine, after Hamilton's "Compact Hilbert indices" (2006).
 
     A state is the corner at which the curve enters a cube, and the axis along which it leaves. The entry at
-    ``state * corners + corner`` is ``state within that corner's half-size cube * corners + its place among them``.
+    ``state * corners + corner`` is ``that corner's place in the cube * states + the state within it``.
     """
-    corners = 1 << dimensions
+    corners, states = 1 << dimensions, dimensions << dimensions
 
     def gray(place: int) -> int:
         return place ^ (place >> 1)
@@ -120,13 +119,13 @@ def _turns(dimensions: int) -> list[int]:
     def rotated(corner: int, by: int) -> int:
         return (corner << by | corner >> (dimensions - by)) % corners
 
-    turns = [0] * (dimensions * corners * corners)
-    for state in range(dimensions * corners):
+    turns = [0] * (states * corners)
+    for state in range(states):
         axis, entry = divmod(state, corners)
         for place in range(corners):
             odd = (place - 1) | 1
             inner_entry = gray(odd - 1) if place else 0
             inner_axis = (gray(odd) ^ gray(odd + 1)).bit_length() - 1 if place else 0
             inner = (axis + inner_axis + 1) % dimensions * corners + (entry ^ rotated(inner_entry, axis + 1))
-            turns[state * corners + (entry ^ rotated(gray(place), axis + 1))] = inner * corners + place
+            turns[state * corners + (entry ^ rotated(gray(place), axis + 1))] = place * states + inner
     return turns
