@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
-from shelfspark.llm.arrays import offsets_of, owners_of
+from shelfspark.llm.arrays import marked_runs, offsets_of, owners_of
 
 
 class Lockstep:
@@ -20,7 +22,7 @@ class Lockstep:
         self.order = starts[np.arange(len(step)) - firsts[step]] + step
         self._firsts = firsts.tolist()
 
-    def moves(self, backwards: bool = False):
+    def moves(self, backwards: bool = False) -> Iterator[tuple[slice, slice]]:
         """For each step but the first, the slices of ``order`` that it comes from and that it reaches."""
         steps = range(1, len(self._firsts) - 1)
         for step in reversed(steps) if backwards else steps:
@@ -29,7 +31,23 @@ class Lockstep:
 
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The labels of each sequence's best path, given each item's score for each label and each (from, to) score."""
+    """The labels of each sequence's best path, given each item's score for each label and each (from, to) score.
+
+    Where label 0 leads by more than any transitions could make up for, the best path has it. Such items cut a sequence
+    into short ones that are decoded side by side, so even one endless line takes few steps.
+    """
+    gains = (transitions - transitions[:, :1]).max(0, initial=0) + (transitions - transitions[0]).max(1, initial=0)
+    unsettled = (emissions + gains).argmax(axis=1) > 0
+    starts, ends = marked_runs(unsettled, offsets)
+    scores, cuts = emissions[unsettled], offsets_of(ends - starts)
+    scores[cuts[:-1][~np.isin(starts, offsets)]] += transitions[0]
+    scores[cuts[1:][~np.isin(ends, offsets)] - 1] += transitions[:, 0]
+    labels = np.zeros(len(emissions), np.int64)
+    labels[unsettled] = _best_paths(scores, transitions, cuts)
+    return labels
+
+
+def _best_paths(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     steps = Lockstep(offsets)
     best = np.ascontiguousarray(emissions.take(steps.order, axis=0).T)
     for before, here in steps.moves():

@@ -51,10 +51,12 @@ def test_long_runs_of_letters_and_digits_are_read_once():
     assert pattern_spans("a" * 500_000 + "@ " + "7" * 500_000 + ".1.1.1 x@y.z") == [("email", 1_000_009, 1_000_014)]
 
 
-def test_decoding_and_marginals_equal_trying_every_path():
-    chance = np.random.default_rng(0)
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(st.integers(0, 2**32), st.sampled_from([0.3, 1, 4]))
+def test_decoding_and_marginals_equal_trying_every_path(seed, certainty):
+    chance = np.random.default_rng(seed)
     offsets = np.cumsum([0, 3, 0, 1, 6, 2, 6, 0])
-    emissions, transitions = chance.normal(size=(offsets[-1], 3)), chance.normal(size=(3, 3))
+    emissions, transitions = chance.normal(0, certainty, (offsets[-1], 3)), chance.normal(size=(3, 3))
     best, chances, moves = [], [], np.zeros((3, 3))
     for own in filter(len, np.split(emissions, offsets)):
         paths = np.array(list(product(range(3), repeat=len(own))))
