@@ -12,12 +12,12 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
 def discounts_of(frequencies: np.ndarray) -> np.ndarray:
-    """The three discounts that follow, along the last axis, from the numbers of grams with counts of 1 to 4."""
+    """Along the last axis: from the numbers of grams with counts of 1 to 4, the discounts of 0, 1, 2 and more."""
     seen, counts = np.maximum(frequencies, 1), np.arange(1, 4)
     scale = seen[..., :1] / (seen[..., :1] + 2 * seen[..., 1:2])
     estimated = counts - (counts + 1) * scale * seen[..., 1:] / seen[..., :-1]
     usable = (frequencies > 0).all(axis=-1) & (estimated > 0).all(axis=-1)
-    return np.where(usable[..., None], estimated, _FALLBACK_DISCOUNTS)
+    return np.insert(np.where(usable[..., None], estimated, _FALLBACK_DISCOUNTS), 0, 0, axis=-1)
 
 
 class Smoothing:
@@ -28,44 +28,59 @@ class Smoothing:
     """
 
     def __init__(self, vocabulary: Vocabulary, predecessors: np.ndarray, frequencies: np.ndarray):
-        self.size, self.language_of = vocabulary.size, vocabulary.language_of
-        self.discounts = discounts_of(frequencies)
+        self.size, self._language_of = vocabulary.size, vocabulary.language_of
+        self._discounts = discounts_of(frequencies)
         self.unigrams = np.zeros(vocabulary.size)
         for start, end in zip(vocabulary.first_tokens, vocabulary.first_tokens[1:]):
             # A language's first token is the start of a text, which is never predicted.
             counts = predecessors[start + 1 : end]
-            discounts = discounts_of(np.bincount(counts, minlength=5)[1:5])
-            taken = np.append(0, discounts)[np.minimum(counts, 3)]
+            taken = discounts_of(np.bincount(counts, minlength=5)[1:5])[np.minimum(counts, 3)]
             self.unigrams[start + 1 : end] = (counts - taken + taken.mean()) / counts.sum()
 
+    def taken_from(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The discount of each bigram or trigram at these counts."""
+        context, token = np.divmod(grams, self.size)
+        return self._discounts[self._language_of[token], np.minimum(context % self.size, 1), np.minimum(counts, 3)]
+
 
 class CountShard:
     """Sorted ``grams`` with their ``counts``: whole contexts of trigrams, and the bigrams that these fall back on."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, smoothing: Smoothing):
-        self._size, self._unigrams = smoothing.size, smoothing.unigrams
-        context, token = np.divmod(grams, self._size)
-        is_trigram = np.minimum(context % self._size, 1)
-        taken = smoothing.discounts[smoothing.language_of[token], is_trigram, np.minimum(counts, 3) - 1]
-        opens = run_starts(context)
-        firsts = np.flatnonzero(opens)
-        totals = np.add.reduceat(counts, firsts)
-        self._shares = _Lookup(grams, (counts - taken) / totals[np.cumsum(opens) - 1], absent=0.0)
-        self._fallbacks = _Lookup(context[firsts], np.add.reduceat(taken, firsts) / totals, absent=1.0)
-
-    def probabilities(self, trigrams: np.ndarray) -> np.ndarray:
-        """The chance of each trigram's last token after the two before it."""
-        context, token = np.divmod(trigrams, self._size)
-        chances = self._unigrams[token]
-        for known in (context - context % self._size, context):
-            chances = self._shares.of(known * self._size + token) + self._fallbacks.of(known) * chances
+        self._smoothing = smoothing
+        contexts = grams // smoothing.size
+        firsts = np.flatnonzero(run_starts(contexts))
+        self._counts = _Lookup(grams, counts)
+        sums = np.add.reduceat(np.stack([counts, smoothing.taken_from(grams, counts)], axis=1), firsts)
+        self._context_sums = _Lookup(contexts[firsts], sums)
+
+    def probabilities(self, trigrams: np.ndarray, counted: np.ndarray | bool = False) -> np.ndarray:
+        """The chance of each trigram's last token after the two before it.
+
+        Where this very occurrence was ``counted`` in training, it is taken out of the counts first. Otherwise the
+        trusted texts would seem several times likelier than equally good ones.
+        """
+        size, taken_from = self._smoothing.size, self._smoothing.taken_from
+        bigrams = trigrams // size**2 * size**2 + trigrams % size
+        occurrences = self._counts.of(trigrams)
+        chances = self._smoothing.unigrams[trigrams % size]
+        for grams, counts, own in (
+            (bigrams, self._counts.of(bigrams), counted & (occurrences == 1)),
+            (trigrams, occurrences, counted & (occurrences > 0)),
+        ):
+            total, freed = self._context_sums.of(grams // size).T
+            taken = taken_from(grams, counts - own)
+            freed = freed - taken_from(grams, counts) + taken
+            np.divide(counts - own - taken + freed * chances, total - own, out=chances, where=total > own)
         return chances
 
 
 class _Lookup:
-    def __init__(self, keys: np.ndarray, values: np.ndarray, absent: float):
-        self._keys, self._values = np.append(keys, np.iinfo(np.int64).max), np.append(values, absent)
+    """The values of sorted keys, and zeros for any other."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self._keys, self._values = np.append(keys, np.iinfo(np.int64).max), np.insert(values, len(values), 0, axis=0)
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         places = np.searchsorted(self._keys, keys)
-        return self._values[np.where(self._keys[places] == keys, places, -1)]
+        return self._values.take(np.where(self._keys[places] == keys, places, -1), axis=0)

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from shelfspark.errors import InputError
 from shelfspark.frames import scratch_table
-from shelfspark.llm.arrays import mixed, offsets_of, ranges, run_starts
+from shelfspark.llm.arrays import mixed, offsets_of, ranges
 from shelfspark.llm.batches import BATCH_SIZE, Batches, map_texts, whole_text
 from shelfspark.llm.kneser_ney import CountShard, Smoothing
 from shelfspark.llm.ngrams import FIXED_TOKENS, Vocabulary, by_shard, packed, summed, unpacked
+from shelfspark.llm.rows import id_set
 from shelfspark.session import broadcast_value, shuffle_width
 
 # Three tokens must fit in one 64-bit number. This also bounds all that is collected or broadcast.
@@ -42,6 +43,8 @@ class LanguageModel:
     # (gram, count): how often a trigram occurs, and after how many different tokens a bigram does.
     counts: DataFrame
     layout: _Layout
+    # A hash of each text that was ``counted``.
+    texts: DataFrame
 
 
 def train_language_model(
@@ -66,13 +69,15 @@ def train_language_model(
     grams, uses, *rare_trigrams = _by_token(trigrams, previous, size, F.count("*"), F.sum("count"), *rare)
     np.add.at(frequencies, vocabulary.language_of[1:], np.moveaxis([rare_bigrams, rare_trigrams], 2, 0)[1:])
     layout = _Layout(grams / max(grams.sum(), 1) + uses / max(words, 1), _shards(grams.sum(), shard_grams))
-    return LanguageModel(vocabulary, Smoothing(vocabulary, predecessors, frequencies), trigrams.union(bigrams), layout)
+    smoothing, counted = Smoothing(vocabulary, predecessors, frequencies), texts.select(_text_hash().alias("counted"))
+    return LanguageModel(vocabulary, smoothing, trigrams.union(bigrams), layout, id_set(counted))
 
 
 def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The (doc_id, n_words, perplexity) of each document that has an id, a word, and a language that the model knows.
 
-    Rows that share an id are scored as one document.
+    A text that the model was trained on is scored leaving one out, so that it compares with the others. Rows that share
+    an id are scored as one document.
     """
     spark, shards = documents.sparkSession, model.layout.shards
     shared = broadcast_value(spark, (model.vocabulary, model.smoothing, model.layout))
@@ -89,8 +94,9 @@ def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for rows in batches:
             grams, text = vocabulary.trigrams(rows["text"], rows["lang"], stutters=True)
             order, ids = np.argsort(grams), rows["doc_id"].to_numpy()
+            counted = rows["counted"].is_valid().to_numpy(zero_copy_only=False)
             dealt = by_shard(layout.shard_of(grams[order]), grams[order], text[order])
-            yield _packets((to, *_with_own_ids(*some, ids)) for to, *some in dealt)
+            yield _packets((to, *_with_own_ids(*some, ids, counted)) for to, *some in dealt)
 
     def join(batches: Batches) -> Batches:
         counts, shard = [], None
@@ -104,6 +110,7 @@ def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text("lang").alias("lang"), whole_text().alias("text"))
     texts = _in_known_languages(texts.dropna(subset="doc_id"), model.vocabulary)
+    texts = texts.join(model.texts, _text_hash() == F.col("counted"), "left")
     # A shard is repeated until the cluster is busy. The packets of a hot context are thereby spread out too.
     copies = max(shuffle_width(spark) // shards, 1)
     every_copy = F.explode(F.sequence(F.lit(1), F.lit(copies)))
@@ -158,18 +165,22 @@ def _in_known_languages(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return texts.where(F.col("lang").isin(vocabulary.languages.to_pylist()))
 
 
-def _surprise(shard: CountShard, grams: np.ndarray, text: np.ndarray, ids: pa.Array) -> pa.RecordBatch:
-    """For each document of a packet, its number of trigrams there and the sum of their negative logarithms."""
-    opens = run_starts(grams)
-    steps = np.rint(-np.log(shard.probabilities(grams[opens])) * _STEPS_PER_NAT)[np.cumsum(opens) - 1]
-    sums = {"doc_id": ids, "n_words": np.bincount(text), "surprise": np.bincount(text, steps).astype(np.int64)}
-    return pa.record_batch(sums)
+def _text_hash() -> Column:
+    return F.xxhash64("lang", "text")
 
 
-def _with_own_ids(grams: np.ndarray, text: np.ndarray, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """A packet whose grams are numbered by the documents that occur in it, and the ids of these."""
+def _with_own_ids(grams: np.ndarray, text: np.ndarray, ids: np.ndarray, counted: np.ndarray) -> tuple:
+    """A packet and the ids of its documents. A gram's number is twice its document's place, plus 1 if ``counted``."""
     occurs = np.bincount(text, minlength=len(ids)) > 0
-    return packed(grams, (np.cumsum(occurs) - 1)[text]), ids[occurs]
+    return packed(grams, (2 * (np.cumsum(occurs) - 1) + counted)[text]), ids[occurs]
+
+
+def _surprise(shard: CountShard, grams: np.ndarray, numbers: np.ndarray, ids: pa.Array) -> pa.RecordBatch:
+    """For each document of a packet, its number of trigrams there and the sum of their negative logarithms."""
+    text, counted = np.divmod(numbers, 2)
+    steps = np.rint(-np.log(shard.probabilities(grams, counted > 0)) * _STEPS_PER_NAT)
+    sums = {"doc_id": ids, "n_words": np.bincount(text), "surprise": np.bincount(text, steps).astype(np.int64)}
+    return pa.record_batch(sums)
 
 
 def _packets(rows: Iterable[tuple]) -> pa.RecordBatch:

@@ -22,7 +22,7 @@ class Threshold:
     the good documents, so it is lowered for a corpus that is mostly junk.
     """
 
-    quantile: float = 0.7
+    quantile: float = 0.6
     slack: float = 4.0
     # One odd word weighs much in a short text. A text of this many words gets the slack twice, a longer one less.
     short_words: int = 6
@@ -39,8 +39,7 @@ def judge_quality(documents: DataFrame, model: LanguageModel, threshold: Thresho
 
     The quantiles cover all documents of a language, copies counted once. A text without words, or null, has no
     perplexity and is rejected. A document that can't be scored, as it has no id or its language has no trusted text,
-    has none and is kept. Rows that share an id share a perplexity, and texts that the model was trained on get a low
-    one. Other columns are ignored.
+    has none and is kept. Rows that share an id share a perplexity. Other columns are ignored.
     """
     languages = F.col("lang").cast("string"), whole_text("lang").alias("language")
     rows = documents.select(F.col("doc_id").cast("long"), *languages, _has_words().alias("has_words"))

@@ -39,10 +39,18 @@ def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _match_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The ids are counted. Few are broadcast, so that the texts stay in the scan; many are joined by a shuffle."""
-    ids = scratch_table(ids.select("doc_id").dropna().distinct())
-    few = ids.count() <= int(documents.sparkSession.conf.get(BROADCAST_IDS, _DEFAULT_BROADCAST_IDS))
-    return documents.join(F.broadcast(ids) if few else ids, documents["doc_id"] == ids["doc_id"], how)
+    ids = id_set(ids.select("doc_id"))
+    return documents.join(ids, documents["doc_id"] == ids["doc_id"], how)
+
+
+def id_set(ids: DataFrame) -> DataFrame:
+    """The distinct values of a column of numbers, stored and counted, to be joined to documents.
+
+    Few are broadcast, so that the texts stay in the scan. Many are joined by a shuffle.
+    """
+    ids = scratch_table(ids.dropna().distinct())
+    few = ids.count() <= int(ids.sparkSession.conf.get(BROADCAST_IDS, _DEFAULT_BROADCAST_IDS))
+    return F.broadcast(ids) if few else ids
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -1,6 +1,7 @@
 """Sharding: the curve's defining properties, the law of equal rows, and what a reader can skip."""
 
 import random
+import zlib
 from collections import Counter
 from itertools import product
 
@@ -52,6 +53,7 @@ def test_a_narrow_range_of_any_dimension_needs_few_shards(spark, tmp_path):
 def test_the_query_measures_texts_and_ignores_their_layout(spark, tmp_path):
     rows = [(number, text, "en", f"s{number % 3}") for number, text in enumerate(AWKWARD_TEXTS * 3)]
     placed = hilbert_shards(spark, write_corpus(tmp_path / "one", documents=rows)).collect()
+    assert all(row.text_crc32 == zlib.crc32((rows[row.doc_id][1] or "").encode()) for row in placed)
     assert {row.doc_id: row.size for row in placed} == {row[0]: len((row[1] or "").encode()) + 1 for row in rows}
     assert_even_and_gapless(placed, 16)
     assert_same_rows(hilbert_shards(spark, write_corpus(tmp_path / "other", documents=rows[::-1])), placed)

@@ -43,9 +43,10 @@ def textbook_model(texts, vocabulary_size):
             estimated = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
             discounts[order] = [0, *estimated] if min(estimated) > 0 else discounts[order]
 
-    def chance(token, context):
-        lower = chance(token, context[1:]) if context else 1 / vocabulary_size
-        seen, discount = following[context], discounts[len(context) + 1]
+    def chance(token, context, leave_out):
+        seen, discount = Counter(following[context]) - Counter([token] * leave_out), discounts[len(context) + 1]
+        loses_a_predecessor = leave_out and len(context) == 2 and token not in seen
+        lower = chance(token, context[1:], loses_a_predecessor) if context else 1 / vocabulary_size
         count, freed = seen.get(token, 0), sum(discount[min(other, 3)] for other in seen.values())
         return (count - discount[min(count, 3)] + freed * lower) / sum(seen.values()) if seen else lower
 
@@ -59,7 +60,8 @@ def test_perplexities_equal_the_textbook_formulas(spark, model, lang):
     texts, expected = ["one", "ein Satz", "NEW!! 42 Words, the", TRUSTED[40][1], prose(500, 3000)], []
     for number, text in enumerate(texts):
         tokens = model.vocabulary.tokens(pa.array([text]), pa.array([lang or ""]), stutters=True)[0].tolist()
-        logs = [math.log(chance(token, tuple([None, None, *tokens][at : at + 2]))) for at, token in enumerate(tokens)]
+        contexts, trusted = zip([None, None, *tokens], [None, *tokens]), (text, lang) in [row[1:] for row in TRUSTED]
+        logs = [math.log(chance(token, context, trusted)) for token, context in zip(tokens, contexts)]
         expected.append((number, len(text.split()), math.exp(-np.mean(logs))))
     documents = frame(spark, "documents", [(number, text, lang) for number, text in enumerate(texts)])
     assert_same_rows(perplexities(documents, model), expected, tolerance=1e-6)
@@ -75,6 +77,15 @@ def test_the_chances_after_any_context_add_up_to_one(model):
         assert shard.probabilities(trigrams).sum() == pytest.approx(1)
 
 
+def test_trusted_texts_are_as_surprising_as_others_like_them(spark):
+    # Words that only just make it into the vocabulary occur more in the trusted texts, and would blur the comparison.
+    model = train_language_model(frame(spark, "documents", TRUSTED), least_count=30)
+    own = [row for row in TRUSTED if row[2] == "en"]
+    fresh = [(number, prose(1000 + number, 1 + 7 * number), lang) for number, _, lang in own]
+    scores = (perplexities(frame(spark, "documents", rows), model).toPandas().perplexity for rows in (own, fresh))
+    assert next(scores).median() == pytest.approx(next(scores).median(), rel=0.1)
+
+
 def test_frequent_words_are_tokens_and_others_are_known_by_their_shape(model):
     the, of, rare, other_rare, shouted = tokens_of(model, "the of qwert zuiop QWERT", "en")
     assert rare == other_rare and len({the, of, rare, shouted, *tokens_of(model, "the", None)}) == 5
