@@ -43,7 +43,7 @@ class Similarity:
     # The chance that two documents exactly at the threshold share no bucket. It falls steeply above the threshold.
     miss_chance: float = 1e-6
     # The weight of the documents that one task compares. It doesn't affect the result.
-    panel_weight: int = 1 << 17
+    panel_weight: int = 1 << 16
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
@@ -178,10 +178,11 @@ def _open_parts(crowded: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _across_panels(crowded: DataFrame, parts: DataFrame, similarity: Similarity) -> DataFrame:
     """Seat the documents of ``parts`` so that any two of a crowd meet, unless both are of its largest part."""
+    # A document is sent once for every panel that it meets, so these are made twice as large.
     layouts = parts.groupBy("hub").agg(
         F.max(F.struct("weight", "part"))["part"].alias("main_part"),
-        _panels(F.max("weight"), similarity).alias("main_panels"),
-        _panels(F.sum("weight") - F.max("weight"), similarity).alias("other_panels"),
+        _panels(F.max("weight") / 2, similarity).alias("main_panels"),
+        _panels((F.sum("weight") - F.max("weight")) / 2, similarity).alias("other_panels"),
     )
     seated = join_dimension(crowded, parts.select("part"), "part", "left_semi")
     seated = spread(join_summary(seated, layouts.where(F.col("other_panels") > 0), "hub"), "doc_id")
