@@ -60,9 +60,9 @@ def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()
     """For each row: doc_id, n_shingles, component_id (the least id that links lead to) and whether it is ``kept``.
 
     Words are what lies between ASCII white space, with A to Z in lower case. A text with fewer words than a shingle
-    has all of them as one. A null text, or one without words, has no shingles and is linked with nothing. Rows that
-    share an id share a component. A row without an id is linked with nothing, has no component and is kept. Columns
-    other than ``doc_id`` and ``text`` are ignored.
+    has all of them as one. A null text, or one without words, has no shingles and is linked with nothing. Repeated
+    rows each get the same result, and different texts under one id may count as one document. A row without an id is
+    linked with nothing, has no component and is kept. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     sketches = scratch_table(_sketches(texts, similarity))
@@ -110,26 +110,31 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _around_hubs(sketches: DataFrame) -> DataFrame:
-    """(hub, doc_id, n_shingles), such that the documents of any one bucket meet at a common hub.
+    """(hub, doc_id, n_shingles, centrality), such that the documents of any one bucket meet at a common hub.
 
-    A bucket's hub is the least id that one of its documents shares any bucket with.
+    A bucket's hub is the least id that one of its documents shares any bucket with. A document's centrality is the
+    total size of its buckets, which in a family of near copies is greatest for the original.
     """
     entries = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    spans = entries.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = join_summary(entries, spans.where(F.col("first") < F.col("last")).drop("last"), "bucket").distinct()
-    shared = scratch_table(shared.withColumn("first", F.min("first").over(Window.partitionBy("doc_id"))))
+    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
+    own = Window.partitionBy("doc_id")
+    measures = {"first": F.min("first").over(own), "centrality": F.sum("size").over(own)}
+    shared = scratch_table(join_summary(entries, buckets.where("size > 1"), "bucket").distinct().withColumns(measures))
     hubs = shared.groupBy("bucket").agg(F.min("first").alias("hub"))
-    return scratch_table(join_summary(shared, hubs, "bucket").select("hub", "doc_id", "n_shingles").distinct())
+    members = join_summary(shared, hubs, "bucket").select("hub", "doc_id", "n_shingles", "centrality")
+    return scratch_table(members.distinct())
 
 
 def _verified_components(members: DataFrame, similarity: Similarity) -> DataFrame:
-    sizes = members.groupBy("hub").agg(_panels(_weight(), similarity).alias("panels"))
+    anchor = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("anchor")
+    sizes = members.groupBy("hub").agg(_panels(_weight(), similarity).alias("panels"), anchor)
     crowds = scratch_table(sizes.where(F.col("panels") > 1))
-    seated = join_dimension(members, crowds, "hub", "left").withColumn("panel", _seat(F.coalesce("panels", F.lit(1))))
-    # A crowd's hub sits in all of its panels, so that a family of near copies is connected in one go.
-    hubs = members.where(F.col("doc_id") == F.col("hub")).join(crowds, "hub")
-    hubs = hubs.withColumn("panel", F.explode(F.sequence(F.lit(0), F.col("panels") - 1)))
-    components = connected_components(_links(seated.unionByName(hubs), similarity))
+    # A crowd's most central document sits in all of its panels, so that a family is connected in one go.
+    panels = F.coalesce("panels", F.lit(1))
+    seats = F.when(F.col("doc_id") == F.col("anchor"), F.sequence(F.lit(0), panels - 1))
+    seated = join_dimension(members, crowds, "hub", "left")
+    seated = seated.withColumn("panel", F.explode(seats.otherwise(F.array(_seat(panels)))))
+    components = connected_components(_links(seated, similarity))
     if crowds.isEmpty():
         return components
 
@@ -137,7 +142,7 @@ def _verified_components(members: DataFrame, similarity: Similarity) -> DataFram
     part = F.struct("hub", F.coalesce("component_id", "doc_id").alias("component_id"))
     crowded = scratch_table(crowded.select("hub", "doc_id", "n_shingles", "text", part.alias("part")))
     parts = _open_parts(crowded, similarity)
-    if parts.isEmpty():
+    if parts.groupBy("hub").count().where("count > 1").isEmpty():
         return components
     return connected_components(components.union(_links(_across_panels(crowded, parts, similarity), similarity)))
 

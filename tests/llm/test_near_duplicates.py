@@ -87,6 +87,13 @@ def test_documents_that_only_share_a_passage_are_never_paired_up(spark, monkeypa
     assert [row.kept for row in groups.collect()] == [True] * len(texts)
 
 
+def test_a_family_is_connected_through_its_original_whatever_the_ids(spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates, "_across_panels")
+    texts = [*(edited(prose(0, 400), number, 4 + number % 9) for number in range(150)), prose(0, 400)]
+    groups = duplicate_groups(frame(spark, "documents", enumerate(texts)), Similarity(panel_weight=5000))
+    assert_same_rows(groups, brute_force(texts, Similarity()))
+
+
 def test_one_of_repeated_rows_stays_and_rows_without_an_id_are_left_alone(spark):
     one, other = prose(1, 50), prose(2, 50)
     rows = [(1, one), (1, one), (2, one), (2, one), (3, other), (None, other), (4, None), (4, None), (5, None)]
