@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,6 +24,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_defaults_lock = threading.Lock()
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(app_name: str = "shelfspark", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also works on any other session."""
@@ -33,15 +38,25 @@ def build_session(app_name: str = "shelfspark", settings: Mapping[str, str] | No
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, within the block, those settings that the session hasn't chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    """Apply, within the block, those settings that the session hasn't chosen itself.
+
+    Where threads overlap in such blocks, a setting lasts until the last of them leaves.
+    """
+    with _defaults_lock:
+        held = [name for name in settings if _holders[spark, name] or spark.conf.get(name, None) is None]
+        for name in held:
+            _holders[spark, name] += 1
+            if _holders[spark, name] == 1:
+                spark.conf.set(name, settings[name])
     try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            for name in held:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -1,6 +1,7 @@
 """Markers, tables that change, the saved model and the shared folder."""
 
 import math
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from shelfspark import storage
 from shelfspark.errors import InputError
 from shelfspark.frames import scratch_table, small_table
 from shelfspark.operators.factors import FactorModel
+from shelfspark.session import default_settings
 from shelfspark.sources.model_store import load_model, save_model
 from shelfspark.sources.stored_tables import summed_per
 from shelfspark.sources.table_set import Table, TableSet, runs_to_keep
@@ -87,6 +89,15 @@ def test_a_model_is_replaced_wholly_or_not_at_all(spark, odd_dir, sample_dir, tm
     assert_saved(new)
 
 
+def test_a_default_setting_lasts_until_its_last_user_leaves(spark):
+    first, second = (default_settings(spark, {"spark.shelfspark.trial": "on"}) for _ in range(2))
+    with ExitStack() as outlasting:
+        with first:
+            outlasting.enter_context(second)
+        assert spark.conf.get("spark.shelfspark.trial") == "on"
+    assert spark.conf.get("spark.shelfspark.trial", None) is None
+
+
 def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(name.startswith(Path(shared).as_uri()) for name in scratch_table(spark.range(3)).inputFiles())
