@@ -16,8 +16,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # The arrays made from a batch are many times its size. At this size they stay close to the processor.
 BATCH_SIZE = 1 << 20
-# Spark's own default is ten times this. It holds several copies of a transfer outside the heap, where nothing spills.
-_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * BATCH_SIZE
+# Spark's own default is 64 MiB. It holds several copies of a transfer outside the heap, where nothing spills.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * BATCH_SIZE
 
 
 def whole_text(column: str = "text") -> Column:

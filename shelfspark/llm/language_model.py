@@ -31,7 +31,7 @@ _LEAST_SHARDS = 16
 _STEPS_PER_NAT = 1 << 24
 _PACKET = "shard int, packet binary, doc_ids array<long>"
 # More text makes fuller packets, which compress better.
-_TEXT_AT_ONCE = 3 * BATCH_SIZE
+_TEXT_AT_ONCE = 2 * BATCH_SIZE
 
 
 @dataclass(frozen=True)
