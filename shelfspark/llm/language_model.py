@@ -21,7 +21,7 @@ from shelfspark.llm.arrays import mixed, offsets_of, ranges
 from shelfspark.llm.batches import BATCH_SIZE, Batches, map_texts, whole_text
 from shelfspark.llm.kneser_ney import CountShard, Smoothing
 from shelfspark.llm.ngrams import FIXED_TOKENS, Vocabulary, by_shard, packed, summed, unpacked
-from shelfspark.llm.rows import id_set
+from shelfspark.llm.rows import with_mark
 from shelfspark.session import broadcast_value, shuffle_width
 
 # Three tokens must fit in one 64-bit number. This also bounds all that is collected or broadcast.
@@ -43,7 +43,7 @@ class LanguageModel:
     # (gram, count): how often a trigram occurs, and after how many different tokens a bigram does.
     counts: DataFrame
     layout: _Layout
-    # A hash of each text that was ``counted``.
+    # The ``text_hash`` of each text that was counted.
     texts: DataFrame
 
 
@@ -69,8 +69,8 @@ def train_language_model(
     grams, uses, *rare_trigrams = _by_token(trigrams, previous, size, F.count("*"), F.sum("count"), *rare)
     np.add.at(frequencies, vocabulary.language_of[1:], np.moveaxis([rare_bigrams, rare_trigrams], 2, 0)[1:])
     layout = _Layout(grams / max(grams.sum(), 1) + uses / max(words, 1), _shards(grams.sum(), shard_grams))
-    smoothing, counted = Smoothing(vocabulary, predecessors, frequencies), texts.select(_text_hash().alias("counted"))
-    return LanguageModel(vocabulary, smoothing, trigrams.union(bigrams), layout, id_set(counted))
+    smoothing, counted = Smoothing(vocabulary, predecessors, frequencies), texts.select(_text_hash()).distinct()
+    return LanguageModel(vocabulary, smoothing, trigrams.union(bigrams), layout, scratch_table(counted))
 
 
 def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -94,7 +94,7 @@ def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for rows in batches:
             grams, text = vocabulary.trigrams(rows["text"], rows["lang"], stutters=True)
             order, ids = np.argsort(grams), rows["doc_id"].to_numpy()
-            counted = rows["counted"].is_valid().to_numpy(zero_copy_only=False)
+            counted = rows["counted"].to_numpy(zero_copy_only=False)
             dealt = by_shard(layout.shard_of(grams[order]), grams[order], text[order])
             yield _packets((to, *_with_own_ids(*some, ids, counted)) for to, *some in dealt)
 
@@ -110,7 +110,7 @@ def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text("lang").alias("lang"), whole_text().alias("text"))
     texts = _in_known_languages(texts.dropna(subset="doc_id"), model.vocabulary)
-    texts = texts.join(model.texts, _text_hash() == F.col("counted"), "left")
+    texts = with_mark(texts.select("*", _text_hash()), model.texts, "counted")
     # A shard is repeated until the cluster is busy. The packets of a hot context are thereby spread out too.
     copies = max(shuffle_width(spark) // shards, 1)
     every_copy = F.explode(F.sequence(F.lit(1), F.lit(copies)))
@@ -166,7 +166,7 @@ def _in_known_languages(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _text_hash() -> Column:
-    return F.xxhash64("lang", "text")
+    return F.xxhash64("lang", "text").alias("text_hash")
 
 
 def _with_own_ids(grams: np.ndarray, text: np.ndarray, ids: np.ndarray, counted: np.ndarray) -> tuple:

@@ -39,18 +39,21 @@ def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _match_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    ids = id_set(ids.select("doc_id"))
-    return documents.join(ids, documents["doc_id"] == ids["doc_id"], how)
+    ids = scratch_table(ids.select("doc_id").dropna().distinct())
+    return documents.join(F.broadcast(ids) if _are_few(ids) else ids, documents["doc_id"] == ids["doc_id"], how)
 
 
-def id_set(ids: DataFrame) -> DataFrame:
-    """The distinct values of a column of numbers, stored and counted, to be joined to documents.
+def with_mark(documents: DataFrame, numbers: DataFrame, name: str) -> DataFrame:
+    """Add the flag ``name``: whether a row's number is in the stored, distinct ``numbers``. One may be hot."""
+    (key,), marks = numbers.columns, numbers.withColumn(name, F.lit(True))
+    if _are_few(numbers):
+        return documents.join(F.broadcast(marks), key, "left").fillna(False, name)
+    return join_dimension(documents, marks, key, "left").fillna(False, name)
 
-    Few are broadcast, so that the texts stay in the scan. Many are joined by a shuffle.
-    """
-    ids = scratch_table(ids.dropna().distinct())
-    few = ids.count() <= int(ids.sparkSession.conf.get(BROADCAST_IDS, _DEFAULT_BROADCAST_IDS))
-    return F.broadcast(ids) if few else ids
+
+def _are_few(ids: DataFrame) -> bool:
+    """Few ids are broadcast, so that the texts stay in the scan. Many are joined by a shuffle."""
+    return ids.count() <= int(ids.sparkSession.conf.get(BROADCAST_IDS, _DEFAULT_BROADCAST_IDS))
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
