@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
-from shelfspark.llm.arrays import run_starts
-from shelfspark.llm.ngrams import Vocabulary
+from shelfspark.llm.ngrams import NO_WORD, Lookup, key_of
 
 # What is taken from counts of one, two and more where there are too few grams to estimate it.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -21,66 +21,67 @@ def discounts_of(frequencies: np.ndarray) -> np.ndarray:
 
 
 class Smoothing:
-    """The part of a model that is no larger than its vocabulary, and that every shard needs.
+    """The few numbers per language that every shard needs.
 
-    ``predecessors`` tells for each token how many different ones precede it. ``frequencies`` tells for each language
-    how many of its bigrams, and how many of its trigrams, have counts of 1 to 4.
+    ``frequencies`` tells for each language how many of its unigrams, bigrams and trigrams have counts of 1 to 4, and of
+    more. ``totals`` tells the sum of its unigrams' counts.
     """
 
-    def __init__(self, vocabulary: Vocabulary, predecessors: np.ndarray, frequencies: np.ndarray):
-        self.size, self._language_of = vocabulary.size, vocabulary.language_of
-        self._discounts = discounts_of(frequencies)
-        self.unigrams = np.zeros(vocabulary.size)
-        for start, end in zip(vocabulary.first_tokens, vocabulary.first_tokens[1:]):
-            # A language's first token is the start of a text, which is never predicted.
-            counts = predecessors[start + 1 : end]
-            taken = discounts_of(np.bincount(counts, minlength=5)[1:5])[np.minimum(counts, 3)]
-            self.unigrams[start + 1 : end] = (counts - taken + taken.mean()) / counts.sum()
+    def __init__(self, frequencies: np.ndarray, totals: np.ndarray):
+        self._discounts, self.totals = discounts_of(frequencies[..., :4]), totals
+        self.freed = (frequencies[:, 0] * self._discounts[:, 0][:, [1, 2, 3, 3, 3]]).sum(axis=1)
 
-    def taken_from(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The discount of each bigram or trigram at these counts."""
-        context, token = np.divmod(grams, self.size)
-        return self._discounts[self._language_of[token], np.minimum(context % self.size, 1), np.minimum(counts, 3)]
+    def taken_from(self, order: int | np.ndarray, language: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The discount of each gram of ``order`` words at these counts."""
+        return self._discounts.take((language * 3 + order - 1) * 4 + np.minimum(counts, 3))
 
 
 class CountShard:
-    """Sorted ``grams`` with their ``counts``: whole contexts of trigrams, and the bigrams that these fall back on."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, smoothing: Smoothing):
-        self._smoothing = smoothing
-        contexts = grams // smoothing.size
-        firsts = np.flatnonzero(run_starts(contexts))
-        self._counts = _Lookup(grams, counts)
-        sums = np.add.reduceat(np.stack([counts, smoothing.taken_from(grams, counts)], axis=1), firsts)
-        self._context_sums = _Lookup(contexts[firsts], sums)
-
-    def probabilities(self, trigrams: np.ndarray, counted: np.ndarray | bool = False) -> np.ndarray:
-        """The chance of each trigram's last token after the two before it.
-
-        Where this very occurrence was ``counted`` in training, it is taken out of the counts first. Otherwise the
-        trusted texts would seem several times likelier than equally good ones.
-        """
-        size, taken_from = self._smoothing.size, self._smoothing.taken_from
-        bigrams = trigrams // size**2 * size**2 + trigrams % size
-        occurrences = self._counts.of(trigrams)
-        chances = self._smoothing.unigrams[trigrams % size]
-        for grams, counts, own in (
-            (bigrams, self._counts.of(bigrams), counted & (occurrences == 1)),
-            (trigrams, occurrences, counted & (occurrences > 0)),
-        ):
-            total, freed = self._context_sums.of(grams // size).T
-            taken = taken_from(grams, counts - own)
-            freed = freed - taken_from(grams, counts) + taken
-            np.divide(counts - own - taken + freed * chances, total - own, out=chances, where=total > own)
-        return chances
-
+    """Some of a model's ``counts``: whole contexts of trigrams, and the bigrams and unigrams of their previous tokens.
 
-class _Lookup:
-    """The values of sorted keys, and zeros for any other."""
+    A word's chance is its chance alone times its lift after the two words before it. The lift depends on the chance
+    alone only where the bigram was seen, and that brings the word's count along. So no shard needs all words.
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self._keys, self._values = np.append(keys, np.iinfo(np.int64).max), np.insert(values, len(values), 0, axis=0)
+    Where an occurrence was ``counted`` in training, it is taken out of the counts first. Otherwise the trusted texts
+    would seem several times likelier than equally good ones.
+    """
 
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self._keys, keys)
-        return self._values.take(np.where(self._keys[places] == keys, places, -1), axis=0)
+    def __init__(self, counts: np.ndarray, smoothing: Smoothing):
+        previous, earlier, word, language, count, word_count = counts
+        self._smoothing, contexts = smoothing, key_of(previous, earlier)
+        self._counts = Lookup(key_of(contexts, word), np.stack([count, word_count], axis=1))
+        predicted = np.where(word != NO_WORD, count, 0)
+        taken = smoothing.taken_from(2 + (earlier != NO_WORD), language, predicted)
+        places, contexts = pd.factorize(contexts)
+        sums = [np.bincount(places, values) for values in (predicted, taken, count)]
+        self._context_sums = Lookup(contexts, np.stack(sums, axis=1))
+
+    def chances_alone(self, trigrams: np.ndarray, language: np.ndarray, counted: np.ndarray | bool = False) -> tuple:
+        """The chance of each trigram's previous token, and whether it is unseen. All unseen ones share that chance."""
+        (previous, earlier, _), smoothing = trigrams, self._smoothing
+        nothing = np.full_like(previous, NO_WORD)
+        counts = self._counts.of(key_of(key_of(previous, nothing), nothing))[:, 0]
+        own = counted & (counts > 0) & (self._context_sums.of(key_of(previous, earlier))[:, 2] == 1)
+        taken, total = smoothing.taken_from(1, language, counts - own), smoothing.totals[language] - own
+        freed = smoothing.freed[language] - smoothing.taken_from(1, language, counts) + taken
+        shares = np.where(counts > own, counts - own - taken, freed)
+        return np.divide(shares, total, out=np.ones(len(total)), where=total > 0), counts == own
+
+    def lifts(self, trigrams: np.ndarray, language: np.ndarray, counted: np.ndarray | bool = False) -> np.ndarray:
+        """How many times likelier each trigram's word is after the two tokens before it than alone."""
+        (previous, earlier, word), taken_from = trigrams, self._smoothing.taken_from
+        short, long = key_of(previous, np.full_like(previous, NO_WORD)), key_of(previous, earlier)
+        continuations, word_count = self._counts.of(key_of(short, word)).T
+        occurrences, word_count = self._counts.of(key_of(long, word))[:, 0], np.maximum(word_count, 1)
+        alone = (word_count - taken_from(1, language, word_count)) / self._smoothing.totals[language]
+        lifts = np.ones(len(word))
+        for order, contexts, counts, own in (
+            (2, short, continuations, counted & (occurrences == 1)),
+            (3, long, occurrences, counted & (occurrences > 0)),
+        ):
+            total, freed, _ = self._context_sums.of(contexts).T
+            taken = taken_from(order, language, counts - own)
+            freed = freed - taken_from(order, language, counts) + taken
+            known = (total > own) & (word != NO_WORD)
+            np.divide((counts - own - taken) / alone + freed * lifts, total - own, out=lifts, where=known)
+        return lifts

@@ -12,24 +12,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.errors import InputError
 from shelfspark.frames import scratch_table
-from shelfspark.llm.arrays import mixed, offsets_of, ranges
+from shelfspark.llm.arrays import Words, flat_bytes, owners_of, ranges, run_starts
 from shelfspark.llm.batches import BATCH_SIZE, Batches, map_texts, whole_text
 from shelfspark.llm.kneser_ney import CountShard, Smoothing
-from shelfspark.llm.ngrams import FIXED_TOKENS, Vocabulary, by_shard, packed, summed, unpacked
+from shelfspark.llm.ngrams import NO_WORD, Lookup, by_shard, key_of, packed, summed, tokens_of, trigrams_of, unpacked
 from shelfspark.llm.rows import with_mark
+from shelfspark.llm.word_spelling import Spelling, byte_grams, random_surprise
+from shelfspark.operators.skew import join_dimension
 from shelfspark.session import broadcast_value, shuffle_width
 
-# Three tokens must fit in one 64-bit number. This also bounds all that is collected or broadcast.
-_MOST_TOKENS = (1 << 21) - 2
 _LEAST_SHARDS = 16
+# A token that is frequent enough to fill this share of a shard is spread over several.
+_HOT_SHARD_SHARE = 0.25
 # Sums of whole numbers don't depend on their order, so equal texts get equal perplexities.
 _STEPS_PER_NAT = 1 << 24
 _PACKET = "shard int, packet binary, doc_ids array<long>"
+_COUNTS = ("previous", "earlier", "word", "language", "count")
 # More text makes fuller packets, which compress better.
 _TEXT_AT_ONCE = 2 * BATCH_SIZE
 
@@ -38,39 +41,37 @@ _TEXT_AT_ONCE = 2 * BATCH_SIZE
 class LanguageModel:
     """What ``train_language_model`` learns."""
 
-    vocabulary: Vocabulary
+    languages: pa.Array
+    spelling: Spelling
     smoothing: Smoothing
-    # (gram, count): how often a trigram occurs, and after how many different tokens a bigram does.
+    # (previous, earlier, word, language, count, word_count): how often a trigram occurs, and after how many different
+    # tokens a bigram or unigram does. A unigram has only a previous token. A bigram has the count of its word too.
     counts: DataFrame
     layout: _Layout
     # The ``text_hash`` of each text that was counted.
     texts: DataFrame
 
 
-def train_language_model(
-    trusted: DataFrame, *, least_share: float = 1e-4, least_count: int = 5, shard_grams: int = 1_000_000
-) -> LanguageModel:
+def train_language_model(trusted: DataFrame, *, shard_grams: int = 1_000_000) -> LanguageModel:
     """Count every trigram of the ``trusted`` (lang, text). A null language is one of its own.
 
-    Words are what lies between ASCII white space. One that makes up ``least_share`` of its language, and occurs
-    ``least_count`` times, is a token. Any other counts as its shape, so that the model judges how a text is written
-    rather than what it is about. A task holds about ``shard_grams`` counts.
+    Words are what lies between ASCII white space, and each is a token, however rare. Unseen words share what is
+    discounted from the unigrams, each by the chance of its spelling. A task holds about ``shard_grams`` counts.
     """
     texts = trusted.select(whole_text("lang").alias("lang"), whole_text().alias("text"))
-    vocabulary, words = _vocabulary(texts, least_share, least_count)
-    size, gram = vocabulary.size, F.col("gram")
-    trigrams = scratch_table(_trigram_counts(texts, vocabulary, _shards(words, 4 * shard_grams)))
-    previous, token = _quotient(gram, size**2), gram % size
-    bigrams = scratch_table(trigrams.groupBy((previous * size**2 + token).alias("gram")).count())
-
-    frequencies = np.zeros((len(vocabulary.languages), 2, 4), np.int64)
-    rare = [F.count_if(F.col("count") == count) for count in range(1, 5)]
-    predecessors, *rare_bigrams = _by_token(bigrams, token, size, F.count("*"), *rare)
-    grams, uses, *rare_trigrams = _by_token(trigrams, previous, size, F.count("*"), F.sum("count"), *rare)
-    np.add.at(frequencies, vocabulary.language_of[1:], np.moveaxis([rare_bigrams, rare_trigrams], 2, 0)[1:])
-    layout = _Layout(grams / max(grams.sum(), 1) + uses / max(words, 1), _shards(grams.sum(), shard_grams))
-    smoothing, counted = Smoothing(vocabulary, predecessors, frequencies), texts.select(_text_hash()).distinct()
-    return LanguageModel(vocabulary, smoothing, trigrams.union(bigrams), layout, scratch_table(counted))
+    languages, spelling, words = _spelling(texts)
+    grams = scratch_table(_gram_counts(texts, languages, _shards(words, shard_grams)))
+    bigrams, trigrams = grams.where(F.col("earlier") == NO_WORD), grams.where(F.col("earlier") != NO_WORD)
+    by_word = scratch_table(bigrams.groupBy("word", "language").count())
+
+    nothing, no_count = F.lit(NO_WORD).cast("long"), F.lit(0).cast("long").alias("word_count")
+    unigrams = by_word.select("word", nothing, nothing, "language", "count", no_count)
+    with_words = join_dimension(bigrams, by_word.select("word", F.col("count").alias("word_count")), "word")
+    counts = trigrams.select(*_COUNTS, no_count).union(with_words.select(*_COUNTS, "word_count")).union(unigrams)
+    smoothing = _smoothing(len(languages), by_word, bigrams, trigrams.where(F.col("word") != NO_WORD))
+    layout = _Layout(trigrams, words, _shards(grams.count() + by_word.count(), shard_grams))
+    counted = scratch_table(texts.select(_text_hash()).distinct())
+    return LanguageModel(languages, spelling, smoothing, counts, layout, counted)
 
 
 def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -80,36 +81,36 @@ def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
     an id are scored as one document.
     """
     spark, shards = documents.sparkSession, model.layout.shards
-    shared = broadcast_value(spark, (model.vocabulary, model.smoothing, model.layout))
+    shared = broadcast_value(spark, (model.languages, model.spelling, model.smoothing, model.layout))
 
     def deal_counts(batches: Batches) -> Batches:
-        layout = shared.value[2]
+        layout = shared.value[3]
         for batch in batches:
-            grams, counts = summed([(batch["gram"].to_numpy(), batch["count"].to_numpy())])
-            row, shard = layout.holders(grams)
-            yield _packets((to, packed(*some), None) for to, *some in by_shard(shard, grams[row], counts[row]))
+            counts = np.stack([column.to_numpy() for column in batch.columns])
+            row, shard = layout.holders(counts)
+            yield _packets((to, packed(some), None) for to, some in by_shard(shard, counts.take(row, axis=1)))
 
     def deal_texts(batches: Batches) -> Batches:
-        vocabulary, _, layout = shared.value
+        languages, spelling, _, layout = shared.value
         for rows in batches:
-            grams, text = vocabulary.trigrams(rows["text"], rows["lang"], stutters=True)
-            order, ids = np.argsort(grams), rows["doc_id"].to_numpy()
+            asked, ids = _questions(rows, languages, spelling), rows["doc_id"].to_numpy()
             counted = rows["counted"].to_numpy(zero_copy_only=False)
-            dealt = by_shard(layout.shard_of(grams[order]), grams[order], text[order])
-            yield _packets((to, *_with_own_ids(*some, ids, counted)) for to, *some in dealt)
+            dealt = by_shard(layout.shard_of(asked), asked)
+            yield _packets((to, *_with_own_ids(some, ids, counted)) for to, some in dealt)
 
     def join(batches: Batches) -> Batches:
-        counts, shard = [], None
+        counts, shard = [np.zeros((len(_COUNTS) + 1, 0), np.int64)], None
         for packet, ids in (row for batch in batches for row in zip(batch["packet"], batch["doc_ids"])):
             if not ids.is_valid:
                 counts.append(unpacked(packet.as_py()))
                 continue
             if shard is None:
-                counts, shard = [], CountShard(*summed(counts), shared.value[1])
-            yield _surprise(shard, *unpacked(packet.as_py()), ids.values)
+                counts = np.hstack(counts)
+                counts, shard = [], CountShard(counts, shared.value[2])
+            yield _surprise(shard, unpacked(packet.as_py()), ids.values)
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text("lang").alias("lang"), whole_text().alias("text"))
-    texts = _in_known_languages(texts.dropna(subset="doc_id"), model.vocabulary)
+    texts = _in_known_languages(texts.dropna(subset="doc_id"), model.languages)
     texts = with_mark(texts.select("*", _text_hash()), model.texts, "counted")
     # A shard is repeated until the cluster is busy. The packets of a hot context are thereby spread out too.
     copies = max(shuffle_width(spark) // shards, 1)
@@ -124,80 +125,115 @@ def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return sums.agg(F.sum("n_words").alias("n_words"), F.exp(nats).alias("perplexity"))
 
 
-def _vocabulary(texts: DataFrame, least_share: float, least_count: int) -> tuple[Vocabulary, int]:
-    """The vocabulary, and the number of all words."""
-    words = texts.select("lang", F.explode(F.split("text", r"[\x20\x09-\x0D]")).alias("word")).where("word != ''")
-    counts = scratch_table(words.groupBy("lang", "word").count())
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    languages = totals.orderBy("lang").limit(_MOST_TOKENS // FIXED_TOKENS + 1).toArrow()
-    frequent = counts.where(F.col("count") >= least_count)
-    frequent = frequent.join(F.broadcast(texts.sparkSession.createDataFrame(languages, totals.schema)), "lang")
-    frequent = frequent.where(F.col("count") >= least_share * F.col("total")).limit(_MOST_TOKENS).toArrow()
-    if len(languages) * FIXED_TOKENS + len(frequent) > _MOST_TOKENS:
-        raise InputError(f"These languages need over {_MOST_TOKENS} tokens. Model fewer at once, or raise least_share.")
-    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    return Vocabulary(languages["lang"].combine_chunks(), frequent), sum(languages["total"].to_pylist())
+def _spelling(texts: DataFrame) -> tuple[pa.Array, Spelling, int]:
+    """The languages that have words, how their distinct words are spelled, and the number of all words."""
+    words = texts.select("lang", F.explode(F.split("text", r"[\x20\x09-\x0D]")).alias("text")).where("text != ''")
+    counts = scratch_table(words.groupBy("lang", "text").count())
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("total")).toArrow().sort_by("lang")
+    languages = totals["lang"].combine_chunks()
+
+    def count(batches: Batches) -> Batches:
+        for rows in batches:
+            data, offsets = flat_bytes(rows["text"])
+            grams = byte_grams(data, offsets[:-1], np.diff(offsets), _language_numbers(rows, languages))
+            yield pa.record_batch(list(np.unique(grams, return_counts=True)), names=["gram", "count"])
+
+    grams = map_texts(counts.drop("count"), count, "gram long, count long").groupBy("gram").sum("count").toArrow()
+    spelling = Spelling(*(column.to_numpy() for column in grams.columns))
+    return languages, spelling, sum(totals["total"].to_pylist())
 
 
-def _trigram_counts(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
-    shared = broadcast_value(texts.sparkSession, vocabulary)
+def _gram_counts(texts: DataFrame, languages: pa.Array, shards: int) -> DataFrame:
+    """All trigrams and bigrams. The trigrams that end in one bigram meet in one task, which thus counts both."""
 
     def count(batches: Batches) -> Batches:
         for rows in batches:
-            grams, counts = np.unique(shared.value.trigrams(rows["text"], rows["lang"])[0], return_counts=True)
-            shard = mixed((grams // shared.value.size).astype(np.uint64)) % shards
-            yield _packets((to, packed(*some), None) for to, *some in by_shard(shard, grams, counts))
+            words, language = Words.of(rows["text"]), _language_numbers(rows, languages)
+            grams, text = trigrams_of(tokens_of(words, language)[0], words.offsets, language)
+            grams = _by_previous(summed(np.vstack([grams, language[text], np.ones_like(text)])))
+            dealt = by_shard(key_of(grams[0], grams[2]) % shards, grams)
+            yield _packets((to, packed(some), None) for to, some in dealt)
 
     def add_up(batches: Batches) -> Batches:
-        parts, waiting = [], 0
+        parts, waiting = [np.zeros((len(_COUNTS), 0), np.int64)], 0
         for packet in (packet for batch in batches for packet in batch["packet"]):
             parts.append(unpacked(packet.as_py()))
-            waiting += len(parts[-1][0])
+            waiting += parts[-1].shape[1]
             if waiting > BATCH_SIZE:
-                parts, waiting = [summed(parts)], 0
-        yield pa.record_batch(list(summed(parts)), names=["gram", "count"])
+                parts, waiting = [summed(np.hstack(parts))], 0
+        parts, trigrams = [], _by_previous(summed(np.hstack(parts)))
+        bigrams = trigrams.compress(trigrams[2] != NO_WORD, axis=1)
+        bigrams[1], bigrams[-1] = NO_WORD, 1
+        for grams in (trigrams, summed(bigrams)):
+            yield from pa.table(list(grams), names=_COUNTS).to_batches(BATCH_SIZE // (8 * len(_COUNTS)))
+
+    dealt = map_texts(_in_known_languages(texts, languages), count, _PACKET, _TEXT_AT_ONCE)
+    return dealt.repartitionById(shards, "shard").mapInArrow(add_up, ", ".join(f"{name} long" for name in _COUNTS))
+
+
+def _smoothing(languages: int, *orders: DataFrame) -> Smoothing:
+    """From the tables of unigrams, bigrams and trigrams."""
+    frequencies, totals = np.zeros((languages, 3, 5), np.int64), np.zeros((languages, 3), np.int64)
+    for order, grams in enumerate(orders):
+        classes = grams.groupBy("language", F.least("count", F.lit(5))).agg(F.count("*"), F.sum("count"))
+        for language, count, frequency, total in classes.collect():
+            frequencies[language, order, count - 1] = frequency
+            totals[language, order] += total
+    return Smoothing(frequencies, totals[:, 0])
+
 
-    dealt = map_texts(_in_known_languages(texts, vocabulary), count, _PACKET, _TEXT_AT_ONCE)
-    return dealt.repartitionById(shards, "shard").mapInArrow(add_up, "gram long, count long")
+def _in_known_languages(texts: DataFrame, languages: pa.Array) -> DataFrame:
+    return texts.where(F.col("lang").isin(languages.to_pylist()))
 
 
-def _in_known_languages(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    return texts.where(F.col("lang").isin(vocabulary.languages.to_pylist()))
+def _language_numbers(rows: pa.RecordBatch, languages: pa.Array) -> np.ndarray:
+    return pc.index_in(rows["lang"], languages).to_numpy().astype(np.int64)
 
 
 def _text_hash() -> Column:
     return F.xxhash64("lang", "text").alias("text_hash")
 
 
-def _with_own_ids(grams: np.ndarray, text: np.ndarray, ids: np.ndarray, counted: np.ndarray) -> tuple:
-    """A packet and the ids of its documents. A gram's number is twice its document's place, plus 1 if ``counted``."""
-    occurs = np.bincount(text, minlength=len(ids)) > 0
-    return packed(grams, (2 * (np.cumsum(occurs) - 1) + counted)[text]), ids[occurs]
+def _by_previous(grams: np.ndarray) -> np.ndarray:
+    return grams.take(np.argsort(grams[0]), axis=1)
 
 
-def _surprise(shard: CountShard, grams: np.ndarray, numbers: np.ndarray, ids: pa.Array) -> pa.RecordBatch:
-    """For each document of a packet, its number of trigrams there and the sum of their negative logarithms."""
-    text, counted = np.divmod(numbers, 2)
-    steps = np.rint(-np.log(shard.probabilities(grams, counted > 0)) * _STEPS_PER_NAT)
-    sums = {"doc_id": ids, "n_words": np.bincount(text), "surprise": np.bincount(text, steps).astype(np.int64)}
-    return pa.record_batch(sums)
+def _questions(rows: pa.RecordBatch, languages: pa.Array, spelling: Spelling) -> np.ndarray:
+    """Each trigram with its language, the steps that it costs to spell its previous word, if any, and its text."""
+    words, language = Words.of(rows["text"]), _language_numbers(rows, languages)
+    tokens, stutter = tokens_of(words, language, stutters=True)
+    order, lengths, nats = np.argsort(tokens), words.ends - words.starts, np.empty(len(words))
+    is_new = run_starts(tokens[order])
+    some, owners = order[is_new], owners_of(words.offsets)
+    distinct = spelling.surprise(words.data, words.starts[some], lengths[some], language[owners[some]])
+    nats[order] = distinct[np.cumsum(is_new) - 1]
+    nats[stutter] = random_surprise(lengths[stutter])
+    grams, text = trigrams_of(tokens, words.offsets, language)
+    steps = np.zeros_like(text)
+    steps[~run_starts(text)] = np.rint(nats * _STEPS_PER_NAT)
+    return _by_previous(np.vstack([grams, language[text], steps, text]))
 
 
-def _packets(rows: Iterable[tuple]) -> pa.RecordBatch:
-    row_type = pa.struct([("shard", pa.int32()), ("packet", pa.binary()), ("doc_ids", pa.list_(pa.int64()))])
-    return pa.RecordBatch.from_struct_array(pa.array(list(rows), row_type))
+def _with_own_ids(asked: np.ndarray, ids: np.ndarray, counted: np.ndarray) -> tuple:
+    """A packet and the ids of its documents. A gram's number is twice its document's place, plus 1 if ``counted``."""
+    occurs = np.bincount(asked[-1], minlength=len(ids)) > 0
+    return packed(np.vstack([asked[:-1], (2 * (np.cumsum(occurs) - 1) + counted)[asked[-1]]])), ids[occurs]
 
 
-def _by_token(counts: DataFrame, token: Column, size: int, *measures: Column) -> np.ndarray:
-    """Each measure as an array with one entry per token."""
-    tokens, *values = (column.to_numpy() for column in counts.groupBy(token).agg(*measures).toArrow().columns)
-    dense = np.zeros((len(measures), size), np.int64)
-    dense[:, tokens] = values
-    return dense
+def _surprise(shard: CountShard, asked: np.ndarray, ids: pa.Array) -> pa.RecordBatch:
+    """For each document of a packet, its number of words there and the negative logarithm of its factors there."""
+    trigrams, (language, spelling, numbers) = asked[:3], asked[3:]
+    text, counted = numbers >> 1, numbers & 1 > 0
+    alone, unseen = shard.chances_alone(trigrams, language, counted)
+    factors = shard.lifts(trigrams, language, counted) * np.where(spelling > 0, alone, 1)
+    steps = np.rint(-np.log(factors) * _STEPS_PER_NAT) + unseen * spelling
+    n_words, surprise = (np.bincount(text, values).astype(np.int64) for values in (trigrams[2] != NO_WORD, steps))
+    return pa.record_batch({"doc_id": ids, "n_words": n_words, "surprise": surprise})
 
 
-def _quotient(dividend: Column, divisor: int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
+def _packets(rows: Iterable[tuple]) -> pa.RecordBatch:
+    row_type = pa.struct([("shard", pa.int32()), ("packet", pa.binary()), ("doc_ids", pa.list_(pa.int64()))])
+    return pa.RecordBatch.from_struct_array(pa.array(list(rows), row_type))
 
 
 def _shards(total: int, each: int) -> int:
@@ -205,28 +241,28 @@ def _shards(total: int, each: int) -> int:
 
 
 class _Layout:
-    """Which shard holds which gram.
+    """Which shard holds which gram. This spreads the work, and has no bearing on any result.
 
-    The tokens divide a line of shards among them by ``weights``, and a gram lies in the stretch of its previous token.
-    A frequent token's trigrams are thus spread over many shards, by their earlier token. Its bigrams are in all those.
+    A gram lies in the shard of its previous token. The trigrams of a frequent token, of which there are a few per
+    shard, are spread over the following shards by their earlier token. Its bigrams and its unigram are in all those.
     """
 
-    def __init__(self, weights: np.ndarray, shards: int):
-        self.shards, self._size = shards, len(weights)
-        self._steps = 1 + (weights * 2**32).astype(np.int64)
-        self._starts = offsets_of(self._steps)
-        self._steps_per_shard = self._starts[-1] // shards + 1
+    def __init__(self, trigrams: DataFrame, words: int, shards: int):
+        width = F.ceil(F.sum("count") / max(_HOT_SHARD_SHARE * words / shards, 1))
+        hot = trigrams.groupBy("previous").agg(width.alias("width")).where("width > 1").toArrow()
+        self.shards = shards
+        self._further = Lookup(hot["previous"].to_numpy(), np.minimum(hot["width"].to_numpy(), shards) - 1)
 
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
-        context = trigrams // self._size
-        previous = context // self._size
-        within = (mixed(context.astype(np.uint64)) >> 1).astype(np.int64) % self._steps[previous]
-        return (self._starts[previous] + within) // self._steps_per_shard
+        first, width = self._stretches(trigrams[0])
+        return (first + trigrams[1] % width) % self.shards
 
     def holders(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The (row of the gram, shard) of every copy of these grams."""
-        previous, earlier = np.divmod(grams // self._size, self._size)
-        own = self.shard_of(grams)
-        first = np.where(earlier > 0, own, self._starts[previous] // self._steps_per_shard)
-        copies = np.where(earlier > 0, own, (self._starts[previous + 1] - 1) // self._steps_per_shard) - first + 1
-        return np.repeat(np.arange(len(grams)), copies), ranges(first, copies)
+        """The (place of the gram, shard) of every copy of these grams."""
+        first, width = self._stretches(grams[0])
+        copies = np.where(grams[1] == NO_WORD, width, 1)
+        return np.repeat(np.arange(len(copies)), copies), ranges(first + grams[1] % width, copies) % self.shards
+
+    def _stretches(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Going by the leading bits sends a batch of sorted counts to few shards, in full packets.
+        return (tokens >> 32) * self.shards >> 32, 1 + self._further.of(tokens)

@@ -1,4 +1,8 @@
-"""Texts as numbered trigrams, and the packets in which many of them are shuffled at once."""
+"""Texts as trigrams of hashed words, and the packets in which many of them are shuffled at once.
+
+A token is a 64-bit hash of a word and its language, so every word has its own and no vocabulary is needed. Grams are
+the columns of a matrix whose first rows are the tokens (previous, earlier, word), of which ``previous`` is the middle.
+"""
 
 from __future__ import annotations
 
@@ -6,114 +10,91 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 
-from shelfspark.llm.arrays import (
-    Words,
-    byte_class,
-    chained,
-    flat_bytes,
-    offsets_of,
-    owners_of,
-    run_starts,
-    span_hashes,
-)
-
-_CAPITAL, _DIGIT, _SYMBOL = byte_class(rb"[A-Z]"), byte_class(rb"[0-9]"), byte_class(rb"[!-/:-@\[-`{-~]")
-# How a word ends: with a letter or digit (0), any other symbol (1), a pause (2) or the end of a sentence (3).
-_ENDING = _SYMBOL.astype(int) + byte_class(rb"[,;:]") + 2 * byte_class(rb"[.!?]")
-_LENGTH_STEPS = (4, 7, 11)
-# A word outside the vocabulary is known by its capitals, digits, symbols, ending and length.
-_SHAPES = (3, 2, 2, 4, len(_LENGTH_STEPS) + 1)
-# A language's first tokens are the start of a text and a stutter. Then come the shapes, and then its words.
-_START, _STUTTER, _FIRST_SHAPE = 0, 1, 2
-FIXED_TOKENS = _FIRST_SHAPE + int(np.prod(_SHAPES))
+from shelfspark.llm.arrays import Words, chained, owners_of, run_starts
+
+# What follows the last word of a text, and what stands for the tokens that a bigram or unigram lacks.
+NO_WORD = 0
+_START, _STUTTER = np.uint64(1), np.uint64(2)
 # A word is a stutter after so many equal ones. A trigram is too short to tell that from prose, and would find the
 # endless repetition of a common word likely. So training never counts this token, and scoring finds it most unlikely.
 _STUTTER_AFTER = 3
 
 
-class Vocabulary:
-    """The tokens of some ``languages``, given their (lang, word). No two languages share a token.
-
-    A gram is one number: ``(previous * size + earlier) * size + token``, with ``earlier`` 0 for a bigram. So sorted
-    grams are grouped by their context, and a bigram's context lies next to those of the trigrams that fall back on it.
-    """
-
-    def __init__(self, languages: pa.Array, words: pa.Table):
-        self.languages = languages
-        language = self._numbers(words["lang"].combine_chunks())
-        by_language = np.argsort(language, kind="stable")
-        data, offsets = flat_bytes(words["word"].combine_chunks())
-        keys = chained(language.astype(np.uint64), span_hashes(data, offsets[:-1], offsets[1:]))
-        self._words = pd.Index(keys[by_language])
-        self.first_tokens = 1 + offsets_of(np.bincount(language, minlength=len(languages)) + FIXED_TOKENS)
-        self.size = int(self.first_tokens[-1])
-        self.language_of = np.append(0, owners_of(self.first_tokens))
-
-    def tokens(self, texts: pa.Array, languages: pa.Array, stutters: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """The token of every word of texts in known languages, and where each text begins."""
-        words = Words.of(texts)
-        text, hashes = owners_of(words.offsets), words.hashes()
-        language = self._numbers(languages)[text]
-        entry = self._words.get_indexer(chained(language.astype(np.uint64), hashes))
-        first = self.first_tokens[language]
-        tokens = np.where(entry >= 0, 1 + (language + 1) * FIXED_TOKENS + entry, first + _FIRST_SHAPE + _shapes(words))
-        if not stutters:
-            return tokens, words.offsets
+def tokens_of(words: Words, languages: np.ndarray, stutters: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The token of every word, and whether it is a stutter, given the number of each text's language."""
+    text, hashes, stutter = owners_of(words.offsets), words.hashes(), np.zeros(len(words), bool)
+    if stutters:
         places = np.arange(len(words))
         run_start = np.maximum.accumulate(np.where(run_starts(hashes) | run_starts(text), places, 0))
-        return np.where(places - run_start >= _STUTTER_AFTER, first + _STUTTER, tokens), words.offsets
+        stutter = places - run_start >= _STUTTER_AFTER
+    return key_of(languages[text], np.where(stutter, _STUTTER, hashes)), stutter
 
-    def trigrams(self, texts: pa.Array, languages: pa.Array, stutters: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """The trigram that ends at every word, and the number of its text."""
-        tokens, offsets = self.tokens(texts, languages, stutters)
-        openings = offsets[:-1][np.diff(offsets) > 0]
-        starts = self.first_tokens[self.language_of[tokens[openings]]] + _START
-        previous = np.roll(tokens, 1)
-        previous[openings] = starts
-        earlier = np.roll(previous, 1)
-        earlier[openings] = starts
-        return (previous * self.size + earlier) * self.size + tokens, owners_of(offsets)
 
-    def _numbers(self, languages: pa.Array) -> np.ndarray:
-        return pc.index_in(languages, self.languages).to_numpy().astype(np.int64)
+def trigrams_of(tokens: np.ndarray, offsets: np.ndarray, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The trigram that ends at every word and one that closes each text, with the number of its text."""
+    texts = np.flatnonzero(np.diff(offsets))
+    openings, starts = offsets[texts], key_of(languages[texts], _START)
+    previous = np.insert(tokens, openings, starts)
+    earlier = np.roll(previous, 1)
+    earlier[openings + np.arange(len(texts))] = starts
+    grams = np.stack([previous, earlier, np.insert(tokens, offsets[texts + 1], NO_WORD)])
+    return grams, np.insert(owners_of(offsets), openings, texts)
 
 
-def _shapes(words: Words) -> np.ndarray:
-    capitals, digits, symbols = (words.count_marked(sort.take(words.data)) for sort in (_CAPITAL, _DIGIT, _SYMBOL))
-    length = np.searchsorted(_LENGTH_STEPS, words.ends - words.starts, "right")
-    traits = (capitals, digits, symbols // 2, _ENDING[words.data[words.ends - 1]], length)
-    return np.ravel_multi_index(traits, _SHAPES, mode="clip")
+def key_of(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A hash of each pair of 64-bit numbers."""
+    return chained(first.view(np.uint64), second.view(np.uint64)).view(np.int64)
 
 
-def by_shard(shards: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
-    """Each shard that occurs, with its rows of every column in their order."""
+def by_shard(shards: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that occurs, with its grams in their order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     firsts = np.flatnonzero(run_starts(shards[order]))
-    return zip(shards[order[firsts]].tolist(), *(np.split(column[order], firsts[1:]) for column in columns))
+    return zip(shards[order[firsts]].tolist(), (grams.take(some, axis=1) for some in np.split(order, firsts[1:])))
+
+
+def packed(grams: np.ndarray) -> bytes:
+    """Grams with further rows of natural numbers. A token is written once, and bytes of equal weight lie together."""
+    places, tokens = pd.factorize(grams[:3].ravel())
+    # Tokens are listed as they first occur, so 0 can stand for the next new one.
+    references = np.where(run_starts(np.maximum.accumulate(places)), 0, places + 1).reshape(3, -1)
+    rows = [row.astype(f"<u{np.min_scalar_type(row.max()).itemsize}") for row in (*references, *grams[3:])]
+    head = np.array([len(rows), grams.shape[1], len(tokens), *(row.itemsize for row in rows)], "<i8")
+    parts = [head, tokens.astype("<i8"), *(plane for row in rows for plane in row[:, None].view(np.uint8).T)]
+    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(part.nbytes for part in parts))
+    blocks = [stream.compress(part.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
+    return b"".join([*blocks, stream.flush()])
 
 
-def packed(grams: np.ndarray, values: np.ndarray) -> bytes:
-    """Sorted grams with a number each, in about two bytes apiece: as gaps, and with bytes of equal weight together."""
-    planes = np.stack([np.diff(grams, prepend=0), values], axis=1).astype("<i8").view(np.uint8).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([*blocks, stream.flush()])
+def unpacked(packet: bytes) -> np.ndarray:
+    """The grams of a packet, with their further rows."""
+    data = np.frombuffer(zstandard.decompress(packet), np.uint8)
+    rows, count, distinct = data[:24].view("<i8")
+    widths, tokens, planes = np.split(data[24:], [8 * rows, 8 * (rows + distinct)])
+    grams = np.empty((rows, count), np.int64)
+    for row, own in zip(grams, np.split(planes.reshape(-1, count), np.cumsum(widths.view("<i8"))[:-1])):
+        row[:] = own.T.ravel().view(f"<u{len(own)}")
+    references = grams[:3].ravel()
+    grams[:3] = tokens.view("<i8")[np.where(references, references, np.cumsum(references == 0)) - 1].reshape(3, -1)
+    return grams
+
+
+def summed(grams: np.ndarray) -> np.ndarray:
+    """Each gram once, with the sum of its last row."""
+    places, keys = pd.factorize(key_of(key_of(grams[0], grams[1]), grams[2]))
+    distinct = grams.compress(run_starts(np.maximum.accumulate(places)), axis=1)
+    distinct[-1] = np.bincount(places, grams[-1], len(keys))
+    return distinct
 
 
-def unpacked(packet: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The grams and numbers of a packet."""
-    planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(16, -1)
-    gaps, values = np.ascontiguousarray(planes.T).view("<i8").T
-    return np.cumsum(gaps), values
+class Lookup:
+    """The values of distinct keys, and zeros for any other."""
 
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self._keys, self._values = pd.Index(keys), np.insert(values, len(values), 0, axis=0)
 
-def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Several (grams, counts) as one, sorted and with each gram once."""
-    grams, counts = (np.concatenate([np.zeros(0, np.int64), *(part[side] for part in parts)]) for side in (0, 1))
-    order = np.argsort(grams)
-    firsts = np.flatnonzero(run_starts(grams[order]))
-    return grams[order[firsts]], np.add.reduceat(counts[order], firsts)
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key."""
+        return self._values.take(self._keys.get_indexer(keys), axis=0)

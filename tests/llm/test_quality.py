@@ -1,14 +1,18 @@
 """The sharded language model against the textbook's formulas, and the filter against labels."""
 
 import math
+import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfspark.llm.arrays import Words
 from shelfspark.llm.kneser_ney import CountShard
 from shelfspark.llm.language_model import perplexities, train_language_model
+from shelfspark.llm.ngrams import NO_WORD, tokens_of
 from shelfspark.llm.quality import judge_quality, trusted_documents, without_low_quality
 from shelfspark.sources.tables import read_table
 from tests.llm.support import AWKWARD_TEXTS, frame, prose, read_rows, without_broadcasts
@@ -23,12 +27,40 @@ def model(spark):
     return train_language_model(frame(spark, "documents", TRUSTED), shard_grams=500)
 
 
-def tokens_of(model, text, lang):
-    return model.vocabulary.tokens(pa.array([text]), pa.array([lang or ""]))[0].tolist()
+def trusted_words(lang):
+    return [text.split() for _, text, own in TRUSTED if own == lang]
 
 
-def textbook_model(texts, vocabulary_size):
+def english_tokens(model, text):
+    return tokens_of(Words.of(pa.array([text])), np.array([model.languages.to_pylist().index("en")]))[0]
+
+
+def textbook_spelling(vocabulary):
+    """P(word), half from Witten and Bell's recursion over four bytes and half from equally likely bytes."""
+
+    def grams_of(word):
+        padded = f"   {word} ".encode()
+        return [(padded[place - 3 : place], padded[place]) for place in range(3, len(padded))]
+
+    following = defaultdict(Counter)
+    for context, byte in (gram for word in vocabulary for gram in grams_of(word)):
+        for dropped in range(3):
+            following[context[dropped:]][byte] += 1
+
+    def byte_chance(context, byte):
+        seen, lower = following[context], byte_chance(context[1:], byte) if context else 1 / 256
+        return (seen[byte] + len(seen) * lower) / (seen.total() + len(seen)) if seen else lower
+
+    def chance(word):
+        chances = [byte_chance(*gram) for gram in grams_of(word)]
+        return (math.prod(chances) + 256.0 ** -len(chances)) / 2
+
+    return chance
+
+
+def textbook_model(texts):
     """P(token | context), by Chen and Goodman's recursion over dictionaries."""
+    spelling = textbook_spelling({token for tokens in texts for token in tokens})
     padded = [[None, None, *tokens] for tokens in texts]
     counts = {3: Counter(gram for tokens in padded for gram in zip(tokens, tokens[1:], tokens[2:]))}
     for order in (2, 1):
@@ -45,9 +77,11 @@ def textbook_model(texts, vocabulary_size):
 
     def chance(token, context, leave_out):
         seen, discount = Counter(following[context]) - Counter([token] * leave_out), discounts[len(context) + 1]
-        loses_a_predecessor = leave_out and len(context) == 2 and token not in seen
-        lower = chance(token, context[1:], loses_a_predecessor) if context else 1 / vocabulary_size
         count, freed = seen.get(token, 0), sum(discount[min(other, 3)] for other in seen.values())
+        if context:
+            lower = chance(token, context[1:], leave_out and token not in seen)
+        else:
+            lower = 0 if count else spelling(token)
         return (count - discount[min(count, 3)] + freed * lower) / sum(seen.values()) if seen else lower
 
     return chance
@@ -55,11 +89,10 @@ def textbook_model(texts, vocabulary_size):
 
 @pytest.mark.parametrize("lang", ["en", None, "de"])
 def test_perplexities_equal_the_textbook_formulas(spark, model, lang):
-    size = np.diff(model.vocabulary.first_tokens)[model.vocabulary.languages.to_pylist().index(lang or "")] - 1
-    chance = textbook_model([tokens_of(model, text, lang) for _, text, own in TRUSTED if own == lang], size)
+    chance = textbook_model(trusted_words(lang))
     texts, expected = ["one", "ein Satz", "NEW!! 42 Words, the", TRUSTED[40][1], prose(500, 3000)], []
     for number, text in enumerate(texts):
-        tokens = model.vocabulary.tokens(pa.array([text]), pa.array([lang or ""]), stutters=True)[0].tolist()
+        tokens = text.split()
         contexts, trusted = zip([None, None, *tokens], [None, *tokens]), (text, lang) in [row[1:] for row in TRUSTED]
         logs = [math.log(chance(token, context, trusted)) for token, context in zip(tokens, contexts)]
         expected.append((number, len(text.split()), math.exp(-np.mean(logs))))
@@ -68,27 +101,43 @@ def test_perplexities_equal_the_textbook_formulas(spark, model, lang):
 
 
 def test_the_chances_after_any_context_add_up_to_one(model):
-    counts, vocabulary = model.counts.toArrow().sort_by("gram"), model.vocabulary
-    shard = CountShard(counts["gram"].to_numpy(), counts["count"].to_numpy(), model.smoothing)
+    shard = CountShard(np.stack([column.to_numpy() for column in model.counts.toArrow().columns]), model.smoothing)
+    tokens = english_tokens(model, " ".join({"UNSEEN!", *(word for words in trusted_words("en") for word in words)}))
+    language = np.full(len(tokens), model.languages.to_pylist().index("en"))
+    alone, unseen = shard.chances_alone(np.stack([tokens] * 3), language)
+    assert unseen.sum() == 1
     for context in ("of the", "the UNSEEN!", "UNSEEN! the"):
-        earlier, previous = tokens_of(model, context, "en")
-        tokens = np.flatnonzero(vocabulary.language_of == vocabulary.language_of[previous])
-        trigrams = (previous * vocabulary.size + earlier) * vocabulary.size + tokens
-        assert shard.probabilities(trigrams).sum() == pytest.approx(1)
+        earlier, previous = english_tokens(model, context)
+        trigrams = np.stack(np.broadcast_arrays(previous, earlier, tokens))
+        assert (alone * shard.lifts(trigrams, language)).sum() == pytest.approx(1)
 
 
-def test_trusted_texts_are_as_surprising_as_others_like_them(spark):
-    # Words that only just make it into the vocabulary occur more in the trusted texts, and would blur the comparison.
-    model = train_language_model(frame(spark, "documents", TRUSTED), least_count=30)
+def test_trusted_texts_are_as_surprising_as_others_like_them(spark, model):
     own = [row for row in TRUSTED if row[2] == "en"]
     fresh = [(number, prose(1000 + number, 1 + 7 * number), lang) for number, _, lang in own]
     scores = (perplexities(frame(spark, "documents", rows), model).toPandas().perplexity for rows in (own, fresh))
     assert next(scores).median() == pytest.approx(next(scores).median(), rel=0.1)
 
 
-def test_frequent_words_are_tokens_and_others_are_known_by_their_shape(model):
-    the, of, rare, other_rare, shouted = tokens_of(model, "the of qwert zuiop QWERT", "en")
-    assert rare == other_rare and len({the, of, rare, shouted, *tokens_of(model, "the", None)}) == 5
+def test_every_trusted_word_is_counted_however_many_and_rare_they_are(spark):
+    words = [f"word{number}" for number in range(24_000)]
+    model = train_language_model(frame(spark, "documents", [(0, " ".join(words[::2]), "en")]))
+    documents = frame(spark, "documents", [(1, " ".join(words[-2::-2]), "en"), (2, " ".join(words[::-2]), "en")])
+    seen, unseen = (row.perplexity for row in sorted(perplexities(documents, model).collect()))
+    assert 4 * seen < unseen
+    assert model.counts.where(f"earlier = {NO_WORD} AND word = {NO_WORD}").count() == 12_000
+
+
+def test_random_letters_and_lower_case_keyword_spam_are_rejected(spark, sample_dir):
+    # The junk is made up for the test.
+    draw, keywords = random.Random(0), "cheap casino bonus pills loans jackpot discount replica".split()
+    letters = ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(4, 9))) for _ in range(2000)]
+    junk = [" ".join(draw.choices(words, k=200)) for words in (letters, keywords) for _ in range(10)]
+    added = frame(spark, "documents", [(-1 - number, text, "en") for number, text in enumerate(junk)])
+    documents, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    trained = train_language_model(trusted_documents(documents, labels))
+    verdicts = judge_quality(documents.unionByName(added, allowMissingColumns=True), trained)
+    assert [row.kept for row in verdicts.where("doc_id < 0").collect()] == [False] * len(junk)
 
 
 @pytest.mark.parametrize("spread_out", [False, True])
