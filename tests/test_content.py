@@ -5,13 +5,15 @@ import random
 import numpy as np
 import pytest
 
-from shelfspark.operators.content import ContentSettings
+from shelfspark.operators.content import NEUTRAL_RATING, ContentSettings, content_recommendations, describe_books
 from shelfspark.operators.hybrid import Blend, HybridWeights
+from shelfspark.operators.profiles import accepted_picks
 from shelfspark.operators.topics import TopicSettings
 from shelfspark.plans.new_readers import content_based_recommendations
 from shelfspark.plans.serving import hybrid_recommendations
 from shelfspark.sources.inputs import read_books, read_reviews
 from shelfspark.sources.model_store import load_model
+from shelfspark.sources.tables import read_table
 from tests.support import ask, assert_same_rows, review, rows_of, write_inputs
 
 THEMES = ("dragon", "vampire", "pirate", "robot")
@@ -99,6 +101,36 @@ def test_a_long_genre_is_cut_into_shelves_of_similar_descriptions(spark, themed_
     assert [theme_of(row.title) for row in sorted(rows)] == [theme for theme in THEMES for _ in range(2)]
 
 
+def whole_scores(picks, books, settings):
+    """Every allowed work's score for one reader's (title, rating)."""
+    by_title = {row.title: row for row in sorted(books, key=lambda row: (-row.fame, row.book_id), reverse=True)}
+    picked = [(by_title[title], rating - NEUTRAL_RATING) for title, rating in picks if title in by_title]
+
+    def likeness(pick, row):
+        cosine = len({*pick.genres} & {*row.genres}) / max(len(pick.genres) * len(row.genres), 1) ** 0.5
+        description, author = np.dot(pick.topics, row.topics), bool({*pick.author_ids} & {*row.author_ids})
+        return settings.description * description + settings.genres * cosine + settings.author * author
+
+    weight, titles = sum(abs(liking) for _, liking in picked), {pick.title for pick, _ in picked}
+    return {
+        row.book_id: settings.fame * row.fame + sum(liking * likeness(pick, row) for pick, liking in picked) / weight
+        for row in books
+        if picked and row.leads and row.title not in titles
+    }
+
+
+def test_content_lists_equal_scoring_every_work(spark, sample_dir):
+    settings, accepted = ContentSettings(), accepted_picks(read_table(spark, sample_dir, "reader_profiles"))
+    described = describe_books(read_books(spark, sample_dir), settings)
+    books, picks = described.collect(), rows_of(accepted.select("profile_id", "title", "rating"))
+    readers = {pick[0] for pick in picks}
+    scores = {own: whole_scores([pick[1:] for pick in picks if pick[0] == own], books, settings) for own in readers}
+
+    lists = content_recommendations(accepted, described, 10, settings)
+
+    assert_best_lists(rows_of(lists.select("profile_id", "rank", "book_id", "score")), scores)
+
+
 def test_content_lists_do_not_depend_on_how_the_work_is_spread(spark, spread_spark, odd_dir):
     whole, spread_out = (content_based_recommendations(session, odd_dir) for session in (spark, spread_spark))
     assert_same_rows(spread_out.select("profile_id", "rank", "score"), whole.select("profile_id", "rank", "score"))
