@@ -131,6 +131,13 @@ def test_content_lists_equal_scoring_every_work(spark, sample_dir):
     assert_best_lists(rows_of(lists.select("profile_id", "rank", "book_id", "score")), scores)
 
 
+def test_content_lists_do_not_depend_on_the_length_of_shelves(spark, sample_dir):
+    accepted = accepted_picks(read_table(spark, sample_dir, "reader_profiles"))
+    described = describe_books(read_books(spark, sample_dir), ContentSettings())
+    short, long = (content_recommendations(accepted, described, 10, ContentSettings(shelf_books=n)) for n in (3, 2000))
+    assert rows_of(short) == rows_of(long) != []
+
+
 def test_content_lists_do_not_depend_on_how_the_work_is_spread(spark, spread_spark, odd_dir):
     whole, spread_out = (content_based_recommendations(session, odd_dir) for session in (spark, spread_spark))
     assert_same_rows(spread_out.select("profile_id", "rank", "score"), whole.select("profile_id", "rank", "score"))
