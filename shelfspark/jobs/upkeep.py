@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.errors import InputError
+from shelfspark.frames import scratch_table
 from shelfspark.operators import factors, indexing, least_squares
 from shelfspark.operators.als import AlsSettings
 from shelfspark.operators.factors import FactorModel
-from shelfspark.operators.skew import HotKeys, join_dimension
+from shelfspark.operators.rating_blocks import RatingBlocks
+from shelfspark.operators.skew import join_dimension
 from shelfspark.schemas import FACTORS
 from shelfspark.sources.inputs import read_ratings, review_paths
 from shelfspark.sources.model_store import load_book_factors, load_model, model_paths, save_model
@@ -54,7 +56,7 @@ def als_warm_start(
 ) -> DataFrame:
     """Retrain from the saved book vectors on current ratings, and return the loss after each iteration.
 
-    Every iteration is stored, and a run on the same inputs goes on after the last one that was finished. The
+    Every iteration's books are stored, and a run on the same inputs goes on after the last one that was finished. The
     final vectors are saved in the subfolder ``model``; books keep their index, and unrated ones their vector.
     """
     if iterations < 1:
@@ -62,37 +64,55 @@ def als_warm_start(
     output_dir, model_dir = output_folder(spark, output_dir), model_dir or input_dir
     served_books = load_book_factors(spark, model_dir)
     inputs = [*review_paths(input_dir), *model_paths(spark, model_dir)]
-    work = f"{output_dir}/iterations/{fingerprint(spark, inputs, regularisation)}"
+    work = f"{output_dir}/iterations/{fingerprint(spark, inputs, regularisation, 'numbered ids')}"
     progress = Marker(spark, f"{work}/_finished")
 
     start = factors.trained(served_books).select("book_id", "features")
     if progress.read() is None:
         usable = join_dimension(read_ratings(spark, input_dir), start.select("book_id"), "book_id", "left_semi")
-        write_table(usable, work, "ratings")
+        _store_numbered(scratch_table(usable), work)
         progress.write(0)
-    ratings, finished = read_table(spark, work, "ratings"), int(progress.read())
-    hot = HotKeys(ratings, "user_id", "book_id")
+    blocks, finished = RatingBlocks(read_table(spark, work, "ratings")), int(progress.read())
+    user_ids, book_ids = (read_table(spark, work, f"{kind}_ids") for kind in indexing.KINDS)
+
+    def books_after(iteration: int) -> DataFrame:
+        if iteration:
+            return read_table(spark, work, f"books-{iteration}")
+        numbered = start.join(book_ids, "book_id").select(F.col("book_index").alias("book_id"), "features")
+        return blocks.addressed(numbered, "book_id")
+
+    # The readers follow from the books before them, so the last iteration finds them again even if it is stored.
+    for iteration in range(min(finished + 1, iterations), iterations + 1):
+        with least_squares.best_vectors(blocks, books_after(iteration - 1), "user_id", regularisation) as users:
+            if iteration > finished:
+                with least_squares.best_vectors(blocks, users, "book_id", regularisation) as books:
+                    write_table(books.withColumn("iteration", F.lit(iteration)), work, f"books-{iteration}")
+                progress.write(iteration)
+            if iteration == iterations:
+                sides = _named(user_ids, users, "user"), _named(book_ids, books_after(iteration), "book")
+                save_model(_retrained(served_books, *sides), f"{output_dir}/model")
 
-    def refit(fixed: DataFrame, kind: str, iteration: int) -> DataFrame:
-        vectors = least_squares.best_vectors(ratings, fixed, f"{kind}_id", regularisation, hot)
-        return write_table(vectors.withColumn("iteration", F.lit(iteration)), work, f"{kind}s-{iteration}")
-
-    books = read_table(spark, work, f"books-{finished}") if finished else start
-    for iteration in range(finished + 1, iterations + 1):
-        books = refit(refit(books, "user", iteration), "book", iteration)
-        progress.write(iteration)
-
-    users, books = (read_table(spark, work, f"{kind}s-{iterations}") for kind in indexing.KINDS)
-    save_model(_retrained(served_books, users, books), f"{output_dir}/model")
     history = spark.read.parquet(*(table_path(work, f"books-{done}") for done in range(1, iterations + 1)))
     return least_squares.loss_per(history, "iteration")
 
 
+def _store_numbered(ratings: DataFrame, folder: str) -> None:
+    """Store both id dictionaries, and the ratings with those numbers for ids."""
+    dictionaries = zip(indexing.KINDS, indexing.id_dictionaries(ratings))
+    stored = (write_table(dictionary, folder, f"{kind}_ids") for kind, dictionary in dictionaries)
+    triples = indexing.apply_dictionaries(ratings, *stored).select("user_index", "book_index", "rating")
+    write_table(triples.toDF("user_id", "book_id", "rating"), folder, "ratings")
+
+
+def _named(dictionary: DataFrame, solutions: DataFrame, kind: str) -> DataFrame:
+    vectors = solutions.select(F.col(f"{kind}_id").alias(f"{kind}_index"), F.col("features").cast(FACTORS))
+    return dictionary.join(vectors, f"{kind}_index").select(*dictionary.columns, "features")
+
+
 def _retrained(served_books: DataFrame, users: DataFrame, books: DataFrame) -> FactorModel:
-    features = F.col("features").cast(FACTORS)
-    refitted = served_books.join(books.select("book_id", features.alias("refitted")), "book_id", "left")
+    refitted = served_books.join(books.select("book_id", F.col("features").alias("refitted")), "book_id", "left")
     return FactorModel(
-        indexing.most_rated_first(users.select("user_id", "rating_count", features), "user"),
+        users,
         refitted.select("book_index", "book_id", F.coalesce("refitted", "features").alias("features")),
         factors.rank_of(served_books),
     )
