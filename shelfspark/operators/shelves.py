@@ -7,6 +7,8 @@ below the last entry of their list so far.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -49,7 +51,7 @@ class Labels(NamedTuple):
 class Readers:
     """Some readers with their picks, and the ``count`` best books that each has met. Ties go to the lowest number."""
 
-    def __init__(self, tastes: pa.Table, picks: pa.Table, count: int):
+    def __init__(self, tastes: pa.RecordBatch, picks: pa.Table, count: int):
         self.vectors = as_matrix(tastes["vector"])
         self.owners = pc.list_parent_indices(tastes["picks"]).to_numpy().astype(np.int64)
         self.shares = picks["liking"].to_numpy() / tastes["weight"].to_numpy()[self.owners]
@@ -130,43 +132,69 @@ class Shelf:
         return scores
 
 
+class Catalogue:
+    """Some books on their shelves, numbered by id. Their labels are numbers too, equal where the labels are."""
+
+    def __init__(self, batches: Iterable[pa.RecordBatch], shelf_books: int, genre_weight: float, author_weight: float):
+        books = pa.Table.from_batches(batches)
+        by_id = pc.sort_indices(books["book_id"])
+        self._details = books.select(["book_id", "title", "author_ids"]).take(by_id).combine_chunks().to_batches()[0]
+        self._labels = {name: pc.unique(_label_lists(books, name).values) for name in _LABELS}
+        books = self._coded(books.select(["kind", "fame", "vector", *_LABELS])).take(by_id)
+        order = pc.sort_indices(books, [("kind", "ascending"), ("fame", "descending")]).to_numpy().astype(np.int64)
+        runs = np.split(order, range(shelf_books, len(order), shelf_books))
+        self._shelves = [Shelf(books, numbers, genre_weight, author_weight) for numbers in runs]
+
+    def best_books(self, tastes: pa.RecordBatch, count: int) -> Iterator[pa.RecordBatch]:
+        """The profile_id, book_id, title, author_ids and score of each reader's best books of unpicked titles."""
+        picks, first_pick = self._coded(pa.Table.from_struct_array(pc.list_flatten(tastes["picks"]))), 0
+        for start in range(0, len(tastes), _READERS_AT_ONCE):
+            some = tastes.slice(start, _READERS_AT_ONCE)
+            readers = Readers(some, picks.slice(first_pick, len(pc.list_flatten(some["picks"]))), count)
+            first_pick += len(readers.owners)
+            ceilings = np.stack([shelf.ceilings(readers) for shelf in self._shelves])
+            homes = ceilings.argmax(axis=0)
+            for number, shelf in enumerate(self._shelves):
+                shelf.offer(readers, homes == number)
+            for number, shelf in enumerate(self._shelves):
+                shelf.offer(readers, (homes != number) & (ceilings[number] >= readers.scores[:, -1]))
+            filled = readers.books >= 0
+            found = self._details.take(readers.books[filled])
+            found = found.add_column(0, "profile_id", some["profile_id"].take(np.nonzero(filled)[0]))
+            yield found.append_column("score", pa.array(readers.scores[filled]))
+
+    def _coded(self, rows: pa.Table) -> pa.Table:
+        """Books or picks with their labels as lists of numbers; -1 for one that no book here has."""
+        for name, known in self._labels.items():
+            lists = _label_lists(rows, name)
+            codes = pa.ListArray.from_arrays(lists.offsets, pc.index_in(lists.values, known).fill_null(-1))
+            rows = rows.drop_columns(name).append_column(name, codes)
+        return rows
+
+
 def best_books(
-    tastes: pa.Table, books: pa.Table, count: int, shelf_books: int, genre_weight: float, author_weight: float
-) -> pa.Table:
-    """The profile_id, book_id, title, author_ids and score of each reader's best books of unpicked titles."""
-    if not tastes or not books:
-        return pa.table({})
-    tastes, books = tastes.combine_chunks(), books.sort_by("book_id").combine_chunks()
-    coded, picks = _coded(books, pa.Table.from_struct_array(pc.list_flatten(tastes["picks"])))
-    order = pc.sort_indices(books, [("kind", "ascending"), ("fame", "descending")]).to_numpy().astype(np.int64)
-    runs = np.split(order, range(shelf_books, len(order), shelf_books))
-    shelves = [Shelf(coded, numbers, genre_weight, author_weight) for numbers in runs]
-
-    lists, first_pick = [], 0
-    for start in range(0, len(tastes), _READERS_AT_ONCE):
-        some = tastes.slice(start, _READERS_AT_ONCE)
-        readers = Readers(some, picks.slice(first_pick, len(pc.list_flatten(some["picks"]))), count)
-        first_pick += len(readers.owners)
-        ceilings = np.stack([shelf.ceilings(readers) for shelf in shelves])
-        homes = ceilings.argmax(axis=0)
-        for number, shelf in enumerate(shelves):
-            shelf.offer(readers, homes == number)
-        for number, shelf in enumerate(shelves):
-            shelf.offer(readers, (homes != number) & (ceilings[number] >= readers.scores[:, -1]))
-        filled = readers.books >= 0
-        found = books.select(["book_id", "title", "author_ids"]).take(readers.books[filled])
-        found = found.add_column(0, "profile_id", some["profile_id"].take(np.nonzero(filled)[0]))
-        lists.append(found.append_column("score", pa.array(readers.scores[filled])))
-    return pa.concat_tables(lists)
-
-
-def _coded(books: pa.Table, picks: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """Both tables with their labels as lists of numbers, which are equal where the labels are."""
-    for name in _LABELS:
-        lists = pa.concat_arrays([*books[name].chunks, *picks[name].cast(books[name].type).chunks])
-        if name == "title":
-            lists = pa.ListArray.from_arrays(np.arange(len(lists) + 1, dtype=np.int32), lists)
-        codes = pa.ListArray.from_arrays(lists.offsets, lists.values.dictionary_encode().indices)
-        picks = picks.drop_columns(name).append_column(name, codes[len(books) :])
-        books = books.drop_columns(name).append_column(name, codes[: len(books)])
-    return books, picks
+    batches: Iterable[pa.RecordBatch], count: int, shelf_books: int, genre_weight: float, author_weight: float
+) -> Iterator[pa.RecordBatch]:
+    """The lists of rows that are sorted by ``tile`` and ``is_reader``. Only one tile's books are held at a time."""
+    for _, tile in groupby(_runs(batches), lambda rows: rows["tile"][0].as_py()):
+        catalogue = None
+        for is_reader, runs in groupby(tile, lambda rows: rows["is_reader"][0].as_py()):
+            if not is_reader:
+                catalogue = Catalogue(runs, shelf_books, genre_weight, author_weight)
+                # Arrow would otherwise keep the memory of the copies that arranging the books has made.
+                pa.default_memory_pool().release_unused()
+            elif catalogue:
+                yield from (lists for tastes in runs for lists in catalogue.best_books(tastes, count))
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever ``tile`` or ``is_reader`` changes."""
+    for batch in batches:
+        keys = 2 * batch["tile"].to_numpy() + batch["is_reader"].to_numpy(zero_copy_only=False)
+        _, starts, sizes = np.unique(keys, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, sizes)
+
+
+def _label_lists(rows: pa.Table, name: str) -> pa.ListArray:
+    labels = pa.concat_arrays(rows[name].chunks)
+    return pa.ListArray.from_arrays(np.arange(len(labels) + 1, dtype=np.int32), labels) if name == "title" else labels
