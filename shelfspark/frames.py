@@ -90,3 +90,9 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def settled_table(rows: DataFrame) -> DataFrame:
+    """A ``scratch_table`` whose shuffles Spark frees once it is written, and not at some later garbage collection."""
+    with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return scratch_table(rows)

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -58,14 +58,17 @@ def marked_runs(marks: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit numbers scrambled one to one, by the finaliser of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def chained(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The hashes of sequences after one more element each."""
-    return mixed(hashes * _GOLDEN_RATIO + following)
+    return mixed(hashes * GOLDEN_RATIO + following)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -73,11 +76,16 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_bytes_at = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     lengths = ends - starts
-    offsets = offsets_of((lengths + 7) >> 3)
-    span = owners_of(offsets)
-    skipped = (np.arange(len(span)) - offsets[span]) << 3
-    chunks = eight_bytes_at[starts[span] + skipped] & _LOW_BYTES[np.minimum(lengths[span] - skipped, 8)]
-    return chained(lengths.astype(np.uint64), sums_between(chained((skipped + 1).astype(np.uint64), chunks), offsets))
+    sums = mixed((eight_bytes_at[starts] & _LOW_BYTES.take(lengths, mode="clip")) + GOLDEN_RATIO)
+    sums[lengths == 0] = 0
+    # Most words end within their first eight bytes.
+    longer = np.flatnonzero(lengths > 8)
+    offsets = offsets_of((lengths[longer] - 1) >> 3)
+    owners = owners_of(offsets)
+    span, skipped = longer[owners], (np.arange(1, len(owners) + 1) - offsets[owners]) << 3
+    chunks = eight_bytes_at[starts[span] + skipped] & _LOW_BYTES.take(lengths[span] - skipped, mode="clip")
+    sums[longer] += sums_between(chained((skipped + 1).astype(np.uint64), chunks), offsets)
+    return chained(lengths.astype(np.uint64), sums)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -117,10 +125,11 @@ class Words:
         self.offsets = np.searchsorted(self.starts, text_offsets)
 
     @classmethod
-    def of(cls, texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
-        """The runs of a ``byte_class`` in a column of texts."""
+    def of(cls, texts: pa.Array, word_bytes: np.ndarray | None = None) -> Words:
+        """The runs of a ``byte_class`` in a column of texts; by default of ``NOT_SPACE``, which needs no table."""
         data, offsets = flat_bytes(texts)
-        return cls(data, offsets, word_bytes.take(data))
+        inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D)) if word_bytes is None else word_bytes.take(data)
+        return cls(data, offsets, inside)
 
     def __len__(self) -> int:
         return len(self.starts)

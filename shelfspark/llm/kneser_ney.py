@@ -31,9 +31,9 @@ class Smoothing:
         self._discounts, self.totals = discounts_of(frequencies[..., :4]), totals
         self.freed = (frequencies[:, 0] * self._discounts[:, 0][:, [1, 2, 3, 3, 3]]).sum(axis=1)
 
-    def taken_from(self, order: int | np.ndarray, language: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def taken_from(self, order: int, language: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The discount of each gram of ``order`` words at these counts."""
-        return self._discounts.take((language * 3 + order - 1) * 4 + np.minimum(counts, 3))
+        return self._discounts[:, order - 1].take((language << 2) + np.minimum(counts, 3))
 
 
 class CountShard:
@@ -47,21 +47,23 @@ class CountShard:
     """
 
     def __init__(self, counts: np.ndarray, smoothing: Smoothing):
-        previous, earlier, word, language, count, word_count = counts
-        self._smoothing, contexts = smoothing, key_of(previous, earlier)
-        self._counts = Lookup(key_of(contexts, word), np.stack([count, word_count], axis=1))
-        predicted = np.where(word != NO_WORD, count, 0)
-        taken = smoothing.taken_from(2 + (earlier != NO_WORD), language, predicted)
-        places, contexts = pd.factorize(contexts)
-        sums = [np.bincount(places, values) for values in (predicted, taken, count)]
-        self._context_sums = Lookup(contexts, np.stack(sums, axis=1))
+        previous, earlier, word, _, count, word_count = counts
+        longer, predicts = earlier != NO_WORD, word != NO_WORD
+        one, two, three = map(np.flatnonzero, (~longer & ~predicts, ~longer & predicts, longer))
+        self._smoothing, contexts = smoothing, key_of(previous[three], earlier[three])
+        self._unigrams = Lookup(previous[one], count[one])
+        self._bigrams = Lookup(key_of(previous[two], word[two]), np.stack([count[two], word_count[two]], axis=1))
+        self._trigrams = Lookup(key_of(contexts, word[three]), count[three])
+        self._short_sums = self._context_sums(2, previous[two], *counts[2:5].take(two, axis=1))
+        self._long_sums = self._context_sums(3, contexts, *counts[2:5].take(three, axis=1))
 
     def chances_alone(self, trigrams: np.ndarray, language: np.ndarray, counted: np.ndarray | bool = False) -> tuple:
         """The chance of each trigram's previous token, and whether it is unseen. All unseen ones share that chance."""
         (previous, earlier, _), smoothing = trigrams, self._smoothing
-        nothing = np.full_like(previous, NO_WORD)
-        counts = self._counts.of(key_of(key_of(previous, nothing), nothing))[:, 0]
-        own = counted & (counts > 0) & (self._context_sums.of(key_of(previous, earlier))[:, 2] == 1)
+        counts = self._unigrams.of(previous)
+        own = counted & (counts > 0)
+        some = np.flatnonzero(own)
+        own[some] = self._long_sums.of(key_of(previous[some], earlier[some]))[:, 2] == 1
         taken, total = smoothing.taken_from(1, language, counts - own), smoothing.totals[language] - own
         freed = smoothing.freed[language] - smoothing.taken_from(1, language, counts) + taken
         shares = np.where(counts > own, counts - own - taken, freed)
@@ -70,18 +72,31 @@ class CountShard:
     def lifts(self, trigrams: np.ndarray, language: np.ndarray, counted: np.ndarray | bool = False) -> np.ndarray:
         """How many times likelier each trigram's word is after the two tokens before it than alone."""
         (previous, earlier, word), taken_from = trigrams, self._smoothing.taken_from
-        short, long = key_of(previous, np.full_like(previous, NO_WORD)), key_of(previous, earlier)
-        continuations, word_count = self._counts.of(key_of(short, word)).T
-        occurrences, word_count = self._counts.of(key_of(long, word))[:, 0], np.maximum(word_count, 1)
+        context = key_of(previous, earlier)
+        short, long = self._short_sums.of(previous), self._long_sums.of(context)
+        continuations, word_count = self._bigrams.of(key_of(previous, word)).T
+        occurrences, word_count = np.zeros(len(word), np.int64), np.maximum(word_count, 1)
+        # A trigram was seen only if both its pairs were.
+        some = np.flatnonzero((continuations > 0) & (long[:, 0] > 0))
+        occurrences[some] = self._trigrams.of(key_of(context[some], word[some]))
         alone = (word_count - taken_from(1, language, word_count)) / self._smoothing.totals[language]
         lifts = np.ones(len(word))
-        for order, contexts, counts, own in (
+        for order, sums, counts, own in (
             (2, short, continuations, counted & (occurrences == 1)),
             (3, long, occurrences, counted & (occurrences > 0)),
         ):
-            total, freed, _ = self._context_sums.of(contexts).T
+            total, freed, _ = sums.T
             taken = taken_from(order, language, counts - own)
             freed = freed - taken_from(order, language, counts) + taken
             known = (total > own) & (word != NO_WORD)
             np.divide((counts - own - taken) / alone + freed * lifts, total - own, out=lifts, where=known)
         return lifts
+
+    def _context_sums(
+        self, order: int, contexts: np.ndarray, word: np.ndarray, language: np.ndarray, count: np.ndarray
+    ) -> Lookup:
+        """For each context, the sums of the counts of its words, of their discounts, and of all its counts."""
+        predicted = np.where(word != NO_WORD, count, 0)
+        taken = self._smoothing.taken_from(order, language, predicted)
+        places, contexts = pd.factorize(contexts)
+        return Lookup(contexts, np.stack([np.bincount(places, values) for values in (predicted, taken, count)], axis=1))

@@ -1,40 +1,59 @@
 """A trigram model per language whose counts are a table, and perplexities from a sharded join with that table.
 
 A join with one row per word would shuffle many times the size of the corpus. So each batch of texts sends every shard
-one compressed packet of trigrams, and each shard answers with one sum per document.
+one compressed packet of trigrams, and each shard answers with packets of sums by document. For a large corpus the
+shards take turns, so that only a part of those packets is on disk at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.frames import scratch_table
-from shelfspark.llm.arrays import Words, flat_bytes, owners_of, ranges, run_starts
+from shelfspark.frames import scratch_table, settled_table
+from shelfspark.llm.arrays import Words, flat_bytes, mixed, run_starts
 from shelfspark.llm.batches import BATCH_SIZE, Batches, map_texts, whole_text
+from shelfspark.llm.count_table import PACKET, CountTable, Layout, count_table, packets, whole_shard
 from shelfspark.llm.kneser_ney import CountShard, Smoothing
-from shelfspark.llm.ngrams import NO_WORD, Lookup, by_shard, key_of, packed, summed, tokens_of, trigrams_of, unpacked
+from shelfspark.llm.ngrams import (
+    NO_WORD,
+    Codebook,
+    by_shard,
+    compressed,
+    decompressed,
+    gathered,
+    opens_text,
+    summed,
+    tokens_of,
+    trigrams_of,
+)
 from shelfspark.llm.rows import with_mark
 from shelfspark.llm.word_spelling import Spelling, byte_grams, random_surprise
-from shelfspark.operators.skew import join_dimension
-from shelfspark.session import broadcast_value, shuffle_width
+from shelfspark.session import broadcast_value
 
 _LEAST_SHARDS = 16
-# A token that is frequent enough to fill this share of a shard is spread over several.
-_HOT_SHARD_SHARE = 0.25
+# Most words of a text end a new trigram, and about half of them a new bigram.
+_GRAMS_PER_WORD = 1.5
 # Sums of whole numbers don't depend on their order, so equal texts get equal perplexities.
 _STEPS_PER_NAT = 1 << 24
-_PACKET = "shard int, packet binary, doc_ids array<long>"
-_COUNTS = ("previous", "earlier", "word", "language", "count")
 # More text makes fuller packets, which compress better.
 _TEXT_AT_ONCE = 2 * BATCH_SIZE
+# A task scores about as many words as this much text has.
+_TEXT_PER_TASK = 32 << 20
+# Every turn reads all texts again, and with this many its packets are about as large as the model.
+_MOST_TURNS = 4
+_SCORED_AT_ONCE, _SUMS_AT_ONCE = 10_000, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -44,92 +63,122 @@ class LanguageModel:
     languages: pa.Array
     spelling: Spelling
     smoothing: Smoothing
-    # (previous, earlier, word, language, count, word_count): how often a trigram occurs, and after how many different
-    # tokens a bigram or unigram does. A unigram has only a previous token. A bigram has the count of its word too.
-    counts: DataFrame
-    layout: _Layout
+    table: CountTable
     # The ``text_hash`` of each text that was counted.
     texts: DataFrame
 
+    @property
+    def counts(self) -> DataFrame:
+        """The table's grams as plain rows."""
+        return self.table.rows()
 
-def train_language_model(trusted: DataFrame, *, shard_grams: int = 1_000_000) -> LanguageModel:
+
+def train_language_model(
+    trusted: DataFrame, *, shard_grams: int = 1_000_000, coded_words: int = 500_000
+) -> LanguageModel:
     """Count every trigram of the ``trusted`` (lang, text). A null language is one of its own.
 
     Words are what lies between ASCII white space, and each is a token, however rare. Unseen words share what is
-    discounted from the unigrams, each by the chance of its spelling. A task holds about ``shard_grams`` counts.
+    discounted from the unigrams, each by the chance of its spelling. A task holds about ``shard_grams`` counts, and
+    up to ``coded_words`` common words are stored and shuffled as short numbers. Neither changes any result.
     """
     texts = trusted.select(whole_text("lang").alias("lang"), whole_text().alias("text"))
-    languages, spelling, words = _spelling(texts)
-    grams = scratch_table(_gram_counts(texts, languages, _shards(words, shard_grams)))
-    bigrams, trigrams = grams.where(F.col("earlier") == NO_WORD), grams.where(F.col("earlier") != NO_WORD)
-    by_word = scratch_table(bigrams.groupBy("word", "language").count())
-
-    nothing, no_count = F.lit(NO_WORD).cast("long"), F.lit(0).cast("long").alias("word_count")
-    unigrams = by_word.select("word", nothing, nothing, "language", "count", no_count)
-    with_words = join_dimension(bigrams, by_word.select("word", F.col("count").alias("word_count")), "word")
-    counts = trigrams.select(*_COUNTS, no_count).union(with_words.select(*_COUNTS, "word_count")).union(unigrams)
-    smoothing = _smoothing(len(languages), by_word, bigrams, trigrams.where(F.col("word") != NO_WORD))
-    layout = _Layout(trigrams, words, _shards(grams.count() + by_word.count(), shard_grams))
+    vocabulary = _vocabulary(texts)
+    languages, spelling, words = _spelling(vocabulary)
+    shards = max(math.ceil(_GRAMS_PER_WORD * words / shard_grams), _LEAST_SHARDS)
+    table = _gram_counts(texts, languages, Layout(_commonest(vocabulary, languages, coded_words), words, shards))
     counted = scratch_table(texts.select(_text_hash()).distinct())
-    return LanguageModel(languages, spelling, smoothing, counts, layout, counted)
+    return LanguageModel(languages, spelling, _smoothing(len(languages), table), table, counted)
 
 
-def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def perplexities(documents: DataFrame, model: LanguageModel, *, turn_bytes: int = 64 << 20) -> DataFrame:
     """The (doc_id, n_words, perplexity) of each document that has an id, a word, and a language that the model knows.
 
     A text that the model was trained on is scored leaving one out, so that it compares with the others. Rows that share
-    an id are scored as one document.
+    an id are scored as one document. Beyond ``turn_bytes`` of text the shards take turns, which changes no result.
     """
-    spark, shards = documents.sparkSession, model.layout.shards
-    shared = broadcast_value(spark, (model.languages, model.spelling, model.smoothing, model.layout))
+    spark = documents.sparkSession
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text("lang").alias("lang"), whole_text().alias("text"))
+    texts = _in_known_languages(texts.dropna(subset="doc_id"), model.languages)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    turns = min(math.ceil(size / turn_bytes), _MOST_TURNS)
+    tasks = max(spark.sparkContext.defaultParallelism, size // turns // _TEXT_PER_TASK)
+
+    texts = with_mark(texts.select("*", _text_hash()), model.texts, "counted")
+    shared = broadcast_value(spark, (model.languages, model.spelling, model.smoothing))
+    parts = (settled_table(_score_turn(texts, model.table, shared, turn, turns, tasks)) for turn in range(turns))
+    nats = F.sum("surprise") / F.sum("n_words") / _STEPS_PER_NAT
+    sums = reduce(DataFrame.union, parts).groupBy("doc_id")
+    return sums.agg(F.sum("n_words").alias("n_words"), F.exp(nats).alias("perplexity"))
+
 
-    def deal_counts(batches: Batches) -> Batches:
-        layout = shared.value[3]
-        for batch in batches:
-            counts = np.stack([column.to_numpy() for column in batch.columns])
-            row, shard = layout.holders(counts)
-            yield _packets((to, packed(some), None) for to, some in by_shard(shard, counts.take(row, axis=1)))
+def _score_turn(texts: DataFrame, table: CountTable, shared: Broadcast, turn: int, turns: int, tasks: int) -> DataFrame:
+    """Each document's n_words and surprise in the shards whose ``turn`` it is, from about ``tasks`` tasks or more."""
+    layout, common_counts, is_due = table.layout, table.common_counts, np.arange(table.shards) % turns == turn
 
     def deal_texts(batches: Batches) -> Batches:
-        languages, spelling, _, layout = shared.value
+        (languages, spelling, _), codebook = shared.value, layout.value.codebook
         for rows in batches:
-            asked, ids = _questions(rows, languages, spelling), rows["doc_id"].to_numpy()
-            counted = rows["counted"].to_numpy(zero_copy_only=False)
-            dealt = by_shard(layout.shard_of(asked), asked)
-            yield _packets((to, *_with_own_ids(some, ids, counted)) for to, some in dealt)
+            ids, counted = rows["doc_id"].to_numpy(), rows["counted"].to_numpy(zero_copy_only=False)
+            dealt = by_shard(*_questions(rows, languages, spelling, layout.value, is_due))
+            yield packets((to, *_with_own_ids(some, ids, counted, codebook)) for to, some in dealt)
+
+    def answers(batches: Batches) -> Iterator[np.ndarray]:
+        arrived, counts = (row for batch in batches for row in zip(batch["packet"], batch["doc_ids"])), []
+        for asks, rows in groupby(arrived, lambda row: row[1].is_valid):
+            if not asks:
+                counts = [packet.as_py() for packet, _ in rows]
+                continue
+            shard = CountShard(whole_shard(counts, layout.value, common_counts.value), shared.value[2])
+            opened = (_opened(packet.as_py(), ids.values.to_numpy(), layout.value.codebook) for packet, ids in rows)
+            yield from (_surprise(shard, some) for some in gathered(opened, _SCORED_AT_ONCE))
 
     def join(batches: Batches) -> Batches:
-        counts, shard = [np.zeros((len(_COUNTS) + 1, 0), np.int64)], None
-        for packet, ids in (row for batch in batches for row in zip(batch["packet"], batch["doc_ids"])):
-            if not ids.is_valid:
-                counts.append(unpacked(packet.as_py()))
-                continue
-            if shard is None:
-                counts = np.hstack(counts)
-                counts, shard = [], CountShard(counts, shared.value[2])
-            yield _surprise(shard, unpacked(packet.as_py()), ids.values)
+        for sums in _by_document(answers(batches)):
+            dealt = by_shard(mixed(sums[0].view(np.uint64)) % tasks, sums.view(np.uint64))
+            yield packets((to, compressed(*some), None) for to, some in dealt)
+
+    def add_up(batches: Batches) -> Batches:
+        parts = (np.stack([*decompressed(packet.as_py())]) for batch in batches for packet in batch["packet"])
+        return (pa.record_batch(list(sums), names=["doc_id", "n_words", "surprise"]) for sums in _by_document(parts))
 
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text("lang").alias("lang"), whole_text().alias("text"))
-    texts = _in_known_languages(texts.dropna(subset="doc_id"), model.languages)
-    texts = with_mark(texts.select("*", _text_hash()), model.texts, "counted")
     # A shard is repeated until the cluster is busy. The packets of a hot context are thereby spread out too.
-    copies = max(shuffle_width(spark) // shards, 1)
+    copies = max(tasks // int(is_due.sum()), 1)
     every_copy = F.explode(F.sequence(F.lit(1), F.lit(copies)))
-    held = model.counts.mapInArrow(deal_counts, _PACKET).withColumn("copy", every_copy)
+    held = table.packets.where(F.col("shard") % turns == turn).withColumn("copy", every_copy)
     # A task that is run again may cut its packets differently, but sends every trigram to the same place.
-    asked = map_texts(texts, deal_texts, _PACKET, _TEXT_AT_ONCE).withColumn("copy", F.spark_partition_id())
-    task = F.col("shard") * copies + F.pmod("copy", F.lit(copies))
-    together = held.union(asked).repartitionById(shards * copies, task).sortWithinPartitions(F.isnotnull("doc_ids"))
-    sums = together.mapInArrow(join, "doc_id long, n_words long, surprise long").groupBy("doc_id")
-    nats = F.sum("surprise") / F.sum("n_words") / _STEPS_PER_NAT
-    return sums.agg(F.sum("n_words").alias("n_words"), F.exp(nats).alias("perplexity"))
+    asked = map_texts(texts, deal_texts, PACKET, _TEXT_AT_ONCE).withColumn("copy", F.spark_partition_id())
+    task = (F.col("shard") / turns).cast("int") * copies + F.pmod("copy", F.lit(copies))
+    together = asked.union(held).repartitionById(int(is_due.sum()) * copies, task)
+    answered = together.sortWithinPartitions(F.isnotnull("doc_ids")).mapInArrow(join, PACKET)
+    return answered.repartitionById(tasks, "shard").mapInArrow(add_up, "doc_id long, n_words long, surprise long")
+
 
+def _by_document(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Add up columns of (doc_id, n_words, surprise), a bounded number at a time. So an id may come more than once."""
+    for some in gathered(parts, _SUMS_AT_ONCE):
+        yield np.ascontiguousarray(pd.DataFrame(some.T).groupby(0, as_index=False).sum().to_numpy().T)
+
+
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """Each word of each language, as a ``text`` with its ``count``."""
+
+    def count(batches: Batches) -> Batches:
+        for rows in batches:
+            words, languages = Words.of(rows["text"]), rows["lang"].dictionary_encode()
+            spelled = words.column().dictionary_encode()
+            language = np.repeat(languages.indices.to_numpy().astype(np.int64), np.diff(words.offsets))
+            pairs, counts = np.unique(language << 32 | spelled.indices.to_numpy(), return_counts=True)
+            columns = languages.dictionary.take(pairs >> 32), spelled.dictionary.take(pairs & 0xFFFFFFFF), counts
+            yield pa.record_batch(list(columns), schema=rows.schema.append(pa.field("count", pa.int64())))
 
-def _spelling(texts: DataFrame) -> tuple[pa.Array, Spelling, int]:
+    counts = map_texts(texts, count, "lang string, text string, count long", _TEXT_AT_ONCE)
+    return settled_table(counts.groupBy("lang", "text").agg(F.sum("count").alias("count")))
+
+
+def _spelling(vocabulary: DataFrame) -> tuple[pa.Array, Spelling, int]:
     """The languages that have words, how their distinct words are spelled, and the number of all words."""
-    words = texts.select("lang", F.explode(F.split("text", r"[\x20\x09-\x0D]")).alias("text")).where("text != ''")
-    counts = scratch_table(words.groupBy("lang", "text").count())
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total")).toArrow().sort_by("lang")
+    totals = vocabulary.groupBy("lang").agg(F.sum("count").alias("total")).toArrow().sort_by("lang")
     languages = totals["lang"].combine_chunks()
 
     def count(batches: Batches) -> Batches:
@@ -138,48 +187,56 @@ def _spelling(texts: DataFrame) -> tuple[pa.Array, Spelling, int]:
             grams = byte_grams(data, offsets[:-1], np.diff(offsets), _language_numbers(rows, languages))
             yield pa.record_batch(list(np.unique(grams, return_counts=True)), names=["gram", "count"])
 
-    grams = map_texts(counts.drop("count"), count, "gram long, count long").groupBy("gram").sum("count").toArrow()
+    grams = map_texts(vocabulary.drop("count"), count, "gram long, count long").groupBy("gram").sum("count").toArrow()
     spelling = Spelling(*(column.to_numpy() for column in grams.columns))
     return languages, spelling, sum(totals["total"].to_pylist())
 
 
-def _gram_counts(texts: DataFrame, languages: pa.Array, shards: int) -> DataFrame:
-    """All trigrams and bigrams. The trigrams that end in one bigram meet in one task, which thus counts both."""
+def _commonest(vocabulary: DataFrame, languages: pa.Array, most: int) -> pd.Series:
+    """By token, the counts of up to ``most`` words that occur more than once, and more often than any other."""
+    classes = vocabulary.groupBy("count").agg(F.count("*")).toArrow().sort_by([("count", "descending")])
+    counts, words = (column.to_numpy() for column in classes.columns)
+    too_rare = int(counts[np.cumsum(words) > most].max(initial=1))
+
+    def hashed(batches: Batches) -> Batches:
+        for rows in batches:
+            tokens, _ = tokens_of(Words.of(rows["text"]), _language_numbers(rows, languages))
+            yield pa.record_batch({"token": tokens, "count": rows["count"]})
+
+    common = map_texts(vocabulary.where(F.col("count") > too_rare), hashed, "token long, count long").toArrow()
+    return pd.Series(common["count"].to_numpy()).groupby(common["token"].to_numpy()).sum()
+
+
+def _gram_counts(texts: DataFrame, languages: pa.Array, layout: Layout) -> CountTable:
+    shared = broadcast_value(texts.sparkSession, layout)
 
     def count(batches: Batches) -> Batches:
         for rows in batches:
             words, language = Words.of(rows["text"]), _language_numbers(rows, languages)
             grams, text = trigrams_of(tokens_of(words, language)[0], words.offsets, language)
-            grams = _by_previous(summed(np.vstack([grams, language[text], np.ones_like(text)])))
-            dealt = by_shard(key_of(grams[0], grams[2]) % shards, grams)
-            yield _packets((to, packed(some), None) for to, some in dealt)
+            grams = summed(np.vstack([grams, language[text], np.ones_like(text)]))
+            yield shared.value.dealt(shared.value.shard_of(grams), grams)
 
-    def add_up(batches: Batches) -> Batches:
-        parts, waiting = [np.zeros((len(_COUNTS), 0), np.int64)], 0
-        for packet in (packet for batch in batches for packet in batch["packet"]):
-            parts.append(unpacked(packet.as_py()))
-            waiting += parts[-1].shape[1]
-            if waiting > BATCH_SIZE:
-                parts, waiting = [summed(np.hstack(parts))], 0
-        parts, trigrams = [], _by_previous(summed(np.hstack(parts)))
-        bigrams = trigrams.compress(trigrams[2] != NO_WORD, axis=1)
-        bigrams[1], bigrams[-1] = NO_WORD, 1
-        for grams in (trigrams, summed(bigrams)):
-            yield from pa.table(list(grams), names=_COUNTS).to_batches(BATCH_SIZE // (8 * len(_COUNTS)))
-
-    dealt = map_texts(_in_known_languages(texts, languages), count, _PACKET, _TEXT_AT_ONCE)
-    return dealt.repartitionById(shards, "shard").mapInArrow(add_up, ", ".join(f"{name} long" for name in _COUNTS))
-
-
-def _smoothing(languages: int, *orders: DataFrame) -> Smoothing:
-    """From the tables of unigrams, bigrams and trigrams."""
-    frequencies, totals = np.zeros((languages, 3, 5), np.int64), np.zeros((languages, 3), np.int64)
-    for order, grams in enumerate(orders):
-        classes = grams.groupBy("language", F.least("count", F.lit(5))).agg(F.count("*"), F.sum("count"))
-        for language, count, frequency, total in classes.collect():
-            frequencies[language, order, count - 1] = frequency
-            totals[language, order] += total
-    return Smoothing(frequencies, totals[:, 0])
+    dealt = map_texts(_in_known_languages(texts, languages), count, PACKET, _TEXT_AT_ONCE)
+    return count_table(dealt, layout.shards, shared)
+
+
+def _smoothing(languages: int, table: CountTable) -> Smoothing:
+    shape = languages, 3, 5
+
+    def tally(counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        closing = (counts[1] != NO_WORD) & (counts[2] == NO_WORD)
+        earlier, word, language, count = counts[1:5].compress(~closing, axis=1)
+        order = np.add(earlier != NO_WORD, word != NO_WORD, dtype=np.int64)
+        cells = np.ravel_multi_index((language, order, np.minimum(count, 5) - 1), shape)
+        grams, total = np.bincount(cells), np.bincount(cells, count).astype(np.int64)
+        return np.flatnonzero(grams), grams[grams > 0], total[grams > 0]
+
+    frequencies, totals = np.zeros((2, *shape), np.int64)
+    tallies = table.map_shards(tally, "cell", "grams", "total").groupBy("cell")
+    for cell, grams, total in settled_table(tallies.sum("grams", "total").toDF("cell", "grams", "total")).collect():
+        frequencies.flat[cell], totals.flat[cell] = grams, total
+    return Smoothing(frequencies, totals[:, 0].sum(axis=1))
 
 
 def _in_known_languages(texts: DataFrame, languages: pa.Array) -> DataFrame:
@@ -194,75 +251,51 @@ def _text_hash() -> Column:
     return F.xxhash64("lang", "text").alias("text_hash")
 
 
-def _by_previous(grams: np.ndarray) -> np.ndarray:
-    return grams.take(np.argsort(grams[0]), axis=1)
-
+def _questions(
+    rows: pa.RecordBatch, languages: pa.Array, spelling: Spelling, layout: Layout, is_due: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The shard of each trigram whose shard is due, and those trigrams.
 
-def _questions(rows: pa.RecordBatch, languages: pa.Array, spelling: Spelling) -> np.ndarray:
-    """Each trigram with its language, the steps that it costs to spell its previous word, if any, and its text."""
+    Each comes with its language, the steps that it costs to spell its previous word, and its text. A word in the
+    codebook has been seen even if one occurrence is left out, so it is never spelled.
+    """
     words, language = Words.of(rows["text"]), _language_numbers(rows, languages)
     tokens, stutter = tokens_of(words, language, stutters=True)
-    order, lengths, nats = np.argsort(tokens), words.ends - words.starts, np.empty(len(words))
-    is_new = run_starts(tokens[order])
-    some, owners = order[is_new], owners_of(words.offsets)
-    distinct = spelling.surprise(words.data, words.starts[some], lengths[some], language[owners[some]])
-    nats[order] = distinct[np.cumsum(is_new) - 1]
-    nats[stutter] = random_surprise(lengths[stutter])
     grams, text = trigrams_of(tokens, words.offsets, language)
-    steps = np.zeros_like(text)
-    steps[~run_starts(text)] = np.rint(nats * _STEPS_PER_NAT)
-    return _by_previous(np.vstack([grams, language[text], steps, text]))
-
-
-def _with_own_ids(asked: np.ndarray, ids: np.ndarray, counted: np.ndarray) -> tuple:
-    """A packet and the ids of its documents. A gram's number is twice its document's place, plus 1 if ``counted``."""
-    occurs = np.bincount(asked[-1], minlength=len(ids)) > 0
-    return packed(np.vstack([asked[:-1], (2 * (np.cumsum(occurs) - 1) + counted)[asked[-1]]])), ids[occurs]
+    shard, follows_word = layout.shard_of(grams), ~run_starts(text)
+    due = np.flatnonzero(is_due[shard])
+    grams, text = grams.take(due, axis=1), text[due]
 
+    spelled = follows_word[due] & ~layout.codebook.has(grams[0])
+    some = np.cumsum(follows_word)[due[spelled]] - 1
+    lengths, steps = words.ends[some] - words.starts[some], np.zeros_like(text)
+    nats = spelling.surprise(words.data, words.starts[some], lengths, language[text[spelled]])
+    steps[spelled] = np.rint(np.where(stutter[some], random_surprise(lengths), nats) * _STEPS_PER_NAT)
+    return shard[due], np.vstack([grams, language[text], steps, text])
 
-def _surprise(shard: CountShard, asked: np.ndarray, ids: pa.Array) -> pa.RecordBatch:
-    """For each document of a packet, its number of words there and the negative logarithm of its factors there."""
-    trigrams, (language, spelling, numbers) = asked[:3], asked[3:]
-    text, counted = numbers >> 1, numbers & 1 > 0
-    alone, unseen = shard.chances_alone(trigrams, language, counted)
-    factors = shard.lifts(trigrams, language, counted) * np.where(spelling > 0, alone, 1)
-    steps = np.rint(-np.log(factors) * _STEPS_PER_NAT) + unseen * spelling
-    n_words, surprise = (np.bincount(text, values).astype(np.int64) for values in (trigrams[2] != NO_WORD, steps))
-    return pa.record_batch({"doc_id": ids, "n_words": n_words, "surprise": surprise})
 
+def _with_own_ids(asked: np.ndarray, ids: np.ndarray, counted: np.ndarray, codebook: Codebook) -> tuple:
+    """A packet and the ids of its documents.
 
-def _packets(rows: Iterable[tuple]) -> pa.RecordBatch:
-    row_type = pa.struct([("shard", pa.int32()), ("packet", pa.binary()), ("doc_ids", pa.list_(pa.int64()))])
-    return pa.RecordBatch.from_struct_array(pa.array(list(rows), row_type))
-
-
-def _shards(total: int, each: int) -> int:
-    return max(math.ceil(total / each), _LEAST_SHARDS)
+    A gram's number is twice its document's place, plus 1 if ``counted``. Numbers never fall, so their rises are sent.
+    """
+    occurs = np.bincount(asked[-1], minlength=len(ids)) > 0
+    numbers = (2 * (np.cumsum(occurs) - 1) + counted)[asked[-1]]
+    return codebook.packed(np.vstack([asked[:-1], np.diff(numbers, prepend=0)])), ids[occurs]
 
 
-class _Layout:
-    """Which shard holds which gram. This spreads the work, and has no bearing on any result.
+def _opened(packet: bytes, ids: np.ndarray, codebook: Codebook) -> np.ndarray:
+    """The questions of a packet. In place of their numbers they have whether they were counted, and their doc_id."""
+    asked = codebook.unpacked(packet)
+    numbers = np.cumsum(asked[-1])
+    return np.vstack([asked[:-1], numbers & 1, ids[numbers >> 1]])
 
-    A gram lies in the shard of its previous token. The trigrams of a frequent token, of which there are a few per
-    shard, are spread over the following shards by their earlier token. Its bigrams and its unigram are in all those.
-    """
 
-    def __init__(self, trigrams: DataFrame, words: int, shards: int):
-        width = F.ceil(F.sum("count") / max(_HOT_SHARD_SHARE * words / shards, 1))
-        hot = trigrams.groupBy("previous").agg(width.alias("width")).where("width > 1").toArrow()
-        self.shards = shards
-        self._further = Lookup(hot["previous"].to_numpy(), np.minimum(hot["width"].to_numpy(), shards) - 1)
-
-    def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
-        first, width = self._stretches(trigrams[0])
-        return (first + trigrams[1] % width) % self.shards
-
-    def holders(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The (place of the gram, shard) of every copy of these grams."""
-        first, width = self._stretches(grams[0])
-        copies = np.where(grams[1] == NO_WORD, width, 1)
-        return np.repeat(np.arange(len(copies)), copies), ranges(first + grams[1] % width, copies) % self.shards
-
-    def _stretches(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # Going by the leading bits sends a batch of sorted counts to few shards, in full packets.
-        return (tokens >> 32) * self.shards >> 32, 1 + self._further.of(tokens)
+def _surprise(shard: CountShard, asked: np.ndarray) -> np.ndarray:
+    """Each document that has ``asked``, with its number of words there and the negative logarithm of their factors."""
+    trigrams, (language, spelling, counted, ids) = asked[:3], asked[3:]
+    alone, unseen = shard.chances_alone(trigrams, language, counted > 0)
+    factors = shard.lifts(trigrams, language, counted > 0) * np.where(opens_text(trigrams, language), 1, alone)
+    steps = np.rint(-np.log(factors) * _STEPS_PER_NAT).astype(np.int64) + unseen * spelling
+    firsts = np.flatnonzero(run_starts(ids))
+    return np.vstack([ids[firsts], np.add.reduceat([trigrams[2] != NO_WORD, steps], firsts, axis=1)])

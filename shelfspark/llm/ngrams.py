@@ -6,13 +6,13 @@ the columns of a matrix whose first rows are the tokens (previous, earlier, word
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import zstandard
 
-from shelfspark.llm.arrays import Words, chained, owners_of, run_starts
+from shelfspark.llm.arrays import GOLDEN_RATIO, Words, chained, offsets_of, run_starts
 
 # What follows the last word of a text, and what stands for the tokens that a bigram or unigram lacks.
 NO_WORD = 0
@@ -24,12 +24,13 @@ _STUTTER_AFTER = 3
 
 def tokens_of(words: Words, languages: np.ndarray, stutters: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The token of every word, and whether it is a stutter, given the number of each text's language."""
-    text, hashes, stutter = owners_of(words.offsets), words.hashes(), np.zeros(len(words), bool)
+    hashes, stutter = words.hashes(), np.zeros(len(words), bool)
     if stutters:
-        places = np.arange(len(words))
-        run_start = np.maximum.accumulate(np.where(run_starts(hashes) | run_starts(text), places, 0))
-        stutter = places - run_start >= _STUTTER_AFTER
-    return key_of(languages[text], np.where(stutter, _STUTTER, hashes)), stutter
+        repeats = np.setdiff1d(np.flatnonzero(~run_starts(hashes)), words.offsets)
+        ends = repeats[_STUTTER_AFTER - 1 :]
+        stutter[ends[ends - repeats[: len(ends)] < _STUTTER_AFTER]] = True
+        hashes[stutter] = _STUTTER
+    return key_of(np.repeat(languages, np.diff(words.offsets)), hashes), stutter
 
 
 def trigrams_of(tokens: np.ndarray, offsets: np.ndarray, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,7 +41,12 @@ def trigrams_of(tokens: np.ndarray, offsets: np.ndarray, languages: np.ndarray)
     earlier = np.roll(previous, 1)
     earlier[openings + np.arange(len(texts))] = starts
     grams = np.stack([previous, earlier, np.insert(tokens, offsets[texts + 1], NO_WORD)])
-    return grams, np.insert(owners_of(offsets), openings, texts)
+    return grams, np.repeat(texts, np.diff(offsets)[texts] + 1)
+
+
+def opens_text(trigrams: np.ndarray, languages: np.ndarray) -> np.ndarray:
+    """Whether each trigram is the first of a text, so that its previous token is no word."""
+    return trigrams[0] == key_of(languages, _START)
 
 
 def key_of(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -55,30 +61,55 @@ def by_shard(shards: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, np.nd
     return zip(shards[order[firsts]].tolist(), (grams.take(some, axis=1) for some in np.split(order, firsts[1:])))
 
 
-def packed(grams: np.ndarray) -> bytes:
-    """Grams with further rows of natural numbers. A token is written once, and bytes of equal weight lie together."""
-    places, tokens = pd.factorize(grams[:3].ravel())
-    # Tokens are listed as they first occur, so 0 can stand for the next new one.
-    references = np.where(run_starts(np.maximum.accumulate(places)), 0, places + 1).reshape(3, -1)
-    rows = [row.astype(f"<u{np.min_scalar_type(row.max()).itemsize}") for row in (*references, *grams[3:])]
-    head = np.array([len(rows), grams.shape[1], len(tokens), *(row.itemsize for row in rows)], "<i8")
-    parts = [head, tokens.astype("<i8"), *(plane for row in rows for plane in row[:, None].view(np.uint8).T)]
+class Codebook:
+    """Packs grams without loss. The given tokens, commonest first, are written as their ranks, and all others whole."""
+
+    def __init__(self, tokens: np.ndarray):
+        self._tokens = np.insert(tokens, 0, NO_WORD)
+        self._codes = Lookup(self._tokens, np.arange(1, len(self._tokens) + 1))
+
+    def has(self, tokens: np.ndarray) -> np.ndarray:
+        """Whether each token has a rank."""
+        return self._codes.of(tokens) > 0
+
+    def packed(self, grams: np.ndarray) -> bytes:
+        """Grams with further rows of natural numbers. A zero, and a token that equals the one before, take one bit."""
+        tokens, nonzero = grams[:3].ravel(), grams[3:] != 0
+        changes = run_starts(tokens)
+        tokens = tokens[changes]
+        codes = self._codes.of(tokens)
+        marks = np.packbits(np.append(changes, nonzero))
+        numbers = (row[written] for row, written in zip(grams[3:], nonzero))
+        return compressed(np.array(grams.shape), marks, codes, tokens[codes == 0].view(np.uint64), *numbers)
+
+    def unpacked(self, packet: bytes) -> np.ndarray:
+        """The grams of a packet, with their further rows."""
+        shape, marks, codes, whole, *numbers = decompressed(packet)
+        grams, tokens = np.zeros(shape, np.int64), self._tokens.take(codes - 1)
+        marks = np.unpackbits(marks.astype(np.uint8), count=grams.size).view(bool).reshape(shape)
+        tokens[codes == 0] = whole
+        grams[:3] = tokens.take(np.cumsum(marks[:3]) - 1).reshape(3, -1)
+        grams[3:][marks[3:]] = np.concatenate(numbers)
+        return grams
+
+
+def compressed(*rows: np.ndarray) -> bytes:
+    """Rows of natural numbers, each as narrow as it can be. Bytes of equal weight lie together."""
+    rows = [row.astype(f"<u{np.min_scalar_type(row.max(initial=0)).itemsize}") for row in rows]
+    head = np.array([len(rows), *(row.itemsize for row in rows), *(row.nbytes for row in rows)], "<i8")
+    parts = [head, *(plane for row in rows for plane in row[:, None].view(np.uint8).T.copy())]
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(part.nbytes for part in parts))
     blocks = [stream.compress(part.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
     return b"".join([*blocks, stream.flush()])
 
 
-def unpacked(packet: bytes) -> np.ndarray:
-    """The grams of a packet, with their further rows."""
+def decompressed(packet: bytes) -> Iterator[np.ndarray]:
+    """The rows that were ``compressed``, as signed 64-bit numbers."""
     data = np.frombuffer(zstandard.decompress(packet), np.uint8)
-    rows, count, distinct = data[:24].view("<i8")
-    widths, tokens, planes = np.split(data[24:], [8 * rows, 8 * (rows + distinct)])
-    grams = np.empty((rows, count), np.int64)
-    for row, own in zip(grams, np.split(planes.reshape(-1, count), np.cumsum(widths.view("<i8"))[:-1])):
-        row[:] = own.T.ravel().view(f"<u{len(own)}")
-    references = grams[:3].ravel()
-    grams[:3] = tokens.view("<i8")[np.where(references, references, np.cumsum(references == 0)) - 1].reshape(3, -1)
-    return grams
+    head, planes = np.split(data[8:], 16 * data[:8].view("<i8"))
+    widths, sizes = head.view("<i8").reshape(2, -1)
+    for width, own in zip(widths, np.split(planes, np.cumsum(sizes)[:-1])):
+        yield np.stack(own.reshape(width, -1), axis=1).ravel().view(f"<u{width}").astype(np.int64)
 
 
 def summed(grams: np.ndarray) -> np.ndarray:
@@ -89,12 +120,49 @@ def summed(grams: np.ndarray) -> np.ndarray:
     return distinct
 
 
+def gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Matrices side by side, in stretches of about ``size`` columns."""
+    waiting, columns = [], 0
+    for part in parts:
+        waiting.append(part)
+        columns += part.shape[1]
+        if columns >= size:
+            yield np.hstack(waiting)
+            waiting, columns = [], 0
+    if waiting:
+        yield np.hstack(waiting)
+
+
 class Lookup:
-    """The values of distinct keys, and zeros for any other."""
+    """The 64-bit values, or rows of them, of distinct keys, and zeros for any other.
+
+    Scrambled keys are sorted, and a table tells by their leading bits where to begin looking. Most are found at once,
+    and their values lie beside them in memory.
+    """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self._keys, self._values = pd.Index(keys), np.insert(values, len(values), 0, axis=0)
+        keys, bits = _scrambled(keys), (2 * len(keys) + 1).bit_length()
+        self._shift, self._kind, self._columns = 64 - bits, values.dtype, 1 if values.ndim == 1 else slice(1, None)
+        self._firsts = offsets_of(np.bincount(self._leading(keys), minlength=1 << bits)).astype(np.int32)
+        rows = np.column_stack([keys, values.view(np.uint64)])
+        self._rows = np.insert(rows.take(np.argsort(keys), axis=0), len(keys), 0, axis=0)
+        self._rows[-1, 0] = ~np.uint64(0)
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """The value of each key."""
-        return self._values.take(self._keys.get_indexer(keys), axis=0)
+        keys, rows, width = _scrambled(keys), self._rows, self._rows.shape[1]
+        places = self._firsts.take(self._leading(keys)).astype(np.int64)
+        met = rows.take(places * width)
+        behind = np.flatnonzero(met < keys)
+        while len(behind):
+            places[behind] = further = places[behind] + 1
+            met[behind] = following = rows.take(further * width)
+            behind = behind[following < keys[behind]]
+        return rows.take(np.where(met == keys, places, len(rows) - 1), axis=0).view(self._kind)[:, self._columns]
+
+    def _leading(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> self._shift).view(np.int64)
+
+
+def _scrambled(keys: np.ndarray) -> np.ndarray:
+    return np.asarray(keys, np.int64).view(np.uint64) * GOLDEN_RATIO
