@@ -43,4 +43,4 @@ def als_holdout_predictions(spark: SparkSession, data_dir: str, *, settings: Als
     """All ratings, with predictions for the fifth of them that a model trained on the rest hasn't seen."""
     matrix = als.rating_matrix(sampling.held_out(read_ratings(spark, data_dir), settings.seed))
     model = als.fit(matrix.where(F.col("split") == "train"), settings)
-    return factors.predict_held_out(matrix.ratings.select("user_id", "book_id", "rating", "split"), model)
+    return factors.predict_held_out(matrix.by_id.select("user_id", "book_id", "rating", "split"), model)
