@@ -4,6 +4,8 @@ import pytest
 
 from shelfspark.catalog import COMMANDS
 from shelfspark.operators import als
+from shelfspark.operators.factors import FactorModel, predict_by_each
+from tests.support import assert_same_rows
 
 NUMBERS = {"user_index", "book_index", "rating"}
 
@@ -28,3 +30,19 @@ def matrix_of(spark, odd_dir, monkeypatch):
 
 def test_the_sample_curve_carries_neither_ids_nor_tickets_along(matrix_of):
     assert set(matrix_of("als_sample_fraction_curve").ratings.columns) == {*NUMBERS, "split", "least_percent"}
+
+
+@pytest.mark.parametrize("copies", [1, 50])
+def test_a_second_model_does_not_shuffle_the_ratings_again(spread_spark, capsys, copies):
+    def side(kind, **vectors):
+        return spread_spark.createDataFrame(list(vectors.items()), f"{kind}_id string, features array<float>")
+
+    models = {
+        "old": FactorModel(side("user", u=[1.0]), side("book", b=[2.0]), 1),
+        "new": FactorModel(side("user", u=[3.0, 1.0], v=[4.0, 0.0]), side("book", b=[5.0, 1.0]), 2),
+    }
+    rows = spread_spark.createDataFrame([("u", "b")] * copies + [("v", "b")], "user_id string, book_id string")
+    predicted = predict_by_each(rows, models)
+    predicted.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2 + 2 * len(models)
+    assert_same_rows(predicted, [("u", "b", 2.0, 16.0)] * copies + [("v", "b", None, 20.0)])
