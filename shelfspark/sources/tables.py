@@ -80,8 +80,9 @@ def write_sorted_out(rows: DataFrame, is_clean: Column, folder: str, whole: str)
     """Store 'books' or 'reviews' in one pass as their clean table and their quarantine, and read both back."""
     spark, (clean, quarantine) = rows.sparkSession, _PARTS[whole]
     parted = rows.withColumn("table", F.when(is_clean, clean).otherwise(quarantine))
-    # With a file open for each table, a task needn't sort its rows first.
-    with default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+    # With a file open for each table, a task needn't sort its rows first. Text is much smaller under zstd.
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": "3", "spark.sql.parquet.compression.codec": "zstd"}
+    with default_settings(spark, settings):
         replacing(parted).partitionBy("table").parquet(table_path(folder, whole))
     return [
         spark.read.schema(rows.schema).parquet(table_path(folder, name))

@@ -1,11 +1,17 @@
 """Around the fit itself, the jobs that train shuffle and store no more than they need."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 
 from shelfspark.catalog import COMMANDS
+from shelfspark.jobs.ingest import clean_dumps
 from shelfspark.operators import als
 from shelfspark.operators.factors import FactorModel, predict_by_each
-from tests.support import assert_same_rows
+from shelfspark.sources.tables import read_table
+from tests.support import assert_same_rows, session_with
 
 NUMBERS = {"user_index", "book_index", "rating"}
 
@@ -46,3 +52,15 @@ def test_a_second_model_does_not_shuffle_the_ratings_again(spread_spark, capsys,
     predicted.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2 + 2 * len(models)
     assert_same_rows(predicted, [("u", "b", 2.0, 16.0)] * copies + [("v", "b", None, 20.0)])
+
+
+def codecs_of(table):
+    files = [pq.read_metadata(Path(urlparse(uri).path)) for uri in table.inputFiles()]
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+@pytest.mark.parametrize(("chosen", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")])
+def test_clean_texts_are_stored_with_zstd_unless_the_session_has_chosen(spark, odd_dir, tmp_path, chosen, codec):
+    clean_dumps(session_with(spark, chosen), odd_dir, str(tmp_path))
+    for name in ("books_clean", "reviews_clean"):
+        assert codecs_of(read_table(spark, str(tmp_path), name)) == {codec}
