@@ -64,3 +64,7 @@ def test_clean_texts_are_stored_with_zstd_unless_the_session_has_chosen(spark, o
     clean_dumps(session_with(spark, chosen), odd_dir, str(tmp_path))
     for name in ("books_clean", "reviews_clean"):
         assert codecs_of(read_table(spark, str(tmp_path), name)) == {codec}
+
+
+def test_a_candidate_is_fitted_to_numbers_alone(matrix_of):
+    assert set(matrix_of("retrain_and_promote_job").ratings.columns) == NUMBERS
