@@ -68,3 +68,9 @@ def test_clean_texts_are_stored_with_zstd_unless_the_session_has_chosen(spark, o
 
 def test_a_candidate_is_fitted_to_numbers_alone(matrix_of):
     assert set(matrix_of("retrain_and_promote_job").ratings.columns) == NUMBERS
+
+
+def test_ratings_are_stored_with_zstd_and_under_their_ids_only_once(matrix_of):
+    matrix = matrix_of("als_factors")
+    assert set(matrix.ratings.columns) == NUMBERS
+    assert codecs_of(matrix.ratings) == codecs_of(matrix.by_id) == {"ZSTD"}
