@@ -74,3 +74,7 @@ def test_ratings_are_stored_with_zstd_and_under_their_ids_only_once(matrix_of):
     matrix = matrix_of("als_factors")
     assert set(matrix.ratings.columns) == NUMBERS
     assert codecs_of(matrix.ratings) == codecs_of(matrix.by_id) == {"ZSTD"}
+
+
+def test_the_training_stage_drops_its_tickets_once_they_are_drawn(matrix_of):
+    assert set(matrix_of("train_job").ratings.columns) == {*NUMBERS, "user_id", "book_id", "split"}
