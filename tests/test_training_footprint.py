@@ -78,3 +78,7 @@ def test_ratings_are_stored_with_zstd_and_under_their_ids_only_once(matrix_of):
 
 def test_the_training_stage_drops_its_tickets_once_they_are_drawn(matrix_of):
     assert set(matrix_of("train_job").ratings.columns) == {*NUMBERS, "user_id", "book_id", "split"}
+
+
+def test_held_out_predictions_carry_neither_ids_nor_tickets_into_the_fit(matrix_of):
+    assert set(matrix_of("als_holdout_predictions").ratings.columns) == {*NUMBERS, "split"}
