@@ -12,6 +12,7 @@ from shelfspark.functions.keys import review_key
 from shelfspark.operators import cleaning
 from shelfspark.operators.json_records import parse_lines
 from shelfspark.operators.ordering import first_per_key
+from shelfspark.operators.sieve import sieved
 from shelfspark.operators.skew import join_dimension
 
 CATALOGUE_COLUMNS = ("title", *cleaning.BOOK_FIGURES, "description", "author_list", "genres")
@@ -62,9 +63,9 @@ def rejected(judged: DataFrame) -> DataFrame:
 
 def of_new_pairs(ratings: DataFrame, reviewed: DataFrame) -> DataFrame:
     """The ``ratings`` whose (user_id, book_id) is not among those ``reviewed``."""
-    pair = F.struct("user_id", "book_id").alias("pair")
-    known = reviewed.select(pair).distinct()
-    return join_dimension(scratch_table(ratings).select("*", pair), known, "pair", "left_anti").drop("pair")
+    ratings, pair = scratch_table(ratings, "zstd"), F.struct("user_id", "book_id").alias("pair")
+    known = sieved(reviewed, ratings, "user_id", "book_id").select(pair).distinct()
+    return join_dimension(ratings.select("*", pair), known, "pair", "left_anti").drop("pair")
 
 
 def latest_book_versions(judged: DataFrame) -> DataFrame:
