@@ -22,6 +22,7 @@ from shelfspark.operators.matrices import as_matrix, lengths_of
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _READERS_AT_ONCE = 512
+_MATCHES_AT_ONCE = 100_000
 # Covers the rounding of matrix products, and of the bounds.
 _MARGIN = 1e-9
 _LABELS = ("genres", "author_ids", "title")
@@ -40,12 +41,21 @@ class Labels(NamedTuple):
         order = np.argsort(codes, kind="stable")
         return cls(pc.list_parent_indices(lists).to_numpy().astype(np.int64)[order], codes[order])
 
-    def matches(self, others: Labels) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of an own row and one of the ``others``, once for each label that they share."""
+    def matches(self, others: Labels) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Sorted pairs of an own row and one of the ``others``, with the number of labels that they share.
+
+        Common labels match nearly all rows many times over, so the pairs come for a few own rows at a time.
+        """
         starts, ends = (np.searchsorted(others.codes, self.codes, side) for side in ("left", "right"))
-        sizes = ends - starts
-        places = np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-        return np.repeat(self.rows, sizes), others.rows[places]
+        turns = (np.cumsum(np.bincount(self.rows, ends - starts)) // _MATCHES_AT_ONCE)[self.rows]
+        width = others.rows.max(initial=0) + 1
+        for turn in np.unique(turns[ends > starts]):
+            some = np.flatnonzero(turns == turn)
+            sizes = ends[some] - starts[some]
+            places = np.repeat(ends[some] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+            each = np.repeat(self.rows[some], sizes) * width + others.rows[places]
+            pairs, shared = np.unique(each, return_counts=True)
+            yield *np.divmod(pairs, width), shared
 
 
 class Readers:
@@ -58,6 +68,11 @@ class Readers:
         self.genres, self.authors, self.titles = (Labels.of(picks[name]) for name in _LABELS)
         self.scores, self.books = np.full((len(tastes), count), -np.inf), np.full((len(tastes), count), -1)
 
+    def picked_by(self, chosen: np.ndarray, labels: Labels) -> Labels:
+        """Those of the picks' ``labels`` whose readers are marked as ``chosen``."""
+        present = chosen[self.owners[labels.rows]]
+        return Labels(labels.rows[present], labels.codes[present])
+
     def keep(self, rows: np.ndarray, books: np.ndarray, scores: np.ndarray) -> None:
         """Merge scored pairs into the lists."""
         touched, count = np.unique(rows), self.books.shape[1]
@@ -69,12 +84,14 @@ class Readers:
 
 
 class Shelf:
-    """The books with these row ``numbers``. Books of one kind have the same set of genres."""
+    """The books with these row ``numbers``, and their ``vectors``. Books of one kind have the same set of genres."""
 
-    def __init__(self, books: pa.Table, numbers: np.ndarray, genre_weight: float, author_weight: float):
+    def __init__(
+        self, books: pa.Table, vectors: np.ndarray, numbers: np.ndarray, genre_weight: float, author_weight: float
+    ):
         books = books.take(numbers)
         self._numbers, self._genre_weight, self._author_weight = numbers, genre_weight, author_weight
-        self._vectors = as_matrix(books["vector"])
+        self._vectors = vectors
         self._longest, fame = lengths_of(self._vectors[:, :-1]).max(), self._vectors[:, -1]
         self._fame_range = np.array([fame.min(), fame.max()])
         _, firsts, self._kinds = np.unique(books["kind"].to_numpy(), return_index=True, return_inverse=True)
@@ -89,7 +106,7 @@ class Shelf:
         picks = np.unique(readers.authors.rows[np.isin(readers.authors.codes, self._authors.codes)])
         gains = np.maximum(self._author_weight * readers.shares[picks], 0)
         authors = np.bincount(readers.owners[picks], gains, len(fame))
-        return description + fame + self._genre_scores(readers).max(axis=1) + authors + _MARGIN
+        return description + fame + self._genre_scores(readers, readers.genres).max(axis=1) + authors + _MARGIN
 
     def offer(self, readers: Readers, visiting: np.ndarray) -> None:
         """Score every book here for the readers that are marked as ``visiting``, and update their lists."""
@@ -97,16 +114,12 @@ class Shelf:
         if not len(rows):
             return
 
-        def matches(labels: Labels, own: Labels) -> tuple[np.ndarray, np.ndarray]:
-            present = visiting[readers.owners[labels.rows]]
-            picks, places = Labels(labels.rows[present], labels.codes[present]).matches(own)
-            return np.divmod(np.unique(picks * len(self._numbers) + places), len(self._numbers))
-
-        in_labels = self._genre_scores(readers)[rows].take(self._kinds, axis=1)
-        picks, places = matches(readers.authors, self._authors)
-        np.add.at(in_labels, (line_of[readers.owners[picks]], places), self._author_weight * readers.shares[picks])
-        picks, places = matches(readers.titles, self._titles)
-        in_labels[line_of[readers.owners[picks]], places] = -np.inf
+        genres = readers.picked_by(visiting, readers.genres)
+        in_labels = self._genre_scores(readers, genres)[rows].take(self._kinds, axis=1)
+        for picks, places, _ in readers.picked_by(visiting, readers.authors).matches(self._authors):
+            np.add.at(in_labels, (line_of[readers.owners[picks]], places), self._author_weight * readers.shares[picks])
+        for picks, places, _ in readers.picked_by(visiting, readers.titles).matches(self._titles):
+            in_labels[line_of[readers.owners[picks]], places] = -np.inf
         rough = readers.vectors[rows] @ self._vectors.T
         rough += in_labels
 
@@ -121,14 +134,12 @@ class Shelf:
             scores += wanted[rows] * offered[places]
         readers.keep(rows, self._numbers[places], scores)
 
-    def _genre_scores(self, readers: Readers) -> np.ndarray:
-        """What the genres of each kind add to a book's score, for each reader."""
-        width, (picks, kinds) = len(self._genre_counts), readers.genres.matches(self._genres)
-        pairs, shared = np.unique(picks * width + kinds, return_counts=True)
-        picks, kinds = np.divmod(pairs, width)
-        cosines = shared / np.sqrt(np.bincount(readers.genres.rows)[picks] * self._genre_counts[kinds])
-        scores = np.zeros((len(readers.vectors), width))
-        np.add.at(scores, (readers.owners[picks], kinds), self._genre_weight * readers.shares[picks] * cosines)
+    def _genre_scores(self, readers: Readers, genres: Labels) -> np.ndarray:
+        """What these ``genres`` of the picks add to the score of a book of each kind, for each reader."""
+        scores, genre_counts = np.zeros((len(readers.vectors), len(self._genre_counts))), np.bincount(genres.rows)
+        for picks, kinds, shared in genres.matches(self._genres):
+            cosines = shared / np.sqrt(genre_counts[picks] * self._genre_counts[kinds])
+            np.add.at(scores, (readers.owners[picks], kinds), self._genre_weight * readers.shares[picks] * cosines)
         return scores
 
 
@@ -136,14 +147,14 @@ class Catalogue:
     """Some books on their shelves, numbered by id. Their labels are numbers too, equal where the labels are."""
 
     def __init__(self, batches: Iterable[pa.RecordBatch], shelf_books: int, genre_weight: float, author_weight: float):
-        books = pa.Table.from_batches(batches)
-        by_id = pc.sort_indices(books["book_id"])
+        books, vectors = _books_and_vectors(batches)
+        by_id = pc.sort_indices(books["book_id"]).to_numpy()
         self._details = books.select(["book_id", "title", "author_ids"]).take(by_id).combine_chunks().to_batches()[0]
         self._labels = {name: pc.unique(_label_lists(books, name).values) for name in _LABELS}
-        books = self._coded(books.select(["kind", "fame", "vector", *_LABELS])).take(by_id)
+        books = self._coded(books.select(["kind", "fame", *_LABELS])).take(by_id)
         order = pc.sort_indices(books, [("kind", "ascending"), ("fame", "descending")]).to_numpy().astype(np.int64)
         runs = np.split(order, range(shelf_books, len(order), shelf_books))
-        self._shelves = [Shelf(books, numbers, genre_weight, author_weight) for numbers in runs]
+        self._shelves = [Shelf(books, vectors[by_id[run]], run, genre_weight, author_weight) for run in runs]
 
     def best_books(self, tastes: pa.RecordBatch, count: int) -> Iterator[pa.RecordBatch]:
         """The profile_id, book_id, title, author_ids and score of each reader's best books of unpicked titles."""
@@ -195,6 +206,15 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(batch.slice, starts, sizes)
 
 
+def _books_and_vectors(batches: Iterable[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
+    """Copies of what a catalogue needs. The columns of a batch share one buffer, which any of them would keep whole."""
+    books, vectors = [], []
+    for batch in batches:
+        books.append(batch.select(["book_id", "kind", "fame", *_LABELS]).take(np.arange(len(batch))))
+        vectors.append(as_matrix(batch["vector"]))
+    return pa.Table.from_batches(books), np.concatenate(vectors)
+
+
 def _label_lists(rows: pa.Table, name: str) -> pa.ListArray:
     labels = pa.concat_arrays(rows[name].chunks)
     return pa.ListArray.from_arrays(np.arange(len(labels) + 1, dtype=np.int32), labels) if name == "title" else labels

@@ -1,6 +1,9 @@
 """A task of the content recommender holds some books, but never all its readers or their lists."""
 
+import tracemalloc
+
 import pyarrow as pa
+import pytest
 
 from shelfspark.operators.shelves import best_books
 
@@ -30,3 +33,34 @@ def test_readers_meet_only_the_books_of_their_tile():
     batches = [books(0, "z"), books(0, "y", "x"), reader(0, 1, "x"), reader(1, 2, "x"), books(2, "a")]
     lists = pa.Table.from_batches(best_books([*batches, books(3, "w"), reader(3, 3, "x")], 2, 1, 1.0, 1.0))
     assert lists.select(["profile_id", "book_id"]).to_pydict() == {"profile_id": [1, 1, 3], "book_id": ["y", "z", "w"]}
+
+
+@pytest.mark.parametrize(("labels", "score"), [("genres", 1 + (30 / 31) ** 0.5), ("author_ids", 2.0)])
+def test_memory_does_not_grow_with_the_labels_that_picks_and_books_share(labels, score):
+    common = [f"label {number}" for number in range(30)]
+    shelved = books(0, *map(str, range(1000))).to_pylist()
+    shelved = batch(0, False, [{**row, "kind": row["title"], labels: [*common, row["title"]]} for row in shelved])
+    pick = {"title": "0", "author_ids": ["unlisted"], "genres": ["unlisted"], "liking": 1.0, labels: common}
+    tastes = [{"profile_id": number, "weight": 1.0, "picks": [pick], "vector": [1.0, 1.0]} for number in range(200)]
+    tracemalloc.start()
+    try:
+        lists = pa.Table.from_batches(best_books([shelved, batch(0, True, tastes)], 2, 2000, 1.0, 1.0))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert lists["book_id"].to_pylist() == ["1", "10"] * 200
+    assert lists["score"].to_pylist() == pytest.approx([score] * 400)
+    assert peak < 64 << 20
+
+
+def test_batches_of_books_are_let_go_as_they_are_read():
+    held = []
+
+    def arriving():
+        for number in range(20):
+            held.append(pa.total_allocated_bytes())
+            yield books(0, str(number)).append_column("unused", pa.array([bytes(1 << 20)]))
+        yield reader(0, 1, "0")
+
+    assert len(next(best_books(arriving(), 20, 10, 1.0, 1.0))) == 19
+    assert max(held) - held[0] < 5 << 20
